@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,8 @@ log = logging.getLogger(__name__)
 RETRIES = 2
 RETRY_DELAY = timedelta(minutes=2)
 
+Result = TypeVar("Result")
+
 
 class TaskFailedError(RuntimeError):
     """A task of the daily run failed on every attempt. The last error is its cause."""
@@ -52,20 +55,23 @@ class DailyRun:
         return report_history(open_lake(self.spark, self.lake_root))
 
     def run(self) -> None:
-        """Run the tasks in order. One that fails is retried twice; after that the run stops."""
+        """Run the tasks in order, and stop at the first one that keeps failing."""
         for name, task in (("ingest", self.ingest), ("load", self.load), ("history", self.history)):
-            self._attempt(name, task)
-
-    def _attempt(self, name: str, task: Callable[[], object]) -> None:
-        for retries_left in range(RETRIES, -1, -1):
-            try:
-                task()
-                return
-            except Exception as error:
-                if not retries_left:
-                    raise TaskFailedError(name) from error
-                log.warning("task %s failed and is retried in %s", name, self.retry_delay, exc_info=True)
-                time.sleep(self.retry_delay.total_seconds())
+            run_task(name, task, self.retry_delay)
+
+
+def run_task(name: str, task: Callable[[], Result], retry_delay: timedelta = RETRY_DELAY) -> Result:
+    """Run a task, retrying it twice if it fails."""
+    for _ in range(RETRIES):
+        try:
+            return task()
+        except Exception:
+            log.warning("task %s failed and is retried in %s", name, retry_delay, exc_info=True)
+            time.sleep(retry_delay.total_seconds())
+    try:
+        return task()
+    except Exception as error:
+        raise TaskFailedError(name) from error
 
 
 def working_run(spark: SparkSession, data_dir: str) -> DailyRun:

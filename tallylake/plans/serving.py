@@ -91,7 +91,7 @@ def served_backfill_range(
     return served.read()
 
 
-def served_customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def served_customer_lookup(spark: SparkSession, data_dir: str, served_dir: str | None = None) -> DataFrame:
     """The seven latest served totals of every customer in the lake's newest batch."""
     lake = open_lake(spark, data_dir)
-    return latest_totals(read_served(spark, data_dir), lake.rows_written(lake.commits[-1:]))
+    return latest_totals(read_served(spark, served_dir or data_dir), lake.rows_written(lake.commits[-1:]))

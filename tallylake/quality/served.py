@@ -79,9 +79,9 @@ def check_listing(lines: DataFrame, served_rows: DataFrame) -> DataFrame:
     )
 
 
-def served_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def served_reconciliation(spark: SparkSession, data_dir: str, served_dir: str | None = None) -> DataFrame:
     """Audit the served table against the lake: find missing, stale and wrong totals."""
-    return reconcile(keyed_daily_cents(open_lake(spark, data_dir).rows()), read_served(spark, data_dir))
+    return reconcile(keyed_daily_cents(open_lake(spark, data_dir).rows()), read_served(spark, served_dir or data_dir))
 
 
 def float_narrowing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +89,6 @@ def float_narrowing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return narrowing_errors(keyed_daily_cents(open_lake(spark, data_dir).rows()))
 
 
-def served_dump_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def served_dump_check(spark: SparkSession, data_dir: str, served_dir: str | None = None) -> DataFrame:
     """Check each line of a space-padded text listing of expected totals against the served table."""
-    return check_listing(read_table(spark, data_dir, "served_dump_lines"), read_served(spark, data_dir))
+    return check_listing(read_table(spark, data_dir, "served_dump_lines"), read_served(spark, served_dir or data_dir))

@@ -24,7 +24,7 @@ CSV_OPTIONS = {
 
 def write_export(rows: DataFrame, location: str) -> str:
     """Write transactions as the new export at ``location`` and return the folder of its CSV files."""
-    earlier = _export_names(Folder(rows.sparkSession, str(location)))
+    earlier = _export_names(Folder(rows.sparkSession, location))
     number = int(earlier[-1].removeprefix(EXPORT_PREFIX)) + 1 if earlier else 0
     folder = f"{location}/{EXPORT_PREFIX}{number:08d}"
     cells = rows.select(*FIELDS).withColumn("amount", _amount_text()).toDF(*HEADER_NAMES)
@@ -34,7 +34,7 @@ def write_export(rows: DataFrame, location: str) -> str:
 
 def current_export(spark: SparkSession, location: str) -> str:
     """The folder of the newest complete export."""
-    folder = Folder(spark, str(location))
+    folder = Folder(spark, location)
     for name in reversed(_export_names(folder)):
         if folder.exists(f"{name}/_SUCCESS"):
             return f"{folder.location}/{name}"

@@ -19,7 +19,7 @@ from tallylake.functions.times import parse_iso_time
 from tallylake.operators.joins import broadcast_if_small
 from tallylake.schemas import HEADER_NAMES
 from tallylake.sources.files import Folder
-from tallylake.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from tallylake.sources.tables import TABLE_SCHEMAS, read_table, stream_table, table_path
 from tallylake.workspace import materialize, metadata_table
 
 STORED = "stored"
@@ -129,12 +129,17 @@ def open_deliveries(spark: SparkSession, location: str, skip: Collection[int] =
     return Deliveries(files, read_table(spark, location, "landing_lines")).without(skip)
 
 
+def stream_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
+    """The landed lines as a stream. A file must be listed in ``landing_files`` before its lines land."""
+    return Deliveries(open_deliveries(spark, data_dir).files, stream_table(spark, data_dir, "landing_lines"))
+
+
 def read_csv_files(spark: SparkSession, location: str, skip: Collection[int] = ()) -> Deliveries:
     """Read the ``*.csv`` files of a folder.
 
     A file is known by its name and arrived when it was last modified. Its line ids rise within it.
     """
-    folder = Folder(spark, str(location))
+    folder = Folder(spark, location)
     if not folder.exists():
         raise FileNotFoundError(f"no deliveries at {location}")
     records = [

@@ -27,7 +27,7 @@ class Folder:
     """A folder, which need not exist yet, addressed through the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = location.rstrip("/")
+        self.location = str(location).rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 

@@ -4,7 +4,7 @@ A lake is Parquet data plus a history with one record per commit. A version show
 commits up to it, starting at the last Overwrite among them; rows without a commit are never shown.
 
 Two layouts are read alike: the flat tables ``lake_txns`` and ``lake_commits`` of a data folder, and
-the folder that ``LakeWriter`` keeps, with its history under ``_commits``.
+the folder that ``LakeWriter`` keeps, with its history under ``commits``.
 """
 
 from collections import defaultdict
@@ -20,12 +20,12 @@ from pyspark.sql import types as T
 
 from tallylake.schemas import TRANSACTION_SCHEMA, extended
 from tallylake.sources.files import Folder
-from tallylake.sources.tables import read_table, stream_table, table_path
+from tallylake.sources.tables import read_table, table_path
 from tallylake.workspace import collect_metadata, metadata_table
 
 APPEND = "Append"
 OVERWRITE = "Overwrite"
-HISTORY_FOLDER = "_commits"
+HISTORY_FOLDER = "commits"
 
 # Where a row came from. Writers may store these columns beside the table's own.
 LINEAGE_TYPES = {"file_id": T.LongType(), "line_id": T.LongType(), "origin": T.StringType()}
@@ -156,6 +156,14 @@ class Lake:
         start = max((index for index, commit in enumerate(self.commits) if commit.overwrites), default=0)
         return self.commits[start:]
 
+    def holders(self, commits: Sequence[Commit]) -> list[Commit]:
+        """The commits in whose files the rows of ``commits`` lie: a restore gives way to what it restored."""
+        found = []
+        for commit in commits:
+            target = commit.restored_version
+            found += [commit] if target is None else self.holders(self.as_of(target).visible_commits())
+        return found
+
     def recorded_row_count(self) -> int | None:
         """How many rows the latest version shows according to the history, if that records it."""
         counts = [commit.num_output_rows for commit in self.visible_commits()]
@@ -189,9 +197,8 @@ class Lake:
 
         for commit in commits:
             if commit.restored_version is not None:
-                restored = self._scans(self.as_of(commit.restored_version).visible_commits(), schema)
                 version = F.lit(commit.batch_version).cast("long")
-                scans.extend(scan.withColumn("batch_version", version) for scan in restored)
+                scans += [scan.withColumn("batch_version", version) for scan in self._scans(self.holders([commit]), schema)]
         return scans
 
     def _scan(self, paths: Sequence[str], schema: T.StructType) -> DataFrame:
@@ -231,22 +238,15 @@ class Lake:
         return self.history().select("batch_version", *columns).join(measures, "batch_version", "left")
 
 
+def has_own_history(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a lake that ``LakeWriter`` keeps, rather than a data folder."""
+    return Folder(spark, location).exists(HISTORY_FOLDER)
+
+
 def open_lake(spark: SparkSession, location: str) -> Lake:
     """Open the lake at ``location``, in either layout."""
-    if Folder(spark, str(location)).exists(HISTORY_FOLDER):
+    if has_own_history(spark, location):
         return Lake(spark, location, read_history(spark, location))
     history = collect_metadata(read_table(spark, location, "lake_commits"), "commits")
     rows_path = table_path(location, "lake_txns")
     return Lake(spark, location, (Commit(**row.asDict(), external_path=rows_path) for row in history))
-
-
-def stream_commits(spark: SparkSession, location: str) -> DataFrame:
-    """The ``batch_version`` of each commit to the lake at ``location``, as a stream."""
-    if Folder(spark, str(location)).exists(HISTORY_FOLDER):
-        return spark.readStream.schema("batch_version bigint").json(f"{location}/{HISTORY_FOLDER}")
-    return stream_table(spark, location, "lake_commits").select("batch_version")
-
-
-def stream_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a data folder's lake shows now, as a stream of the files that hold them."""
-    return stream_table(spark, data_dir, "lake_txns").where(written_by(open_lake(spark, data_dir).visible_commits()))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.schemas import SERVED_SCHEMA, TOTAL_KEY
 from tallylake.sources.dated_table import DatedTable
+from tallylake.sources.files import Folder
 from tallylake.sources.tables import read_table, table_path
 
 
@@ -11,6 +12,8 @@ class ServedTable(DatedTable):
     """The served table at ``root``, created with its fixed schema by the first load."""
 
     def __init__(self, spark: SparkSession, root: str):
+        if _is_data_folder(spark, root):
+            raise ValueError(f"{root} is a data folder, which is read-only; continue it in another location")
         super().__init__(spark, root, SERVED_SCHEMA, TOTAL_KEY, "transaction_date")
 
     @classmethod
@@ -23,5 +26,13 @@ class ServedTable(DatedTable):
 
 def read_served(spark: SparkSession, location: str) -> DataFrame:
     """Every served row, from a ``ServedTable`` or from a data folder's ``served_totals``."""
+    if _is_data_folder(spark, location):
+        return read_table(spark, location, "served_totals")
     table = ServedTable(spark, location)
-    return table.read() if table.exists else read_table(spark, location, "served_totals")
+    if not table.exists:
+        raise FileNotFoundError(f"no served table at {location}")
+    return table.read()
+
+
+def _is_data_folder(spark: SparkSession, location: str) -> bool:
+    return Folder(spark, table_path(location, "served_totals")).exists()

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_BYTES_SETTING = "spark.tallylake.microBatchBytes"
+DEFAULT_BATCH_BYTES = str(256 * 2**30)
+
 TABLE_SCHEMAS = {
     "lake_txns": (
         "transaction_id string, customer_id string, amount double, txn_ts timestamp_ntz, "
@@ -27,11 +30,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """A table as a stream of its files, including those that are added later.
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream of its files, including those that are added later."""
+    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+
 
-    ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
-    """
-    # The file source takes a plain path for a folder. As a glob, the path may be one file too.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(pattern)
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files at or below ``path``, about ``spark.tallylake.microBatchBytes`` at a time."""
+    # The file source takes a plain path for a folder. As a glob, the path may be one file, or missing.
+    parent, name = path.rsplit("/", 1)
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return reader.parquet(f"{parent}/{{{name}}}")

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.plans.ingest import LINE_PLACE, bad_lines, good_lines, open_quarantine
 from tallylake.schemas import FIELDS
-from tallylake.sources.deliveries import Deliveries, open_deliveries
-from tallylake.sources.lake import stream_current_rows
+from tallylake.sources.deliveries import Deliveries, stream_deliveries
+from tallylake.sources.lake_stream import stream_current_rows
 from tallylake.sources.lake_writer import LakeWriter
-from tallylake.sources.tables import stream_table
 from tallylake.streaming.runner import append_once, first_sightings, run_available
 from tallylake.workspace import new_folder
 
@@ -30,7 +29,7 @@ def append_new_ids(rows: DataFrame, lake: LakeWriter) -> None:
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest CSV lines as they land, each exactly once, with a quarantine for bad lines."""
-    deliveries = Deliveries(open_deliveries(spark, data_dir).files, stream_table(spark, data_dir, "landing_lines"))
+    deliveries = stream_deliveries(spark, data_dir)
     lake = LakeWriter(spark, new_folder(spark, "lake"))
     ingest_line_stream(deliveries, lake, open_quarantine(spark, new_folder(spark, "quarantine")))
     return lake.rows(LINE_PLACE).select(*LINE_PLACE, *FIELDS)

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 from tallylake.quality.batches import SOURCE_WINDOW
 from tallylake.schemas import FIELDS, TRANSACTION_SCHEMA, extended
 from tallylake.sources.files import StateLog
-from tallylake.sources.lake import Commit, Lake, open_lake, stream_commits
+from tallylake.sources.lake import Commit, Lake, open_lake
+from tallylake.sources.lake_stream import stream_commits
 from tallylake.sources.lake_writer import LakeWriter
 from tallylake.streaming.runner import append_once, run_available
 from tallylake.workspace import collect_metadata, metadata_table, new_folder

@@ -14,7 +14,7 @@ from tallylake.functions.money import amount_cents, from_cents
 from tallylake.operators.cleaning import keep_valid_amounts
 from tallylake.schemas import extended
 from tallylake.sources.dated_table import DatedTable
-from tallylake.sources.lake import stream_current_rows
+from tallylake.sources.lake_stream import stream_current_rows
 from tallylake.streaming.runner import first_sightings, run_available, skip
 from tallylake.workspace import materialize, new_folder
 

@@ -12,7 +12,7 @@ from tallylake.operators.totals import has_key
 from tallylake.plans.refresh import RunningTotals
 from tallylake.schemas import SERVED_SCHEMA, TOTAL_KEY, TRANSACTION_SCHEMA, extended
 from tallylake.sources.dated_table import DatedTable
-from tallylake.sources.lake import stream_current_rows
+from tallylake.sources.lake_stream import stream_current_rows
 from tallylake.sources.lake_writer import LakeWriter
 from tallylake.streaming.runner import append_once, batch_source, run_available, skip
 from tallylake.workspace import materialize, new_folder
