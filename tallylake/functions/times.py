@@ -36,11 +36,6 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
-def epoch_seconds(time: Column) -> Column:
-    """Whole seconds since 1970."""
-    return (time - time_literal(EPOCH)).cast("long")
-
-
 def from_epoch_millis(millis: Column) -> Column:
     """The time that many milliseconds after 1970, null if that is outside the calendar."""
     elapsed = millis * F.expr("INTERVAL '0.001' SECOND")

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallylake.schemas import conform
+from tallylake.operators.joins import join_null_safe
+from tallylake.schemas import SchemaMismatchError, conform
 from tallylake.sources.files import NewFolder, StateLog
 from tallylake.workspace import collect_metadata, metadata_table
 
@@ -29,6 +30,7 @@ class Manifest:
     ``progress`` is the writing job's own bookmark, such as the last version it applied.
     """
 
+    columns: Sequence[str] = ()
     base_path: str | None = None
     folders: dict[str, str | None] = field(default_factory=dict)
     progress: int | None = None
@@ -51,7 +53,7 @@ class DatedTable:
 
     @property
     def manifest(self) -> Manifest:
-        return Manifest(**(self._manifests.state or {}))
+        return Manifest(**self._manifests.state) if self.exists else Manifest(self.schema.names)
 
     @property
     def progress(self) -> int | None:
@@ -101,16 +103,20 @@ class DatedTable:
         them first if they are costly.
         """
         addressed = list(dict.fromkeys([*self.key, self.date_column]))
-        changed = rows.select(*addressed)
+        changed, dates = rows.select(*addressed), set(self._checked_dates(rows))
         if deleted is not None:
-            changed = changed.union(deleted.select(*addressed))
-        dates = self.dates_of(changed)
-        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changed.{name}")) for name in self.key]
-        untouched = self.read(dates).alias("stored").join(changed.alias("changed"), same_key, "left_anti")
+            changed, dates = changed.union(deleted.select(*addressed)), dates.union(self.dates_of(deleted))
+        untouched = join_null_safe(self.read(dates), changed, addressed, "left_anti")
         self.replace_dates(untouched.unionByName(conform(rows, self.schema)), dates, progress)
 
+    def _checked_dates(self, rows: DataFrame) -> list[str]:
+        """The dates of rows that are about to be upserted. A table with rules for its keys checks them here."""
+        return self.dates_of(rows)
+
     def replace_dates(self, rows: DataFrame, dates: Collection[str] = (), progress: int | None = None) -> None:
         """Make ``rows`` the whole content of their dates, and empty the other ones of ``dates``."""
+        if self.manifest.columns != self.schema.names:
+            raise SchemaMismatchError(f"{self.root} is kept by another job, with the columns {self.manifest.columns}")
         day = F.col(self.date_column)
         dated = conform(rows, self.schema).withColumn(
             self.date_column, F.coalesce(day, F.raise_error(f"{self.date_column} must not be null"))

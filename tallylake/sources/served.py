@@ -1,11 +1,13 @@
 """The served table: one 32-bit daily total per customer and date."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.schemas import SERVED_SCHEMA, TOTAL_KEY
 from tallylake.sources.dated_table import DatedTable
 from tallylake.sources.files import Folder
 from tallylake.sources.tables import read_table, table_path
+from tallylake.workspace import collect_metadata
 
 
 class ServedTable(DatedTable):
@@ -23,6 +25,19 @@ class ServedTable(DatedTable):
         table.take_over(table_path(data_dir, "served_totals"))
         return table
 
+    def _checked_dates(self, rows: DataFrame) -> list[str]:
+        per_date = rows.groupBy(self.date_column).agg(
+            F.bool_or(F.col("customer_id").isNull()).alias("has_null"),
+            (F.count("customer_id") > F.count_distinct("customer_id")).alias("has_repeat"),
+        )
+        dates = collect_metadata(per_date.withColumn(self.date_column, F.col(self.date_column).cast("string")), "dates")
+        for day, has_null, has_repeat in dates:
+            if day is None or has_null:
+                raise ValueError("a served total must not have a null customer or date")
+            if has_repeat:
+                raise ValueError(f"a customer comes twice on {day}")
+        return [day for day, _, _ in dates]
+
 
 def read_served(spark: SparkSession, location: str) -> DataFrame:
     """Every served row, from a ``ServedTable`` or from a data folder's ``served_totals``."""

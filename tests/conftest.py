@@ -14,7 +14,6 @@ from tests.tables import settings, write_tables
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
-    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--driver-memory 6g pyspark-shell")
     session = build_session("tests", {**local_settings(4), "spark.sql.session.timeZone": "America/New_York"})
     session.sparkContext.setLogLevel("OFF")
     return session
