@@ -15,6 +15,8 @@ EXPORT_PREFIX = "export-"
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    # Left at its default, this would be NUL, and text holding both a NUL and a quote would be garbled.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -3,6 +3,7 @@
 import csv
 import io
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -51,6 +52,13 @@ def test_an_export_reads_back_without_loss(spark, tmp_path_factory, rows):
     assert_rows(read_export(spark, location), expected)
 
 
+def test_every_short_text_survives_an_export(spark, tmp_path):
+    short_texts = ("".join(text) for size in (1, 2, 3) for text in product(TRICKY_CHARACTERS + "\r\n", repeat=size))
+    rows = [txn(text, merchant=text) for text in short_texts]
+    write_export(frame(spark, rows), tmp_path)
+    assert_rows(read_export(spark, tmp_path), rows)
+
+
 def test_an_export_is_in_the_delivery_format(spark, tmp_path):
     folder = write_export(frame(spark, [txn("a", 999999999.99, customer=None, merchant='A, "B"')]), tmp_path)
     (file,) = Path(folder).glob("*.csv")
