@@ -5,12 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 100_000
+BROADCAST_BYTES_SETTING = "spark.tallylake.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
+BYTES_PER_FIELD = 16
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether a relation of flat columns is within ``spark.tallylake.broadcastBytes``."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    text_bytes = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    row_bytes = sum(text_bytes, F.lit(BYTES_PER_FIELD * len(rows.columns)))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a narrow relation for broadcast if its row count allows; otherwise it is shuffled."""
-    return F.broadcast(rows) if rows.offset(MAX_BROADCAST_ROWS).isEmpty() else rows
+    """Mark a relation for broadcast if its measured size allows; otherwise it is left to be shuffled."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

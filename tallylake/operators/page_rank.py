@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import MAX_BROADCAST_ROWS
+from tallylake.operators.joins import fits_broadcast
 from tallylake.operators.skew import HotKeys, find_hot_keys, lookup, with_group_aggregates
 from tallylake.workspace import materialize
 
@@ -20,7 +20,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"))
     links = materialize(_links(nodes.select("node"), edges, node_count))
-    is_small = node_count <= MAX_BROADCAST_ROWS
+    is_small = fits_broadcast(nodes.select("node"))
     hot = HotKeys(["node"]) if is_small else find_hot_keys(links, ["node"])
 
     from_pool = F.col("node").isNull()

@@ -1,26 +1,22 @@
 """CSV deliveries: files with a header line, read line by line and by the names in that header.
 
-Deliveries come as a folder of ``*.csv`` files, or already landed in the tables ``landing_files`` and
-``landing_lines``. Either way the lines of a large file are spread over many tasks.
+Deliveries come as CSV files, or already landed in the tables ``landing_files`` and ``landing_lines``.
+Either way the lines of a large file are spread over many tasks.
 """
 
-import hashlib
-import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallylake.functions.csv_cells import cell_text, is_blank, parse_decimal, split_cells
 from tallylake.functions.evaluation import evaluated_once
 from tallylake.functions.times import parse_iso_time
 from tallylake.operators.joins import broadcast_if_small
 from tallylake.schemas import HEADER_NAMES
-from tallylake.sources.files import Folder
-from tallylake.sources.tables import TABLE_SCHEMAS, read_table, stream_table, table_path
-from tallylake.workspace import materialize, metadata_table
+from tallylake.sources.csv_files import land_csv_files
+from tallylake.sources.tables import has_table, read_table, stream_table
 
 STORED = "stored"
 FILE_SOURCE_PREFIX = "file:"
@@ -75,11 +71,18 @@ class Deliveries:
         lowered = F.when(header_names().isNotNull(), F.split(F.lower("header_line"), ","))
         return self.files.withColumn("column_names", lowered)
 
-    def cells(self) -> DataFrame:
-        """The non-blank lines beside their headers. ``cells`` is null unless the line has their shape."""
-        lines = self.lines.where(~is_blank(F.col("raw_line"))).join(self.headers(), "file_id")
-        split = lines.withColumn("cells", split_cells(F.col("raw_line")))
-        return split.withColumn("cells", F.when(F.size("cells") == F.size("column_names"), F.col("cells")))
+    def cells(self, **per_file: Column) -> DataFrame:
+        """The non-blank lines beside their files. ``cells`` is null unless the line has its header's shape.
+
+        ``per_file`` are further columns derived from ``headers()``, worked out once for each file.
+        """
+        files = self.headers().withColumns({"width": F.array_size("column_names"), **per_file}).drop("column_names")
+        return (
+            self.lines.where(~is_blank(F.col("raw_line")))
+            .join(files, "file_id")
+            .withColumn("cells", split_cells(F.col("raw_line")))
+            .withColumn("cells", F.when(F.array_size("cells") == F.col("width"), F.col("cells")))
+        )
 
     def parse(self, usable_header: Column | None = None, further_names: Sequence[str] = ()) -> DataFrame:
         """Every non-blank line with its ``status`` and the five transaction fields.
@@ -88,19 +91,24 @@ class Deliveries:
         fits), else the first fault: ``bad_header``, ``bad_shape``, ``bad_amount``, ``bad_timestamp``.
         The cells under ``further_names`` are returned as the array ``further_cells``.
         """
-        usable_header = header_fits() if usable_header is None else usable_header
-        place = ["line_id", "file_id", "arrived_at", "raw_line"]
-        picked = self.cells().withColumns({name: _cell_under(name) for name in HEADER_NAMES})
-        texts = picked.withColumns({name: cell_text(F.col(name)) for name in HEADER_NAMES})
-        typed = texts.withColumns({"number": parse_decimal(F.col("amount")), "txn_ts": parse_iso_time(F.col("timestamp"))})
+        further = {f"further_{index}": name for index, name in enumerate(further_names)}
+        wanted = {**{name: name for name in HEADER_NAMES}, **further}
+        # Each wanted column first holds its place in the header, then its cell, then the cell's text.
+        places = {column: F.array_position("column_names", name).cast("int") - 1 for column, name in wanted.items()}
+        is_usable = F.coalesce(header_fits() if usable_header is None else usable_header, F.lit(False))
+        typed = (
+            self.cells(is_usable=is_usable, **places)
+            .withColumns({column: F.get("cells", column) for column in wanted})
+            .withColumns({column: cell_text(F.col(column)) for column in wanted})
+            .withColumns({"number": parse_decimal(F.col("amount")), "txn_ts": parse_iso_time(F.col("timestamp"))})
+        )
         status = (
-            F.when(~F.coalesce(usable_header, F.lit(False)), "bad_header")
+            F.when(~F.col("is_usable"), "bad_header")
             .when(F.col("cells").isNull(), "bad_shape")
             .when(F.col("amount").isNotNull() & F.col("number").isNull(), "bad_amount")
             .when(F.col("timestamp").isNotNull() & F.col("txn_ts").isNull(), "bad_timestamp")
             .otherwise(STORED)
         )
-        further = F.array(*(cell_text(_cell_under(name)) for name in further_names)).cast("array<string>")
         parsed = evaluated_once(
             status.alias("status"),
             "transaction_id",
@@ -108,23 +116,19 @@ class Deliveries:
             F.col("number").alias("amount"),
             "txn_ts",
             "merchant",
-            further.alias("further_cells"),
+            F.array(*further).alias("further_cells"),
         )
-        return typed.select(*place, parsed)
+        return typed.select("line_id", "file_id", "arrived_at", "raw_line", parsed)
 
     def good_rows(self) -> DataFrame:
         """The well-formed lines of the files whose header fits."""
         return self.parse().where(F.col("status") == STORED)
 
 
-def _cell_under(name: str) -> Column:
-    return F.get("cells", F.array_position("column_names", name).cast("int") - 1)
-
-
 def open_deliveries(spark: SparkSession, location: str, skip: Collection[int] = ()) -> Deliveries:
-    """Open a folder of CSV files or of landing tables, leaving out the files with the ids in ``skip``."""
-    if not Folder(spark, table_path(location, "landing_files")).exists():
-        return read_csv_files(spark, location, skip)
+    """Open a CSV file, a folder of them or a folder of landing tables, without the files in ``skip``."""
+    if not has_table(spark, location, "landing_files"):
+        return Deliveries(*land_csv_files(spark, location, skip))
     files = broadcast_if_small(read_table(spark, location, "landing_files"))
     return Deliveries(files, read_table(spark, location, "landing_lines")).without(skip)
 
@@ -132,55 +136,3 @@ def open_deliveries(spark: SparkSession, location: str, skip: Collection[int] =
 def stream_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
     """The landed lines as a stream. A file must be listed in ``landing_files`` before its lines land."""
     return Deliveries(open_deliveries(spark, data_dir).files, stream_table(spark, data_dir, "landing_lines"))
-
-
-def read_csv_files(spark: SparkSession, location: str, skip: Collection[int] = ()) -> Deliveries:
-    """Read the ``*.csv`` files of a folder.
-
-    A file is known by its name and arrived when it was last modified. Its line ids rise within it.
-    """
-    folder = Folder(spark, location)
-    if not folder.exists():
-        raise FileNotFoundError(f"no deliveries at {location}")
-    records = [
-        {"file_id": _id_of_name(entry.name), "file_name": entry.name, "arrived_at": entry.modified_at}
-        for entry in folder.entries("[^._]*.csv")
-        if _id_of_name(entry.name) not in skip
-    ]
-    files = metadata_table(spark, records, StructType.fromDDL(TABLE_SCHEMAS["landing_files"]))
-    if not records:
-        return Deliveries(files, metadata_table(spark, [], StructType.fromDDL(TABLE_SCHEMAS["landing_lines"])))
-
-    paths = [f"{folder.location}/{_escape_glob(record['file_name'])}" for record in records]
-    lines = _numbered_lines(spark, paths).join(broadcast_if_small(files.select("file_name", "file_id")), "file_name")
-    first_lines = lines.where(F.col("line_id") == 0).select("file_id", F.col("raw_line").alias("header_line"))
-    return Deliveries(
-        broadcast_if_small(materialize(files.drop("header_line").join(first_lines, "file_id", "left"))),
-        lines.where(F.col("line_id") > 0).select("line_id", "file_id", "raw_line"),
-    )
-
-
-def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Lines with ids that start at 0 in each file and rise, with gaps, however the file is split."""
-    url_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    lines = materialize(
-        spark.read.text(list(paths)).select(
-            F.url_decode(url_name).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("raw_line"),
-        )
-    )
-    block = ["file_name", "block_start"]
-    starts = broadcast_if_small(materialize(lines.groupBy(*block).agg(F.min("serial").alias("first_serial"))))
-    # A block has at most one line more than it has bytes, so doubling its offset leaves room for all.
-    line_id = 2 * F.col("block_start") + F.col("serial") - F.col("first_serial")
-    return lines.join(starts, block).select("file_name", line_id.alias("line_id"), "raw_line")
-
-
-def _id_of_name(name: str) -> int:
-    return int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "big") >> 1
-
-
-def _escape_glob(name: str) -> str:
-    return re.sub(r"([\\{}\[\]*?])", r"\\\1", name)

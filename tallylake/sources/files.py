@@ -1,6 +1,7 @@
 """Small metadata files and folder listings, on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -23,6 +24,11 @@ class Entry:
     modified_at: datetime
 
 
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches only this very path."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 class Folder:
     """A folder, which need not exist yet, addressed through the session's Hadoop settings."""
 
@@ -35,11 +41,14 @@ class Folder:
         return self._to_path(f"{self.location}/{name}")
 
     def _statuses(self, pattern: str):
-        return self._system.globStatus(self._path(pattern)) or []
+        return self._system.globStatus(self._to_path(f"{escape_glob(self.location)}/{pattern}")) or []
 
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._path(name))
 
+    def is_file(self) -> bool:
+        return self._system.getFileStatus(self._path()).isFile()
+
     def create(self) -> None:
         self._system.mkdirs(self._path())
 

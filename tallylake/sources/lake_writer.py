@@ -18,7 +18,7 @@ from tallylake.functions.times import utc_now
 from tallylake.schemas import TRANSACTION_SCHEMA, conform, extended
 from tallylake.sources.files import Folder, NewFolder
 from tallylake.sources.lake import APPEND, HISTORY_FOLDER, LINEAGE_TYPES, OVERWRITE, Commit, Lake, read_history
-from tallylake.sources.tables import table_path
+from tallylake.sources.tables import has_table
 from tallylake.workspace import collect_metadata
 
 DATA_FOLDER = "data"
@@ -58,7 +58,7 @@ class LakeWriter(Lake):
     """A lake that can be written to. It is created at ``root`` if it is missing."""
 
     def __init__(self, spark: SparkSession, root: str, base_schema: T.StructType = TRANSACTION_SCHEMA):
-        if Folder(spark, table_path(root, "lake_commits")).exists():
+        if has_table(spark, root, "lake_commits"):
             raise ValueError(f"{root} is a data folder, which is read-only; continue it in another location")
         super().__init__(spark, root, read_history(spark, root), base_schema)
         self._history = Folder(spark, f"{self.root}/{HISTORY_FOLDER}")

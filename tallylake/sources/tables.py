@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.sources.files import Folder
+
 BATCH_BYTES_SETTING = "spark.tallylake.microBatchBytes"
 DEFAULT_BATCH_BYTES = str(256 * 2**30)
 
@@ -26,6 +28,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, location: str, name: str) -> bool:
+    """Whether ``location`` is a data folder that holds this table."""
+    return Folder(spark, table_path(location, name)).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 

@@ -58,6 +58,15 @@ def test_a_file_is_appended_once_but_a_resent_one_again(spark, inbox, lake):
     assert_rows(open_lake(spark, lake.root).rows().select("transaction_id", "batch_version"), [("t1", 0), ("t1", 1)])
 
 
+def test_a_file_that_is_replaced_every_day_is_appended_every_day(spark, tmp_path, lake):
+    inbox = tmp_path / "inbox [daily]"
+    for day in (1, 1, 2):
+        deliver(inbox, "today.csv", f"transaction_id\nt{day}\n", arrival=day * 86_400)
+        deliver(inbox, "other.csv", "transaction_id\nnot asked for\n")
+        ingest.ingest_files(open_deliveries(spark, inbox / "today.csv", file_ids(lake.sources)), lake)
+    assert_rows(lake.rows().select("transaction_id", "batch_version"), [("t1", 0), ("t2", 1)])
+
+
 def test_a_file_split_over_many_tasks_keeps_its_lines_in_order(spark, inbox):
     lines = [str(number) if number % 3 else "" for number in range(600)]
     deliver(inbox, "long.csv", "\n".join(["transaction_id", *lines]) + "\n")

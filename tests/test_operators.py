@@ -14,7 +14,7 @@ from tallylake.operators.components import connected_components
 from tallylake.operators.ordered import with_previous, with_running_sums
 from tallylake.operators.skew import find_hot_keys, lookup, with_group_aggregates
 from tests.compare import assert_rows, rows_of
-from tests.tables import frame
+from tests.tables import frame, settings
 
 
 @pytest.fixture
@@ -65,9 +65,11 @@ def test_running_sums_carry_over_blocks(skewed, keys):
 
 
 def test_only_a_small_relation_is_marked_for_broadcast(spark):
-    small, large = spark.range(joins.MAX_BROADCAST_ROWS), spark.range(joins.MAX_BROADCAST_ROWS + 1)
+    small, long = spark.range(100_000), spark.range(10_000_000)
+    wide = small.withColumn("text", F.repeat(F.col("id").cast("string"), 1000))
     assert joins.broadcast_if_small(small) is not small
-    assert joins.broadcast_if_small(large) is large
+    assert joins.broadcast_if_small(long) is long
+    assert joins.broadcast_if_small(wide) is wide
 
 
 def test_components_of_a_long_chain_a_star_and_pairs(spark):
@@ -78,9 +80,8 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     assert_rows(groups.drop("component"), [(0, 3000, 3001), (5000, 9999, 501), (7000, 7001, 2)])
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
-def test_page_rank_equals_the_matrix_iteration(spark, hot_keys, monkeypatch, max_broadcast_rows):
-    monkeypatch.setattr(page_rank, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000"])
+def test_page_rank_equals_the_matrix_iteration(spark, hot_keys, broadcast_bytes):
     size = 12
     weights = np.random.default_rng(1).integers(-4, 4, (size, size)).clip(0)
     weights[:3] = weights[:, 2:5] = 0
@@ -91,7 +92,9 @@ def test_page_rank_equals_the_matrix_iteration(spark, hot_keys, monkeypatch, max
 
     rows = [(*place, int(weight)) for place, weight in np.ndenumerate(weights) if weight]
     edges = frame(spark, rows, "source bigint, target bigint, weight bigint")
-    assert_rows(page_rank.page_rank(spark.range(size).toDF("node"), edges, 5, 0.85), enumerate(expected.tolist()))
+    with settings(spark, {joins.BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        scores = page_rank.page_rank(spark.range(size).toDF("node"), edges, 5, 0.85)
+    assert_rows(scores, enumerate(expected.tolist()))
 
 
 @pytest.mark.parametrize("min_shared", [2, 5])
