@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tallylake.catalog import find_queries
 from tallylake.functions.times import utc_now
-from tallylake.plans import ingest, maintenance, merge, refresh, serving
+from tallylake.plans import ingest, maintenance, merge, migration, refresh, serving
 from tallylake.plans.daily_run import RETRY_DELAY, DailyRun, run_task
 from tallylake.reports.history import report_history
 from tallylake.schemas import TOTAL_KEY
@@ -21,7 +21,7 @@ from tallylake.sources.deliveries import file_ids, open_deliveries, stream_deliv
 from tallylake.sources.lake import open_lake
 from tallylake.sources.lake_stream import stream_current_rows
 from tallylake.sources.lake_writer import LakeWriter
-from tallylake.sources.served import ServedTable, read_served
+from tallylake.sources.served import ServedTable, publish_served, read_served
 from tallylake.streaming.ingest import append_new_ids, ingest_line_stream
 from tallylake.streaming.late_rows import LateRowRouter
 from tallylake.streaming.sessions import open_session_table, track_sessions
@@ -48,9 +48,15 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+ASSIGNMENTS = {"type": assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 OPTIONS = {
     "--data": {"required": True, "help": "a data folder of flat tables, or a lake"},
-    "--deliveries": {"required": True, "help": "a folder of CSV files or of landing tables"},
+    "--deliveries": {"required": True, "help": "a CSV file, or a folder of CSV files or of landing tables"},
     "--lake": {"required": True, "help": "the lake's location"},
     "--served": {"required": True, "help": "the served table's location"},
     "--output": {"required": True, "help": "where to write"},
@@ -68,7 +74,10 @@ OPTIONS = {
     "--retention": {"type": days, "default": maintenance.DEFAULT_RETENTION, "metavar": "DAYS"},
     "--customer": {"help": "show only this customer"},
     "--save-to": {"help": "write the whole result here as Parquet, instead of showing its first rows"},
-    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
+    "--set": {**ASSIGNMENTS, "help": "a parameter of the query"},
+    "--log": {"required": True, "help": "the folder of the table's JSON commit log"},
+    "--connector": {"required": True, "help": "the Spark data source that writes to the store"},
+    "--option": {**ASSIGNMENTS, "help": "an option of the connector"},
     "job": {"choices": STREAM_JOBS},
     "name": {"help": "a name that the command 'queries' lists"},
 }
@@ -109,6 +118,12 @@ def _adopt(spark: SparkSession, args: Arguments) -> None:
     ServedTable.continuing(spark, args.data, args.served)
 
 
+@command("import", "--log", "--lake")
+def _import(spark: SparkSession, args: Arguments) -> None:
+    """Copy a Parquet table that is kept by a JSON commit log, with all its versions, into a new lake."""
+    migration.import_logged_table(spark, args.log, args.lake)
+
+
 @command("ingest", "--deliveries", "--lake", "--mode")
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Take CSV deliveries into the lake, creating it if it is missing."""
@@ -133,6 +148,12 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     serving.load_totals(open_lake(spark, args.lake), ServedTable(spark, args.served))
 
 
+@command("publish", "--served", "--connector", "--option")
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Send the served totals to a keyed store through its Spark connector."""
+    publish_served(spark, args.served, args.connector, dict(args.option))
+
+
 @command("history", "--lake")
 def _history(spark: SparkSession, args: Arguments) -> None:
     """Report the newest commits and the row counts of the first and the current version."""
@@ -238,7 +259,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     if query is None:
         raise SystemExit(f"there is no query {args.name}")
     parameters, values = inspect.signature(query).parameters, {}
-    for name, _, text in (setting.partition("=") for setting in args.set):
+    for name, text in args.set:
         if name not in parameters:
             raise SystemExit(f"{args.name} has no parameter {name}")
         values[name] = PARAMETER_READERS.get(parameters[name].annotation, str)(text)

@@ -42,6 +42,11 @@ def from_epoch_millis(millis: Column) -> Column:
     return F.when(millis.between(*MILLISECOND_RANGE), time_literal(EPOCH) + elapsed)
 
 
+def from_instant(instant: Column | str) -> Column:
+    """A zone-aware timestamp as the UTC time it stands for. A cast would give the session's local time."""
+    return time_literal(EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def parse_date(text: Column) -> Column:
     """A real ``yyyy-MM-dd`` date, else null."""
     return F.when(text.rlike(rf"\A{DATE_PATTERN}\z"), text.try_cast("date"))

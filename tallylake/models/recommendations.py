@@ -65,9 +65,7 @@ def _popularity_ranking(visits: DataFrame) -> DataFrame:
     """Each ``target`` merchant's share of all customer relations, and its ``place`` by that share."""
     relations = visits.where(F.col("source").isNotNull())
     customers = relations.groupBy(F.col("source").alias("target")).agg(F.count("*").alias("customers"))
-    # Equally popular merchants are ordered by a hash, whose top bits cut a large tie into blocks.
-    block = F.struct(-F.col("customers"), F.shiftright(F.xxhash64("target"), 58))
-    ranked = with_running_sums(customers.withColumn("one", F.lit(1)), [], F.struct(block, "target"), block, place="one")
+    ranked = with_running_sums(customers.withColumn("one", F.lit(1)), [], [F.desc("customers"), "target"], place="one")
     return ranked.select("target", "place", (F.col("customers") / max(1, relations.count())).alias("popularity"))
 
 

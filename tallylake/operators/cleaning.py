@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.money import amount_cents, is_valid_amount
 from tallylake.functions.times import transaction_date
+from tallylake.operators.joins import fits_broadcast, join_null_safe
+from tallylake.operators.skew import HotKeys, lookup
 
 PAYLOAD = ("customer_id", "amount", "txn_ts", "merchant")
 
 # The merchant only breaks the last tie, so leaving it out changes none of the survivor's other fields.
 TOTALS_PAYLOAD = PAYLOAD[:-1]
 
+NO_HOT_IDS = HotKeys(("transaction_id",))
+
 
 def drop_duplicate_ids(rows: DataFrame, *measures: Column, merchant: bool = True) -> DataFrame:
     """The surviving copy of each id, null being one id, and any ``measures`` over all its copies.
@@ -37,3 +41,14 @@ def clean(rows: DataFrame, *measures: Column, merchant: bool = True) -> DataFram
     """The clean transactions, with their ``transaction_date`` and their amount in ``cents``."""
     survivors = drop_duplicate_ids(rows, *measures, merchant=merchant)
     return keep_valid_amounts(survivors).select("*", transaction_date(), amount_cents().alias("cents"))
+
+
+def copies_of(new_rows: DataFrame, old_rows: DataFrame, hot_ids: HotKeys = NO_HOT_IDS) -> DataFrame:
+    """The old rows that share an id with a new one: the only ones whose fate the new rows can change.
+
+    If the new ids are measured to be few, the old rows are filtered as they are read and never shuffled.
+    """
+    ids = new_rows.select("transaction_id")
+    if fits_broadcast(ids):
+        return join_null_safe(old_rows, F.broadcast(ids), ["transaction_id"], "left_semi")
+    return lookup(old_rows, ids.distinct(), hot_ids, "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import join_null_safe
-from tallylake.operators.skew import HotKeys
+from tallylake.operators.skew import HotKeys, hot_key_rows
 from tallylake.workspace import materialize
 
 
@@ -35,8 +35,7 @@ def with_previous(
         return rows.withColumn("previous", previous(*keys))
 
     ordinary_rows, hot_rows = hot.split(rows)
-    # Range boundaries come from a sample, so the slices are stored to keep them the same on a retry.
-    sliced = materialize(hot_rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = _in_slices(hot_rows, [*keys, *order])
     borrowed = (
         sliced.groupBy(*keys, "_slice")
         .agg(F.max_by(F.struct(*rows.columns), F.struct(*order)).alias("last"))
@@ -53,22 +52,29 @@ def with_previous(
     )
 
 
-def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Column | str, block: Column, **sums: str) -> DataFrame:
-    """Add, under each name in ``sums``, the running sum of a column without nulls along ``order``.
+def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **sums: str) -> DataFrame:
+    """Add, under each name in ``sums``, the running sum of a column without nulls within each group.
 
-    ``block`` cuts a group into pieces of bounded size and must never fall along ``order``. Each
-    piece is summed on its own and then shifted by the total of the pieces before it.
+    ``order`` must leave no ties. A group may be of any size, up to the whole table: each slice of
+    it is summed on its own and then shifted by the total of the slices before it.
     """
-    pieces = [*keys, "_block"]
-    blocked = rows.withColumn("_block", block)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocked.groupBy(*pieces).agg(
-        *(F.sum(F.sum(value)).over(earlier_blocks).alias(name) for name, value in sums.items())
+    sliced, pieces = _in_slices(rows, [*keys, *order]), [*keys, "_slice"]
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy(*pieces).agg(
+        *(F.sum(F.sum(value)).over(earlier_slices).alias(name) for name, value in sums.items())
     )
-    within_block = Window.partitionBy(*pieces).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    inside = {f"_inside_{name}": F.sum(value).over(within_block) for name, value in sums.items()}
+    within_slice = Window.partitionBy(*pieces).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = {f"_inside_{name}": F.sum(value).over(within_slice) for name, value in sums.items()}
     return (
-        join_null_safe(blocked.withColumns(inside), offsets, pieces)
-        .withColumns({name: F.coalesce(name, F.lit(0)) + F.col(f"_inside_{name}") for name in sums})
-        .drop("_block", *inside)
+        join_null_safe(sliced.withColumns(inside), offsets, pieces)
+        .withColumns({name: F.zeroifnull(name) + F.col(f"_inside_{name}") for name in sums})
+        .drop("_slice", *inside)
     )
+
+
+def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut rows into runs that are too short to be hot, with numbers in ``_slice`` that rise along ``order``."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    number = F.floor(F.monotonically_increasing_id() / hot_key_rows(rows.sparkSession))
+    # Range boundaries come from a sample, so the slices are stored to keep them the same on a retry.
+    return materialize(ranged.withColumn("_slice", number))

@@ -6,10 +6,10 @@ keys in a sample and take their rows along another route. Which keys count as ho
 balance of the work, never a result.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import join_null_safe
@@ -22,7 +22,7 @@ SAMPLED_ROWS_PER_HOT_KEY = 50
 # Bounds what is broadcast for hot keys. Any further key holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
-AddAggregates = Callable[[DataFrame, Mapping[str, Column]], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class HotKeys:
         return HotKeys(columns, self.hashes)
 
     def ready(self, rows: DataFrame) -> DataFrame:
-        """Prepare costly rows for an operator below, which reads them twice if there are hot keys."""
+        """Prepare costly rows for being split, which reads them twice if there are hot keys."""
         return materialize(rows) if self else rows
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,12 +48,21 @@ class HotKeys:
         is_hot = F.xxhash64(*self.columns).isin(list(self.hashes))
         return rows.where(~is_hot), rows.where(is_hot)
 
+    def route(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
+        """Compute one result in two ways: a cheap one for ordinary keys and a balanced one for hot keys."""
+        if not self:
+            return ordinary(rows)
+        ordinary_rows, hot_rows = self.split(rows)
+        return ordinary(ordinary_rows).unionByName(hot(hot_rows))
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """From how many rows on a key is not left to a single task."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
 
 def find_hot_keys(
-    rows: DataFrame,
-    columns: Sequence[str],
-    derive: Callable[[DataFrame], DataFrame] | None = None,
-    row_count: int | None = None,
+    rows: DataFrame, columns: Sequence[str], derive: Transform | None = None, row_count: int | None = None
 ) -> HotKeys:
     """Find the keys with about ``spark.tallylake.hotKeyRows`` rows or more.
 
@@ -61,7 +70,7 @@ def find_hot_keys(
     If the key columns are costly to compute, ``derive`` computes them for the sample alone. A known
     ``row_count`` saves the sampling when no key can be hot.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    hot_rows = hot_key_rows(rows.sparkSession)
     if row_count is not None and row_count < hot_rows:
         return HotKeys(tuple(columns))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
@@ -90,28 +99,21 @@ def lookup(rows: DataFrame, per_key: DataFrame, hot: HotKeys, how: str = "inner"
     )
 
 
-def by_group(rows: DataFrame, hot: HotKeys, compute: Callable[[DataFrame, AddAggregates], DataFrame]) -> DataFrame:
-    """Run a computation that compares rows with aggregates of their group, any number of times.
+def with_group_aggregates(rows: DataFrame, hot: HotKeys, **aggregates: Column) -> DataFrame:
+    """Set aggregates of each row's group beside the row.
 
-    ``compute`` gets rows and a function that adds group aggregates to them. For ordinary keys that
-    is a window, so all calls share one shuffle. For hot keys it is an aggregation whose result, one
-    row per hot key, is broadcast back.
+    For ordinary keys that is a window. For hot keys it is an aggregation whose result, one row per
+    key, is broadcast back.
     """
     keys = list(hot.columns)
 
-    def by_window(part: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+    def by_window(part: DataFrame) -> DataFrame:
         return part.withColumns({name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()})
 
-    def by_broadcast(part: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+    def by_broadcast(part: DataFrame) -> DataFrame:
+        # Stored, so that the aggregation and the join see the very same rows.
+        part = materialize(part)
         per_key = materialize(part.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items())))
         return join_null_safe(part.drop(*aggregates), F.broadcast(per_key), keys)
 
-    if not hot:
-        return compute(rows, by_window)
-    ordinary_rows, hot_rows = hot.split(rows)
-    return compute(ordinary_rows, by_window).unionByName(compute(materialize(hot_rows), by_broadcast))
-
-
-def with_group_aggregates(rows: DataFrame, hot: HotKeys, **aggregates: Column) -> DataFrame:
-    """Set aggregates of each row's group beside the row."""
-    return by_group(rows, hot, lambda part, add_aggregates: add_aggregates(part, aggregates))
+    return hot.route(rows, by_window, by_broadcast)

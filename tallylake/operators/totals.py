@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.money import amount_cents, from_cents, served_value
 from tallylake.functions.times import transaction_date
 from tallylake.operators.cleaning import TOTALS_PAYLOAD, clean, keep_valid_amounts
+from tallylake.operators.skew import HotKeys
 from tallylake.schemas import TOTAL_KEY
 
 
@@ -51,7 +52,7 @@ def compare_totals(rows: DataFrame, in_old: Column, in_new: Column) -> DataFrame
     return totals.agg(old.alias("old_cents"), new.alias("new_cents")).where(has_key())
 
 
-def total_changes(rows: DataFrame) -> DataFrame:
+def total_changes(rows: DataFrame, hot_ids: HotKeys) -> DataFrame:
     """By how many ``change_cents`` each version changed each keyed total, in one pass for all versions.
 
     Besides their fields, ``rows`` carry the ``batch_version`` that wrote them and the version
@@ -59,15 +60,17 @@ def total_changes(rows: DataFrame) -> DataFrame:
     version that brings it, and taken back when a lesser copy arrives or its rows are hidden.
     """
     same_id = ["transaction_id", "replaced_at"]
-    # After this aggregation an id has one row per version at most, so the windows stay small.
-    offers = rows.groupBy(*same_id, "batch_version").agg(F.min(F.struct(*TOTALS_PAYLOAD)).alias("copy"))
-    by_version = Window.partitionBy(*same_id).orderBy("batch_version")
+    offers = rows.select(*same_id, "batch_version", F.struct(*TOTALS_PAYLOAD).alias("copy"))
+    if hot_ids:
+        # Only a version's least copy can survive, which leaves a hot id one row per version.
+        ordinary, hot = hot_ids.split(offers)
+        offers = ordinary.union(hot.groupBy(*same_id, "batch_version").agg(F.min("copy")))
+    in_order = Window.partitionBy(*same_id).orderBy("batch_version", "copy")
+    until = F.coalesce(F.lead("batch_version").over(in_order), "replaced_at")
     survivors = (
-        offers.withColumn("held", F.min("copy").over(by_version.rowsBetween(Window.unboundedPreceding, -1)))
+        offers.withColumn("held", F.min("copy").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
         .where(F.col("held").isNull() | (F.col("copy") < F.col("held")))
-        .select(
-            "copy.*", "batch_version", F.coalesce(F.lead("batch_version").over(by_version), "replaced_at").alias("until")
-        )
+        .select("copy.*", "batch_version", until.alias("until"))
     )
     bookings = keep_valid_amounts(survivors).select(
         "customer_id",

@@ -13,12 +13,15 @@ from tallylake.operators.joins import join_null_safe
 from tallylake.plans.working_copies import working_lake
 from tallylake.schemas import FIELDS, extended
 from tallylake.sources.lake import Commit, Lake, open_lake
-from tallylake.sources.lake_writer import LakeWriter, Staged, next_commit
+from tallylake.sources.lake_writer import LakeWriter, Staged
 from tallylake.sources.tables import read_table
 from tallylake.workspace import metadata_table, new_folder
 
 DEFAULT_RETENTION = timedelta(days=7)
 RETAINED, NEEDED, EXPIRED, UNCOMMITTED = "retained", "needed", "expired", "uncommitted"
+
+# What each commit of a copy keeps of its original, and how it names that original among its sources.
+COPIED = ("committed_at", "write_mode", "added_columns", "num_output_rows")
 COPY_SOURCE_PREFIX = "version:"
 
 RENUMBERING_SCHEMA = extended(T.StructType(), source_version=T.LongType(), batch_version=T.LongType())
@@ -27,11 +30,6 @@ EXPIRY_SCHEMA = extended(T.StructType(), batch_version=T.LongType(), status=T.St
 
 def copy_lake(source: Lake, root: str) -> LakeWriter:
     """Copy every committed version, renumbered from 0, into a new lake, in one pass over the data."""
-    copy = LakeWriter(source.spark, root, source.base_schema)
-    if copy.commits:
-        raise FileExistsError(f"{root} holds a lake already")
-    if not source.commits:
-        return copy
     numbers = [{"source_version": old, "batch_version": new} for new, old in enumerate(source.versions)]
     renumbered = (
         source.rows_written()
@@ -39,14 +37,12 @@ def copy_lake(source: Lake, root: str) -> LakeWriter:
         .join(F.broadcast(metadata_table(source.spark, numbers, RENUMBERING_SCHEMA)), "source_version")
         .drop("source_version")
     )
-    staged = copy.stage_versions(renumbered, [name for commit in source.commits for name in commit.added_columns])
-
-    planned = Lake(source.spark, root, [])
-    for version, original in enumerate(source.commits):
-        details = {"sources": [f"{COPY_SOURCE_PREFIX}{original.batch_version}"], "added_columns": original.added_columns}
-        commit = next_commit(planned, staged.get(version, Staged()), original.write_mode, **details)
-        planned.commits.append(replace(commit, committed_at=original.committed_at))
-    copy.record(planned.commits)
+    history = [
+        {"sources": [f"{COPY_SOURCE_PREFIX}{commit.batch_version}"], **{name: vars(commit)[name] for name in COPIED}}
+        for commit in source.commits
+    ]
+    copy = LakeWriter(source.spark, root, source.base_schema)
+    copy.fill(renumbered, history)
     return copy
 
 

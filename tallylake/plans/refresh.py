@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallylake.operators.skew import find_hot_keys, lookup
+from tallylake.operators.cleaning import copies_of
+from tallylake.operators.skew import find_hot_keys
 from tallylake.operators.totals import as_served, keyed_daily_cents, total_changes
 from tallylake.schemas import SERVED_SCHEMA, TOTAL_KEY, extended
 from tallylake.sources.dated_table import DatedTable
-from tallylake.sources.lake import Lake, open_lake
+from tallylake.sources.lake import Lake, open_lake, written_by
 from tallylake.workspace import collect_metadata, materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -29,9 +30,8 @@ class RunningTotals(DatedTable):
 
     def add(self, changes: DataFrame, dates: Collection[str], version: int) -> None:
         """Add ``change_cents`` to the totals of ``dates``; a key whose total falls to zero is deleted."""
-        additions = changes.select(
-            *TOTAL_KEY, F.col("change_cents").alias("total_cents"), F.lit(version).cast("long").alias("refreshed_version")
-        )
+        refreshed_version = F.lit(version).cast("long").alias("refreshed_version")
+        additions = changes.select(*TOTAL_KEY, F.col("change_cents").alias("total_cents"), refreshed_version)
         totals = (
             self.read(dates)
             .drop("daily_total")
@@ -70,20 +70,20 @@ def refresh(lake: Lake, table: RunningTotals) -> list[int]:
 
 def changes_after(lake: Lake, applied: int | None) -> DataFrame:
     """The ``total_changes`` of the versions above ``applied``, or of all versions if that is ``None``."""
-    if applied is None:
-        return total_changes(lake.with_commit(lake.rows_written(), "replaced_at"))
-    pending = [commit for commit in lake.commits if commit.batch_version > applied]
+    pending = [commit for commit in lake.commits if applied is None or commit.batch_version > applied]
     new_rows = lake.rows_written(pending)
-    old_rows = lake.rows_written(lake.as_of(applied).visible_commits())
+    old_rows = lake.rows_written([] if applied is None else lake.as_of(applied).visible_commits())
+    hot_ids = find_hot_keys(old_rows.union(new_rows), ["transaction_id"])
     if not any(commit.overwrites for commit in pending):
         # An append can only affect the ids that it holds, so all other old rows are left out early.
-        new_ids = new_rows.select("transaction_id").distinct()
-        old_rows = lookup(old_rows, new_ids, find_hot_keys(old_rows, ["transaction_id"]), "left_semi")
-    changes = total_changes(lake.with_commit(old_rows.unionByName(new_rows), "replaced_at"))
-    return changes.where(F.col("batch_version") > applied)
+        old_rows = copies_of(new_rows, old_rows, hot_ids)
+    changes = total_changes(lake.with_commit(old_rows.unionByName(new_rows), "replaced_at"), hot_ids)
+    return changes.where(written_by(pending))
 
 
-def incremental_totals_refresh(spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 4, 21)) -> DataFrame:
+def incremental_totals_refresh(
+    spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 4, 21)
+) -> DataFrame:
     """Fill a served table as of ``start``, then keep it current through every later commit."""
     lake = open_lake(spark, data_dir)
     table = RunningTotals(spark, new_folder(spark, "served"))

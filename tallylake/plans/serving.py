@@ -91,6 +91,11 @@ def served_backfill_range(
     return served.read()
 
 
+def served_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the whole served table with its fixed schema, as its consumers do."""
+    return read_served(spark, data_dir)
+
+
 def served_customer_lookup(spark: SparkSession, data_dir: str, served_dir: str | None = None) -> DataFrame:
     """The seven latest served totals of every customer in the lake's newest batch."""
     lake = open_lake(spark, data_dir)

@@ -1,14 +1,14 @@
 """Tools for checking amounts: a sample for auditors, and a plausible upper limit per merchant."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.cleaning import clean
-from tallylake.operators.joins import join_null_safe
-from tallylake.operators.skew import AddAggregates, by_group, find_hot_keys
+from tallylake.operators.joins import broadcast_if_small, join_null_safe
+from tallylake.operators.skew import find_hot_keys
 from tallylake.schemas import FIELDS
 from tallylake.sources.lake import open_lake
-from tallylake.workspace import materialize
+from tallylake.workspace import materialize, new_folder, store
 
 # Hex digits of the hash that name a row's bucket; four cut a merchant into 65,536 even parts.
 BUCKET_DIGITS = 4
@@ -18,59 +18,96 @@ TRIM_SLACK = 0.000001
 MAX_TRIMS = 10
 
 
-def sample_per_merchant(transactions: DataFrame, one_in: int = 100, salt: str = "audit:") -> DataFrame:
-    """From each merchant, the one in ``one_in`` transactions (rounded up) with the least hash of their id.
+def sample_per_merchant(rows: DataFrame, one_in: int = 100, salt: str = "audit:") -> DataFrame:
+    """From each merchant, the one in ``one_in`` clean transactions (rounded up) with the least hash of their id.
 
-    Rows are first counted by the leading digits of the hash. The counts tell which buckets reach into
-    the sample, so only about the sampled rows are ranked, and no merchant is ever sorted whole.
+    A busy merchant is never sorted whole. Its rows are first counted by the leading digits of the
+    hash; the counts tell which buckets reach into the sample, and only those are ranked.
     """
     digest = F.md5(F.concat(F.lit(salt), "transaction_id"))
-    hashed = transactions.where(F.col("transaction_id").isNotNull()).select(*FIELDS, digest.alias("digest"))
-    bucketed = materialize(hashed.select(*FIELDS, F.substring("digest", 1, BUCKET_DIGITS).alias("bucket")))
+    merchant, quota = Window.partitionBy("merchant"), F.ceil(F.col("size") / one_in)
+
+    def by_window(part: DataFrame) -> DataFrame:
+        place = F.row_number().over(merchant.orderBy(digest, "transaction_id"))
+        return part.select(*FIELDS, place.alias("place"), F.count("*").over(merchant).alias("size"))
+
+    def by_buckets(part: DataFrame) -> DataFrame:
+        bucketed = part.withColumn("bucket", digest.substr(1, BUCKET_DIGITS))
+        needed = materialize(
+            bucketed.groupBy("merchant", "bucket")
+            .count()
+            .withColumn("size", F.sum("count").over(merchant))
+            .withColumn("rows_before", F.sum("count").over(merchant.orderBy("bucket")) - F.col("count"))
+            .where(F.col("rows_before") < quota)
+        )
+        place = F.row_number().over(Window.partitionBy("merchant", "bucket").orderBy(digest, "transaction_id"))
+        reached = join_null_safe(bucketed, broadcast_if_small(needed), ["merchant", "bucket"])
+        return reached.select(*FIELDS, (F.col("rows_before") + place).alias("place"), "size")
 
-    merchant = Window.partitionBy("merchant")
-    needed = (
-        bucketed.groupBy("merchant", "bucket")
-        .count()
-        .withColumn("size", F.sum("count").over(merchant))
-        .withColumn("rows_before", F.sum("count").over(merchant.orderBy("bucket")) - F.col("count"))
-        .withColumn("quota", F.ceil(F.col("size") / one_in))
-        .where(F.col("rows_before") < F.col("quota"))
-    )
-    place = F.row_number().over(Window.partitionBy("merchant", "bucket").orderBy(digest, "transaction_id"))
-    return (
-        join_null_safe(bucketed, needed, ["merchant", "bucket"])
-        .withColumn("place", F.col("rows_before") + place)
-        .where(F.col("place") <= F.col("quota"))
-        .select(*FIELDS, (F.col("size") / F.col("quota")).alias("sample_weight"))
-    )
+    hot = find_hot_keys(rows, ["merchant"])
+    transactions = hot.ready(clean(rows).where(F.col("transaction_id").isNotNull()).select(*FIELDS))
+    sample = hot.route(transactions, by_window, by_buckets).where(F.col("place") <= quota)
+    return sample.select(*FIELDS, (F.col("size") / quota).alias("sample_weight"))
 
 
 def amount_limits(rows: DataFrame) -> DataFrame:
-    """Per merchant, the mean plus three deviations of the amounts left after repeated trimming."""
+    """Per merchant, the mean plus three deviations of the clean amounts left after repeated trimming."""
     hot = find_hot_keys(rows, ["merchant"])
     amounts = clean(rows).where(F.col("merchant").isNotNull()).select("merchant", "amount")
-    return by_group(hot.ready(amounts), hot, _trim_outliers)
+    if hot:
+        amounts = store(amounts, new_folder(rows.sparkSession, "amounts"))
+    upper_limit = F.col("mean_amount") + DEVIATIONS * F.col("deviation")
+    return hot.route(amounts, _trim_in_windows, _trim_in_scans).select(
+        "merchant", "txn_count", "remaining_count", "mean_amount", upper_limit.alias("upper_limit")
+    )
 
 
-def _trim_outliers(amounts: DataFrame, add_aggregates: AddAggregates) -> DataFrame:
-    """Trimmed amounts turn null. Once a pass trims nothing, the later ones change nothing either."""
-    mean, reach = F.avg("amount"), DEVIATIONS * F.stddev_pop("amount")
-    for _ in range(MAX_TRIMS):
-        compared = add_aggregates(amounts, {"mean": mean, "deviation": F.stddev_pop("amount")})
-        is_near = F.abs(F.col("amount") - F.col("mean")) <= DEVIATIONS * F.col("deviation") + TRIM_SLACK
-        amounts = compared.select("merchant", F.when(is_near, F.col("amount")).alias("amount"))
+def _is_near(amount: str) -> Column:
+    return F.abs(F.col(amount) - F.col("mean_amount")) <= DEVIATIONS * F.col("deviation") + TRIM_SLACK
+
+
+def _describe(amounts: DataFrame) -> DataFrame:
+    """One row per merchant, from amounts that are null where they were trimmed."""
     return amounts.groupBy("merchant").agg(
         F.count("*").alias("txn_count"),
         F.count("amount").alias("remaining_count"),
-        mean.alias("mean_amount"),
-        (mean + reach).alias("upper_limit"),
+        F.avg("amount").alias("mean_amount"),
+        F.stddev_pop("amount").alias("deviation"),
+        F.min("amount").alias("least"),
+        F.max("amount").alias("greatest"),
     )
 
 
+def _trim_in_windows(amounts: DataFrame) -> DataFrame:
+    """All passes share one shuffle. Once a pass trims nothing, the later ones change nothing either."""
+    merchant = Window.partitionBy("merchant")
+    spread = {"mean_amount": F.avg("amount").over(merchant), "deviation": F.stddev_pop("amount").over(merchant)}
+    remaining = F.when(_is_near("amount"), F.col("amount")).alias("amount")
+    for _ in range(MAX_TRIMS):
+        amounts = amounts.withColumns(spread).select("merchant", remaining)
+    return _describe(amounts)
+
+
+def _trim_in_scans(amounts: DataFrame) -> DataFrame:
+    """Each pass is one scan that shuffles no amounts.
+
+    What remains of a merchant is always a whole interval of its amounts, so one row per hot merchant
+    carries everything from a pass to the next.
+    """
+    amount = F.col("amount")
+    remaining = F.when(amount.between(F.col("least"), F.col("greatest")) & _is_near("amount"), amount).alias("amount")
+    merchants = materialize(_describe(amounts))
+    for _ in range(MAX_TRIMS):
+        if merchants.where(~_is_near("least") | ~_is_near("greatest")).isEmpty():
+            break
+        trimmed = amounts.join(F.broadcast(merchants), "merchant").select("merchant", remaining)
+        merchants = materialize(_describe(trimmed))
+    return merchants
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable one-percent sample of every merchant's clean transactions, with weights."""
-    return sample_per_merchant(clean(open_lake(spark, data_dir).rows()))
+    return sample_per_merchant(open_lake(spark, data_dir).rows())
 
 
 def merchant_amount_limits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import is_valid_amount
-from tallylake.operators.cleaning import clean
+from tallylake.operators.cleaning import clean, copies_of
 from tallylake.operators.components import connected_components
 from tallylake.operators.ordered import with_previous
 from tallylake.operators.skew import find_hot_keys, with_group_aggregates
@@ -21,14 +21,22 @@ DOUBLE_CHARGE_GAP = timedelta(minutes=2)
 def conflicting_ids(rows: DataFrame) -> DataFrame:
     """The ids whose copies disagree, and the fields in which they do."""
 
-    def differs(value: Column | str) -> Column:
-        # Inside a struct, null takes part in the comparison like any other value.
-        return F.min(F.struct(value)) != F.max(F.struct(value))
+    def repeated_only(part: DataFrame) -> DataFrame:
+        # Most ids come once and are dropped here. The rest are compared without another shuffle.
+        copies = F.count("*").over(Window.partitionBy("transaction_id"))
+        return _compare_copies(part.withColumn("copies", copies).where(F.col("copies") > 1))
 
-    variants = (
-        rows.where(F.col("transaction_id").isNotNull())
-        .groupBy(*FIELDS)
-        .agg(F.count("*").alias("copies"), F.min("batch_version").alias("first"), F.max("batch_version").alias("last"))
+    with_id = rows.where(F.col("transaction_id").isNotNull())
+    return find_hot_keys(with_id, ["transaction_id"]).route(with_id, repeated_only, _compare_copies)
+
+
+def _compare_copies(rows: DataFrame) -> DataFrame:
+    def differs(field: str) -> Column:
+        some_are_null = F.count(field).between(1, F.count("*") - 1)
+        return some_are_null | ~F.min(field).eqNullSafe(F.max(field))
+
+    variants = rows.groupBy(*FIELDS).agg(
+        F.count("*").alias("copies"), F.min("batch_version").alias("first"), F.max("batch_version").alias("last")
     )
     return (
         variants.groupBy("transaction_id")
@@ -47,6 +55,21 @@ def conflicting_ids(rows: DataFrame) -> DataFrame:
     )
 
 
+def respelt_ids(rows: DataFrame) -> DataFrame:
+    """The ids, in lower case and without outer spaces, that come in several spellings.
+
+    Of two spellings at least one is not the plain one, so only the ids that have such a spelling are compared.
+    """
+    spelt = rows.select(F.lower(F.trim("transaction_id")), "transaction_id").toDF("transaction_id", "spelling")
+    unusual = materialize(spelt.where(F.col("spelling") != F.col("transaction_id")).distinct())
+    return (
+        copies_of(unusual, spelt, find_hot_keys(spelt, ["transaction_id"]))
+        .groupBy("transaction_id")
+        .agg(F.count_distinct("spelling").alias("spellings"), F.count("*").alias("copies"))
+        .where(F.col("spellings") > 1)
+    )
+
+
 def resent_batches(lake: Lake) -> DataFrame:
     """Pairs of commits where the later one repeats at least half of its ids from the earlier one."""
     with_id = lake.rows_written().where(F.col("transaction_id").isNotNull())
@@ -78,7 +101,8 @@ def _mostly_repeated(rows: DataFrame, item: Sequence[str]) -> DataFrame:
         "*", F.posexplode("versions").alias("earlier_count", "later_version")
     )
     sizes = occurrences.groupBy("later_version").agg(
-        F.sum("items").alias("later_items"), F.sum(F.when(F.col("earlier_count") > 0, F.col("items"))).alias("old_items")
+        F.sum("items").alias("later_items"),
+        F.sum(F.when(F.col("earlier_count") > 0, F.col("items"))).alias("old_items"),
     )
     earlier_sizes = sizes.select("later_version", "later_items").toDF("earlier_version", "earlier_items")
     shared = F.col("shared_items")
@@ -110,7 +134,7 @@ def double_charges(rows: DataFrame, max_gap: timedelta = DOUBLE_CHARGE_GAP) -> D
 def customer_groups(rows: DataFrame) -> DataFrame:
     """Group the customers that share a transaction id, directly or through a chain of others."""
     known = rows.where(F.col("customer_id").isNotNull())
-    claims = known.where(F.col("transaction_id").isNotNull()).select("transaction_id", F.col("customer_id").alias("node"))
+    claims = rows.select("transaction_id", F.col("customer_id").alias("node")).dropna()
     # Linking each customer of an id to its least one connects them all without forming their pairs.
     edges = with_group_aggregates(claims, find_hot_keys(claims, ["transaction_id"]), neighbour=F.min("node"))
     labels = materialize(connected_components(edges.select("node", "neighbour")))
@@ -134,6 +158,11 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicting_ids(open_lake(spark, data_dir).rows())
 
 
+def id_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ids that escape the removal of duplicates because their copies differ in case or padding."""
+    return respelt_ids(open_lake(spark, data_dir).rows())
+
+
 def repeated_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the commits that uploaded an earlier batch again, wholly or mostly."""
     return resent_batches(open_lake(spark, data_dir))

@@ -3,32 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.csv_cells import parse_decimal
-from tallylake.functions.evaluation import evaluated_once
 from tallylake.functions.money import from_cents, served_value
-from tallylake.functions.times import parse_date
 from tallylake.operators.skew import find_hot_keys, lookup
 from tallylake.operators.totals import keyed_daily_cents
-from tallylake.schemas import SERVED_SCHEMA, TOTAL_KEY
+from tallylake.schemas import TOTAL_KEY
 from tallylake.sources.lake import open_lake
+from tallylake.sources.listing import open_listing, parse_listing
 from tallylake.sources.served import read_served
-from tallylake.sources.tables import read_table
 
-LISTING_PADDING = " \r"
-LISTING_NULL = "null"
 LISTING_TOLERANCE = 0.005
 
 
+def _marked(served_rows: DataFrame) -> DataFrame:
+    """Served rows for an outer join, in which a null total must not be taken for an absent row."""
+    return served_rows.select(*TOTAL_KEY, F.col("daily_total").alias("served_total"), F.lit(True).alias("is_served"))
+
+
 def reconcile(totals: DataFrame, served_rows: DataFrame) -> DataFrame:
     """Give every key of either side a status: missing from or stale in the served table, equal, or different."""
-    served = served_rows.select(*TOTAL_KEY, F.col("daily_total").alias("served_total"), F.lit(True).alias("is_served"))
     status = (
         F.when(F.col("is_served").isNull(), "missing")
         .when(F.col("total_cents").isNull(), "stale")
         .when(F.col("served_total") == served_value("total_cents"), "equal")
         .otherwise("different")
     )
-    return totals.join(served, list(TOTAL_KEY), "full").select(
+    return totals.join(_marked(served_rows), list(TOTAL_KEY), "full").select(
         *TOTAL_KEY, from_cents("total_cents").alias("lake_total"), "served_total", status.alias("status")
     )
 
@@ -38,34 +37,16 @@ def narrowing_errors(totals: DataFrame) -> DataFrame:
     served = served_value("total_cents")
     # A float has 24 significant bits, so a double holds a hundred times its value exactly.
     error = F.floor(served.cast("double") * 100 + 0.5) - F.col("total_cents")
-    return totals.select(
-        *TOTAL_KEY, from_cents("total_cents").alias("exact_total"), served.alias("served_total"), error.alias("error_cents")
-    ).where(F.col("error_cents") != 0)
-
-
-def parse_listing(lines: DataFrame) -> DataFrame:
-    """The key and ``listed_total`` of each data line of a padded listing; all null if it is malformed."""
-    trimmed = F.transform(F.split("raw_line", ","), lambda cell: F.btrim(cell, F.lit(LISTING_PADDING)))
-    cells = F.col("cells")
-    customer, day, total = (F.get(cells, index) for index in range(3))
-    readable = (
-        (F.size(cells) == 3)
-        & (customer != "")
-        & parse_date(day).isNotNull()
-        & (parse_decimal(total).isNotNull() | (total == LISTING_NULL))
-    )
-    values = {"customer_id": customer, "transaction_date": parse_date(day), "listed_total": parse_decimal(total)}
-    return (
-        lines.select("line_id", evaluated_once(trimmed.alias("cells")))
-        .where((cells != F.lit([""])) & (cells != F.lit(SERVED_SCHEMA.names)))
-        .withColumn("readable", readable)
-        .select("line_id", evaluated_once(*(F.when(F.col("readable"), v).alias(name) for name, v in values.items())))
+    return totals.where(error != 0).select(
+        *TOTAL_KEY,
+        from_cents("total_cents").alias("exact_total"),
+        served.alias("served_total"),
+        error.alias("error_cents"),
     )
 
 
 def check_listing(lines: DataFrame, served_rows: DataFrame) -> DataFrame:
     """Give every data line of a listing a status: malformed, absent from the table, equal, or different."""
-    served = served_rows.select(*TOTAL_KEY, F.col("daily_total").alias("served_total"), F.lit(True).alias("is_served"))
     listed, stored = F.col("listed_total"), F.col("served_total")
     status = (
         F.when(F.col("customer_id").isNull(), "malformed")
@@ -74,7 +55,7 @@ def check_listing(lines: DataFrame, served_rows: DataFrame) -> DataFrame:
         .otherwise("different")
     )
     hot = find_hot_keys(lines, TOTAL_KEY, derive=parse_listing)
-    return lookup(parse_listing(lines), served, hot, "left").select(
+    return lookup(parse_listing(lines), _marked(served_rows), hot, "left").select(
         "line_id", *TOTAL_KEY, listed, stored, status.alias("status")
     )
 
@@ -91,4 +72,4 @@ def float_narrowing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def served_dump_check(spark: SparkSession, data_dir: str, served_dir: str | None = None) -> DataFrame:
     """Check each line of a space-padded text listing of expected totals against the served table."""
-    return check_listing(read_table(spark, data_dir, "served_dump_lines"), read_served(spark, served_dir or data_dir))
+    return check_listing(open_listing(spark, data_dir), read_served(spark, served_dir or data_dir))

@@ -6,15 +6,19 @@ from pyspark.sql import functions as F
 from tallylake.functions.times import from_epoch_millis, parse_fractional_iso_time
 from tallylake.operators.ordered import with_previous, with_running_sums
 from tallylake.operators.skew import find_hot_keys, with_group_aggregates
-from tallylake.sources.commit_log import LINE_KEY, STATS_SCHEMA, added_files, parse_actions, parse_json, valid_value
-from tallylake.sources.tables import read_table
+from tallylake.sources.commit_log import (
+    LINE_KEY,
+    STATS_SCHEMA,
+    added_files,
+    open_commit_logs,
+    parse_actions,
+    parse_json,
+    valid_value,
+)
 from tallylake.workspace import materialize
 
 COMMIT_KEY = ("table_id", "log_version")
 
-# A long log is summed in blocks of 2**12 versions.
-VERSION_BLOCK_BITS = 12
-
 
 def commit_history(lines: DataFrame) -> DataFrame:
     """One typed row per commit, from its first ``commitInfo`` action and the counts of its other lines."""
@@ -87,7 +91,7 @@ def version_sizes(lines: DataFrame) -> DataFrame:
         "files_without_count": records.isNull().cast("long"),
     }
     actions = materialize(
-        parse_actions(lines, "add", "remove")
+        parse_actions(lines, "add", "remove", check_all=False)
         .withColumn("parsed", parse_json(F.col("add.stats"), "numRecords: string"))
         .select(
             *LINE_KEY,
@@ -98,13 +102,12 @@ def version_sizes(lines: DataFrame) -> DataFrame:
     measures = list(contributions)
     on_files, same_file = actions.where(F.col("path").isNotNull()), ["table_id", "path"]
     steps = with_previous(on_files, same_file, ["log_version", "line_no"], measures, find_hot_keys(on_files, same_file))
-    changes = materialize(
+    changes = (
         steps.unionByName(actions.where(F.col("path").isNull()), allowMissingColumns=True)
         .groupBy(*COMMIT_KEY)
         .agg(*(F.sum(F.col(m) - F.coalesce(f"previous.{m}", F.lit(0))).alias(f"{m}_change") for m in measures))
     )
-    block = F.shiftright("log_version", VERSION_BLOCK_BITS)
-    sizes = with_running_sums(changes, ["table_id"], "log_version", block, **{m: f"{m}_change" for m in measures})
+    sizes = with_running_sums(changes, ["table_id"], ["log_version"], **{m: f"{m}_change" for m in measures})
     return sizes.select(*COMMIT_KEY, *measures)
 
 
@@ -115,8 +118,9 @@ def repeated_uploads(lines: DataFrame) -> DataFrame:
         return added_files(some_lines).dropna(subset=["size_bytes", "stats"])
 
     hot = find_hot_keys(lines, ["table_id", "size_bytes", "stats"], derive=comparable)
+    first = F.min(F.struct("log_version", "line_no", "file_path"))
     return (
-        with_group_aggregates(comparable(lines), hot, first=F.min(F.struct("log_version", "line_no", "file_path")))
+        with_group_aggregates(hot.ready(comparable(lines)), hot, first=first)
         .where(F.col("log_version") > F.col("first.log_version"))
         .select(
             *LINE_KEY,
@@ -130,19 +134,19 @@ def repeated_uploads(lines: DataFrame) -> DataFrame:
 
 def log_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the commit history of many lake tables from their raw logs, with typed write metrics."""
-    return commit_history(read_table(spark, data_dir, "commit_log_lines"))
+    return commit_history(open_commit_logs(spark, data_dir))
 
 
 def log_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the nested per-file statistics of raw logs into a typed catalogue of data files."""
-    return file_catalogue(read_table(spark, data_dir, "commit_log_lines"))
+    return file_catalogue(open_commit_logs(spark, data_dir))
 
 
 def log_version_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the growth of many lake tables: the files, bytes and rows visible at every version."""
-    return version_sizes(read_table(spark, data_dir, "commit_log_lines"))
+    return version_sizes(open_commit_logs(spark, data_dir))
 
 
 def log_repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot batches uploaded twice from the logs alone, by files with equal size and statistics."""
-    return repeated_uploads(read_table(spark, data_dir, "commit_log_lines"))
+    return repeated_uploads(open_commit_logs(spark, data_dir))

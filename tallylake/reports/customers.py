@@ -4,7 +4,7 @@ Every window here runs over rows that are already summed per customer and day or
 busiest customer contributes no more rows to a task than the calendar has days.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import from_cents
@@ -17,11 +17,8 @@ from tallylake.schemas import TOTAL_KEY
 from tallylake.sources.lake import open_lake
 from tallylake.workspace import materialize
 
-# Spends are ranked in blocks of equal width on a log scale, this many per factor of e.
-RANK_BLOCKS_PER_LOG_UNIT = 256
 
-
-def _by_day():
+def _by_day() -> WindowSpec:
     return Window.partitionBy("customer_id").orderBy(F.unix_date("transaction_date"))
 
 
@@ -107,8 +104,7 @@ def summaries(transactions: DataFrame) -> DataFrame:
 def _spend_ranks(customers: DataFrame) -> DataFrame:
     """The rank of each distinct ``total_cents``: one plus the number of customers above it."""
     levels = customers.groupBy("total_cents").agg(F.count("*").alias("customers"))
-    block = -F.floor(F.log("total_cents") * RANK_BLOCKS_PER_LOG_UNIT)
-    counted = with_running_sums(levels, [], F.desc("total_cents"), block, at_or_above="customers")
+    counted = with_running_sums(levels, [], [F.desc("total_cents")], at_or_above="customers")
     return counted.select("total_cents", (F.col("at_or_above") - F.col("customers") + 1).alias("spend_rank"))
 
 

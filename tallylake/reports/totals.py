@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tallylake.functions.money import from_cents
 from tallylake.functions.times import week_start
 from tallylake.operators.cleaning import clean
+from tallylake.operators.skew import find_hot_keys
 from tallylake.operators.totals import as_served, compare_totals, daily_totals, has_key, total_changes, total_runs
+from tallylake.preview import PREVIEW_ROWS
 from tallylake.schemas import TOTAL_KEY
 from tallylake.sources.lake import Lake, open_lake, written_by
 from tallylake.workspace import new_folder, store
@@ -60,8 +62,9 @@ def restatements(lake: Lake, close: datetime) -> DataFrame:
     old, new = lake.at_time(close).visible_commits(), lake.visible_commits()
     either = {commit.batch_version: commit for commit in [*old, *new]}
     totals = compare_totals(lake.rows_written(list(either.values())), written_by(old), written_by(new))
-    change = F.coalesce("new_cents", F.lit(0)) - F.coalesce("old_cents", F.lit(0))
-    kind = F.when(F.col("old_cents").isNull(), "added").when(F.col("new_cents").isNull(), "removed").otherwise("changed")
+    was, now = F.col("old_cents"), F.col("new_cents")
+    change = F.zeroifnull(now) - F.zeroifnull(was)
+    kind = F.when(was.isNull(), "added").when(now.isNull(), "removed").otherwise("changed")
     return totals.where((F.col("transaction_date") < close.date()) & (change != 0)).select(
         *TOTAL_KEY,
         from_cents("old_cents").alias("old_total"),
@@ -73,7 +76,8 @@ def restatements(lake: Lake, close: datetime) -> DataFrame:
 
 def total_history(lake: Lake) -> DataFrame:
     """Every value that every daily total had, with the versions between which it held."""
-    return total_runs(total_changes(lake.with_commit(lake.rows_written(), "replaced_at")))
+    rows = lake.rows_written()
+    return total_runs(total_changes(lake.with_commit(rows, "replaced_at"), find_hot_keys(rows, ["transaction_id"])))
 
 
 def replayed_served_rows(lake: Lake) -> DataFrame:
@@ -101,6 +105,11 @@ def daily_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_totals(open_lake(spark, data_dir).rows())
 
 
+def daily_totals_preview(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first daily totals by customer and date, for a quick look at what a load would serve."""
+    return daily_customer_totals(spark, data_dir).where(has_key()).orderBy(*TOTAL_KEY).limit(rows)
+
+
 def totals_as_of_time(spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 4, 1)) -> DataFrame:
     """Reproduce the daily totals exactly as they could be known at a past moment."""
     lake = open_lake(spark, data_dir).at_time(moment)

@@ -4,13 +4,21 @@ Every value is read as text and typed afterwards, so that one unreadable value b
 spoiling the rest of its action.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.evaluation import evaluated_once
+from tallylake.sources.tables import has_table, read_table
+from tallylake.sources.text_lines import read_numbered_lines
 
 LINE_KEY = ("table_id", "log_version", "line_no")
 
+# A log folder holds one file per commit, named by its version in twenty digits.
+LOG_FILE_PATTERN = "[0-9]" * 20 + ".json"
+
 # The members of the log format that are read.
 ACTION_SCHEMAS = {
     "commitInfo": (
@@ -22,11 +30,29 @@ ACTION_SCHEMAS = {
     "remove": "path: string",
 }
 BOUNDS_SCHEMA = "struct<amount: string, timestamp: string>"
-STATS_SCHEMA = f"numRecords: string, minValues: {BOUNDS_SCHEMA}, maxValues: {BOUNDS_SCHEMA}, nullCount: map<string, string>"
+STATS_SCHEMA = (
+    f"numRecords: string, minValues: {BOUNDS_SCHEMA}, maxValues: {BOUNDS_SCHEMA}, nullCount: map<string, string>"
+)
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def open_commit_logs(spark: SparkSession, location: str) -> DataFrame:
+    """The table ``commit_log_lines`` of a data folder, or the same lines from the log folders that a glob matches.
+
+    The ``table_id`` of a log folder is its path.
+    """
+    if has_table(spark, location, "commit_log_lines"):
+        return read_table(spark, location, "commit_log_lines")
+    folder, version = (F.regexp_extract("path", r"(.*)/([0-9]+)\.json\z", group) for group in (1, 2))
+    return read_numbered_lines(spark, [f"{location}/{LOG_FILE_PATTERN}"]).select(
+        folder.alias("table_id"),
+        version.cast("long").alias("log_version"),
+        (F.col("line_id") + 1).alias("line_no"),
+        F.col("raw_line").alias("action_json"),
+    )
+
+
 def parse_json(text: Column, fields: str) -> Column:
     """A struct of the parsed ``value`` and ``is_valid``, which is true only for complete, valid JSON.
 
@@ -42,10 +68,17 @@ def valid_value(parsed: str) -> Column:
     return F.when(F.col(f"{parsed}.is_valid"), F.col(f"{parsed}.value"))
 
 
-def parse_actions(lines: DataFrame, *actions: str) -> DataFrame:
-    """Each line with ``is_valid`` and one struct per named action, null unless the line holds it."""
+def parse_actions(lines: DataFrame, *actions: str, check_all: bool = True) -> DataFrame:
+    """Each line with ``is_valid`` and one struct per named action, null unless the line holds it.
+
+    Without ``check_all``, a line that cannot hold any of the actions is not parsed and counts as invalid.
+    """
+    text = F.col("action_json")
+    if not check_all:
+        # A member's name is in the line either as it is or spelt with Unicode escapes.
+        text = F.when(reduce(or_, (text.contains(f'"{action}"') for action in actions), text.contains("\\u")), text)
     fields = ", ".join(f"{action}: struct<{ACTION_SCHEMAS[action]}>" for action in actions)
-    parsed = lines.select(*LINE_KEY, evaluated_once(parse_json(F.col("action_json"), fields).alias("line")))
+    parsed = lines.select(*LINE_KEY, evaluated_once(parse_json(text, fields).alias("line")))
     return parsed.select(
         *LINE_KEY,
         F.col("line.is_valid").isNotNull().alias("is_valid"),
@@ -55,6 +88,6 @@ def parse_actions(lines: DataFrame, *actions: str) -> DataFrame:
 
 def added_files(lines: DataFrame) -> DataFrame:
     """The add actions: each file's path, its size and the text of its statistics."""
-    adds = parse_actions(lines, "add").where(F.col("add").isNotNull())
+    adds = parse_actions(lines, "add", check_all=False).where(F.col("add").isNotNull())
     size = F.col("add.size").try_cast("long")
     return adds.select(*LINE_KEY, F.col("add.path").alias("file_path"), size.alias("size_bytes"), "add.stats")

@@ -9,18 +9,22 @@ table at a time.
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallylake.operators.joins import join_null_safe
 from tallylake.schemas import SchemaMismatchError, conform
-from tallylake.sources.files import NewFolder, StateLog
+from tallylake.sources.files import Folder, NewFolder, StateLog
 from tallylake.workspace import collect_metadata, metadata_table
 
 MANIFEST_FOLDER = "_manifests"
 
 
+class InvalidKeyError(ValueError):
+    """A key was offered twice or was null where it must not be. The table is unchanged."""
+
+
 @dataclass(frozen=True)
 class Manifest:
     """The state of a table.
@@ -39,12 +43,16 @@ class Manifest:
 class DatedTable:
     """The table at ``root``; it is empty until the first change creates it. Dates are ISO text."""
 
+    # The columns, besides the date, that must not be null.
+    required: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], date_column: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.schema = schema
-        self.key = list(key)
+        self.key = list(dict.fromkeys([date_column, *key]))
         self.date_column = date_column
+        self._data = f"{self.root}/data"
         self._manifests = StateLog(spark, f"{self.root}/{MANIFEST_FOLDER}")
 
     @property
@@ -72,12 +80,12 @@ class DatedTable:
         """The table's rows; with ``dates``, only those dates are listed and scanned."""
         written = self.manifest.folders
         paths = [
-            f"{self.root}/data/{written[day]}/{self.date_column}={day}"
+            f"{self._data}/{written[day]}/{self.date_column}={day}"
             for day in (written if dates is None else dates)
             if written.get(day)
         ]
         if paths:
-            reader = self.spark.read.schema(self.schema).option("basePath", f"{self.root}/data")
+            reader = self.spark.read.schema(self.schema).option("basePath", self._data)
             rows = reader.parquet(*paths).select(*self.schema.names)
         else:
             rows = metadata_table(self.spark, [], self.schema)
@@ -96,38 +104,52 @@ class DatedTable:
         dates = rows.select(self.date_column).dropna().distinct().select(F.col(self.date_column).cast("string"))
         return [row[0] for row in collect_metadata(dates, "dates")]
 
-    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, progress: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, progress: int | None = None) -> None:
         """Insert ``rows``, one per key, in place of stored rows with the same keys.
 
-        The keys of ``deleted`` go as well. Both inputs are read more than once, so materialize
-        them first if they are costly.
+        The rows are read twice, so materialize them first if they are costly.
         """
-        addressed = list(dict.fromkeys([*self.key, self.date_column]))
-        changed, dates = rows.select(*addressed), set(self._checked_dates(rows))
-        if deleted is not None:
-            changed, dates = changed.union(deleted.select(*addressed)), dates.union(self.dates_of(deleted))
-        untouched = join_null_safe(self.read(dates), changed, addressed, "left_anti")
-        self.replace_dates(untouched.unionByName(conform(rows, self.schema)), dates, progress)
-
-    def _checked_dates(self, rows: DataFrame) -> list[str]:
-        """The dates of rows that are about to be upserted. A table with rules for its keys checks them here."""
-        return self.dates_of(rows)
+        offered = conform(rows, self.schema).withColumn("_is_new", F.lit(True))
+        stored = self.read(self.dates_of(rows)).withColumn("_is_new", F.lit(False))
+        values = (F.max_by(name, "_is_new").alias(name) for name in self.schema.names if name not in self.key)
+        merged = stored.unionByName(offered).groupBy(*self.key).agg(*values, F.count_if("_is_new").alias("_offers"))
+        is_single = F.when(F.col("_offers") > 1, F.raise_error("a key comes twice")).otherwise(True)
+        self.replace_dates(merged.where(is_single).drop("_offers"), progress=progress)
 
     def replace_dates(self, rows: DataFrame, dates: Collection[str] = (), progress: int | None = None) -> None:
         """Make ``rows`` the whole content of their dates, and empty the other ones of ``dates``."""
         if self.manifest.columns != self.schema.names:
             raise SchemaMismatchError(f"{self.root} is kept by another job, with the columns {self.manifest.columns}")
-        day = F.col(self.date_column)
-        dated = conform(rows, self.schema).withColumn(
-            self.date_column, F.coalesce(day, F.raise_error(f"{self.date_column} must not be null"))
-        )
-        folder = NewFolder(self.spark, f"{self.root}/data", "write=w")
-        # Rebalancing gives each date few files, yet splits a date that is too large for one task.
-        dated.hint("rebalance", self.date_column).write.partitionBy(self.date_column).parquet(folder.location)
+        folder = self._write(conform(rows, self.schema))
         filled = {name.split("=")[1]: folder.name for name in folder.names(f"{self.date_column}=*")}
         folders = {**self.manifest.folders, **dict.fromkeys(dates), **filled}
         self.publish(replace(self.manifest, folders=folders, progress=self.progress if progress is None else progress))
 
+    def _write(self, rows: DataFrame) -> NewFolder:
+        required = (self.date_column, *self.required)
+        checked = rows.withColumns({name: F.coalesce(name, F.raise_error(f"{name} is null")) for name in required})
+        # Rebalancing gives each date few files, yet splits a date that is too large for one task. Sorting
+        # them by key lets a lookup skip to the right pages.
+        arranged = checked.hint("rebalance", self.date_column).sortWithinPartitions(*self.key)
+        folder = NewFolder(self.spark, self._data, "write=w")
+        try:
+            arranged.write.partitionBy(self.date_column).parquet(folder.location)
+        except SparkRuntimeException as error:
+            if error.getCondition() != "USER_RAISED_EXCEPTION":
+                raise
+            raise InvalidKeyError(f"{self.root}: {error.getMessageParameters()['errorMessage']}") from error
+        return folder
+
     def publish(self, manifest: Manifest) -> None:
         """Switch readers to ``manifest`` in one step."""
         self._manifests.publish(asdict(manifest))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that later changes replaced or that a stopped change left. Only older readers need them."""
+        in_use = {f"{write}/{self.date_column}={day}" for day, write in self.manifest.folders.items()}
+        stored = (
+            f"{write}/{day}"
+            for write in Folder(self.spark, self._data).names()
+            for day in Folder(self.spark, f"{self._data}/{write}").names(f"{self.date_column}=*")
+        )
+        return [f"{self._data}/{folder}" for folder in stored if folder not in in_use]

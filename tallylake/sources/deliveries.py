@@ -116,7 +116,7 @@ class Deliveries:
             F.col("number").alias("amount"),
             "txn_ts",
             "merchant",
-            F.array(*further).alias("further_cells"),
+            F.array(*further).cast("array<string>").alias("further_cells"),
         )
         return typed.select("line_id", "file_id", "arrived_at", "raw_line", parsed)
 

@@ -6,9 +6,10 @@ changed, so earlier versions stay readable. One job may write to a lake at a tim
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,6 +96,23 @@ class LakeWriter(Lake):
         staged = self.stage(rows, partition_by=partition_by)
         return self.commit(staged, OVERWRITE, partition_by=list(partition_by or ()), **details)
 
+    def fill(self, rows: DataFrame, history: Sequence[Mapping[str, Any]]) -> None:
+        """Give an empty lake a whole history, in one pass over the rows and one step for readers.
+
+        ``rows`` carry their ``batch_version``, counted from 0. ``history`` holds ``Commit`` fields for
+        each version: at least its ``write_mode`` and the ``num_output_rows`` to expect, if that is known.
+        """
+        if self.commits:
+            raise FileExistsError(f"{self.root} holds a lake already")
+        added_columns = [name for details in history for name in details.get("added_columns", ())]
+        staged, planned = self.stage_versions(rows, added_columns), Lake(self.spark, self.root, [])
+        for version, details in enumerate(map(dict, history)):
+            written, expected = staged.get(version, Staged()), details.pop("num_output_rows", None)
+            if expected not in (None, written.num_output_rows):
+                raise ValueError(f"version {version} has {written.num_output_rows} rows instead of {expected}")
+            planned.commits.append(next_commit(planned, written, **details))
+        self.record(planned.commits)
+
     def restore(self, version: int | None) -> Commit:
         """Commit a version that shows what an earlier one showed, without copying any data.
 

@@ -1,20 +1,21 @@
 """The served table: one 32-bit daily total per customer and date."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallylake.schemas import SERVED_SCHEMA, TOTAL_KEY
 from tallylake.sources.dated_table import DatedTable
-from tallylake.sources.files import Folder
-from tallylake.sources.tables import read_table, table_path
-from tallylake.workspace import collect_metadata
+from tallylake.sources.tables import has_table, read_table, table_path
 
 
 class ServedTable(DatedTable):
     """The served table at ``root``, created with its fixed schema by the first load."""
 
+    required = ("customer_id",)
+
     def __init__(self, spark: SparkSession, root: str):
-        if _is_data_folder(spark, root):
+        if has_table(spark, root, "served_totals"):
             raise ValueError(f"{root} is a data folder, which is read-only; continue it in another location")
         super().__init__(spark, root, SERVED_SCHEMA, TOTAL_KEY, "transaction_date")
 
@@ -25,23 +26,10 @@ class ServedTable(DatedTable):
         table.take_over(table_path(data_dir, "served_totals"))
         return table
 
-    def _checked_dates(self, rows: DataFrame) -> list[str]:
-        per_date = rows.groupBy(self.date_column).agg(
-            F.bool_or(F.col("customer_id").isNull()).alias("has_null"),
-            (F.count("customer_id") > F.count_distinct("customer_id")).alias("has_repeat"),
-        )
-        dates = collect_metadata(per_date.withColumn(self.date_column, F.col(self.date_column).cast("string")), "dates")
-        for day, has_null, has_repeat in dates:
-            if day is None or has_null:
-                raise ValueError("a served total must not have a null customer or date")
-            if has_repeat:
-                raise ValueError(f"a customer comes twice on {day}")
-        return [day for day, _, _ in dates]
-
 
 def read_served(spark: SparkSession, location: str) -> DataFrame:
     """Every served row, from a ``ServedTable`` or from a data folder's ``served_totals``."""
-    if _is_data_folder(spark, location):
+    if has_table(spark, location, "served_totals"):
         return read_table(spark, location, "served_totals")
     table = ServedTable(spark, location)
     if not table.exists:
@@ -49,5 +37,9 @@ def read_served(spark: SparkSession, location: str) -> DataFrame:
     return table.read()
 
 
-def _is_data_folder(spark: SparkSession, location: str) -> bool:
-    return Folder(spark, table_path(location, "served_totals")).exists()
+def publish_served(spark: SparkSession, location: str, connector: str, options: Mapping[str, str]) -> None:
+    """Send every served row to another store through its Spark connector, from all executors at once.
+
+    In a store whose primary key is the customer and the date this is an upsert, and so can be repeated.
+    """
+    read_served(spark, location).write.format(connector).options(**options).mode("append").save()

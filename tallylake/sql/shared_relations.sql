@@ -74,11 +74,13 @@ delivered_cells AS (
                    text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]([01]\d|2[0-3]):[0-5]\d)'
                ) AND text NOT LIKE '0000%'
                THEN try_strptime(text[:19], '%Y-%m-%dT%H:%M:%S') - to_minutes(
-                   CASE text[20] WHEN 'Z' THEN 0 ELSE (text[20] || '1')::INT * (text[21:22]::INT * 60 + text[24:25]::INT) END
+                   CASE text[20] WHEN 'Z' THEN 0
+                   ELSE (text[20] || '1')::INT * (text[21:22]::INT * 60 + text[24:25]::INT) END
                )
            END AS moment
     FROM (
-        SELECT line_id, file_id, unnest(cells) AS cell, unnest(names) AS name, generate_subscripts(names, 1) AS column_no
+        SELECT line_id, file_id, unnest(cells) AS cell, unnest(names) AS name,
+               generate_subscripts(names, 1) AS column_no
         FROM (
             SELECT *, regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS cells
             FROM landing_lines JOIN headers USING (file_id)
@@ -116,8 +118,8 @@ rows_after_run AS (
     UNION ALL
     SELECT transaction_id, customer_id, amount, txn_ts FROM delivered_rows SEMI JOIN accepted_files USING (file_id)
 ),
-totals_after_run AS (
-    SELECT customer_id, txn_ts::DATE AS transaction_date, (sum((amount * 100)::BIGINT) / 100)::FLOAT AS daily_total
+cents_after_run AS (
+    SELECT customer_id, txn_ts::DATE AS transaction_date, sum((amount * 100)::BIGINT)::BIGINT AS cents
     FROM (
         SELECT * FROM rows_after_run
         QUALIFY row_number() OVER (
@@ -127,6 +129,9 @@ totals_after_run AS (
     WHERE amount > 0 AND isfinite(amount) AND customer_id IS NOT NULL AND txn_ts IS NOT NULL
     GROUP BY ALL
 ),
+totals_after_run AS (
+    SELECT customer_id, transaction_date, (cents / 100)::FLOAT AS daily_total FROM cents_after_run
+),
 served_after_run AS (
     SELECT * FROM totals_after_run
     UNION ALL

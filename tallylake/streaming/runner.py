@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.sources.lake_writer import LakeWriter
+from tallylake.workspace import metadata_table
 
 CHECKPOINT_FOLDER = "_checkpoint"
 
@@ -29,9 +30,12 @@ def run_available(updates: DataFrame, root: str, apply: Callable[[DataFrame, int
 
     The checkpoint is kept under ``root``, with the tables whose batch numbers it defines.
     """
+    # A stream with state runs in a session of its own that has adaptive execution turned off. The union
+    # brings each batch back to the caller's session, where a sink can still split a skewed partition.
+    in_session = metadata_table(updates.sparkSession, [], updates.schema).union
     writer = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(apply)
+        .foreachBatch(lambda batch, batch_id: apply(in_session(batch), batch_id))
         .option("checkpointLocation", f"{root}/{CHECKPOINT_FOLDER}")
         .trigger(availableNow=True)
     )

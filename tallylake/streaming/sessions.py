@@ -4,7 +4,7 @@ Spark's ``session_window`` must either drop late rows or emit all sessions in ev
 the stored table holds the sessions, so a row of any age can extend one or join two.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ from tallylake.workspace import materialize, new_folder
 MAX_PAUSE = timedelta(minutes=30)
 PURCHASE = ("transaction_id", "customer_id", "amount", "txn_ts")
 
+# A session is filed under the date on which it starts, but the few longer ones all under one fixed
+# date. A new purchase then only needs that date and those around its own, however old the table is.
+LONG_SESSION = timedelta(hours=12)
+LONG_SESSIONS_DATE = date.max
+
 SESSION_SCHEMA = extended(
     T.StructType(),
     customer_id=T.StringType(),
@@ -28,12 +33,12 @@ SESSION_SCHEMA = extended(
     last_ts=T.TimestampNTZType(),
     txn_count=T.LongType(),
     total_cents=T.LongType(),
-    first_date=T.DateType(),
+    filed_under=T.DateType(),
 )
 
 
 def open_session_table(spark: SparkSession, root: str) -> DatedTable:
-    return DatedTable(spark, root, SESSION_SCHEMA, ["customer_id", "first_ts"], "first_date")
+    return DatedTable(spark, root, SESSION_SCHEMA, ["customer_id", "first_ts"], "filed_under")
 
 
 def track_sessions(rows: DataFrame, table: DatedTable) -> None:
@@ -45,16 +50,23 @@ def track_sessions(rows: DataFrame, table: DatedTable) -> None:
             skip(new_purchases)
             return
         pieces = materialize(_pieces(new_purchases))
-        stored = table.read().drop("first_date").join(pieces.select("customer_id").distinct(), "customer_id", "left_semi")
-        sessions = materialize(_join_pieces(pieces, stored))
-        absorbed = sessions.select("customer_id", F.explode("absorbed").alias("first_ts")).select("*", _first_date())
-        table.upsert(sessions.drop("absorbed").select("*", _first_date()), deleted=absorbed, progress=batch_id)
+        dates = table.dates_of(pieces.select(_dates_within_reach()))
+        spans = table.read(dates).drop("filed_under").unionByName(pieces)
+        table.replace_dates(_join_spans(spans).select("*", _filed_under()), dates, progress=batch_id)
 
     run_available(first_sightings(purchases.select(*PURCHASE), PURCHASE), table.root, apply)
 
 
-def _first_date() -> Column:
-    return F.col("first_ts").cast("date").alias("first_date")
+def _filed_under() -> Column:
+    is_long = F.col("last_ts") - F.col("first_ts") > LONG_SESSION
+    return F.when(is_long, LONG_SESSIONS_DATE).otherwise(F.col("first_ts").cast("date")).alias("filed_under")
+
+
+def _dates_within_reach() -> Column:
+    """Every date under which a session that a piece can touch may be filed. The reach is under a day."""
+    earliest, latest = F.col("first_ts") - (MAX_PAUSE + LONG_SESSION), F.col("last_ts") + MAX_PAUSE
+    dates = F.array(earliest.cast("date"), latest.cast("date"), F.lit(LONG_SESSIONS_DATE))
+    return F.explode(dates).alias("filed_under")
 
 
 def _pieces(purchases: DataFrame) -> DataFrame:
@@ -75,10 +87,9 @@ def _pieces(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _join_pieces(pieces: DataFrame, stored: DataFrame) -> DataFrame:
-    """The sessions that hold a new piece, each with the starts of the stored sessions it ``absorbed``."""
-    spans = pieces.unionByName(stored.withColumn("stored_start", F.col("first_ts")), allowMissingColumns=True)
-    in_order = Window.partitionBy("customer_id").orderBy("first_ts", "stored_start")
+def _join_spans(spans: DataFrame) -> DataFrame:
+    """Join each customer's pieces and stored sessions wherever no pause separates them."""
+    in_order = Window.partitionBy("customer_id").orderBy("first_ts")
     reach = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + MAX_PAUSE
     return (
         spans.withColumn("after_pause", F.col("first_ts") > reach)
@@ -89,11 +100,8 @@ def _join_pieces(pieces: DataFrame, stored: DataFrame) -> DataFrame:
             F.max("last_ts").alias("last_ts"),
             F.sum("txn_count").alias("txn_count"),
             F.sum("total_cents").alias("total_cents"),
-            F.collect_list("stored_start").alias("absorbed"),
-            F.count("*").alias("spans"),
         )
-        .where(F.col("spans") > F.size("absorbed"))
-        .drop("session", "spans")
+        .drop("session")
     )
 
 
@@ -101,4 +109,4 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each customer's streamed purchases into shopping trips."""
     table = open_session_table(spark, new_folder(spark, "sessions"))
     track_sessions(stream_current_rows(spark, data_dir), table)
-    return table.read().withColumn("total_amount", from_cents("total_cents")).drop("total_cents", "first_date")
+    return table.read().withColumn("total_amount", from_cents("total_cents")).drop("total_cents", "filed_under")

@@ -75,7 +75,8 @@ def lake_rows(draw: random.Random) -> list[tuple]:
     seconds = [0, 0, 0, 0, 0, 0, 120, 240.5, 300, 2100, 3901]
     charges = [txn(f"charge{n}", 5.0, "C20000", start + timedelta(seconds=s)) for n, s in enumerate(seconds)]
     chain = [txn(f"link{n}", customer=f"L{n + end:02d}") for n in range(40) for end in (0, 1)]
-    batches[29] = random_rows(draw, 100) + charges + chain
+    respelt = [txn(spelling) for spelling in (" Pad", "PAD ", "PAD ", "ALONE", "  ")]
+    batches[29] = random_rows(draw, 100) + charges + chain + respelt
     return [(*row, version) for version, rows in batches.items() for row in rows]
 
 
@@ -153,6 +154,7 @@ def log_rows() -> list[tuple]:
         (1, 9000): [remove_a, add_a, add_a + " trailing", log_line("Add", path="d"), "{'add': {'path': 'e'}}"],
         (2, 0): ["", add_a[:25]],
         (2, 1): [log_line("commitInfo", operationMetrics="none", readVersion=0, Operation="X"), add_a, add_a],
+        (3, 0): [add_a.replace('"add"', r'"\u0061dd"'), remove_a.replace('"remove"', r'"rem\u006fve"'), add_a],
         (2, 2): [log_line("add", path="A", size="big", stats=json.dumps({"minValues": 3, "numRecords": 1}))],
     }
     return [(*key, number, line) for key, lines in commits.items() for number, line in enumerate(lines, 1)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators import joins, overlap, page_rank
 from tallylake.operators.bloom import with_bloom_answer, write_bloom_filter
+from tallylake.operators.cleaning import copies_of
 from tallylake.operators.components import connected_components
 from tallylake.operators.ordered import with_previous, with_running_sums
 from tallylake.operators.skew import find_hot_keys, lookup, with_group_aggregates
@@ -58,10 +59,21 @@ def test_lookup_equals_a_join(spark, skewed, hot_keys, how):
     assert_rows(lookup(skewed, names, find_hot_keys(skewed, ["key"]), how), rows_of(plain))
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000"])
+def test_old_copies_of_new_ids_are_found_with_and_without_a_broadcast(spark, skewed, hot_keys, broadcast_bytes):
+    old_rows = skewed.withColumnRenamed("key", "transaction_id")
+    new_rows = frame(spark, [["hot"], ["hot"], [None], ["7"], ["new"]], "transaction_id string")
+    with settings(spark, {joins.BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        found = copies_of(new_rows, old_rows, find_hot_keys(old_rows, ["transaction_id"]))
+    assert_rows(found, [row for row in rows_of(old_rows) if row[0] in ("hot", None, "7")])
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
-def test_running_sums_carry_over_blocks(skewed, keys):
-    plain = skewed.withColumn("so_far", F.sum("id").over(Window.partitionBy(*keys).orderBy("id")))
-    assert_rows(with_running_sums(skewed, keys, "id", F.floor(F.col("id") / 37), so_far="id"), rows_of(plain))
+def test_running_sums_carry_over_slices(skewed, hot_keys, keys):
+    plain = skewed.withColumn("so_far", F.sum("id").over(Window.partitionBy(*keys).orderBy(F.desc("id"))))
+    spread = with_running_sums(skewed, keys, [F.desc("id")], so_far="id").checkpoint()
+    assert_rows(spread, rows_of(plain))
+    assert largest_partition(spread.where("key = 'hot'")) < 200
 
 
 def test_only_a_small_relation_is_marked_for_broadcast(spark):

@@ -2,12 +2,16 @@
 
 import logging
 from datetime import date, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tallylake.cli import main
 from tallylake.operators.totals import as_served, keyed_daily_cents
 from tallylake.plans.refresh import RunningTotals, fill, refresh
 from tallylake.plans.serving import backfill, load_totals
+from tallylake.quality.served import served_dump_check
 from tallylake.schemas import SERVED_SCHEMA
 from tallylake.sources.lake import open_lake
 from tallylake.sources.lake_writer import LakeWriter
@@ -38,6 +42,34 @@ def test_an_upsert_replaces_its_keys_and_writes_only_their_dates(spark, served):
     assert [day for day, folder in served.manifest.folders.items() if folder != before[day]] == [DAY.isoformat()]
 
 
+def test_only_replaced_dates_are_superseded(spark, served):
+    assert served.superseded_folders() == []
+    first_write = served.manifest.folders[DAY.isoformat()]
+    served.upsert(totals(spark, ("C1", DAY, 5.0)))
+    assert served.superseded_folders() == [f"{served.root}/data/{first_write}/transaction_date={DAY}"]
+
+
+def test_a_date_is_stored_in_the_order_of_its_customers(spark, tmp_path):
+    customers = [f"C{number * 37 % 100:02d}" for number in range(100)]
+    ServedTable(spark, tmp_path).upsert(totals(spark, *((customer, DAY, 1.0) for customer in customers)))
+    (file,) = tmp_path.rglob("*.parquet")
+    assert pq.ParquetFile(file).read()["customer_id"].to_pylist() == sorted(customers)
+
+
+def test_totals_are_published_through_a_connector(spark, served, tmp_path):
+    store = str(tmp_path / "store")
+    main(["publish", "--served", served.root, "--connector", "orc", "--option", f"path={store}"])
+    assert_rows(spark.read.orc(store), rows_of(served.read()))
+
+
+def test_a_listing_is_checked_from_its_text_file(spark, served, tmp_path):
+    listing = Path(tmp_path, "listing [1].csv")
+    lines = [" customer_id , transaction_date , daily_total", f"  C1 , {DAY} ,1", "", f"C1,{NEXT_DAY},2.99", "C1,cut"]
+    listing.write_bytes("\r\n".join(lines).encode())
+    checked = served_dump_check(spark, listing, served.root).select("line_id", "status")
+    assert_rows(checked, [(1, "equal"), (3, "different"), (4, "malformed")])
+
+
 def test_a_reader_keeps_the_state_that_it_opened(spark, served):
     opened = read_served(spark, served.root)
     served.upsert(totals(spark, ("C1", DAY, 5.0), ("C1", NEXT_DAY, 5.0)))

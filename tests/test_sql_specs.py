@@ -12,6 +12,10 @@ STATED = [name for name, query in QUERIES.items() if sql_spec(query)]
 WITH_HOT_ROUTE = [
     "rejected_rows",
     "merge_corrections",
+    "incremental_totals_refresh",
+    "totals_change_history",
+    "duplicate_conflicts",
+    "audit_sample",
     "merchant_amount_limits",
     "double_charge_suspects",
     "linked_customer_ids",

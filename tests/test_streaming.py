@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Callable
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -18,9 +19,10 @@ from tallylake.sources.lake_writer import LakeWriter
 from tallylake.sources.tables import BATCH_BYTES_SETTING
 from tallylake.sql_specs import sql_spec
 from tallylake.streaming import ingest, late_rows, sessions, totals
+from tallylake.streaming.runner import run_available, skip
 from tests.awkward import COMMITS
 from tests.compare import assert_rows, connect, rows_of, sql_rows
-from tests.tables import add_file, frame, settings, txn, write_lake, write_tables
+from tests.tables import DAY, NOON, add_file, frame, settings, txn, write_lake, write_tables
 
 
 @pytest.fixture
@@ -119,11 +121,44 @@ def test_late_rows_extend_and_join_sessions(spark, awkward_data, run_in_pieces):
     def job(data_dir, output):
         sessions.track_sessions(stream_current_rows(spark, data_dir), sessions.open_session_table(spark, output))
 
-    found = sessions.open_session_table(spark, run_in_pieces(job, "lake_txns")).read().drop("first_date")
+    found = sessions.open_session_table(spark, run_in_pieces(job, "lake_txns")).read().drop("filed_under")
     in_units = found.withColumn("total_cents", F.col("total_cents") / 100)
     assert_rows(in_units, batch_answer(awkward_data, sessions.stream_customer_sessions))
 
 
+def test_a_purchase_joins_sessions_of_any_length_and_rewrites_only_nearby_dates(spark, tmp_path):
+    def purchases(customer: str, half_hours) -> list[tuple]:
+        return [txn(f"{customer}{n}", 1.0, customer, NOON + n * sessions.MAX_PAUSE) for n in half_hours]
+
+    def follow():
+        table = sessions.open_session_table(spark, tmp_path / "sessions")
+        sessions.track_sessions(stream_current_rows(spark, data_dir), table)
+        return table
+
+    # The gap at half hour 241 follows five days without a pause, or a session that is just not long.
+    gap, starts = 241, {"all week": 0, "half a day": 216, "overnight": 215}
+    rows = [row for name, start in starts.items() for row in purchases(name, [*range(start, gap), gap + 1])]
+    data_dir = write_lake(tmp_path / "data", rows + purchases("long ago", [0]))
+    before = follow().manifest.folders
+    add_file(data_dir, "lake_txns", [(*row, 0) for name in starts for row in purchases(name, [gap])])
+    table = follow()
+
+    expected = [(name, gap + 2 - start) for name, start in starts.items()] + [("long ago", 1)]
+    assert_rows(table.read().select("customer_id", "txn_count"), expected)
+    assert table.manifest.folders[DAY.isoformat()] == before[DAY.isoformat()]
+
+
+def test_the_sink_of_a_stream_with_state_can_adapt_its_plans(spark, awkward_data, tmp_path):
+    adaptive = []
+
+    def apply(batch, batch_id):
+        adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        skip(batch)
+
+    run_available(stream_current_rows(spark, awkward_data).groupBy("merchant").count(), tmp_path, apply)
+    assert adaptive == ["true"]
+
+
 def test_every_committed_row_is_routed_once(spark, awkward_data, run_in_pieces):
     def job(data_dir, output):
         late_rows.LateRowRouter(spark, output).follow(data_dir)
