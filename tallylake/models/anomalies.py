@@ -44,7 +44,7 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
         _time_surprise(lake).alias("time_surprise"),
     )
     parts = {reason: F.col(f"{reason}_surprise") for reason in ("customer", "merchant", "time")}
-    largest = F.greatest(*(F.struct(part.alias("size"), F.lit(reason).alias("reason")) for reason, part in parts.items()))
+    largest = F.greatest(*(F.struct(part.alias("size"), F.lit(name).alias("reason")) for name, part in parts.items()))
     return surprises.withColumns({"anomaly_score": sum(parts.values()), "main_reason": largest["reason"]})
 
 

@@ -56,7 +56,8 @@ def _fit(cases: DataFrame) -> Column:
         array_to_vector(F.array(*_features())).alias("features"), F.col("came_back").cast("double").alias("label")
     )
     model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(examples)
-    log_odds = sum((float(weight) * feature for weight, feature in zip(model.coefficients, _features())), model.intercept)
+    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, _features()))
+    log_odds = sum(terms, model.intercept)
     return 1 / (1 + F.exp(-log_odds))
 
 

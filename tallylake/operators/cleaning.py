@@ -43,12 +43,14 @@ def clean(rows: DataFrame, *measures: Column, merchant: bool = True) -> DataFram
     return keep_valid_amounts(survivors).select("*", transaction_date(), amount_cents().alias("cents"))
 
 
-def copies_of(new_rows: DataFrame, old_rows: DataFrame, hot_ids: HotKeys = NO_HOT_IDS) -> DataFrame:
-    """The old rows that share an id with a new one: the only ones whose fate the new rows can change.
+def match_ids(
+    old_rows: DataFrame, new_rows: DataFrame, hot_ids: HotKeys = NO_HOT_IDS, how: str = "left_semi"
+) -> DataFrame:
+    """The old rows that share an id with a new one, or with ``left_anti`` those that do not.
 
     If the new ids are measured to be few, the old rows are filtered as they are read and never shuffled.
     """
     ids = new_rows.select("transaction_id")
     if fits_broadcast(ids):
-        return join_null_safe(old_rows, F.broadcast(ids), ["transaction_id"], "left_semi")
-    return lookup(old_rows, ids.distinct(), hot_ids, "left_semi")
+        return join_null_safe(old_rows, F.broadcast(ids), ["transaction_id"], how)
+    return lookup(old_rows, ids.distinct(), hot_ids, how)

@@ -25,8 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = store(_choose_leaders(edges, step), f"{folder}/leaders-{step}")
         hot = find_hot_keys(edges, ["node"], row_count=edge_count)
         levels.append((leaders, hot))
-        for _ in ("node", "neighbour"):
-            edges = lookup(edges, leaders, hot).select(F.col("neighbour").alias("node"), F.col("leader").alias("neighbour"))
+        # Each pass replaces one end of every edge by its leader and swaps the ends.
+        for _ in range(2):
+            edges = lookup(edges, leaders, hot).select("neighbour", "leader").toDF("node", "neighbour")
         edges = store(_undirected(edges), f"{folder}/edges-{step + 1}")
 
     labels = edges.select("node", F.col("node").alias("component"))
@@ -49,5 +50,5 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
-    own, other = (F.struct(F.xxhash64(F.lit(step), name), F.col(name).alias("leader")) for name in ("node", "neighbour"))
+    own, other = (F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("leader")) for end in ("node", "neighbour"))
     return edges.groupBy("node").agg(F.min(F.least(own, other))["leader"].alias("leader"))

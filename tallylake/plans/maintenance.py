@@ -19,9 +19,6 @@ from tallylake.workspace import metadata_table, new_folder
 
 DEFAULT_RETENTION = timedelta(days=7)
 RETAINED, NEEDED, EXPIRED, UNCOMMITTED = "retained", "needed", "expired", "uncommitted"
-
-# What each commit of a copy keeps of its original, and how it names that original among its sources.
-COPIED = ("committed_at", "write_mode", "added_columns", "num_output_rows")
 COPY_SOURCE_PREFIX = "version:"
 
 RENUMBERING_SCHEMA = extended(T.StructType(), source_version=T.LongType(), batch_version=T.LongType())
@@ -38,7 +35,13 @@ def copy_lake(source: Lake, root: str) -> LakeWriter:
         .drop("source_version")
     )
     history = [
-        {"sources": [f"{COPY_SOURCE_PREFIX}{commit.batch_version}"], **{name: vars(commit)[name] for name in COPIED}}
+        {
+            "write_mode": commit.write_mode,
+            "committed_at": commit.committed_at,
+            "added_columns": commit.added_columns,
+            "num_output_rows": source.recorded_row_count([commit]),
+            "sources": [f"{COPY_SOURCE_PREFIX}{commit.batch_version}"],
+        }
         for commit in source.commits
     ]
     copy = LakeWriter(source.spark, root, source.base_schema)
@@ -62,14 +65,14 @@ def retention_statuses(lake: Lake, retention: timedelta = DEFAULT_RETENTION) ->
     if not lake.commits:
         return {}
     horizon = max(commit.committed_at for commit in lake.commits) - retention
-    statuses, restored, shown = {}, set(), False
+    statuses, kept, shown = {}, set(), False
     for commit in reversed(lake.commits):
         version = commit.batch_version
         retained = version == lake.latest_version or commit.committed_at >= horizon
-        shown = shown or retained or version in restored
-        statuses[version] = RETAINED if retained else NEEDED if shown else EXPIRED
+        shown = shown or retained
+        statuses[version] = RETAINED if retained else NEEDED if shown or version in kept else EXPIRED
         if shown:
-            restored.add(commit.restored_version)
+            kept.update(commit.kept_versions)
         shown = shown and not commit.overwrites
     return statuses
 

@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.operators.cleaning import PAYLOAD
-from tallylake.operators.skew import find_hot_keys, lookup
+from tallylake.operators.cleaning import PAYLOAD, match_ids
+from tallylake.operators.skew import HotKeys, find_hot_keys
 from tallylake.plans.working_copies import working_lake
 from tallylake.schemas import FIELDS
 from tallylake.sources.deliveries import Deliveries, open_deliveries
-from tallylake.sources.lake import Commit
+from tallylake.sources.lake import KEPT, Commit
 from tallylake.sources.lake_writer import LakeWriter
-from tallylake.workspace import materialize
+from tallylake.workspace import collect_metadata, materialize
 
 log = logging.getLogger(__name__)
 
@@ -31,32 +31,42 @@ class MergeReport:
 
 def insert_new_ids(deliveries: Deliveries, lake: LakeWriter) -> MergeReport:
     """Append, as one version, the first delivered copy of each id that the lake does not show yet."""
-    source = _one_line_per_id(deliveries, lake.rows(), F.min_by)
-    rows = source.where(~F.col("is_stored")).select(*FIELDS, "file_id")
+    delivered, current = _one_line_per_id(deliveries, F.min_by), lake.rows()
+    places = _places(delivered, current, find_hot_keys(current, ["transaction_id"]))
+    rows = delivered.join(places, "transaction_id", "left_anti").select(*FIELDS, "file_id")
     commit = lake.append(rows, operation_name="MERGE", is_blind_append=False)
-    lines, new_ids, _ = _tally(source)
-    return _logged(MergeReport(commit, inserted=new_ids, replaced=0, skipped=lines - new_ids))
+    lines, _ = _tally(delivered)
+    inserted = commit.num_output_rows
+    return _logged(MergeReport(commit, inserted, replaced=0, skipped=lines - inserted))
 
 
 def upsert_by_id(deliveries: Deliveries, lake: LakeWriter) -> MergeReport:
     """Commit a version in which the last delivered copy of an id replaces all stored copies.
 
-    Ids are spread evenly over the lake's files, so every file is affected and the version is
-    written whole. Each row records its ``origin``: kept, replaced or inserted.
+    Only the batches that hold a delivered id are written again; the new version takes over the files
+    of all others. Each row records its ``origin``: kept, replaced or inserted.
     """
-    current = lake.rows().drop("batch_version")
-    source = _one_line_per_id(deliveries, current, F.max_by)
-    kept = lookup(current, source.select("transaction_id"), find_hot_keys(current, ["transaction_id"]), "left_anti")
-    delivered = source.select(*FIELDS, F.when(F.col("is_stored"), "replaced").otherwise("inserted").alias("origin"))
-    rows = kept.withColumn("origin", F.lit("kept")).unionByName(delivered, allowMissingColumns=True)
-    commit = lake.overwrite(rows, operation_name="MERGE")
-    lines, new_ids, stored_ids = _tally(source)
-    return _logged(MergeReport(commit, inserted=new_ids, replaced=stored_ids, skipped=lines - new_ids - stored_ids))
-
-
-def _one_line_per_id(deliveries: Deliveries, current: DataFrame, pick: Callable[[Column, Column], Column]) -> DataFrame:
-    """The line that ``pick`` chooses for each id by order of arrival, and whether the id ``is_stored``."""
-    chosen = (
+    delivered, holders = _one_line_per_id(deliveries, F.max_by), lake.holders(lake.visible_commits())
+    current = lake.rows_held(holders)
+    hot_ids = find_hot_keys(current, ["transaction_id"])
+    places = materialize(_places(delivered, current, hot_ids))
+    affected = {row[0] for row in collect_metadata(places.select("batch_version").distinct(), "commits")}
+
+    replaced_ids = places.select("transaction_id", F.lit("replaced").alias("origin")).distinct()
+    merged = delivered.select(*FIELDS).join(replaced_ids, "transaction_id", "left").fillna("inserted", ["origin"])
+    others = match_ids(lake.rows_held(lake.commits_of(affected)), places, hot_ids, "left_anti").drop("batch_version")
+    commit = lake.overwrite(
+        others.withColumn("origin", F.lit(KEPT)).unionByName(merged, allowMissingColumns=True),
+        operation_name="MERGE",
+        kept_versions=[holder.batch_version for holder in holders if holder.batch_version not in affected],
+    )
+    (lines, ids), replaced = _tally(delivered), replaced_ids.count()
+    return _logged(MergeReport(commit, ids - replaced, replaced, skipped=lines - ids))
+
+
+def _one_line_per_id(deliveries: Deliveries, pick: Callable[[Column, Column], Column]) -> DataFrame:
+    """The line that ``pick`` chooses for each id by order of arrival, and the number of the id's ``lines``."""
+    return materialize(
         deliveries.good_rows()
         .where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
@@ -64,16 +74,18 @@ def _one_line_per_id(deliveries: Deliveries, current: DataFrame, pick: Callable[
             pick(F.struct(*PAYLOAD, "file_id"), F.struct("arrived_at", "file_id", "line_id")).alias("line"),
             F.count("*").alias("lines"),
         )
+        .select("transaction_id", "line.*", "lines")
     )
-    stored_ids = current.select("transaction_id").distinct().withColumn("is_stored", F.lit(True))
-    matched = chosen.join(stored_ids, "transaction_id", "left").fillna(False, ["is_stored"])
-    return materialize(matched.select("transaction_id", "line.*", "lines", "is_stored"))
 
 
-def _tally(source: DataFrame) -> tuple[int, int, int]:
-    """The numbers of delivered lines, of new ids and of stored ids."""
-    is_stored = F.col("is_stored")
-    return source.agg(F.coalesce(F.sum("lines"), F.lit(0)), F.count_if(~is_stored), F.count_if(is_stored)).first()
+def _places(delivered: DataFrame, current: DataFrame, hot_ids: HotKeys) -> DataFrame:
+    """Each delivered id that the lake shows, once for each batch that holds it. No other column is read."""
+    return match_ids(current.select("transaction_id", "batch_version"), delivered, hot_ids).distinct()
+
+
+def _tally(delivered: DataFrame) -> tuple[int, int]:
+    """The numbers of delivered lines and of their ids."""
+    return delivered.agg(F.zeroifnull(F.sum("lines")), F.count("*")).first()
 
 
 def _logged(report: MergeReport) -> MergeReport:

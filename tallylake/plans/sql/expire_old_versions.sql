@@ -6,7 +6,8 @@ versions AS (
     SELECT batch_version,
            CASE WHEN committed_at IS NULL THEN 'uncommitted'
                 WHEN batch_version IN (SELECT version FROM retained) THEN 'retained'
-                WHEN batch_version IN (SELECT batch_version FROM shown_commits JOIN retained USING (version)) THEN 'needed'
+                WHEN batch_version IN (SELECT batch_version FROM shown_commits JOIN retained USING (version))
+                    THEN 'needed'
                 ELSE 'expired'
            END AS status,
            coalesce(n, 0) AS rows_before

@@ -43,12 +43,10 @@ def profile(lake: Lake) -> DataFrame:
 
 def short_bounds(profiles: DataFrame) -> DataFrame:
     """The text bounds of ``profile``, one row per column, cut to the length that statistics keep."""
-    bounds = (
-        F.struct(F.lit(name).alias("column_name"), F.col(f"{name}_min").alias("low"), F.col(f"{name}_max").alias("high"))
-        for name in TEXT_FIELDS
-    )
+    cells = (cell for name in TEXT_FIELDS for cell in (F.lit(name), f"{name}_min", f"{name}_max"))
+    bounds = F.stack(F.lit(len(TEXT_FIELDS)), *cells).alias("column_name", "low", "high")
     is_cut = F.coalesce(F.length("high") > BOUND_LENGTH, F.lit(False))
-    return profiles.select("batch_version", F.inline(F.array(*bounds))).select(
+    return profiles.select("batch_version", bounds).select(
         "batch_version",
         "column_name",
         F.substring("low", 1, BOUND_LENGTH).alias("lower_bound"),
@@ -121,11 +119,12 @@ def amount_drift(lake: Lake) -> DataFrame:
         .otherwise(F.ceil(amount / BIN_WIDTH))
     )
     names = [f"bin_{index}" for index in range(len(BINS))]
+    counts = (F.count_if(F.col("bin") == number).alias(name) for number, name in zip(BINS, names))
     histograms = (
         lake.rows_written()
         .select("batch_version", amount_bin.alias("bin"))
         .groupBy("batch_version")
-        .agg(F.count("*").alias("row_count"), *(F.count_if(F.col("bin") == n).alias(name) for n, name in zip(BINS, names)))
+        .agg(F.count("*").alias("row_count"), *counts)
     )
     # This window has no partition, but it sees only one row per commit.
     earlier = Window.orderBy("batch_version").rowsBetween(Window.unboundedPreceding, -1)

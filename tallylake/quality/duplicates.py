@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import is_valid_amount
-from tallylake.operators.cleaning import clean, copies_of
+from tallylake.operators.cleaning import clean, match_ids
 from tallylake.operators.components import connected_components
 from tallylake.operators.ordered import with_previous
 from tallylake.operators.skew import find_hot_keys, with_group_aggregates
@@ -63,7 +63,7 @@ def respelt_ids(rows: DataFrame) -> DataFrame:
     spelt = rows.select(F.lower(F.trim("transaction_id")), "transaction_id").toDF("transaction_id", "spelling")
     unusual = materialize(spelt.where(F.col("spelling") != F.col("transaction_id")).distinct())
     return (
-        copies_of(unusual, spelt, find_hot_keys(spelt, ["transaction_id"]))
+        match_ids(spelt, unusual, find_hot_keys(spelt, ["transaction_id"]))
         .groupBy("transaction_id")
         .agg(F.count_distinct("spelling").alias("spellings"), F.count("*").alias("copies"))
         .where(F.col("spellings") > 1)
@@ -78,8 +78,7 @@ def resent_batches(lake: Lake) -> DataFrame:
     # Only batches with the very same ids can be identical, so only those are compared row by row.
     pair = ["earlier_version", "later_version"]
     involved = by_ids.where("same_items").select(F.explode(F.array(*pair))).distinct()
-    versions = {row[0] for row in collect_metadata(involved, "commits")}
-    rows = lake.rows_written([commit for commit in lake.commits if commit.batch_version in versions])
+    rows = lake.rows_written(lake.commits_of(row[0] for row in collect_metadata(involved, "commits")))
     by_rows = _mostly_repeated(rows.groupBy(*FIELDS, "batch_version").count(), [*FIELDS, "count"])
 
     return by_ids.join(by_rows.select(*pair, F.col("same_items").alias("identical")), pair, "left").select(

@@ -5,7 +5,8 @@ SELECT file_id,
             WHEN faults > 0 THEN 'bad_lines'
             ELSE 'accepted'
        END AS verdict,
-       array_to_string(list_sort(list_distinct([n FOR n IN names IF NOT list_contains(known, n)])), ',') AS unknown_columns,
+       array_to_string(list_sort(list_distinct([n FOR n IN names IF NOT list_contains(known, n)])), ',')
+           AS unknown_columns,
        CASE WHEN names IS NOT NULL
            THEN array_to_string([n FOR n IN known IF NOT list_contains(names, n)], ',')
        END AS missing_columns,

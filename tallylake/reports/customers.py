@@ -63,41 +63,34 @@ def _median_of_sorted(values: Column) -> Column:
 
 def summaries(transactions: DataFrame) -> DataFrame:
     """One row per customer: activity span, spend, typical day, favourite merchant and rank by spend."""
-    known = materialize(transactions.where(has_key()).select(*TOTAL_KEY, "merchant", "cents"))
-    activity = materialize(
-        known.groupBy(*TOTAL_KEY)
+    is_day = F.col("transaction_date").isNotNull()
+    most_used = F.min(F.when(F.col("merchant").isNotNull(), F.struct(-F.col("txn_count"), "merchant")))
+    # One pass sums each customer's transactions both per day and per merchant.
+    customers = materialize(
+        transactions.where(has_key())
+        .groupingSets([TOTAL_KEY, ["customer_id", "merchant"]], *TOTAL_KEY, "merchant")
         .agg(F.sum("cents").alias("cents"), F.count("*").alias("txn_count"))
         .groupBy("customer_id")
         .agg(
             F.min("transaction_date").alias("first_date"),
             F.max("transaction_date").alias("last_date"),
-            F.count("*").alias("active_days"),
-            F.sum("txn_count").alias("txn_count"),
-            F.sum("cents").alias("total_cents"),
-            F.median("cents").alias("median_cents"),
+            F.count_if(is_day).alias("active_days"),
+            F.sum(F.when(is_day, F.col("txn_count"))).alias("txn_count"),
+            F.sum(F.when(is_day, F.col("cents"))).alias("total_cents"),
+            F.median(F.when(is_day, F.col("cents"))).alias("median_cents"),
+            most_used["merchant"].alias("top_merchant"),
         )
     )
-    favourites = (
-        known.where(F.col("merchant").isNotNull())
-        .groupBy("customer_id", "merchant")
-        .count()
-        .groupBy("customer_id")
-        .agg(F.min(F.struct(-F.col("count"), "merchant"))["merchant"].alias("top_merchant"))
-    )
-    return (
-        lookup(activity, _spend_ranks(activity), find_hot_keys(activity, ["total_cents"]))
-        .join(favourites, "customer_id", "left")
-        .select(
-            "customer_id",
-            "first_date",
-            "last_date",
-            "active_days",
-            "txn_count",
-            from_cents("total_cents").alias("total_amount"),
-            from_cents("median_cents").alias("median_daily_total"),
-            "top_merchant",
-            "spend_rank",
-        )
+    return lookup(customers, _spend_ranks(customers), find_hot_keys(customers, ["total_cents"])).select(
+        "customer_id",
+        "first_date",
+        "last_date",
+        "active_days",
+        "txn_count",
+        from_cents("total_cents").alias("total_amount"),
+        from_cents("median_cents").alias("median_daily_total"),
+        "top_merchant",
+        "spend_rank",
     )
 
 

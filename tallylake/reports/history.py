@@ -32,7 +32,8 @@ def version_sizes(lake: Lake, count_ids: bool = False) -> DataFrame:
     first brings it after an Overwrite, so one pass serves all versions.
     """
     rows = lake.rows_written()
-    sizes = lake.per_commit(rows.groupBy("batch_version").agg(F.count("*").alias("rows")), *COMMIT_COLUMNS, "visible_from")
+    written = rows.groupBy("batch_version").agg(F.count("*").alias("rows"))
+    sizes = lake.per_commit(written, *COMMIT_COLUMNS, "visible_from")
     shown = Window.partitionBy("visible_from").orderBy("batch_version")
     counts = {"rows_written": F.col("rows"), "rows_visible": F.sum("rows").over(shown)}
     if count_ids:

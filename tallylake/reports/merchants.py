@@ -22,7 +22,8 @@ def daily_takings(transactions: DataFrame) -> DataFrame:
             F.sum("cents").alias("cents"),
         )
     )
-    return with_group_aggregates(takings, find_hot_keys(takings, ["transaction_date"]), day_cents=F.sum("cents")).select(
+    hot_dates = find_hot_keys(takings, ["transaction_date"])
+    return with_group_aggregates(takings, hot_dates, day_cents=F.sum("cents")).select(
         "merchant",
         "transaction_date",
         "txn_count",

@@ -12,7 +12,9 @@ live AS (
     FROM versions v JOIN actions a ON a.table_id = v.table_id AND a.log_version <= v.log_version
     WHERE path IS NOT NULL
     QUALIFY is_add
-        AND row_number() OVER (PARTITION BY v.table_id, v.log_version, path ORDER BY a.log_version DESC, line_no DESC) = 1
+        AND row_number() OVER (
+            PARTITION BY v.table_id, v.log_version, path ORDER BY a.log_version DESC, line_no DESC
+        ) = 1
 )
 SELECT table_id, log_version, count(path) AS live_files, coalesce(sum(size), 0)::BIGINT AS live_bytes,
        coalesce(sum(records), 0)::BIGINT AS live_rows, count(path) - count(records) AS files_without_count

@@ -6,12 +6,14 @@ therefore replaces the earlier one in a single step, and a failed export replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallylake.schemas import FIELDS, HEADER_NAMES, TRANSACTION_SCHEMA
 from tallylake.sources.files import Folder
 
 EXPORT_PREFIX = "export-"
 
+CSV_SCHEMA = StructType([StructField(name, field.dataType) for name, field in zip(HEADER_NAMES, TRANSACTION_SCHEMA)])
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -45,8 +47,7 @@ def current_export(spark: SparkSession, location: str) -> str:
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
     """The transactions of the current export. Empty text comes back as null, times in whole seconds."""
-    schema = ", ".join(f"{name} {field.dataType.simpleString()}" for name, field in zip(HEADER_NAMES, TRANSACTION_SCHEMA))
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST", encoding="UTF-8")
+    reader = spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST", encoding="UTF-8")
     return reader.csv(current_export(spark, location)).toDF(*FIELDS)
 
 

@@ -43,8 +43,8 @@ class Manifest:
 class DatedTable:
     """The table at ``root``; it is empty until the first change creates it. Dates are ISO text."""
 
-    # The columns, besides the date, that must not be null.
-    required: Sequence[str] = ()
+    # Columns by which consumers look rows up. They must not be null, and each file is sorted by them.
+    lookup_columns: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], date_column: str):
         self.spark = spark
@@ -126,11 +126,10 @@ class DatedTable:
         self.publish(replace(self.manifest, folders=folders, progress=self.progress if progress is None else progress))
 
     def _write(self, rows: DataFrame) -> NewFolder:
-        required = (self.date_column, *self.required)
+        required = (self.date_column, *self.lookup_columns)
         checked = rows.withColumns({name: F.coalesce(name, F.raise_error(f"{name} is null")) for name in required})
-        # Rebalancing gives each date few files, yet splits a date that is too large for one task. Sorting
-        # them by key lets a lookup skip to the right pages.
-        arranged = checked.hint("rebalance", self.date_column).sortWithinPartitions(*self.key)
+        # Rebalancing gives each date few files, yet splits a date that is too large for one task.
+        arranged = checked.hint("rebalance", self.date_column).sortWithinPartitions(*required)
         folder = NewFolder(self.spark, self._data, "write=w")
         try:
             arranged.write.partitionBy(self.date_column).parquet(folder.location)

@@ -9,7 +9,7 @@ the folder that ``LakeWriter`` keeps, with its history under ``commits``.
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 
@@ -30,6 +30,9 @@ HISTORY_FOLDER = "commits"
 # Where a row came from. Writers may store these columns beside the table's own.
 LINEAGE_TYPES = {"file_id": T.LongType(), "line_id": T.LongType(), "origin": T.StringType()}
 
+# The origin of a row that an Overwrite took over unchanged.
+KEPT = "kept"
+
 COMMIT_SCHEMA = extended(
     T.StructType(),
     batch_version=T.LongType(),
@@ -47,6 +50,7 @@ COMMIT_SCHEMA = extended(
     added_columns=T.ArrayType(T.StringType()),
     data_folder=T.StringType(),
     external_path=T.StringType(),
+    kept_versions=T.ArrayType(T.LongType()),
     restored_version=T.LongType(),
 )
 
@@ -64,9 +68,10 @@ class Commit:
     """One record of the history.
 
     ``sources`` name the inputs that the commit took in, which lets a repeated job skip them.
-    ``added_columns`` are the text columns by which it widened the table. Its rows are in one of
-    three places, or it has none: ``data_folder`` below the lake's root, ``external_path`` outside
-    the lake, or whatever ``restored_version`` shows. A metric is ``None`` where it is not known.
+    ``added_columns`` are the text columns by which it widened the table. Its files, if any, are in
+    ``data_folder`` below the lake's root or at ``external_path`` outside it. An Overwrite may also
+    take over the files of the earlier ``kept_versions`` instead of writing their rows again. The
+    metrics describe a commit's own files, and are ``None`` where they are not known.
     """
 
     batch_version: int
@@ -84,6 +89,7 @@ class Commit:
     added_columns: Sequence[str] = ()
     data_folder: str | None = None
     external_path: str | None = None
+    kept_versions: Sequence[int] = ()
     restored_version: int | None = None
 
     @property
@@ -157,16 +163,17 @@ class Lake:
         return self.commits[start:]
 
     def holders(self, commits: Sequence[Commit]) -> list[Commit]:
-        """The commits in whose files the rows of ``commits`` lie: a restore gives way to what it restored."""
-        found = []
-        for commit in commits:
-            target = commit.restored_version
-            found += [commit] if target is None else self.holders(self.as_of(target).visible_commits())
-        return found
+        """The commits in whose files the rows of ``commits`` lie: these themselves and those that they kept."""
+        versions = {version for commit in commits for version in (commit.batch_version, *commit.kept_versions)}
+        return self.commits_of(versions)
 
-    def recorded_row_count(self) -> int | None:
-        """How many rows the latest version shows according to the history, if that records it."""
-        counts = [commit.num_output_rows for commit in self.visible_commits()]
+    def commits_of(self, versions: Iterable[int]) -> list[Commit]:
+        wanted = set(versions)
+        return [commit for commit in self.commits if commit.batch_version in wanted]
+
+    def recorded_row_count(self, commits: Sequence[Commit]) -> int | None:
+        """How many rows these commits hold according to the history, if that records it."""
+        counts = [holder.num_output_rows for holder in self.holders(commits)]
         return None if None in counts else sum(counts)
 
     def schema(self) -> T.StructType:
@@ -183,9 +190,19 @@ class Lake:
         commits = self.commits if commits is None else commits
         schema = extended(self.schema(), **{name: LINEAGE_TYPES[name] for name in lineage}, batch_version=T.LongType())
         parts = self._scans(commits, schema)
+        for commit in commits:
+            if commit.kept_versions:
+                taken_over = {"batch_version": F.lit(commit.batch_version).cast("long"), "origin": F.lit(KEPT)}
+                kept = self._scans(self.commits_of(commit.kept_versions), schema)
+                parts += [scan.withColumns(taken_over).to(schema) for scan in kept]
         return reduce(DataFrame.union, parts) if parts else metadata_table(self.spark, [], schema)
 
+    def rows_held(self, holders: Sequence[Commit]) -> DataFrame:
+        """The rows in the own files of these commits, without any that they kept from earlier ones."""
+        return self.rows_written([replace(holder, kept_versions=()) for holder in holders])
+
     def _scans(self, commits: Sequence[Commit], schema: T.StructType) -> list[DataFrame]:
+        """Read the commits' own files, with one scan for each place where they lie."""
         commits_by_path = defaultdict(list)
         for commit in commits:
             if commit.external_path:
@@ -194,11 +211,6 @@ class Lake:
 
         if folders := [f"{self.root}/{commit.data_folder}" for commit in commits if commit.data_folder]:
             scans.append(self._scan(folders, schema))
-
-        for commit in commits:
-            if commit.restored_version is not None:
-                version = F.lit(commit.batch_version).cast("long")
-                scans += [scan.withColumn("batch_version", version) for scan in self._scans(self.holders([commit]), schema)]
         return scans
 
     def _scan(self, paths: Sequence[str], schema: T.StructType) -> DataFrame:

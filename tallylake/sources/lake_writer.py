@@ -35,7 +35,7 @@ class Staged:
 
     data_folder: str | None = None
     num_files: int = 0
-    num_output_rows: int | None = 0
+    num_output_rows: int = 0
     num_output_bytes: int = 0
 
 
@@ -49,7 +49,7 @@ def next_commit(lake: Lake, staged: Staged, write_mode: str, **details) -> Commi
         partition_by=[],
         read_version=lake.latest_version,
         is_blind_append=write_mode != OVERWRITE,
-        num_removed_rows=lake.recorded_row_count() if write_mode == OVERWRITE else 0,
+        num_removed_rows=lake.recorded_row_count(lake.visible_commits()) if write_mode == OVERWRITE else 0,
         **vars(staged),
     )
     return replace(commit, **details)
@@ -122,8 +122,8 @@ class LakeWriter(Lake):
             return self.commit(Staged(), OVERWRITE, operation_name="RESTORE")
         target = self.as_of(version)
         target.rows()  # Lists the target's files, and so fails if they are gone.
-        shown = Staged(num_output_rows=target.recorded_row_count())
-        return self.commit(shown, OVERWRITE, operation_name="RESTORE", restored_version=version)
+        kept = [holder.batch_version for holder in target.holders(target.visible_commits())]
+        return self.commit(Staged(), OVERWRITE, operation_name="RESTORE", kept_versions=kept, restored_version=version)
 
     def stage(
         self, rows: DataFrame, added_columns: Sequence[str] = (), partition_by: dict[str, Column] | None = None

@@ -12,7 +12,7 @@ from tallylake.sources.tables import has_table, read_table, table_path
 class ServedTable(DatedTable):
     """The served table at ``root``, created with its fixed schema by the first load."""
 
-    required = ("customer_id",)
+    lookup_columns = ("customer_id",)
 
     def __init__(self, spark: SparkSession, root: str):
         if has_table(spark, root, "served_totals"):

@@ -67,7 +67,8 @@ def _cutoffs(lake: Lake, commits: Sequence[Commit], newest_ts: datetime | None)
 
     A time later than its own commit is a clock fault and must not move the cutoff.
     """
-    credible = lake.with_commit(lake.rows_written(commits), "committed_at").where(F.col("txn_ts") <= F.col("committed_at"))
+    rows = lake.with_commit(lake.rows_written(commits), "committed_at")
+    credible = rows.where(F.col("txn_ts") <= F.col("committed_at"))
     newest_of = dict(collect_metadata(credible.groupBy("batch_version").agg(F.max("txn_ts")), "commits"))
     cutoffs = []
     for commit in commits:

@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from tallylake.functions.money import amount_cents, from_cents, is_valid_amount, sum_valid_cents
 from tallylake.functions.times import transaction_date
-from tallylake.operators.cleaning import TOTALS_PAYLOAD, copies_of, keep_valid_amounts
+from tallylake.operators.cleaning import TOTALS_PAYLOAD, keep_valid_amounts, match_ids
 from tallylake.operators.joins import join_null_safe
 from tallylake.operators.totals import has_key
 from tallylake.plans.refresh import RunningTotals
@@ -76,7 +76,7 @@ class StreamedTotals:
         booked = self._journal.rows().where(F.col("sign") == 1)
         if self._journal.commits:
             offers = materialize(offers)
-            booked = copies_of(offers, booked)
+            booked = match_ids(booked, offers)
         held = booked.groupBy("transaction_id").agg(copy.alias("held"))
         return (
             join_null_safe(offers, held, ["transaction_id"], "left")

@@ -101,7 +101,10 @@ BAD_LINES = [
     'b3,C1,1.00,2025-04-30T01:00:00Z,"open',
     'b4,C1,1.00,2025-04-30T01:00:00Z,in"side',
     'b5,C1,1.00,2025-04-30T01:00:00Z,"closed"late',
-    *(f"b6,C1,{amount},2025-04-30T01:00:00Z,M" for amount in ('"1,5"', "1.", ".5", "+1", " 1", "1e3", "NaN", "1" * 10, "١")),
+    *(
+        f"b6,C1,{amount},2025-04-30T01:00:00Z,M"
+        for amount in ('"1,5"', "1.", ".5", "+1", " 1", "1e3", "NaN", "1" * 10, "١")
+    ),
     *(
         f"b7,C1,1,{time},M"
         for time in (

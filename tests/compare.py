@@ -32,7 +32,8 @@ def rows_of(result: DataFrame) -> list[tuple]:
 def _sort_key(row: Sequence) -> list[tuple]:
     """Orders rows by their exact values first, so that a last-digit difference cannot reorder them."""
     exact = [(value is not None, str(value)) for value in row if not isinstance(value, float)]
-    return [exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]]
+    floats = [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
+    return [exact, floats]
 
 
 def _same_value(actual, expected) -> bool:

@@ -69,8 +69,9 @@ def test_only_a_complete_export_replaces_the_earlier_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         current_export(spark, tmp_path)
     write_export(frame(spark, [txn("first")]), tmp_path)
+    failing = frame(spark, [txn("lost")]).withColumn("merchant", F.raise_error("stopped").cast("string"))
     with pytest.raises(Exception, match="stopped"):
-        write_export(frame(spark, [txn("lost")]).withColumn("merchant", F.raise_error("stopped").cast("string")), tmp_path)
+        write_export(failing, tmp_path)
     assert_rows(read_export(spark, tmp_path), [txn("first")])
     write_export(frame(spark, [txn("second")]), tmp_path)
     assert_rows(read_export(spark, tmp_path), [txn("second")])

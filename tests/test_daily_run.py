@@ -67,7 +67,8 @@ def test_the_commands_work_together(spark, tmp_path, capsys):
         return {row.status for row in served_reconciliation(spark, lake, served).collect()}
 
     lake, served, running = tmp_path / "lake", tmp_path / "served", tmp_path / "running"
-    batch = command("generate", "--output", tmp_path / "in", "--rows", 50, "--duplicates", 5, "--end-time", "2025-03-10")
+    shape = ["--rows", 50, "--duplicates", 5, "--end-time", "2025-03-10"]
+    batch = command("generate", "--output", tmp_path / "in", *shape)
     command("ingest", "--deliveries", batch, "--lake", lake)
     command("load", "--lake", lake, "--served", served)
     command("refresh", "--lake", lake, "--served", running)
@@ -82,12 +83,13 @@ def test_the_commands_work_together(spark, tmp_path, capsys):
     command("compact", "--lake", lake)
     assert len(command("removable", "--lake", lake, "--retention", 0).splitlines()) == 2
     command("export", "--lake", lake, "--output", tmp_path / "out")
-    assert_rows(read_export(spark, tmp_path / "out"), rows_of(open_lake(spark, lake).as_of(0).rows().drop("batch_version")))
+    first_rows = open_lake(spark, lake).as_of(0).rows().drop("batch_version")
+    assert_rows(read_export(spark, tmp_path / "out"), rows_of(first_rows))
 
 
 def test_a_query_takes_its_parameters_from_the_command_line(spark, awkward_data, tmp_path):
-    target = str(tmp_path / "result")
-    main(["query", "totals_as_of_time", "--data", awkward_data, "--set", "moment=2025-03-07T01:00+01:00", "--save-to", target])
+    target, moment = str(tmp_path / "result"), "moment=2025-03-07T01:00+01:00"
+    main(["query", "totals_as_of_time", "--data", awkward_data, "--set", moment, "--save-to", target])
     assert_rows(spark.read.parquet(target).select("as_of_version").distinct(), [(4,)])
 
 

@@ -70,7 +70,9 @@ def test_heavy_keys_among_far_more_values_than_counters(spark):
 
 
 def test_seen_ids(spark, any_data):
-    delivered = sql_rows(any_data, "SELECT transaction_id, count(*) FROM delivered_rows WHERE transaction_id NOT NULL GROUP BY 1")
+    delivered = sql_rows(
+        any_data, "SELECT transaction_id, count(*) FROM delivered_rows WHERE transaction_id NOT NULL GROUP BY 1"
+    )
     stored = {row[0] for row in sql_rows(any_data, "SELECT transaction_id FROM current_rows")}
     result = estimates.approx_seen_ids(spark, any_data).collect()
     assert_rows([row[:2] for row in result], delivered)

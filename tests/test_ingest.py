@@ -1,12 +1,12 @@
 """Ingest from real CSV files, and what repeating each kind of ingest does."""
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from tallylake.plans import ingest, merge
+from tallylake.plans import ingest, maintenance, merge
 from tallylake.quality.deliveries import judge_files
 from tallylake.schemas import FIELDS, quoted
 from tallylake.sources.deliveries import file_ids, open_deliveries
@@ -137,3 +137,26 @@ def test_corrections_replace_all_copies_and_leave_the_old_version(spark, inbox,
         assert (report.inserted, report.replaced) == counts
         assert_rows(lake.rows().select("transaction_id", "amount"), expected)
     assert lake.as_of(0).rows().count() == 5
+
+
+def test_corrections_rewrite_only_the_batches_that_hold_their_ids(spark, inbox, lake, tmp_path):
+    def correct(line: str) -> tuple[list[int], int]:
+        deliver(inbox, "corrections.csv", f"transaction_id,amount\n{line}\n")
+        commit = merge.upsert_by_id(open_deliveries(spark, inbox), lake).commit
+        return commit.kept_versions, commit.num_output_rows
+
+    for letters in ("ab", "cd", "ef"):
+        lake.append(frame(spark, map(txn, letters)))
+    assert correct("c,1") == ([0, 2], 2)
+    assert correct("e,2") == ([0, 3], 2)
+
+    reopened = open_lake(spark, lake.root)
+    amounts = {**dict.fromkeys("abcdef", 10.0), "c": 1.0, "e": 2.0}
+    expected = [(name, amount, "replaced" if name == "e" else "kept", 4) for name, amount in amounts.items()]
+    assert_rows(reopened.rows(["origin"]).select("transaction_id", "amount", "origin", "batch_version"), expected)
+    removable = maintenance.removable_folders(lake, timedelta(0))
+    assert set(removable) == {lake.commits[1].data_folder, lake.commits[2].data_folder}
+    copy = maintenance.copy_lake(reopened, tmp_path / "copy")
+    assert_rows(copy.rows().select("transaction_id", "amount"), amounts.items())
+    lake.restore(3)
+    assert_rows(lake.rows().select("transaction_id", "amount"), {**amounts, "e": 10.0}.items())

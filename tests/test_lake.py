@@ -31,7 +31,8 @@ def batch(spark, letters: str):
 def lake(spark, tmp_path) -> LakeWriter:
     """Versions 0 to 3, a day apart, showing a, abb, c and cd."""
     lake = LakeWriter(spark, tmp_path / "lake")
-    for day, (write, letters) in enumerate([(lake.append, "a"), (lake.append, "bb"), (lake.overwrite, "c"), (lake.append, "d")]):
+    writes = [(lake.append, "a"), (lake.append, "bb"), (lake.overwrite, "c"), (lake.append, "d")]
+    for day, (write, letters) in enumerate(writes):
         write(batch(spark, letters), committed_at=NOON + timedelta(days=day))
     return lake
 
@@ -148,7 +149,8 @@ def test_every_version_of_a_copy_shows_the_rows_of_its_source(spark, awkward_dat
     source = open_lake(spark, awkward_data)
     copy = open_lake(spark, maintenance.copy_lake(source, tmp_path / "copy").root)
     for new_version, version in enumerate(source.versions):
-        assert_rows(copy.as_of(new_version).rows().select(*FIELDS), rows_of(source.as_of(version).rows().select(*FIELDS)))
+        original = source.as_of(version).rows().select(*FIELDS)
+        assert_rows(copy.as_of(new_version).rows().select(*FIELDS), rows_of(original))
     assert_rows(daily_customer_totals(spark, copy.root), rows_of(daily_customer_totals(spark, awkward_data)))
     with pytest.raises(FileExistsError):
         maintenance.copy_lake(source, copy.root)

@@ -57,9 +57,8 @@ def test_equal_customers_share_a_segment(spark):
 
 def test_the_forecast_beats_each_merchants_own_mean(spark, sample_data):
     takings = defaultdict(dict)
-    for merchant, day, total in sql_rows(
-        sample_data, "SELECT merchant, transaction_date, sum(cents) / 100 FROM clean_rows WHERE merchant NOT NULL GROUP BY ALL"
-    ):
+    daily = "SELECT merchant, transaction_date, sum(cents) / 100 FROM clean_rows WHERE merchant NOT NULL GROUP BY ALL"
+    for merchant, day, total in sql_rows(sample_data, daily):
         takings[merchant][day] = total
     past, week = ([FORECAST_START + timedelta(days=n) for n in span] for span in (range(-42, 0), range(7)))
     own_means = {
@@ -73,13 +72,14 @@ def test_the_forecast_beats_each_merchants_own_mean(spark, sample_data):
     found = result.toPandas()
     actual = np.log1p(found.actual_total)
     assert found.forecast_total.between(0, 1e12).all()
-    assert ((actual - np.log1p(found.forecast_total)) ** 2).sum() < 0.95 * ((actual - found.merchant.map(own_means)) ** 2).sum()
+    baseline_error = ((actual - found.merchant.map(own_means)) ** 2).sum()
+    assert ((actual - np.log1p(found.forecast_total)) ** 2).sum() < 0.95 * baseline_error
 
 
 def test_the_forecast_ignores_the_future(transactions):
     past = transactions.where(F.col("transaction_date") < FORECAST_START)
-    blind, informed = (forecast.forecast_week(rows, FORECAST_START).drop("actual_total") for rows in (past, transactions))
-    assert_rows(blind, rows_of(informed))
+    blind, informed = (forecast.forecast_week(rows, FORECAST_START) for rows in (past, transactions))
+    assert_rows(blind.drop("actual_total"), rows_of(informed.drop("actual_total")))
 
 
 def test_return_cases(spark, any_data):
@@ -170,6 +170,7 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark):
 
 
 def test_every_clean_transaction_gets_a_finite_score(spark, awkward_data, hot_keys):
-    scores = anomalies.transaction_anomaly_scores(spark, awkward_data).select("transaction_id", "anomaly_score").collect()
+    result = anomalies.transaction_anomaly_scores(spark, awkward_data)
+    scores = result.select("transaction_id", "anomaly_score").collect()
     assert_rows([row[:1] for row in scores], sql_rows(awkward_data, "SELECT transaction_id FROM clean_rows"))
     assert all(0 <= row.anomaly_score < 1000 for row in scores)

@@ -42,7 +42,8 @@ def test_daily_totals_prune_versions_and_columns_and_shuffle_twice(spark, small_
 
 
 def test_history_reads_only_the_version_column(spark, small_data, plan_of):
-    assert re.findall(r"ReadSchema: (.*)", plan_of(table_history(spark, small_data))) == ["struct<batch_version:bigint>"]
+    plan = plan_of(table_history(spark, small_data))
+    assert re.findall(r"ReadSchema: (.*)", plan) == ["struct<batch_version:bigint>"]
 
 
 def test_the_change_feed_of_all_versions_takes_one_scan_and_one_shuffle(spark, small_data, plan_of):

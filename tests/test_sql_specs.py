@@ -3,15 +3,20 @@
 import pytest
 
 from tallylake.catalog import find_queries
+from tallylake.operators.joins import BROADCAST_BYTES_SETTING
 from tallylake.sql_specs import SHARED_RELATIONS, sql_spec
 from tests.compare import assert_matches_sql
+from tests.tables import settings
 
 QUERIES = find_queries()
 STATED = [name for name, query in QUERIES.items() if sql_spec(query)]
 
 WITH_HOT_ROUTE = [
     "rejected_rows",
+    "merge_new_transactions",
     "merge_corrections",
+    "delivery_impact",
+    "id_spelling_variants",
     "incremental_totals_refresh",
     "totals_change_history",
     "duplicate_conflicts",
@@ -35,8 +40,9 @@ def test_query_equals_its_sql(spark, any_data, name):
 
 
 @pytest.mark.parametrize("name", WITH_HOT_ROUTE)
-def test_hot_keys_do_not_change_the_result(spark, awkward_data, hot_keys, name):
-    assert_matches_sql(spark, QUERIES[name], awkward_data)
+def test_the_routes_for_hot_keys_and_large_inputs_give_the_same_result(spark, awkward_data, hot_keys, name):
+    with settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        assert_matches_sql(spark, QUERIES[name], awkward_data)
 
 
 @pytest.mark.parametrize("name", QUERIES)
