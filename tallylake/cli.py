@@ -233,6 +233,13 @@ def _removable(spark: SparkSession, args: Arguments) -> None:
         print(f"{lake.root}/{folder}")
 
 
+@command("superseded", "--served")
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """Print the served table's folders that later loads have replaced. Nothing is deleted."""
+    for folder in ServedTable(spark, args.served).superseded_folders():
+        print(folder)
+
+
 @command("stream", "job", "--data", "--output")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job over what has arrived since its last run."""

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.operators.cleaning import clean
-from tallylake.operators.skew import find_hot_keys, with_group_aggregates
+from tallylake.operators.skew import broadcast_or_lookup
 from tallylake.schemas import FIELDS
 from tallylake.sources.lake import open_lake
-from tallylake.workspace import materialize
+from tallylake.workspace import materialize, new_folder, store
 
 # The whole lake counts in every profile like this many transactions.
 PRIOR_WEIGHT = 10
@@ -28,16 +28,17 @@ BANDS = range(24 // HOURS_PER_BAND)
 def anomaly_scores(transactions: DataFrame) -> DataFrame:
     """Each transaction with three surprises, their sum as ``anomaly_score``, and the ``main_reason``."""
     band = F.floor(F.hour("txn_ts") / HOURS_PER_BAND).cast("int")
-    rows = materialize(transactions.select(*FIELDS, F.log("amount").alias("x"), band.alias("band")))
-    x = F.col("x")
-    moments = {"n": F.count("*"), "sum_x": F.sum(x), "sum_xx": F.sum(x * x)}
-    bands = {f"band_{index}": F.count_if(F.col("band") == index) for index in BANDS}
-    lake = rows.agg(*(value.alias(name) for name, value in {**moments, **bands}.items())).first()
+    stored = store(transactions.select(*FIELDS), new_folder(transactions.sparkSession, "clean"))
+    rows, x = stored.withColumns({"x": F.log("amount"), "band": band}), F.col("x")
+    moments = [F.count("*").alias("n"), F.sum(x).alias("sum_x"), F.sum(x * x).alias("sum_xx")]
+    bands = [F.count_if(F.col("band") == index).alias(f"band_{index}") for index in BANDS]
+    customers = materialize(rows.groupBy("customer_id").agg(*moments))
+    merchants = materialize(rows.groupBy("merchant").agg(*moments, *bands))
+    lake = merchants.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in merchants.columns[1:])).first()
 
-    by_customer = with_group_aggregates(rows, find_hot_keys(rows, ["customer_id"]), **moments)
+    by_customer = broadcast_or_lookup(rows, customers, ["customer_id"])
     judged = by_customer.select(*rows.columns, _amount_surprise(lake).alias("customer_surprise"))
-    hot_merchants = find_hot_keys(rows, ["merchant"])
-    surprises = with_group_aggregates(hot_merchants.ready(judged), hot_merchants, **moments, **bands).select(
+    surprises = broadcast_or_lookup(judged, merchants, ["merchant"], sampled=rows).select(
         *FIELDS,
         "customer_surprise",
         _amount_surprise(lake).alias("merchant_surprise"),
@@ -52,8 +53,8 @@ def _amount_surprise(lake: Row) -> Column:
     """How much less likely the amount is than the group's typical one."""
     prior = PRIOR_WEIGHT / max(1, lake.n)
     x, weight = F.col("x"), F.col("n") - 1 + PRIOR_WEIGHT
-    mean = (F.col("sum_x") - x + prior * (lake.sum_x or 0.0)) / weight
-    mean_square = (F.col("sum_xx") - x * x + prior * (lake.sum_xx or 0.0)) / weight
+    mean = (F.col("sum_x") - x + prior * lake.sum_x) / weight
+    mean_square = (F.col("sum_xx") - x * x + prior * lake.sum_xx) / weight
     variance = F.greatest(mean_square - mean * mean, F.lit(MIN_VARIANCE))
     return (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p((x - mean) ** 2 / (variance * DEGREES_OF_FREEDOM))
 

@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.money import amount_cents, is_valid_amount
 from tallylake.functions.times import transaction_date
-from tallylake.operators.joins import fits_broadcast, join_null_safe
-from tallylake.operators.skew import HotKeys, lookup
+from tallylake.operators.skew import broadcast_or_lookup
+from tallylake.workspace import materialize
 
 PAYLOAD = ("customer_id", "amount", "txn_ts", "merchant")
 
 # The merchant only breaks the last tie, so leaving it out changes none of the survivor's other fields.
 TOTALS_PAYLOAD = PAYLOAD[:-1]
 
-NO_HOT_IDS = HotKeys(("transaction_id",))
-
 
 def drop_duplicate_ids(rows: DataFrame, *measures: Column, merchant: bool = True) -> DataFrame:
     """The surviving copy of each id, null being one id, and any ``measures`` over all its copies.
@@ -43,14 +41,11 @@ def clean(rows: DataFrame, *measures: Column, merchant: bool = True) -> DataFram
     return keep_valid_amounts(survivors).select("*", transaction_date(), amount_cents().alias("cents"))
 
 
-def match_ids(
-    old_rows: DataFrame, new_rows: DataFrame, hot_ids: HotKeys = NO_HOT_IDS, how: str = "left_semi"
-) -> DataFrame:
-    """The old rows that share an id with a new one, or with ``left_anti`` those that do not.
+def match_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose id is in ``ids``, a stored relation with one row per id; with ``left_anti`` the others."""
+    return broadcast_or_lookup(rows, ids.select("transaction_id"), ["transaction_id"], how)
 
-    If the new ids are measured to be few, the old rows are filtered as they are read and never shuffled.
-    """
-    ids = new_rows.select("transaction_id")
-    if fits_broadcast(ids):
-        return join_null_safe(old_rows, F.broadcast(ids), ["transaction_id"], how)
-    return lookup(old_rows, ids.distinct(), hot_ids, how)
+
+def distinct_ids(rows: DataFrame) -> DataFrame:
+    """The ids of some rows, stored for ``match_ids``."""
+    return materialize(rows.select("transaction_id").distinct())

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import join_null_safe
+from tallylake.operators.joins import fits_broadcast, join_null_safe
 from tallylake.workspace import materialize
 
 HOT_ROWS_SETTING = "spark.tallylake.hotKeyRows"
@@ -99,11 +99,23 @@ def lookup(rows: DataFrame, per_key: DataFrame, hot: HotKeys, how: str = "inner"
     )
 
 
-def with_group_aggregates(rows: DataFrame, hot: HotKeys, **aggregates: Column) -> DataFrame:
+def broadcast_or_lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", sampled: DataFrame | None = None
+) -> DataFrame:
+    """``lookup`` without any shuffle of ``rows`` if the stored relation ``per_key`` is measured to be small.
+
+    Otherwise hot keys are looked for in ``sampled``, by default in the rows themselves.
+    """
+    if fits_broadcast(per_key):
+        return join_null_safe(rows, F.broadcast(per_key), keys, how)
+    return lookup(rows, per_key, find_hot_keys(rows if sampled is None else sampled, keys), how)
+
+
+def with_group_aggregates(rows: DataFrame, hot: HotKeys, store_hot: bool = False, **aggregates: Column) -> DataFrame:
     """Set aggregates of each row's group beside the row.
 
     For ordinary keys that is a window. For hot keys it is an aggregation whose result, one row per
-    key, is broadcast back.
+    key, is broadcast back. That reads their rows twice; ``store_hot`` makes both reads give the same.
     """
     keys = list(hot.columns)
 
@@ -111,9 +123,8 @@ def with_group_aggregates(rows: DataFrame, hot: HotKeys, **aggregates: Column) -
         return part.withColumns({name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()})
 
     def by_broadcast(part: DataFrame) -> DataFrame:
-        # Stored, so that the aggregation and the join see the very same rows.
-        part = materialize(part)
+        part = materialize(part) if store_hot else part
         per_key = materialize(part.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items())))
-        return join_null_safe(part.drop(*aggregates), F.broadcast(per_key), keys)
+        return join_null_safe(part, F.broadcast(per_key), keys)
 
     return hot.route(rows, by_window, by_broadcast)

@@ -25,7 +25,8 @@ def dropped_rows(rows: DataFrame) -> DataFrame:
     # The serial only tells identical rows apart, so it does not matter which of them gets the lowest.
     numbered = rows.withColumn("serial", F.monotonically_increasing_id())
     ranked = F.struct(F.struct(*PAYLOAD).alias("payload"), "batch_version", "serial")
-    compared = with_group_aggregates(numbered, find_hot_keys(rows, ["transaction_id"]), survivor=F.min(ranked))
+    hot_ids = find_hot_keys(rows, ["transaction_id"])
+    compared = with_group_aggregates(numbered, hot_ids, store_hot=True, survivor=F.min(ranked))
     amount = F.col("amount")
     reason = (
         F.when(F.struct(*PAYLOAD) != F.col("survivor.payload"), "conflicting_duplicate")

@@ -18,6 +18,7 @@ from tallylake.sources.deliveries import (
     Deliveries,
     file_ids,
     file_source,
+    in_files,
     names_are_distinct,
     open_deliveries,
     unknown_names,
@@ -63,7 +64,7 @@ def ingest_files(deliveries: Deliveries, lake: LakeWriter) -> IngestReport:
     if accepted:
         numbering = [{"file_id": file, "batch_version": n} for n, file in enumerate(accepted, lake.next_version)]
         versions = F.broadcast(metadata_table(lake.spark, numbering, NUMBERING_SCHEMA))
-        rows = pending.only(accepted).good_rows().select("file_id", *FIELDS)
+        rows = pending.good_rows(accepted).select("file_id", *FIELDS)
         staged = lake.stage_versions(rows.join(versions, "file_id"))
         for file in accepted:
             commits.append(lake.commit(staged.get(lake.next_version, Staged()), APPEND, sources=[file_source(file)]))
@@ -79,12 +80,12 @@ def open_quarantine(spark: SparkSession, root: str) -> LakeWriter:
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
-    """The part of ``Deliveries.parse()`` that belongs in the lake."""
+    """The part of ``Deliveries.parsed`` that belongs in the lake."""
     return parsed.where(F.col("status") == STORED).select(*LINE_PLACE, *FIELDS)
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
-    """The part of ``Deliveries.parse()`` that belongs in the quarantine."""
+    """The part of ``Deliveries.parsed`` that belongs in the quarantine."""
     return parsed.where(F.col("status") != STORED).select(*LINE_PLACE, *QUARANTINE_SCHEMA.names)
 
 
@@ -96,7 +97,8 @@ def ingest_lines(deliveries: Deliveries, lake: LakeWriter, quarantine: LakeWrite
     delivered = {row.file_id for row in collect_metadata(deliveries.files.select("file_id"), "files")}
     for table, its_lines in ((quarantine, bad_lines), (lake, good_lines)):
         if pending := sorted(delivered - file_ids(table.sources)):
-            commit = table.append(its_lines(deliveries.only(pending).parse()), sources=list(map(file_source, pending)))
+            lines = its_lines(deliveries.parsed.where(in_files(pending)))
+            commit = table.append(lines, sources=list(map(file_source, pending)))
             log.info("appended %d lines to %s", commit.num_output_rows, table.root)
 
 

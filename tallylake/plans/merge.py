@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.operators.cleaning import PAYLOAD, match_ids
-from tallylake.operators.skew import HotKeys, find_hot_keys
+from tallylake.operators.cleaning import PAYLOAD, distinct_ids, match_ids
 from tallylake.plans.working_copies import working_lake
 from tallylake.schemas import FIELDS
 from tallylake.sources.deliveries import Deliveries, open_deliveries
@@ -31,9 +30,8 @@ class MergeReport:
 
 def insert_new_ids(deliveries: Deliveries, lake: LakeWriter) -> MergeReport:
     """Append, as one version, the first delivered copy of each id that the lake does not show yet."""
-    delivered, current = _one_line_per_id(deliveries, F.min_by), lake.rows()
-    places = _places(delivered, current, find_hot_keys(current, ["transaction_id"]))
-    rows = delivered.join(places, "transaction_id", "left_anti").select(*FIELDS, "file_id")
+    delivered = _one_line_per_id(deliveries, F.min_by)
+    rows = delivered.join(_places(delivered, lake.rows()), "transaction_id", "left_anti").select(*FIELDS, "file_id")
     commit = lake.append(rows, operation_name="MERGE", is_blind_append=False)
     lines, _ = _tally(delivered)
     inserted = commit.num_output_rows
@@ -47,14 +45,12 @@ def upsert_by_id(deliveries: Deliveries, lake: LakeWriter) -> MergeReport:
     of all others. Each row records its ``origin``: kept, replaced or inserted.
     """
     delivered, holders = _one_line_per_id(deliveries, F.max_by), lake.holders(lake.visible_commits())
-    current = lake.rows_held(holders)
-    hot_ids = find_hot_keys(current, ["transaction_id"])
-    places = materialize(_places(delivered, current, hot_ids))
+    places = materialize(_places(delivered, lake.rows_held(holders)))
     affected = {row[0] for row in collect_metadata(places.select("batch_version").distinct(), "commits")}
 
-    replaced_ids = places.select("transaction_id", F.lit("replaced").alias("origin")).distinct()
+    replaced_ids = distinct_ids(places).withColumn("origin", F.lit("replaced"))
     merged = delivered.select(*FIELDS).join(replaced_ids, "transaction_id", "left").fillna("inserted", ["origin"])
-    others = match_ids(lake.rows_held(lake.commits_of(affected)), places, hot_ids, "left_anti").drop("batch_version")
+    others = match_ids(lake.rows_held(lake.commits_of(affected)), replaced_ids, "left_anti").drop("batch_version")
     commit = lake.overwrite(
         others.withColumn("origin", F.lit(KEPT)).unionByName(merged, allowMissingColumns=True),
         operation_name="MERGE",
@@ -78,9 +74,9 @@ def _one_line_per_id(deliveries: Deliveries, pick: Callable[[Column, Column], Co
     )
 
 
-def _places(delivered: DataFrame, current: DataFrame, hot_ids: HotKeys) -> DataFrame:
+def _places(delivered: DataFrame, current: DataFrame) -> DataFrame:
     """Each delivered id that the lake shows, once for each batch that holds it. No other column is read."""
-    return match_ids(current.select("transaction_id", "batch_version"), delivered, hot_ids).distinct()
+    return match_ids(current.select("transaction_id", "batch_version"), delivered).distinct()
 
 
 def _tally(delivered: DataFrame) -> tuple[int, int]:

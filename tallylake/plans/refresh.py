@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallylake.operators.cleaning import match_ids
+from tallylake.operators.cleaning import distinct_ids, match_ids
 from tallylake.operators.skew import find_hot_keys
 from tallylake.operators.totals import as_served, keyed_daily_cents, total_changes
 from tallylake.schemas import SERVED_SCHEMA, TOTAL_KEY, extended
@@ -74,9 +74,9 @@ def changes_after(lake: Lake, applied: int | None) -> DataFrame:
     new_rows = lake.rows_written(pending)
     old_rows = lake.rows_written([] if applied is None else lake.as_of(applied).visible_commits())
     hot_ids = find_hot_keys(old_rows.union(new_rows), ["transaction_id"])
-    if not any(commit.overwrites for commit in pending):
+    if applied is not None and not any(commit.overwrites for commit in pending):
         # An append can only affect the ids that it holds, so all other old rows are left out early.
-        old_rows = match_ids(old_rows, new_rows, hot_ids)
+        old_rows = match_ids(old_rows, distinct_ids(new_rows))
     changes = total_changes(lake.with_commit(old_rows.unionByName(new_rows), "replaced_at"), hot_ids)
     return changes.where(written_by(pending))
 

@@ -25,14 +25,10 @@ WHOLE_NUMBER, FRACTION, TIME, TEXT = 1, 2, 4, 8
 def judge_files(deliveries: Deliveries) -> DataFrame:
     """One ``verdict`` per file, with the header names and the lines that stand in its way."""
     is_bad = F.col("status") != STORED
-    per_file = (
-        deliveries.parse()
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("data_lines"),
-            F.count_if(is_bad).alias("bad_lines"),
-            F.min(F.when(is_bad, F.col("line_id"))).alias("first_bad_line_id"),
-        )
+    per_file = deliveries.parsed.groupBy("file_id").agg(
+        F.count("*").alias("data_lines"),
+        F.count_if(is_bad).alias("bad_lines"),
+        F.min(F.when(is_bad, F.col("line_id"))).alias("first_bad_line_id"),
     )
     verdict = (
         F.when(F.col("column_names").isNull(), "no_header")

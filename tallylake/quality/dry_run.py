@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.operators.cleaning import PAYLOAD, TOTALS_PAYLOAD, drop_duplicate_ids, match_ids
-from tallylake.operators.skew import find_hot_keys
+from tallylake.operators.cleaning import PAYLOAD, TOTALS_PAYLOAD, distinct_ids, drop_duplicate_ids, match_ids
 from tallylake.operators.totals import compare_totals
 from tallylake.quality.deliveries import ACCEPTED, judge_files
 from tallylake.schemas import TOTAL_KEY
@@ -20,8 +19,8 @@ def total_effects(deliveries: Deliveries, lake_rows: DataFrame) -> DataFrame:
     """
     accepted = collect_metadata(judge_files(deliveries).where(F.col("verdict") == ACCEPTED).select("file_id"), "files")
     columns = ["transaction_id", *TOTALS_PAYLOAD]
-    delivered = materialize(deliveries.only([file.file_id for file in accepted]).good_rows().select(*columns))
-    rivals = match_ids(lake_rows.select(*columns), delivered, find_hot_keys(lake_rows, ["transaction_id"]))
+    delivered = materialize(deliveries.good_rows([file.file_id for file in accepted]).select(*columns))
+    rivals = match_ids(lake_rows.select(*columns), distinct_ids(delivered))
     rows = rivals.withColumn("is_stored", F.lit(True)).unionByName(delivered, allowMissingColumns=True)
     change = F.zeroifnull("new_cents") - F.zeroifnull("old_cents")
     compared = compare_totals(rows, in_old=F.col("is_stored"), in_new=F.lit(True))

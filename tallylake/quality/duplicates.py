@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import is_valid_amount
-from tallylake.operators.cleaning import clean, match_ids
+from tallylake.operators.cleaning import clean, distinct_ids, match_ids
 from tallylake.operators.components import connected_components
 from tallylake.operators.ordered import with_previous
 from tallylake.operators.skew import find_hot_keys, with_group_aggregates
@@ -61,9 +61,8 @@ def respelt_ids(rows: DataFrame) -> DataFrame:
     Of two spellings at least one is not the plain one, so only the ids that have such a spelling are compared.
     """
     spelt = rows.select(F.lower(F.trim("transaction_id")), "transaction_id").toDF("transaction_id", "spelling")
-    unusual = materialize(spelt.where(F.col("spelling") != F.col("transaction_id")).distinct())
     return (
-        match_ids(spelt, unusual, find_hot_keys(spelt, ["transaction_id"]))
+        match_ids(spelt, distinct_ids(spelt.where(F.col("spelling") != F.col("transaction_id"))))
         .groupBy("transaction_id")
         .agg(F.count_distinct("spelling").alias("spellings"), F.count("*").alias("copies"))
         .where(F.col("spellings") > 1)

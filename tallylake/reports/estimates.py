@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import transaction_date
@@ -25,13 +25,26 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 TRACKED_VALUES = 3000
 KEY_COLUMNS = ("transaction_id", "customer_id", "merchant")
 
+TASKS_PER_MERGE = 1024
+
+
+def _merge_group() -> Column:
+    """Groups the tasks of a scan, so that their sketches are merged in two levels and not all by one task."""
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
+
 
 def daily_customer_sketches(rows: DataFrame) -> DataFrame:
     """Per date, the number of paying rows and a mergeable ``sketch`` of their customers."""
     # The sketch would skip empty text, so it is fed the customer's hash.
     sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_LOG_REGISTERS)
     paying = keep_valid_amounts(rows).select("customer_id", transaction_date()).where(has_key())
-    return paying.groupBy("transaction_date").agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
+    return (
+        paying.withColumn("merge_group", _merge_group())
+        .groupBy("transaction_date", "merge_group")
+        .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
+        .groupBy("transaction_date")
+        .agg(F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
+    )
 
 
 def customers_between(sketches: DataFrame, first_date: date, last_date: date) -> int:
@@ -65,17 +78,17 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str] = KEY_COLUMNS) -> DataFra
 
     The cut lies at 0.75%, so a value with 1% is always reported and one below 0.5% never.
     """
-    cut = 0.0075
-    most_frequent = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", F.col(name), F.lit(int(2 / cut)), F.lit(TRACKED_VALUES)).alias("values"),
-        )
-        for name in columns
-    )
+    cut, tracked = 0.0075, F.lit(TRACKED_VALUES)
+    sketches = (F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in columns)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    most_frequent = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / cut)))
     return (
-        rows.agg(F.count("*").alias("total_rows"), F.array(*most_frequent).alias("columns"))
-        .select("total_rows", F.inline("columns"))
+        rows.withColumn("merge_group", _merge_group())
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("rows"), *sketches)
+        .unpivot("rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("total_rows"), most_frequent.alias("values"))
         .select("column_name", F.inline("values").alias("key_value", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= cut * F.col("total_rows"))
     )

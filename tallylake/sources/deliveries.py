@@ -6,6 +6,7 @@ Either way the lines of a large file are spread over many tasks.
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,10 @@ def file_ids(sources: Collection[str]) -> set[int]:
     return {int(name.removeprefix(FILE_SOURCE_PREFIX)) for name in sources if name.startswith(FILE_SOURCE_PREFIX)}
 
 
+def in_files(ids: Collection[int]) -> Column:
+    return F.col("file_id").isin(list(ids))
+
+
 def header_names() -> Column:
     """The names in ``header_line`` as written; null if the file has no header."""
     return F.when(~is_blank(F.col("header_line")), F.split("header_line", ","))
@@ -58,10 +63,10 @@ class Deliveries:
     lines: DataFrame
 
     def only(self, ids: Collection[int]) -> "Deliveries":
-        return self._where(F.col("file_id").isin(list(ids)))
+        return self._where(in_files(ids))
 
     def without(self, ids: Collection[int]) -> "Deliveries":
-        return self._where(~F.col("file_id").isin(list(ids))) if ids else self
+        return self._where(~in_files(ids)) if ids else self
 
     def _where(self, condition: Column) -> "Deliveries":
         return Deliveries(self.files.where(condition), self.lines.where(condition))
@@ -84,18 +89,18 @@ class Deliveries:
             .withColumn("cells", F.when(F.array_size("cells") == F.col("width"), F.col("cells")))
         )
 
-    def parse(self, usable_header: Column | None = None, further_names: Sequence[str] = ()) -> DataFrame:
+    def parse(self, usable_header: Column, further_names: Sequence[str] = ()) -> DataFrame:
         """Every non-blank line with its ``status`` and the five transaction fields.
 
-        The status is ``stored`` for a well-formed line under a usable header (by default one that
-        fits), else the first fault: ``bad_header``, ``bad_shape``, ``bad_amount``, ``bad_timestamp``.
+        The status is ``stored`` for a well-formed line under a usable header, else the first fault:
+        ``bad_header``, ``bad_shape``, ``bad_amount``, ``bad_timestamp``.
         The cells under ``further_names`` are returned as the array ``further_cells``.
         """
         further = {f"further_{index}": name for index, name in enumerate(further_names)}
         wanted = {**{name: name for name in HEADER_NAMES}, **further}
         # Each wanted column first holds its place in the header, then its cell, then the cell's text.
         places = {column: F.array_position("column_names", name).cast("int") - 1 for column, name in wanted.items()}
-        is_usable = F.coalesce(header_fits() if usable_header is None else usable_header, F.lit(False))
+        is_usable = F.coalesce(usable_header, F.lit(False))
         typed = (
             self.cells(is_usable=is_usable, **places)
             .withColumns({column: F.get("cells", column) for column in wanted})
@@ -120,9 +125,15 @@ class Deliveries:
         )
         return typed.select("line_id", "file_id", "arrived_at", "raw_line", parsed)
 
-    def good_rows(self) -> DataFrame:
-        """The well-formed lines of the files whose header fits."""
-        return self.parse().where(F.col("status") == STORED)
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """The lines as the lake's own schema judges them: a header is usable if it fits."""
+        return self.parse(header_fits())
+
+    def good_rows(self, ids: Collection[int] | None = None) -> DataFrame:
+        """The well-formed lines of the files whose header fits, optionally of some files only."""
+        good = self.parsed.where(F.col("status") == STORED)
+        return good if ids is None else good.where(in_files(ids))
 
 
 def open_deliveries(spark: SparkSession, location: str, skip: Collection[int] = ()) -> Deliveries:

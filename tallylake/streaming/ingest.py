@@ -18,7 +18,7 @@ def ingest_line_stream(deliveries: Deliveries, lake: LakeWriter, quarantine: Lak
         append_once(quarantine, bad_lines(parsed), batch_id)
         append_once(lake, good_lines(parsed), batch_id)
 
-    run_available(deliveries.parse(), lake.root, apply)
+    run_available(deliveries.parsed, lake.root, apply)
 
 
 def append_new_ids(rows: DataFrame, lake: LakeWriter) -> None:

@@ -77,6 +77,7 @@ def test_the_commands_work_together(spark, tmp_path, capsys):
     assert open_lake(spark, lake).rows().count() == 55 + 50
     assert statuses(served) == statuses(running) == {"equal"}
     assert "daily_total" in command("show-served", "--served", served)
+    assert "transaction_date=2025-03-09" in command("superseded", "--served", served)
 
     command("restore", "--lake", lake, "--to-version", 0)
     assert statuses(served) == {"equal", "stale"}

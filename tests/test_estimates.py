@@ -13,6 +13,11 @@ from tests.compare import assert_rows, sql_rows
 from tests.tables import NOON
 
 
+@pytest.fixture(params=[3, estimates.TASKS_PER_MERGE])
+def any_merge_width(request, monkeypatch) -> None:
+    monkeypatch.setattr(estimates, "TASKS_PER_MERGE", request.param)
+
+
 def test_active_customers(spark, any_data):
     paying = sql_rows(
         any_data,
@@ -27,7 +32,7 @@ def test_active_customers(spark, any_data):
             assert estimate == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_daily_sketches_stay_small_and_answer_any_range(spark):
+def test_daily_sketches_stay_small_and_answer_any_range(spark, any_merge_width):
     rows = synthetic_transactions(spark, NOON, rows=300_000)
     sketches = estimates.daily_customer_sketches(rows).checkpoint()
     first, last = date(2025, 3, 7), date(2025, 3, 9)
@@ -61,7 +66,7 @@ def test_heavy_keys(spark, any_data):
         assert abs(row.estimated_rows - exact[row[:2]]) <= 0.005 * len(rows)
 
 
-def test_heavy_keys_among_far_more_values_than_counters(spark):
+def test_heavy_keys_among_far_more_values_than_counters(spark, any_merge_width):
     place = F.col("id") % 1000
     key = F.when(place < 10, "one percent").when(place < 14, "too rare").when(place < 990, F.col("id").cast("string"))
     found = estimates.heavy_keys(spark.range(1_000_000, numPartitions=16).select(key.alias("key")), ["key"]).collect()

@@ -99,7 +99,7 @@ def test_a_lenient_rerun_completes_the_table_that_is_behind(spark, awkward_data,
     for _ in range(2):
         ingest.ingest_lines(deliveries, lake, quarantine)
     placed = lake.rows(["line_id"]).select("line_id").union(quarantine.rows(["line_id"]).select("line_id"))
-    assert_rows(placed, rows_of(deliveries.parse().select("line_id")))
+    assert_rows(placed, rows_of(deliveries.parsed.select("line_id")))
     assert (lake.versions, quarantine.versions) == ([0], [0, 1])
 
 

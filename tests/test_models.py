@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tallylake.models import anomalies, forecast, recommendations, returns, segments
 from tallylake.operators.cleaning import clean
+from tallylake.operators.joins import BROADCAST_BYTES_SETTING
 from tallylake.sources.lake import open_lake
 from tests.compare import assert_rows, rows_of, sql_rows
-from tests.tables import NOON, frame, txn
+from tests.tables import NOON, frame, settings, txn
 
 CUTOFF = date(2025, 4, 7)
 FORECAST_START = date(2025, 4, 14)
@@ -174,3 +175,13 @@ def test_every_clean_transaction_gets_a_finite_score(spark, awkward_data, hot_ke
     scores = result.select("transaction_id", "anomaly_score").collect()
     assert_rows([row[:1] for row in scores], sql_rows(awkward_data, "SELECT transaction_id FROM clean_rows"))
     assert all(0 <= row.anomaly_score < 1000 for row in scores)
+
+
+def test_anomaly_scores_are_the_same_when_the_profiles_are_too_large_to_broadcast(spark, awkward_data, hot_keys):
+    def scores() -> dict[str, float]:
+        result = anomalies.transaction_anomaly_scores(spark, awkward_data)
+        return dict(result.select("transaction_id", "anomaly_score").collect())
+
+    with settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        shuffled = scores()
+    assert shuffled == pytest.approx(scores())

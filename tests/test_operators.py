@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators import joins, overlap, page_rank
 from tallylake.operators.bloom import with_bloom_answer, write_bloom_filter
-from tallylake.operators.cleaning import match_ids
+from tallylake.operators.cleaning import distinct_ids, match_ids
 from tallylake.operators.components import connected_components
 from tallylake.operators.ordered import with_previous, with_running_sums
 from tallylake.operators.skew import find_hot_keys, lookup, with_group_aggregates
@@ -64,7 +64,7 @@ def test_old_copies_of_new_ids_are_found_with_and_without_a_broadcast(spark, ske
     old_rows = skewed.withColumnRenamed("key", "transaction_id")
     new_rows = frame(spark, [["hot"], ["hot"], [None], ["7"], ["new"]], "transaction_id string")
     with settings(spark, {joins.BROADCAST_BYTES_SETTING: broadcast_bytes}):
-        found = match_ids(old_rows, new_rows, find_hot_keys(old_rows, ["transaction_id"]))
+        found = match_ids(old_rows, distinct_ids(new_rows))
     assert_rows(found, [row for row in rows_of(old_rows) if row[0] in ("hot", None, "7")])
 
 
