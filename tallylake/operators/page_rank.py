@@ -1,13 +1,20 @@
-"""PageRank over a weighted graph, as one join and one aggregation per iteration."""
+"""PageRank over a weighted graph, as one join and one aggregation per iteration.
+
+The links are shuffled only once, to where all iterations need them. After that only scores move.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import fits_broadcast
-from tallylake.operators.skew import HotKeys, find_hot_keys, lookup, with_group_aggregates
+from tallylake.operators.joins import fits_broadcast, join_null_safe
+from tallylake.operators.skew import find_hot_keys, lookup, with_group_aggregates
 from tallylake.workspace import materialize
 
 ITERATIONS_PER_CHECKPOINT = 4
+MIN_LINKS_PER_TASK = 20_000
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -20,18 +27,48 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"))
     links = materialize(_links(nodes.select("node"), edges, node_count))
-    is_small = fits_broadcast(nodes.select("node"))
-    hot = HotKeys(["node"]) if is_small else find_hot_keys(links, ["node"])
-
-    from_pool = F.col("node").isNull()
-    passed_on = F.col("share") * (damping * F.col("score") + F.when(from_pool, 1 - damping).otherwise(0.0))
-    scores = links.where(from_pool).select(F.col("target").alias("node"), F.col("share").alias("score"))
-    for iteration in range(1, iterations + 1):
-        flows = lookup(links, F.broadcast(scores) if is_small else scores, hot)
-        scores = flows.groupBy("target").agg(F.sum(passed_on).alias("score")).withColumnRenamed("target", "node")
-        if hot or iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return scores.where(F.col("node").isNotNull())
+    iterate = _iterate_by_broadcast if fits_broadcast(nodes.select("node")) else _iterate_by_shuffle
+    start = links.where(F.col("node").isNull()).select("target", "share").toDF("node", "score")
+    return iterate(links, start, iterations, damping).where(F.col("node").isNotNull())
+
+
+def _iterate_by_broadcast(links: DataFrame, scores: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """All scores go to every task, which holds all links into its own nodes."""
+    tasks = min(links.sparkSession.sparkContext.defaultParallelism, links.count() // MIN_LINKS_PER_TASK + 1)
+    with _kept_at_hand(links.repartition(tasks, "target")) as placed:
+        for remaining in reversed(range(iterations)):
+            scores = _next_scores(join_null_safe(placed, F.broadcast(scores), ["node"]), damping)
+            if remaining % ITERATIONS_PER_CHECKPOINT == 0:
+                scores = materialize(scores)
+    return scores
+
+
+def _iterate_by_shuffle(links: DataFrame, scores: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Each score goes to the task with its node's links. Only the few nodes with very many links are broadcast."""
+    is_hot = find_hot_keys(links, ["node"]).matches() | F.col("node").isNull()
+    hot_links = materialize(links.where(is_hot))
+    with _kept_at_hand(links.where(~is_hot).repartition("node")) as placed:
+        for _ in range(iterations):
+            flows = placed.join(scores.hint("shuffle_hash"), "node").unionByName(
+                join_null_safe(hot_links, F.broadcast(scores.where(is_hot)), ["node"])
+            )
+            scores = materialize(_next_scores(flows, damping))
+    return scores
+
+
+def _next_scores(flows: DataFrame, damping: float) -> DataFrame:
+    passed_on = F.col("share") * (damping * F.col("score") + F.when(F.col("node").isNull(), 1 - damping).otherwise(0.0))
+    return flows.groupBy("target").agg(F.sum(passed_on).alias("score")).withColumnRenamed("target", "node")
+
+
+@contextmanager
+def _kept_at_hand(links: DataFrame) -> Iterator[DataFrame]:
+    """Cache links with their partitioning. What a lost executor held is rebuilt from their checkpoint."""
+    try:
+        links.persist().count()
+        yield links
+    finally:
+        links.unpersist()
 
 
 def _links(nodes: DataFrame, edges: DataFrame, node_count: int) -> DataFrame:

@@ -43,9 +43,13 @@ class HotKeys:
         """Prepare costly rows for being split, which reads them twice if there are hot keys."""
         return materialize(rows) if self else rows
 
+    def matches(self) -> Column:
+        """Whether a row's key is hot."""
+        return F.xxhash64(*self.columns).isin(list(self.hashes))
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of hot keys."""
-        is_hot = F.xxhash64(*self.columns).isin(list(self.hashes))
+        is_hot = self.matches()
         return rows.where(~is_hot), rows.where(is_hot)
 
     def route(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:

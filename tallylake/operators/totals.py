@@ -16,8 +16,13 @@ def daily_cents(rows: DataFrame) -> DataFrame:
 
 
 def daily_totals(rows: DataFrame) -> DataFrame:
-    """``daily_cents`` as a ``daily_total`` in currency units."""
-    return daily_cents(rows).select(*TOTAL_KEY, from_cents("total_cents").alias("daily_total"))
+    """Clean raw rows and sum them into a ``daily_total`` per customer and date, null keys included."""
+    return in_units(daily_cents(rows))
+
+
+def in_units(totals: DataFrame) -> DataFrame:
+    """Exact totals with their ``total_cents`` as a ``daily_total`` in currency units."""
+    return totals.withColumn("daily_total", from_cents("total_cents")).drop("total_cents")
 
 
 def has_key() -> Column:

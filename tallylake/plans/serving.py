@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.operators.ordered import top_per_group
-from tallylake.operators.totals import as_served, daily_cents, has_key, keyed_daily_cents
+from tallylake.operators.totals import as_served, daily_cents, has_key, in_units, keyed_daily_cents
 from tallylake.plans.working_copies import working_served
 from tallylake.preview import log_preview
 from tallylake.schemas import TOTAL_KEY
@@ -41,12 +41,12 @@ def load_totals(lake: Lake, served: ServedTable) -> LoadReport:
     log.info("version %s of the lake shows %d rows", lake.latest_version, lake_rows)
 
     totals = materialize(daily_cents(rows))
-    servable = as_served(totals.where(has_key()))
-    log_preview(log, "daily totals", servable.orderBy(*TOTAL_KEY))
+    servable = totals.where(has_key())
+    log_preview(log, "daily totals", in_units(servable).orderBy(*TOTAL_KEY))
 
     set_aside = NewFolder(lake.spark, f"{served.root}/{SET_ASIDE_FOLDER}", f"version-{lake.latest_version}-")
     totals.where(~has_key()).hint("rebalance").write.parquet(set_aside.location)
-    served.upsert(servable, progress=lake.latest_version)
+    served.upsert(as_served(servable), progress=lake.latest_version)
     return LoadReport(lake.latest_version, lake_rows, set_aside.location)
 
 

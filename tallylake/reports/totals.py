@@ -10,7 +10,15 @@ from tallylake.functions.money import from_cents
 from tallylake.functions.times import week_start
 from tallylake.operators.cleaning import clean
 from tallylake.operators.skew import find_hot_keys
-from tallylake.operators.totals import as_served, compare_totals, daily_totals, has_key, total_changes, total_runs
+from tallylake.operators.totals import (
+    as_served,
+    compare_totals,
+    daily_totals,
+    has_key,
+    in_units,
+    total_changes,
+    total_runs,
+)
 from tallylake.preview import PREVIEW_ROWS
 from tallylake.schemas import TOTAL_KEY
 from tallylake.sources.lake import Lake, open_lake, written_by
@@ -123,8 +131,7 @@ def totals_restatement(spark: SparkSession, data_dir: str, close: datetime = dat
 
 def totals_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full history of every daily total: each value it had, from which version to which."""
-    runs = total_history(open_lake(spark, data_dir))
-    history = runs.withColumn("daily_total", from_cents("total_cents")).drop("total_cents")
+    history = in_units(total_history(open_lake(spark, data_dir)))
     return store(history, new_folder(spark, "total-history"))
 
 

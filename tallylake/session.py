@@ -3,7 +3,8 @@
 No result depends on these settings, so the library also runs in a session built elsewhere.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For writing one folder per date. Every file takes time however small it is, so small dates are spread
+# over all cores instead of being merged into one task.
+SPREAD_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+
 
 def local_settings(cores: int) -> dict[str, str]:
     """Settings for one machine, where shuffles are narrow and listing a folder is cheap."""
@@ -35,3 +40,16 @@ def build_session(app_name: str = "tallylake", settings: Mapping[str, str] | Non
     """Create or reuse a session. The master is left to ``spark-submit`` unless it is given."""
     merged = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+
+
+@contextmanager
+def step_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for one step of a job, those of ``settings`` that the session's owner has left unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -35,10 +35,10 @@ def land_csv_files(spark: SparkSession, location: str, skip: Collection[int] = (
         F.substring_index("path", "/", -1).alias("file_name"), "line_id", "raw_line"
     )
     headers = lines.where(F.col("line_id") == 0).select("file_name", F.col("raw_line").alias("header_line"))
-    files = broadcast_if_small(materialize(files.join(headers, "file_name", "left")))
+    files = materialize(files.join(headers, "file_name", "left"))
     return (
         files.select(*file_schema.names),
-        lines.where(F.col("line_id") > 0).join(files, "file_name").select(*line_schema.names),
+        lines.where(F.col("line_id") > 0).join(broadcast_if_small(files), "file_name").select(*line_schema.names),
     )
 
 

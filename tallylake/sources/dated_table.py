@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.schemas import SchemaMismatchError, conform
+from tallylake.session import SPREAD_SMALL_PARTITIONS, step_defaults
 from tallylake.sources.files import Folder, NewFolder, StateLog
 from tallylake.workspace import collect_metadata, metadata_table
 
@@ -74,7 +75,7 @@ class DatedTable:
     def take_over(self, base_path: str) -> None:
         """Start a missing table with the rows of a flat Parquet table, which is left unchanged."""
         if not self.exists:
-            self.publish(replace(self.manifest, base_path=base_path))
+            self.publish(replace(self.manifest, base_path=Folder(self.spark, base_path).absolute()))
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The table's rows; with ``dates``, only those dates are listed and scanned."""
@@ -132,7 +133,8 @@ class DatedTable:
         arranged = checked.hint("rebalance", self.date_column).sortWithinPartitions(*required)
         folder = NewFolder(self.spark, self._data, "write=w")
         try:
-            arranged.write.partitionBy(self.date_column).parquet(folder.location)
+            with step_defaults(self.spark, SPREAD_SMALL_PARTITIONS):
+                arranged.write.partitionBy(self.date_column).parquet(folder.location)
         except SparkRuntimeException as error:
             if error.getCondition() != "USER_RAISED_EXCEPTION":
                 raise

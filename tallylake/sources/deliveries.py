@@ -5,7 +5,7 @@ Either way the lines of a large file are spread over many tasks.
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.csv_cells import cell_text, is_blank, parse_decimal, split_cells
 from tallylake.functions.evaluation import evaluated_once
 from tallylake.functions.times import parse_iso_time
-from tallylake.operators.joins import broadcast_if_small
+from tallylake.operators.joins import fits_broadcast
 from tallylake.schemas import HEADER_NAMES
 from tallylake.sources.csv_files import land_csv_files
 from tallylake.sources.tables import has_table, read_table, stream_table
@@ -57,10 +57,14 @@ def header_fits() -> Column:
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Delivered ``files`` and the ``lines`` after their headers. The lines may be a stream."""
+    """Delivered ``files`` and the ``lines`` after their headers. The lines may be a stream.
+
+    ``few_files`` says that the list of files was measured to be small enough to broadcast.
+    """
 
     files: DataFrame
     lines: DataFrame
+    few_files: bool
 
     def only(self, ids: Collection[int]) -> "Deliveries":
         return self._where(in_files(ids))
@@ -69,7 +73,7 @@ class Deliveries:
         return self._where(~in_files(ids)) if ids else self
 
     def _where(self, condition: Column) -> "Deliveries":
-        return Deliveries(self.files.where(condition), self.lines.where(condition))
+        return Deliveries(self.files.where(condition), self.lines.where(condition), self.few_files)
 
     def headers(self) -> DataFrame:
         """The files with their lower-cased ``column_names``, null without a header."""
@@ -84,7 +88,7 @@ class Deliveries:
         files = self.headers().withColumns({"width": F.array_size("column_names"), **per_file}).drop("column_names")
         return (
             self.lines.where(~is_blank(F.col("raw_line")))
-            .join(files, "file_id")
+            .join(F.broadcast(files) if self.few_files else files, "file_id")
             .withColumn("cells", split_cells(F.col("raw_line")))
             .withColumn("cells", F.when(F.array_size("cells") == F.col("width"), F.col("cells")))
         )
@@ -138,12 +142,13 @@ class Deliveries:
 
 def open_deliveries(spark: SparkSession, location: str, skip: Collection[int] = ()) -> Deliveries:
     """Open a CSV file, a folder of them or a folder of landing tables, without the files in ``skip``."""
-    if not has_table(spark, location, "landing_files"):
-        return Deliveries(*land_csv_files(spark, location, skip))
-    files = broadcast_if_small(read_table(spark, location, "landing_files"))
-    return Deliveries(files, read_table(spark, location, "landing_lines")).without(skip)
+    if has_table(spark, location, "landing_files"):
+        files, lines = (read_table(spark, location, name) for name in ("landing_files", "landing_lines"))
+    else:
+        files, lines = land_csv_files(spark, location, skip)
+    return Deliveries(files, lines, fits_broadcast(files)).without(skip)
 
 
 def stream_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
     """The landed lines as a stream. A file must be listed in ``landing_files`` before its lines land."""
-    return Deliveries(open_deliveries(spark, data_dir).files, stream_table(spark, data_dir, "landing_lines"))
+    return replace(open_deliveries(spark, data_dir), lines=stream_table(spark, data_dir, "landing_lines"))

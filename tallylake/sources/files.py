@@ -43,6 +43,10 @@ class Folder:
     def _statuses(self, pattern: str):
         return self._system.globStatus(self._to_path(f"{escape_glob(self.location)}/{pattern}")) or []
 
+    def absolute(self) -> str:
+        """The location in the form that means the same to a job that is started anywhere else."""
+        return self._system.makeQualified(self._path()).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._path(name))
 

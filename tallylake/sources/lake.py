@@ -260,5 +260,5 @@ def open_lake(spark: SparkSession, location: str) -> Lake:
     if has_own_history(spark, location):
         return Lake(spark, location, read_history(spark, location))
     history = collect_metadata(read_table(spark, location, "lake_commits"), "commits")
-    rows_path = table_path(location, "lake_txns")
+    rows_path = table_path(Folder(spark, location).absolute(), "lake_txns")
     return Lake(spark, location, (Commit(**row.asDict(), external_path=rows_path) for row in history))

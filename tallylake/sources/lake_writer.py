@@ -74,8 +74,9 @@ class LakeWriter(Lake):
         """
         lake = cls(source.spark, root, source.base_schema)
         if source.commits and not lake.commits:
+            source_root = Folder(source.spark, source.root).absolute()
             lake.record(
-                replace(commit, data_folder=None, external_path=f"{source.root}/{commit.data_folder}")
+                replace(commit, data_folder=None, external_path=f"{source_root}/{commit.data_folder}")
                 if commit.data_folder
                 else commit
                 for commit in source.commits

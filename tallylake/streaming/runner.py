@@ -4,12 +4,12 @@ Spark repeats a micro-batch that was stopped midway, under the same number and w
 Every table that a stream writes records the batches it holds, which makes the repeat harmless.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.session import step_defaults
 from tallylake.sources.lake_writer import LakeWriter
 from tallylake.workspace import metadata_table
 
@@ -39,7 +39,8 @@ def run_available(updates: DataFrame, root: str, apply: Callable[[DataFrame, int
         .option("checkpointLocation", f"{root}/{CHECKPOINT_FOLDER}")
         .trigger(availableNow=True)
     )
-    with _default_settings(updates.sparkSession):
+    # A stream copies the session's settings when it starts.
+    with step_defaults(updates.sparkSession, STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -47,19 +48,6 @@ def run_available(updates: DataFrame, root: str, apply: Callable[[DataFrame, int
         query.stop()
 
 
-@contextmanager
-def _default_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves unset. A stream copies them when it starts."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def batch_source(batch_id: int) -> str:
     """The name under which a commit records that it took in a micro-batch."""
     return f"batch:{batch_id}"

@@ -1,5 +1,6 @@
 """Versions, schema enforcement and maintenance of a stored lake."""
 
+import os
 import shutil
 from datetime import timedelta
 from pathlib import Path
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallylake.cli import main
 from tallylake.plans import maintenance
 from tallylake.reports.history import report_history, snapshot_as_of_version, version_sizes
 from tallylake.reports.totals import daily_customer_totals
@@ -15,6 +17,7 @@ from tallylake.schemas import FIELDS, SchemaMismatchError
 from tallylake.sources.files import ConcurrentWriteError
 from tallylake.sources.lake import ExpiredVersionError, Lake, UnknownVersionError, open_lake
 from tallylake.sources.lake_writer import LakeWriter
+from tallylake.sources.served import ServedTable
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.tables import NOON, frame, txn
 
@@ -101,6 +104,14 @@ def test_a_lake_can_be_continued_elsewhere_without_changing_it(spark, lake, tmp_
     assert (ids(open_lake(spark, tmp_path / "fork")), ids(open_lake(spark, lake.root))) == ("cde", "cd")
 
 
+def test_adopted_tables_are_recorded_by_their_absolute_paths(spark, awkward_data, tmp_path):
+    lake, served = str(tmp_path / "lake"), str(tmp_path / "served")
+    main(["adopt", "--data", os.path.relpath(awkward_data), "--lake", lake, "--served", served])
+    assert open_lake(spark, lake).commits[0].external_path == f"file:{awkward_data}/lake_txns.parquet"
+    assert ServedTable(spark, served).manifest.base_path == f"file:{awkward_data}/served_totals.parquet"
+    assert_rows(open_lake(spark, lake).rows(), sql_rows(awkward_data, "FROM current_rows"))
+
+
 def test_a_copied_folder_is_a_lake_of_its_own(spark, lake, tmp_path):
     copy = open_lake(spark, shutil.copytree(lake.root, tmp_path / "copied"))
     assert ids(copy) == "cd"
