@@ -67,6 +67,7 @@ OPTIONS = {
     "--end-time": {"type": utc_time, "help": "the latest transaction time; by default now"},
     "--generate": {"type": int, "metavar": "ROWS", "help": "first deliver this many made-up transactions"},
     "--retry-delay": {"type": seconds, "default": RETRY_DELAY, "metavar": "SECONDS"},
+    "--incremental": {"action": "store_true", "help": "refresh the totals instead of recomputing them all"},
     "--first-date": {"type": date.fromisoformat, "required": True},
     "--last-date": {"type": date.fromisoformat, "required": True},
     "--version": {"type": int, "help": "a committed version; by default the latest"},
@@ -160,7 +161,7 @@ def _history(spark: SparkSession, args: Arguments) -> None:
     report_history(open_lake(spark, args.lake))
 
 
-@command("daily-run", "--deliveries", "--lake", "--served", "--generate", "--retry-delay")
+@command("daily-run", "--deliveries", "--lake", "--served", "--generate", "--retry-delay", "--incremental")
 def _daily_run(spark: SparkSession, args: Arguments) -> None:
     """Ingest, load and report the history, retrying a failed task twice."""
     deliveries = args.deliveries
@@ -168,7 +169,7 @@ def _daily_run(spark: SparkSession, args: Arguments) -> None:
         now = utc_now()
         rows = synthetic.synthetic_transactions(spark, now, args.generate, seed=int(f"{now:%Y%m%d%H%M%S}"))
         deliveries = run_task("generate", lambda: write_export(rows, args.deliveries), args.retry_delay)
-    DailyRun(spark, deliveries, args.lake, args.served, args.retry_delay).run()
+    DailyRun(spark, deliveries, args.lake, args.served, args.retry_delay, args.incremental).run()
 
 
 @command("backfill", "--lake", "--served", "--first-date", "--last-date")
@@ -180,9 +181,7 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 @command("refresh", "--lake", "--served")
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Keep a served table current commit by commit, filling it first if it is missing."""
-    lake, table = open_lake(spark, args.lake), refresh.RunningTotals(spark, args.served)
-    refresh.fill(lake, table)
-    refresh.refresh(lake, table)
+    refresh.keep_current(open_lake(spark, args.lake), args.served)
 
 
 @command("show-lake", "--lake", "--version")

@@ -10,6 +10,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.plans.ingest import IngestReport, ingest_files
+from tallylake.plans.refresh import keep_current
 from tallylake.plans.serving import LoadReport, load_totals
 from tallylake.plans.working_copies import working_lake, working_served
 from tallylake.reports.history import report_history
@@ -36,13 +37,17 @@ class TaskFailedError(RuntimeError):
 
 @dataclass(frozen=True)
 class DailyRun:
-    """The tasks of one run. Each starts from stored state alone, so any of them can be repeated."""
+    """The tasks of one run. Each starts from stored state alone, so any of them can be repeated.
+
+    An ``incremental`` run applies the new commits to the served totals instead of recomputing them all.
+    """
 
     spark: SparkSession
     deliveries_location: str
     lake_root: str
     served_root: str
     retry_delay: timedelta = RETRY_DELAY
+    incremental: bool = False
 
     def ingest(self) -> IngestReport:
         lake = LakeWriter(self.spark, self.lake_root)
@@ -51,13 +56,16 @@ class DailyRun:
     def load(self) -> LoadReport:
         return load_totals(open_lake(self.spark, self.lake_root), ServedTable(self.spark, self.served_root))
 
+    def refresh(self) -> list[int]:
+        return keep_current(open_lake(self.spark, self.lake_root), self.served_root)
+
     def history(self) -> tuple[int, int]:
         return report_history(open_lake(self.spark, self.lake_root))
 
     def run(self) -> None:
         """Run the tasks in order, and stop at the first one that keeps failing."""
-        for name, task in (("ingest", self.ingest), ("load", self.load), ("history", self.history)):
-            run_task(name, task, self.retry_delay)
+        for task in (self.ingest, self.refresh if self.incremental else self.load, self.history):
+            run_task(task.__name__, task, self.retry_delay)
 
 
 def run_task(name: str, task: Callable[[], Result], retry_delay: timedelta = RETRY_DELAY) -> Result:

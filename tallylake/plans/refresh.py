@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallylake.operators.cleaning import distinct_ids, match_ids
+from tallylake.operators.cleaning import TOTALS_PAYLOAD, distinct_ids, match_ids
 from tallylake.operators.skew import find_hot_keys
 from tallylake.operators.totals import as_served, keyed_daily_cents, total_changes
 from tallylake.schemas import SERVED_SCHEMA, TOTAL_KEY, extended
@@ -68,16 +68,26 @@ def refresh(lake: Lake, table: RunningTotals) -> list[int]:
     return pending
 
 
+def keep_current(lake: Lake, root: str) -> list[int]:
+    """Fill the table at ``root`` if it is missing, and otherwise refresh it."""
+    table = RunningTotals(lake.spark, root)
+    fill(lake, table)
+    return refresh(lake, table)
+
+
 def changes_after(lake: Lake, applied: int | None) -> DataFrame:
     """The ``total_changes`` of the versions above ``applied``, or of all versions if that is ``None``."""
     pending = [commit for commit in lake.commits if applied is None or commit.batch_version > applied]
-    new_rows = lake.rows_written(pending)
-    old_rows = lake.rows_written([] if applied is None else lake.as_of(applied).visible_commits())
-    hot_ids = find_hot_keys(old_rows.union(new_rows), ["transaction_id"])
-    if applied is not None and not any(commit.overwrites for commit in pending):
+    shown = [] if applied is None else lake.as_of(applied).visible_commits()
+    old_rows, new_rows = (
+        lake.rows_written(commits).select("transaction_id", *TOTALS_PAYLOAD, "batch_version")
+        for commits in (shown, pending)
+    )
+    if shown and not any(commit.overwrites for commit in pending):
         # An append can only affect the ids that it holds, so all other old rows are left out early.
-        old_rows = match_ids(old_rows, distinct_ids(new_rows))
-    changes = total_changes(lake.with_commit(old_rows.unionByName(new_rows), "replaced_at"), hot_ids)
+        old_rows = materialize(match_ids(old_rows, distinct_ids(new_rows)))
+    rows = old_rows.union(new_rows)
+    changes = total_changes(lake.with_commit(rows, "replaced_at"), find_hot_keys(rows, ["transaction_id"]))
     return changes.where(written_by(pending))
 
 

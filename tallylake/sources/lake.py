@@ -210,12 +210,12 @@ class Lake:
         scans = [self._scan([path], schema).where(written_by(group)) for path, group in commits_by_path.items()]
 
         if folders := [f"{self.root}/{commit.data_folder}" for commit in commits if commit.data_folder]:
-            scans.append(self._scan(folders, schema))
+            scans.append(self._scan(folders, schema, recursiveFileLookup=True))
         return scans
 
-    def _scan(self, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+    def _scan(self, paths: Sequence[str], schema: T.StructType, **options) -> DataFrame:
         try:
-            return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+            return self.spark.read.schema(schema).options(**options).parquet(*paths).to(schema)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise

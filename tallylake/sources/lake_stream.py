@@ -1,15 +1,22 @@
-"""The lake as a source for Structured Streaming, in either of its layouts."""
+"""The lake as a source for Structured Streaming, in either of its layouts.
 
+A file stream reads each file once, but the files of a write appear before its commit, which may never
+come. A version that is found unfinished is therefore held back: the stream passes over its files for
+good, and gets its rows from a copy that is made once the version is committed.
+"""
+
+from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.schemas import FIELDS
-from tallylake.sources.files import StateLog
+from tallylake.sources.files import Folder, StateLog
 from tallylake.sources.lake import HISTORY_FOLDER, Commit, Lake, has_own_history, open_lake, written_by
-from tallylake.sources.lake_writer import DATA_FOLDER, VERSION_PARTITION
-from tallylake.sources.tables import TABLE_SCHEMAS, stream_parquet, stream_table
+from tallylake.sources.lake_writer import DATA_FOLDER, VERSION_PARTITION, LakeWriter
+from tallylake.sources.tables import TABLE_SCHEMAS, read_table, stream_parquet, stream_table
+from tallylake.workspace import collect_metadata
 
 DATA_FOLDER_PATTERN = rf".*/({DATA_FOLDER}/[^/]+/{VERSION_PARTITION}=[^/]+)/"
 
@@ -25,42 +32,67 @@ def stream_commits(spark: SparkSession, location: str) -> DataFrame:
     return stream_table(spark, location, "lake_commits").select("batch_version")
 
 
-def stream_current_rows(spark: SparkSession, location: str, follower_root: str | None = None) -> DataFrame:
-    """The rows that the lake shows now, as a stream. When resumed, it brings the rows appended since.
+def stream_current_rows(spark: SparkSession, location: str, follower_root: str) -> DataFrame:
+    """The rows that the lake shows now, as a stream. When resumed, it brings the rows committed since.
 
-    A stream cannot take rows back. A job that is to be resumed gives its ``follower_root``, where the
-    Overwrite that it started from is noted, and is refused once there is a later one.
+    What must be remembered between runs is kept under ``follower_root``, beside the stream's checkpoint.
+    A stream cannot take rows back, so it is refused once the lake has been overwritten.
     """
     lake = open_lake(spark, location)
-    if follower_root is not None:
-        _check_not_replaced(lake, StateLog(spark, f"{follower_root}/_following"))
-    commits = lake.holders(lake.visible_commits())
-    if not has_own_history(spark, location):
-        return stream_table(spark, location, "lake_txns").where(written_by(commits)).select(*FIELDS)
-
-    streams = [_own_rows(lake, commits)]
-    for path in dict.fromkeys(commit.external_path for commit in lake.commits if commit.external_path):
-        held_there = written_by([commit for commit in commits if commit.external_path == path])
-        streams.append(stream_parquet(spark, path, TABLE_SCHEMAS["lake_txns"]).where(held_there))
+    held_back = _note_held_back(lake, StateLog(spark, f"{follower_root}/_following"))
+    copies = _copy_committed(lake, held_back, LakeWriter(spark, f"{follower_root}/held_back"))
+    commits = [commit for commit in lake.holders(lake.visible_commits()) if commit.batch_version not in held_back]
+    is_unnoted = (F.col("batch_version") >= lake.next_version) & ~F.col("batch_version").isin(list(held_back))
+
+    streams = [_own_files(copies).where(_in_folders_of(copies.commits))]
+    if has_own_history(spark, location):
+        streams.append(_guarded(_own_files(lake), _in_folders_of(commits), is_unnoted))
+        for path in dict.fromkeys(commit.external_path for commit in lake.commits if commit.external_path):
+            held_there = written_by([commit for commit in commits if commit.external_path == path])
+            streams.append(stream_parquet(spark, path, TABLE_SCHEMAS["lake_txns"]).where(held_there))
+    else:
+        streams.append(_guarded(stream_table(spark, location, "lake_txns"), written_by(commits), is_unnoted))
     return reduce(DataFrame.union, streams).select(*FIELDS)
 
 
-def _check_not_replaced(lake: Lake, note: StateLog) -> None:
+def _note_held_back(lake: Lake, notes: StateLog) -> set[int]:
+    """The versions that were unfinished at this or any earlier run."""
     last_overwrite = max((commit.batch_version for commit in lake.commits if commit.overwrites), default=None)
-    if note.state is None:
-        note.publish({"last_overwrite": last_overwrite})
-    elif note.state["last_overwrite"] != last_overwrite:
+    if notes.state and notes.state["last_overwrite"] != last_overwrite:
         raise LakeReplacedError(f"version {last_overwrite} replaced the content of {lake.root}")
+    held_back = _unfinished_versions(lake).union(notes.state["held_back"] if notes.state else ())
+    if (state := {"last_overwrite": last_overwrite, "held_back": sorted(held_back)}) != notes.state:
+        notes.publish(state)
+    return held_back
 
 
-def _own_rows(lake: Lake, commits: list[Commit]) -> DataFrame:
-    """The committed rows below the lake's root.
+def _unfinished_versions(lake: Lake) -> set[int]:
+    if has_own_history(lake.spark, lake.root):
+        folders = Folder(lake.spark, f"{lake.root}/{DATA_FOLDER}").names(f"*/{VERSION_PARTITION}=*")
+        return {version for name in folders if (version := int(name.split("=")[1])) >= lake.next_version}
+    rows = read_table(lake.spark, lake.root, "lake_txns").where(F.col("batch_version") >= lake.next_version)
+    return {row[0] for row in collect_metadata(rows.select("batch_version").distinct(), "unfinished writes")}
 
-    A stream reads each file once. Rows above the latest version may yet be committed, so they fail
-    the micro-batch, which is repeated on the next run, instead of being passed over for good.
-    """
+
+def _copy_committed(lake: Lake, held_back: Collection[int], copies: LakeWriter) -> LakeWriter:
+    for commit in lake.commits_of(held_back):
+        if (source := f"version:{commit.batch_version}") not in copies.sources:
+            copies.append(lake.rows_written([commit]).select(*FIELDS), sources=[source])
+    return copies
+
+
+def _own_files(lake: Lake) -> DataFrame:
+    data = f"{lake.root}/{DATA_FOLDER}"
+    return stream_parquet(lake.spark, data, TABLE_SCHEMAS["lake_txns"], recursiveFileLookup=True)
+
+
+def _in_folders_of(commits: Sequence[Commit]) -> Column:
+    """Tells a commit's rows from those that a stopped write left under the same version."""
     folder = F.regexp_extract("_metadata.file_path", DATA_FOLDER_PATTERN, 1)
-    is_shown = F.when(
-        F.col("batch_version") >= lake.next_version, F.raise_error("the lake has an unfinished write")
-    ).otherwise(folder.isin([commit.data_folder for commit in commits if commit.data_folder]))
-    return stream_parquet(lake.spark, f"{lake.root}/{DATA_FOLDER}", TABLE_SCHEMAS["lake_txns"]).where(is_shown)
+    return folder.isin([commit.data_folder for commit in commits if commit.data_folder])
+
+
+def _guarded(rows: DataFrame, is_shown: Column, is_unnoted: Column) -> DataFrame:
+    """The shown rows. Files that land just as a run starts fail its micro-batch, which the next run repeats."""
+    is_safe = F.when(is_unnoted, F.raise_error("an unfinished write appeared as the stream started")).otherwise(True)
+    return rows.where(is_shown | is_unnoted).where(is_safe)

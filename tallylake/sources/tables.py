@@ -1,6 +1,10 @@
-"""The flat Parquet tables of a data folder, read with declared schemas."""
+"""The flat Parquet tables of a data folder, read with declared schemas.
+
+Each is one file or a folder of files, which may be partitioned by any of the table's columns.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallylake.sources.files import Folder
 
@@ -42,10 +46,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet files at or below ``path``, about ``spark.tallylake.microBatchBytes`` at a time."""
-    # The file source takes a plain path for a folder. As a glob, the path may be one file, or missing.
-    parent, name = path.rsplit("/", 1)
+def stream_parquet(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
+    """The Parquet files at ``path``, about ``spark.tallylake.microBatchBytes`` at a time."""
+    place = Folder(spark, path)
+    if not place.exists() or place.is_file():
+        # The file source takes a plain path for a folder. As a glob, the path may be one file, or missing.
+        parent, name = path.rsplit("/", 1)
+        path = f"{parent}/{{{name}}}"
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
-    return reader.parquet(f"{parent}/{{{name}}}")
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **options)
+    return reader.parquet(path).select(*StructType.fromDDL(schema).names)

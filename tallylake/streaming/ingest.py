@@ -38,5 +38,5 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each transaction id on exactly once as the lake's rows stream in."""
     unique = LakeWriter(spark, new_folder(spark, "unique"))
-    append_new_ids(stream_current_rows(spark, data_dir), unique)
+    append_new_ids(stream_current_rows(spark, data_dir, unique.root), unique)
     return unique.rows().select(*FIELDS)

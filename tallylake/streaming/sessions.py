@@ -108,5 +108,5 @@ def _join_spans(spans: DataFrame) -> DataFrame:
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each customer's streamed purchases into shopping trips."""
     table = open_session_table(spark, new_folder(spark, "sessions"))
-    track_sessions(stream_current_rows(spark, data_dir), table)
+    track_sessions(stream_current_rows(spark, data_dir, table.root), table)
     return table.read().withColumn("total_amount", from_cents("total_cents")).drop("total_cents", "filed_under")

@@ -115,12 +115,12 @@ def monitor_hours(rows: DataFrame, table: DatedTable) -> None:
 def stream_daily_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the served daily totals up to date from the stream of lake rows."""
     totals = StreamedTotals(spark, new_folder(spark, "served"))
-    totals.follow(stream_current_rows(spark, data_dir))
+    totals.follow(stream_current_rows(spark, data_dir, totals.served.root))
     return totals.served.read().select(*SERVED_SCHEMA.names)
 
 
 def stream_merchant_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the raw feed live: rows, invalid amounts and gross takings per merchant and hour."""
     table = open_hourly_table(spark, new_folder(spark, "hourly"))
-    monitor_hours(stream_current_rows(spark, data_dir), table)
+    monitor_hours(stream_current_rows(spark, data_dir, table.root), table)
     return table.read().drop(table.date_column)

@@ -58,6 +58,14 @@ def test_the_drill_ends_with_one_commit_per_accepted_file(spark, awkward_data, c
     assert new == [(30, "file:3"), (31, "file:4"), (32, "file:10"), (33, "file:1")]
 
 
+def test_incremental_runs_keep_the_totals_equal_to_the_lake(spark, awkward_data, tmp_path):
+    lake, served = working_run(spark, awkward_data).lake_root, str(tmp_path / "served")
+    for deliveries in (str(tmp_path), awkward_data):
+        main(["daily-run", "--incremental", "--deliveries", deliveries, "--lake", lake, "--served", served])
+        assert {row.status for row in served_reconciliation(spark, lake, served).collect()} == {"equal"}
+    assert ServedTable(spark, served).progress == 33
+
+
 def test_the_commands_work_together(spark, tmp_path, capsys):
     def command(*words) -> str:
         main([str(word) for word in words])

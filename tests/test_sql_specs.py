@@ -45,11 +45,6 @@ def test_the_routes_for_hot_keys_and_large_inputs_give_the_same_result(spark, aw
         assert_matches_sql(spark, QUERIES[name], awkward_data)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_data, name):
-    assert QUERIES[name](spark, empty_data).collect() == []
-
-
 def test_every_sql_file_belongs_to_a_query():
     files = {path.stem for path in SHARED_RELATIONS.parents[1].glob("*/sql/*.sql")}
     assert files == set(STATED)

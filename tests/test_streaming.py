@@ -15,13 +15,13 @@ from tallylake.sources.files import Folder
 from tallylake.sources.lake import open_lake
 from tallylake.sources.lake_stream import LakeReplacedError, stream_current_rows
 from tallylake.sources.lake_writer import LakeWriter
-from tallylake.sources.tables import BATCH_BYTES_SETTING
+from tallylake.sources.tables import BATCH_BYTES_SETTING, TABLE_SCHEMAS, table_path
 from tallylake.sql_specs import sql_spec
 from tallylake.streaming import ingest, late_rows, sessions, totals
 from tallylake.streaming.runner import run_available, skip
 from tests.awkward import COMMITS
 from tests.compare import assert_rows, connect, rows_of, sql_rows
-from tests.tables import DAY, NOON, add_file, frame, settings, txn, write_lake, write_tables
+from tests.tables import DAY, NOON, add_file, commit, frame, settings, txn, write_lake, write_tables
 
 
 @pytest.fixture
@@ -84,7 +84,7 @@ def test_lines_are_ingested_exactly_once(spark, awkward_data, run_in_pieces):
 
 def test_each_id_passes_once(spark, awkward_data, run_in_pieces):
     def job(data_dir, output):
-        ingest.append_new_ids(stream_current_rows(spark, data_dir), LakeWriter(spark, output))
+        ingest.append_new_ids(stream_current_rows(spark, data_dir, output), LakeWriter(spark, output))
 
     passed = open_lake(spark, run_in_pieces(job, "lake_txns")).rows().select(*FIELDS)
     assert_one_streamed_row_per_id(rows_of(passed), awkward_data)
@@ -96,7 +96,7 @@ def test_each_id_of_the_sample_passes_once(spark, sample_data):
 
 def test_totals_take_back_what_a_lesser_copy_replaces(spark, awkward_data, run_in_pieces):
     def job(data_dir, output):
-        totals.StreamedTotals(spark, output).follow(stream_current_rows(spark, data_dir))
+        totals.StreamedTotals(spark, output).follow(stream_current_rows(spark, data_dir, output))
 
     result = totals.StreamedTotals(spark, run_in_pieces(job, "lake_txns"))
     served = result.served.read().select(*SERVED_SCHEMA.names)
@@ -110,7 +110,7 @@ def test_totals_take_back_what_a_lesser_copy_replaces(spark, awkward_data, run_i
 
 def test_hours_take_rows_of_any_age(spark, awkward_data, run_in_pieces):
     def job(data_dir, output):
-        totals.monitor_hours(stream_current_rows(spark, data_dir), totals.open_hourly_table(spark, output))
+        totals.monitor_hours(stream_current_rows(spark, data_dir, output), totals.open_hourly_table(spark, output))
 
     hours = totals.open_hourly_table(spark, run_in_pieces(job, "lake_txns")).read().drop("hour_date")
     assert_rows(hours, batch_answer(awkward_data, totals.stream_merchant_hourly))
@@ -118,7 +118,8 @@ def test_hours_take_rows_of_any_age(spark, awkward_data, run_in_pieces):
 
 def test_late_rows_extend_and_join_sessions(spark, awkward_data, run_in_pieces):
     def job(data_dir, output):
-        sessions.track_sessions(stream_current_rows(spark, data_dir), sessions.open_session_table(spark, output))
+        table = sessions.open_session_table(spark, output)
+        sessions.track_sessions(stream_current_rows(spark, data_dir, output), table)
 
     found = sessions.open_session_table(spark, run_in_pieces(job, "lake_txns")).read().drop("filed_under")
     in_units = found.withColumn("total_cents", F.col("total_cents") / 100)
@@ -131,7 +132,7 @@ def test_a_purchase_joins_sessions_of_any_length_and_rewrites_only_nearby_dates(
 
     def follow():
         table = sessions.open_session_table(spark, tmp_path / "sessions")
-        sessions.track_sessions(stream_current_rows(spark, data_dir), table)
+        sessions.track_sessions(stream_current_rows(spark, data_dir, table.root), table)
         return table
 
     # The gap at half hour 241 follows five days without a pause, or a session that is just not long.
@@ -154,7 +155,7 @@ def test_the_sink_of_a_stream_with_state_can_adapt_its_plans(spark, awkward_data
         adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
         skip(batch)
 
-    run_available(stream_current_rows(spark, awkward_data).groupBy("merchant").count(), tmp_path, apply)
+    run_available(stream_current_rows(spark, awkward_data, tmp_path).groupBy("merchant").count(), tmp_path, apply)
     assert adaptive == ["true"]
 
 
@@ -169,21 +170,57 @@ def test_every_committed_row_is_routed_once(spark, awkward_data, run_in_pieces):
     assert_rows(late.union(on_time).drop("cutoff_ts"), committed)
 
 
+def streamed_ids(rows, follower_root: Path) -> str:
+    """Run a stream over what is new to it, and return the ids of all rows that it brings."""
+    ids = []
+    run_available(rows, follower_root, lambda batch, _: ids.extend(row.transaction_id for row in batch.collect()))
+    return "".join(sorted(ids))
+
+
 def test_a_stored_lake_streams_its_committed_rows_only(spark, tmp_path):
     lake = LakeWriter.continuing(open_lake(spark, write_lake(tmp_path / "data", [txn("a")])), tmp_path / "lake")
     output = tmp_path / "output"
 
     def follow() -> str:
-        ingest.append_new_ids(stream_current_rows(spark, lake.root, output), LakeWriter(spark, output))
-        return "".join(sorted(row.transaction_id for row in open_lake(spark, output).rows().collect()))
+        return streamed_ids(stream_current_rows(spark, lake.root, output), output)
 
     assert follow() == "a"
     lake.stage(frame(spark, [txn("x")]))
-    in_progress = lake.stage(frame(spark, [txn("b")]))
-    with pytest.raises(StreamingQueryException, match="unfinished write"):
-        follow()
+    lake.append(frame(spark, [txn("b")]))
+    lake.stage(frame(spark, [txn("y")]))
+    in_progress = lake.stage(frame(spark, [txn("c")]))
+    assert follow() == "b"
     lake.commit(in_progress, "Append")
-    assert follow() == "ab"
-    lake.overwrite(frame(spark, [txn("c")]))
+    assert [follow(), follow()] == ["c", ""]
+
+    starting = stream_current_rows(spark, lake.root, output)
+    lake.append(frame(spark, [txn("d")]))
+    with pytest.raises(StreamingQueryException, match="unfinished write"):
+        streamed_ids(starting, output)
+    assert follow() == "d"
+
+    lake.overwrite(frame(spark, [txn("e")]))
     with pytest.raises(LakeReplacedError):
         follow()
+
+
+def test_rows_that_land_in_a_data_folder_before_their_commit_come_once_after_it(spark, tmp_path):
+    data_dir, output = write_lake(tmp_path / "data", [txn("a")]), tmp_path / "output"
+
+    def follow() -> str:
+        return streamed_ids(stream_current_rows(spark, data_dir, output), output)
+
+    add_file(data_dir, "lake_txns", [(*txn("b"), 1)])
+    assert follow() == "a"
+    add_file(data_dir, "lake_txns", [(*txn("c"), 1), (*txn("d"), 2)])
+    add_file(data_dir, "lake_commits", [commit(1), commit(2)])
+    assert [follow(), follow()] == ["bcd", ""]
+
+
+def test_a_data_folder_may_be_partitioned_by_version(spark, tmp_path):
+    data_dir, output = tmp_path / "data", tmp_path / "output"
+    rows = frame(spark, [(*txn(letter), version) for version, letter in enumerate("abcd")], TABLE_SCHEMAS["lake_txns"])
+    rows.write.partitionBy("batch_version").parquet(table_path(data_dir, "lake_txns"))
+    add_file(data_dir, "lake_commits", [commit(0), commit(1, "Overwrite"), commit(2)])
+    assert_rows(open_lake(spark, data_dir).rows(), [(*txn("b"), 1), (*txn("c"), 2)])
+    assert streamed_ids(stream_current_rows(spark, data_dir, output), output) == "bc"
