@@ -21,6 +21,7 @@ from tallylake.sources.served import ServedTable
 
 log = logging.getLogger(__name__)
 
+# How often a failed task is tried again, and after what pause.
 RETRIES = 2
 RETRY_DELAY = timedelta(minutes=2)
 

@@ -13,7 +13,7 @@ from tallylake.operators.joins import join_null_safe
 from tallylake.plans.working_copies import working_lake
 from tallylake.schemas import FIELDS, extended
 from tallylake.session import SPREAD_SMALL_PARTITIONS, step_defaults
-from tallylake.sources.lake import Commit, Lake, open_lake
+from tallylake.sources.lake import COMPACT, Commit, Lake, open_lake
 from tallylake.sources.lake_writer import LakeWriter, Staged
 from tallylake.sources.tables import read_table
 from tallylake.workspace import metadata_table, new_folder
@@ -56,7 +56,7 @@ def compact(lake: LakeWriter) -> Commit:
     arranged = lake.rows().select("*", transaction_date()).hint("rebalance", "transaction_date")
     rows = arranged.drop("batch_version", "transaction_date")
     with step_defaults(lake.spark, SPREAD_SMALL_PARTITIONS):
-        return lake.overwrite(rows, {"transaction_date": transaction_date()}, operation_name="COMPACT")
+        return lake.overwrite(rows, {"transaction_date": transaction_date()}, operation_name=COMPACT)
 
 
 def retention_statuses(lake: Lake, retention: timedelta = DEFAULT_RETENTION) -> dict[int, str]:

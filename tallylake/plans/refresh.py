@@ -77,8 +77,11 @@ def keep_current(lake: Lake, root: str) -> list[int]:
 
 def changes_after(lake: Lake, applied: int | None) -> DataFrame:
     """The ``total_changes`` of the versions above ``applied``, or of all versions if that is ``None``."""
-    pending = [commit for commit in lake.commits if applied is None or commit.batch_version > applied]
-    shown = [] if applied is None else lake.as_of(applied).visible_commits()
+    shown, pending = [], lake.commits
+    if applied is not None:
+        lake = lake.ignoring_compactions(after=applied)
+        shown = lake.as_of(applied).visible_commits()
+        pending = [commit for commit in lake.commits if commit.batch_version > applied]
     old_rows, new_rows = (
         lake.rows_written(commits).select("transaction_id", *TOTALS_PAYLOAD, "batch_version")
         for commits in (shown, pending)

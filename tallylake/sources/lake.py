@@ -25,6 +25,7 @@ from tallylake.workspace import collect_metadata, metadata_table
 
 APPEND = "Append"
 OVERWRITE = "Overwrite"
+COMPACT = "COMPACT"
 HISTORY_FOLDER = "commits"
 
 # Where a row came from. Writers may store these columns beside the table's own.
@@ -157,6 +158,16 @@ class Lake:
         commits = [] if version is None else [c for c in self.commits if c.batch_version <= version]
         return Lake(self.spark, self.root, commits, self.base_schema)
 
+    def ignoring_compactions(self, after: int) -> "Lake":
+        """The same rows at every version, as if the compactions above version ``after`` had written nothing."""
+        commits = (
+            replace(commit, write_mode=APPEND, data_folder=None, external_path=None)
+            if commit.operation_name == COMPACT and commit.batch_version > after
+            else commit
+            for commit in self.commits
+        )
+        return Lake(self.spark, self.root, commits, self.base_schema)
+
     def visible_commits(self) -> list[Commit]:
         """The commits whose rows the latest version shows."""
         start = max((index for index, commit in enumerate(self.commits) if commit.overwrites), default=0)

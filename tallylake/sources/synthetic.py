@@ -13,6 +13,7 @@ AMOUNT_CENTS = range(-5_000, 50_001)
 AGE_SECONDS = range(5 * 24 * 3600)
 STORE_NUMBERS = range(1, 51)
 
+# A day's batch: its distinct transactions, and how many of them are sent twice.
 DEFAULT_ROWS = 1200
 DEFAULT_DUPLICATES = 20
 DEFAULT_SEED = 42

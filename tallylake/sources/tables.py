@@ -11,6 +11,9 @@ from tallylake.sources.files import Folder
 BATCH_BYTES_SETTING = "spark.tallylake.microBatchBytes"
 DEFAULT_BATCH_BYTES = str(256 * 2**30)
 
+# By default a file stream ignores a file that is dated a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 TABLE_SCHEMAS = {
     "lake_txns": (
         "transaction_id string, customer_id string, amount double, txn_ts timestamp_ntz, "
@@ -54,5 +57,5 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options) -> Da
         parent, name = path.rsplit("/", 1)
         path = f"{parent}/{{{name}}}"
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
-    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **options)
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE, **options)
     return reader.parquet(path).select(*StructType.fromDDL(schema).names)

@@ -9,7 +9,8 @@ import pytest
 
 from tallylake.cli import main
 from tallylake.operators.totals import as_served, keyed_daily_cents
-from tallylake.plans.refresh import RunningTotals, fill, refresh
+from tallylake.plans.maintenance import compact
+from tallylake.plans.refresh import RunningTotals, changes_after, fill, refresh
 from tallylake.plans.serving import backfill, load_totals
 from tallylake.quality.served import served_dump_check
 from tallylake.schemas import SERVED_SCHEMA
@@ -128,6 +129,21 @@ def test_a_refresh_writes_only_the_dates_that_change(spark, tmp_path):
     assert refresh(lake, RunningTotals(spark, table.root)) == []
 
 
+def test_a_refresh_does_not_read_what_a_compaction_rewrote(spark, tmp_path):
+    lake, table = LakeWriter(spark, tmp_path / "lake"), RunningTotals(spark, tmp_path / "served")
+    lake.append(frame(spark, [txn("a"), txn("b")]))
+    fill(lake, table)
+    compaction = compact(lake)
+    lake.append(frame(spark, [txn("a", 1.0)]))
+    assert not any(compaction.data_folder in file for file in changes_after(lake, table.progress).inputFiles())
+    assert refresh(lake, table) == [1, 2]
+
+    fork = LakeWriter.continuing(lake, tmp_path / "fork")
+    fork.append(frame(spark, [txn("b", 2.0)]))
+    assert refresh(fork, table) == [3]
+    assert_rows(table.read(), [("C1", DAY, 3.0, 300, 3)])
+
+
 def test_a_refresh_continues_after_the_last_version_applied(spark, awkward_data, tmp_path):
     lake = open_lake(spark, awkward_data)
     for version, expected_steps in [(4, [3, 4]), (12, [6, 7, 10, 12]), (20, [14, 20])]:

@@ -1,5 +1,6 @@
 """Streams give the batch answer, whatever the order and batching of the rows, and after a crash."""
 
+import os
 import random
 from collections.abc import Callable
 from pathlib import Path
@@ -217,6 +218,15 @@ def test_rows_that_land_in_a_data_folder_before_their_commit_come_once_after_it(
     assert [follow(), follow()] == ["bcd", ""]
 
 
+def test_a_file_with_an_old_modification_time_is_not_missed(spark, tmp_path):
+    data_dir, output = write_lake(tmp_path / "data", [txn("a")]), tmp_path / "output"
+    assert streamed_ids(stream_current_rows(spark, data_dir, output), output) == "a"
+    add_file(data_dir, "lake_txns", [(*txn("b"), 0)])
+    for file in Path(table_path(data_dir, "lake_txns")).iterdir():
+        os.utime(file, (1_000_000, 1_000_000))
+    assert streamed_ids(stream_current_rows(spark, data_dir, output), output) == "b"
+
+
 def test_a_data_folder_may_be_partitioned_by_version(spark, tmp_path):
     data_dir, output = tmp_path / "data", tmp_path / "output"
     rows = frame(spark, [(*txn(letter), version) for version, letter in enumerate("abcd")], TABLE_SCHEMAS["lake_txns"])
