@@ -27,10 +27,12 @@ DEFAULT_SETTINGS = {
 SPREAD_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
 
-def local_settings(cores: int) -> dict[str, str]:
+def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
     """Settings for one machine, where shuffles are narrow and listing a folder is cheap."""
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.artifact.isolation.enabled": "false",
