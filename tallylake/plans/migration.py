@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import from_instant
-from tallylake.operators.joins import broadcast_if_small
+from tallylake.operators.skew import broadcast_or_lookup
 from tallylake.reports.commit_logs import COMMIT_KEY, commit_history, version_sizes
 from tallylake.sources.commit_log import added_files, open_commit_logs
 from tallylake.sources.files import escape_glob
@@ -30,7 +30,7 @@ def import_logged_table(spark: SparkSession, log_folder: str, root: str) -> Lake
     versions = materialize(added_files(lines).select(file_name, F.col("log_version").alias("batch_version")))
     rows = _data_rows(spark, log_folder.rpartition("/")[0] or ".")
     lake = LakeWriter(spark, root)
-    lake.fill(rows.join(broadcast_if_small(versions), "file_name").drop("file_name"), history)
+    lake.fill(broadcast_or_lookup(rows, versions, ["file_name"]).drop("file_name"), history)
     return lake
 
 

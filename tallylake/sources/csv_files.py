@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallylake.operators.joins import broadcast_if_small
+from tallylake.operators.skew import broadcast_or_lookup
 from tallylake.sources.files import Entry, Folder, escape_glob
 from tallylake.sources.tables import TABLE_SCHEMAS
 from tallylake.sources.text_lines import read_numbered_lines
@@ -38,7 +38,7 @@ def land_csv_files(spark: SparkSession, location: str, skip: Collection[int] = (
     files = materialize(files.join(headers, "file_name", "left"))
     return (
         files.select(*file_schema.names),
-        lines.where(F.col("line_id") > 0).join(broadcast_if_small(files), "file_name").select(*line_schema.names),
+        broadcast_or_lookup(lines.where(F.col("line_id") > 0), files, ["file_name"]).select(*line_schema.names),
     )
 
 

@@ -15,6 +15,7 @@ from tallylake.functions.csv_cells import cell_text, is_blank, parse_decimal, sp
 from tallylake.functions.evaluation import evaluated_once
 from tallylake.functions.times import parse_iso_time
 from tallylake.operators.joins import fits_broadcast
+from tallylake.operators.skew import HotKeys, find_hot_keys, lookup
 from tallylake.schemas import HEADER_NAMES
 from tallylake.sources.csv_files import land_csv_files
 from tallylake.sources.tables import has_table, read_table, stream_table
@@ -59,12 +60,12 @@ def header_fits() -> Column:
 class Deliveries:
     """Delivered ``files`` and the ``lines`` after their headers. The lines may be a stream.
 
-    ``few_files`` says that the list of files was measured to be small enough to broadcast.
+    ``hot_files`` are the very long files, or ``None`` if the list of files is small enough to broadcast.
     """
 
     files: DataFrame
     lines: DataFrame
-    few_files: bool
+    hot_files: HotKeys | None
 
     def only(self, ids: Collection[int]) -> "Deliveries":
         return self._where(in_files(ids))
@@ -73,7 +74,7 @@ class Deliveries:
         return self._where(~in_files(ids)) if ids else self
 
     def _where(self, condition: Column) -> "Deliveries":
-        return Deliveries(self.files.where(condition), self.lines.where(condition), self.few_files)
+        return Deliveries(self.files.where(condition), self.lines.where(condition), self.hot_files)
 
     def headers(self) -> DataFrame:
         """The files with their lower-cased ``column_names``, null without a header."""
@@ -86,12 +87,10 @@ class Deliveries:
         ``per_file`` are further columns derived from ``headers()``, worked out once for each file.
         """
         files = self.headers().withColumns({"width": F.array_size("column_names"), **per_file}).drop("column_names")
-        return (
-            self.lines.where(~is_blank(F.col("raw_line")))
-            .join(F.broadcast(files) if self.few_files else files, "file_id")
-            .withColumn("cells", split_cells(F.col("raw_line")))
-            .withColumn("cells", F.when(F.array_size("cells") == F.col("width"), F.col("cells")))
-        )
+        lines, hot = self.lines.where(~is_blank(F.col("raw_line"))), self.hot_files
+        beside_files = lines.join(F.broadcast(files), "file_id") if hot is None else lookup(lines, files, hot)
+        split = beside_files.withColumn("cells", split_cells(F.col("raw_line")))
+        return split.withColumn("cells", F.when(F.array_size("cells") == F.col("width"), F.col("cells")))
 
     def parse(self, usable_header: Column, further_names: Sequence[str] = ()) -> DataFrame:
         """Every non-blank line with its ``status`` and the five transaction fields.
@@ -146,7 +145,8 @@ def open_deliveries(spark: SparkSession, location: str, skip: Collection[int] =
         files, lines = (read_table(spark, location, name) for name in ("landing_files", "landing_lines"))
     else:
         files, lines = land_csv_files(spark, location, skip)
-    return Deliveries(files, lines, fits_broadcast(files)).without(skip)
+    hot_files = None if fits_broadcast(files) else find_hot_keys(lines, ["file_id"])
+    return Deliveries(files, lines, hot_files).without(skip)
 
 
 def stream_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:

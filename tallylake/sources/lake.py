@@ -254,7 +254,8 @@ class Lake:
     def with_commit(self, rows: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
         """Add columns of ``history()`` to rows by their ``batch_version``."""
         # The history is safe to broadcast: its size was checked when it was read.
-        return rows.join(F.broadcast(self.history().select("batch_version", *columns)), "batch_version", how)
+        history = F.broadcast(self.history().select("batch_version", *columns))
+        return rows.drop(*columns).join(history, "batch_version", how)
 
     def per_commit(self, measures: DataFrame, *columns: str) -> DataFrame:
         """Set measures per ``batch_version`` beside the history, so that empty commits appear too."""

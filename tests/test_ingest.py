@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from tallylake.operators.joins import BROADCAST_BYTES_SETTING
 from tallylake.plans import ingest, maintenance, merge
 from tallylake.quality.deliveries import judge_files
 from tallylake.schemas import FIELDS, quoted
@@ -76,14 +77,16 @@ def test_a_file_split_over_many_tasks_keeps_its_lines_in_order(spark, inbox):
     assert deliveries.lines.select("line_id").distinct().count() == len(lines)
 
 
-def test_files_and_landing_tables_get_the_same_verdicts(spark, awkward_data, inbox):
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_files_and_landing_tables_get_the_same_verdicts(spark, awkward_data, inbox, hot_keys, broadcast_bytes):
     files = {number: content for number, content in FILES.items() if content[0] is not None}
     for number, (header, lines) in files.items():
         deliver(inbox, f"{number}.csv", "\n".join([header, *lines]))
-    from_files, from_tables = (
-        judge_files(deliveries).drop("file_id", "arrived_at", "first_bad_line_id")
-        for deliveries in (open_deliveries(spark, inbox), open_deliveries(spark, awkward_data).only(files))
-    )
+    with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        from_files, from_tables = (
+            judge_files(deliveries).drop("file_id", "arrived_at", "first_bad_line_id")
+            for deliveries in (open_deliveries(spark, inbox), open_deliveries(spark, awkward_data).only(files))
+        )
     assert_rows(from_files, rows_of(from_tables))
 
 

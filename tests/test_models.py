@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallylake.models import anomalies, forecast, recommendations, returns, segments
 from tallylake.operators.cleaning import clean
 from tallylake.operators.joins import BROADCAST_BYTES_SETTING
+from tallylake.quality.batches import batch_amount_drift
 from tallylake.sources.lake import open_lake
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.tables import NOON, frame, settings, txn
@@ -170,6 +171,15 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark):
     assert dict(top) == {reason: reason for reason in faults}
 
 
+def test_the_highest_anomaly_scores_point_to_the_batch_with_inflated_amounts(spark, sample_data):
+    """The model never sees batches, and only the amounts that pass the fixed range rule are ranked."""
+    faulty_version = batch_amount_drift(spark, sample_data).orderBy(F.desc("drift_index")).first().batch_version
+    in_batch = f"SELECT transaction_id FROM lake_txns WHERE batch_version = {faulty_version}"
+    scores = anomalies.transaction_anomaly_scores(spark, sample_data).where("amount <= 500").toPandas()
+    scores["is_faulty"] = scores.transaction_id.isin([row[0] for row in sql_rows(sample_data, in_batch)])
+    assert scores.nlargest(len(scores) // 100, "anomaly_score").is_faulty.mean() > 10 * scores.is_faulty.mean()
+
+
 def test_every_clean_transaction_gets_a_finite_score(spark, awkward_data, hot_keys):
     result = anomalies.transaction_anomaly_scores(spark, awkward_data)
     scores = result.select("transaction_id", "anomaly_score").collect()

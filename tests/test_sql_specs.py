@@ -13,6 +13,8 @@ STATED = [name for name, query in QUERIES.items() if sql_spec(query)]
 
 WITH_HOT_ROUTE = [
     "rejected_rows",
+    "csv_ingest",
+    "stream_csv_ingest",
     "merge_new_transactions",
     "merge_corrections",
     "delivery_impact",
