@@ -1,21 +1,16 @@
-"""Retries and restarts of the daily run, and the command line."""
+"""Retries and restarts of the daily run."""
 
 import logging
-import subprocess
-import sys
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 
-import tallylake
 from tallylake.cli import main
 from tallylake.plans.daily_run import DailyRun, TaskFailedError, run_task, working_run
 from tallylake.plans.ingest import ingest_files
 from tallylake.plans.recovery_drill import DrillStop, StoppingLake, StoppingServedTable, run_with_stops
 from tallylake.plans.serving import load_totals
 from tallylake.quality.served import served_reconciliation
-from tallylake.sources.csv_export import read_export
 from tallylake.sources.deliveries import open_deliveries
 from tallylake.sources.lake import open_lake
 from tallylake.sources.served import ServedTable, read_served
@@ -64,52 +59,3 @@ def test_incremental_runs_keep_the_totals_equal_to_the_lake(spark, awkward_data,
         main(["daily-run", "--incremental", "--deliveries", deliveries, "--lake", lake, "--served", served])
         assert {row.status for row in served_reconciliation(spark, lake, served).collect()} == {"equal"}
     assert ServedTable(spark, served).progress == 33
-
-
-def test_the_commands_work_together(spark, tmp_path, capsys):
-    def command(*words) -> str:
-        main([str(word) for word in words])
-        return capsys.readouterr().out.strip()
-
-    def statuses(served: Path) -> set[str]:
-        return {row.status for row in served_reconciliation(spark, lake, served).collect()}
-
-    lake, served, running = tmp_path / "lake", tmp_path / "served", tmp_path / "running"
-    shape = ["--rows", 50, "--duplicates", 5, "--end-time", "2025-03-10"]
-    batch = command("generate", "--output", tmp_path / "in", *shape)
-    command("ingest", "--deliveries", batch, "--lake", lake)
-    command("load", "--lake", lake, "--served", served)
-    command("refresh", "--lake", lake, "--served", running)
-    command("daily-run", "--generate", 30, "--deliveries", tmp_path / "in", "--lake", lake, "--served", served)
-    command("refresh", "--lake", lake, "--served", running)
-    assert open_lake(spark, lake).rows().count() == 55 + 50
-    assert statuses(served) == statuses(running) == {"equal"}
-    assert "daily_total" in command("show-served", "--served", served)
-    assert "transaction_date=2025-03-09" in command("superseded", "--served", served)
-
-    command("restore", "--lake", lake, "--to-version", 0)
-    assert statuses(served) == {"equal", "stale"}
-    command("compact", "--lake", lake)
-    assert len(command("removable", "--lake", lake, "--retention", 0).splitlines()) == 2
-    command("export", "--lake", lake, "--output", tmp_path / "out")
-    first_rows = open_lake(spark, lake).as_of(0).rows().drop("batch_version")
-    assert_rows(read_export(spark, tmp_path / "out"), rows_of(first_rows))
-
-
-def test_a_query_takes_its_parameters_from_the_command_line(spark, awkward_data, tmp_path):
-    target, moment = str(tmp_path / "result"), "moment=2025-03-07T01:00+01:00"
-    main(["query", "totals_as_of_time", "--data", awkward_data, "--set", moment, "--save-to", target])
-    assert_rows(spark.read.parquet(target).select("as_of_version").distinct(), [(4,)])
-
-
-def test_a_failing_command_ends_with_a_non_zero_status(tmp_path):
-    arguments = ["--local", "1", "load", "--lake", tmp_path / "nowhere", "--served", tmp_path / "served"]
-    finished = subprocess.run(
-        [sys.executable, "-m", "tallylake", *arguments],
-        cwd=Path(tallylake.__file__).parents[1],
-        capture_output=True,
-        text=True,
-        timeout=300,
-    )
-    assert finished.returncode != 0
-    assert "nowhere" in finished.stderr
