@@ -1,6 +1,6 @@
 """What the raw commit logs of many lake tables tell, without reading any of their data files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import from_epoch_millis, parse_fractional_iso_time
@@ -18,6 +18,7 @@ from tallylake.sources.commit_log import (
 from tallylake.workspace import materialize
 
 COMMIT_KEY = ("table_id", "log_version")
+SIZES = ("live_files", "live_bytes", "live_rows", "files_without_count")
 
 
 def commit_history(lines: DataFrame) -> DataFrame:
@@ -82,33 +83,41 @@ def version_sizes(lines: DataFrame) -> DataFrame:
     Each action changes the totals by what its path now contributes minus what it contributed before,
     so running sums of those changes give all versions without listing the files of any of them.
     """
+    actions = materialize(_contributions(lines))
+    long_logs = find_hot_keys(lines, ["table_id"])
+    has_path = F.col("path").isNotNull()
+    steps = with_previous(actions.where(has_path), ["table_id", "path"], ["log_version", "line_no"], SIZES, long_logs)
+    changes = {size: f"{size}_change" for size in SIZES}
+    per_commit = (
+        steps.unionByName(actions.where(~has_path), allowMissingColumns=True)
+        .groupBy(*COMMIT_KEY)
+        .agg(*(F.sum(F.col(size) - F.zeroifnull(f"previous.{size}")).alias(change) for size, change in changes.items()))
+    )
+
+    def by_window(part: DataFrame) -> DataFrame:
+        so_far = Window.partitionBy("table_id").orderBy("log_version")
+        return part.withColumns({size: F.sum(change).over(so_far) for size, change in changes.items()})
+
+    def by_slices(part: DataFrame) -> DataFrame:
+        return with_running_sums(part, ["table_id"], ["log_version"], **changes)
+
+    return long_logs.route(long_logs.ready(per_commit), by_window, by_slices).select(*COMMIT_KEY, *SIZES)
+
+
+def _contributions(lines: DataFrame) -> DataFrame:
+    """Each line's ``path``, if it has one, and what that path adds to each of the sizes from this line on."""
     is_add = F.col("add.path").isNotNull()
     records = valid_value("parsed")["numRecords"].try_cast("long")
-    contributions = {
-        "live_files": F.lit(1),
-        "live_bytes": F.col("add.size").try_cast("long"),
-        "live_rows": records,
-        "files_without_count": records.isNull().cast("long"),
-    }
-    actions = materialize(
+    values = (F.lit(1), F.col("add.size").try_cast("long"), records, records.isNull().cast("long"))
+    return (
         parse_actions(lines, "add", "remove", check_all=False)
         .withColumn("parsed", parse_json(F.col("add.stats"), "numRecords: string"))
         .select(
             *LINE_KEY,
             F.coalesce("add.path", "remove.path").alias("path"),
-            *(F.coalesce(F.when(is_add, value), F.lit(0)).alias(name) for name, value in contributions.items()),
+            *(F.zeroifnull(F.when(is_add, value)).alias(size) for size, value in zip(SIZES, values)),
         )
     )
-    measures = list(contributions)
-    on_files, same_file = actions.where(F.col("path").isNotNull()), ["table_id", "path"]
-    steps = with_previous(on_files, same_file, ["log_version", "line_no"], measures, find_hot_keys(on_files, same_file))
-    changes = (
-        steps.unionByName(actions.where(F.col("path").isNull()), allowMissingColumns=True)
-        .groupBy(*COMMIT_KEY)
-        .agg(*(F.sum(F.col(m) - F.coalesce(f"previous.{m}", F.lit(0))).alias(f"{m}_change") for m in measures))
-    )
-    sizes = with_running_sums(changes, ["table_id"], ["log_version"], **{m: f"{m}_change" for m in measures})
-    return sizes.select(*COMMIT_KEY, *measures)
 
 
 def repeated_uploads(lines: DataFrame) -> DataFrame:
