@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_BYTES_SETTING = "spark.tallylake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -11,13 +12,24 @@ BYTES_PER_FIELD = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether a relation of flat columns is within ``spark.tallylake.broadcastBytes``."""
+    """Measure whether a relation is within ``spark.tallylake.broadcastBytes``."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    text_bytes = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
-    row_bytes = sum(text_bytes, F.lit(BYTES_PER_FIELD * len(rows.columns)))
+    row_bytes = sum(_size(rows[field.name], field.dataType) for field in rows.schema)
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def _size(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in a broadcast."""
+    fixed = F.lit(BYTES_PER_FIELD).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        return fixed + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, fixed, lambda total, item: total + _size(item, kind.elementType)), fixed)
+    if isinstance(kind, StructType):
+        return sum((_size(value[field.name], field.dataType) for field in kind), fixed)
+    return fixed
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a relation for broadcast if its measured size allows; otherwise it is left to be shuffled."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows

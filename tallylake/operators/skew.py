@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import fits_broadcast, join_null_safe
+from tallylake.session import shuffle_partitions
 from tallylake.workspace import materialize
 
 HOT_ROWS_SETTING = "spark.tallylake.hotKeyRows"
 DEFAULT_HOT_ROWS = 250_000
 SAMPLED_ROWS_PER_HOT_KEY = 50
-
-# Bounds what is broadcast for hot keys. Any further key holds under 0.01% of the rows.
-MAX_HOT_KEYS = 10_000
+SALTS = 64
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -68,7 +67,10 @@ def hot_key_rows(spark: SparkSession) -> int:
 def find_hot_keys(
     rows: DataFrame, columns: Sequence[str], derive: Transform | None = None, row_count: int | None = None
 ) -> HotKeys:
-    """Find the keys with about ``spark.tallylake.hotKeyRows`` rows or more.
+    """Find the keys with about ``spark.tallylake.hotKeyRows`` rows or more that would fill half a task alone.
+
+    A task's fair share is all rows divided by the shuffle partitions, so there are at most two hot
+    keys per partition however large the input is, and no other key can unbalance a task.
 
     ``rows`` may be any cheap superset of the rows to be processed, such as the lake before cleaning.
     If the key columns are costly to compute, ``derive`` computes them for the sample alone. A known
@@ -79,30 +81,43 @@ def find_hot_keys(
         return HotKeys(tuple(columns))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     sample = derive(rows.sample(fraction, seed=0)) if derive else rows.select(*columns).sample(fraction, seed=0)
-    hottest = (
-        sample.groupBy(F.xxhash64(*columns).alias("key_hash"))
-        .count()
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"), "key_hash")
-        .take(MAX_HOT_KEYS)
-    )
-    return HotKeys(tuple(columns), tuple(row.key_hash for row in hottest))
+    counts = sample.groupBy(F.xxhash64(*columns).alias("key_hash")).count()
+    half_a_task = counts.agg(F.sum("count") / (2 * shuffle_partitions(rows.sparkSession))).scalar()
+    hot = counts.where(F.col("count") >= F.greatest(half_a_task, F.lit(hot_rows * fraction))).collect()
+    return HotKeys(tuple(columns), tuple(sorted(row.key_hash for row in hot)))
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a relation with a fixed few rows per key at most; null matches null.
 
-    The rows of hot keys are not shuffled: their few partners are broadcast to them.
+    The rows of a hot key are never brought together: its few partners are copied to them.
     """
     if not hot:
         return join_null_safe(rows, per_key, hot.columns, how)
     ordinary_rows, hot_rows = hot.split(rows)
     ordinary_partners, hot_partners = hot.split(per_key)
     return join_null_safe(ordinary_rows, ordinary_partners, hot.columns, how).unionByName(
-        join_null_safe(hot_rows, F.broadcast(hot_partners), hot.columns, how)
+        _join_hot(hot_rows, hot_partners, hot.columns, how)
     )
 
 
+def _join_hot(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Broadcast the partners of hot keys if their measured size allows, and otherwise salt the join."""
+    partners = materialize(partners)
+    if fits_broadcast(partners):
+        return join_null_safe(rows, F.broadcast(partners), keys, how)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+    copies = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def balanced_lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", row_count: int | None = None
+) -> DataFrame:
+    """``lookup`` for rows that are cheap to read, whose hot keys are not known yet."""
+    return lookup(rows, per_key, find_hot_keys(rows, keys, row_count=row_count), how)
+
+
 def broadcast_or_lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", sampled: DataFrame | None = None
 ) -> DataFrame:
@@ -119,16 +134,16 @@ def with_group_aggregates(rows: DataFrame, hot: HotKeys, store_hot: bool = False
     """Set aggregates of each row's group beside the row.
 
     For ordinary keys that is a window. For hot keys it is an aggregation whose result, one row per
-    key, is broadcast back. That reads their rows twice; ``store_hot`` makes both reads give the same.
+    key, is joined back. That reads their rows twice; ``store_hot`` makes both reads give the same.
     """
     keys = list(hot.columns)
 
     def by_window(part: DataFrame) -> DataFrame:
         return part.withColumns({name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()})
 
-    def by_broadcast(part: DataFrame) -> DataFrame:
+    def by_join(part: DataFrame) -> DataFrame:
         part = materialize(part) if store_hot else part
-        per_key = materialize(part.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items())))
-        return join_null_safe(part, F.broadcast(per_key), keys)
+        per_key = part.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+        return _join_hot(part, per_key, keys, "inner")
 
-    return hot.route(rows, by_window, by_broadcast)
+    return hot.route(rows, by_window, by_join)

@@ -47,6 +47,11 @@ def build_session(app_name: str = "tallylake", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session's owner wants a large shuffle to be cut."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def step_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for one step of a job, those of ``settings`` that the session's owner has left unset."""

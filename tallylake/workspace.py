@@ -48,6 +48,11 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stash(rows: DataFrame, label: str) -> DataFrame:
+    """``store`` in the shared folder. Unlike a checkpoint, the table is compressed and its scans are pruned."""
+    return store(rows, new_folder(rows.sparkSession, label))
+
+
 def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
     """Fetch a relation with one row per commit, file or date, and refuse one that is too large."""
     found = rows.take(MAX_METADATA_ROWS + 1)
