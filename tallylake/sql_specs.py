@@ -13,8 +13,14 @@ SHARED_RELATIONS = Path(__file__).parent / "sql" / "shared_relations.sql"
 
 def sql_spec(query: Callable) -> str | None:
     """The complete statement for a query function, or ``None`` if SQL cannot state its result."""
+    statement = own_statement(query)
+    return statement and with_shared_relations(statement)
+
+
+def own_statement(query: Callable) -> str | None:
+    """The text of a query's file, which is complete if it uses no shared relation."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return with_shared_relations(path.read_text(encoding="utf-8")) if path.exists() else None
+    return path.read_text(encoding="utf-8") if path.exists() else None
 
 
 def with_shared_relations(statement: str) -> str:
