@@ -122,11 +122,11 @@ class Page:
         outline = Outline(html)
         self._runs, self._elements = outline.runs, outline.elements
         kinds = {element: kind for element in self._elements if (kind := _kind(element.tag, element.attributes))}
-        chrome = [element for element, kind in kinds.items() if kind == "chrome"]
+        chrome = [element for element, kind in kinds.items() if kind in ("chrome", "comments")]
         regions = self._regions(kinds, chrome)
         if not regions:
             wrappers = self._wrappers(kinds)
-            chrome = [element for element in chrome if element not in wrappers]
+            chrome = [element for element in chrome if element not in wrappers or kinds[element] == "comments"]
             regions = self._regions(kinds, chrome)
         self._in_article = self._covered(regions)
         # The header of an article holds its title, unlike that of the page.
@@ -146,7 +146,8 @@ class Page:
         in_template = self._covered(
             [each for each in self._elements if each.digest in (inside if self._in_article[each.start] else around)]
         )
-        kept = compress(self._runs, (own and not template for own, template in zip(self._is_own, in_template)))
+        marked = zip(self._runs, self._is_own, in_template)
+        kept = (run for run, own, template in marked if run is BREAK or (own and not template))
         blocks = ("".join(runs).split() for is_break, runs in groupby(kept, lambda run: run is BREAK) if not is_break)
         return "\n\n".join(map(" ".join, filter(None, blocks)))
 
@@ -178,7 +179,7 @@ class Page:
 
 @lru_cache(maxsize=1024)
 def _kind(tag: str, attributes: str) -> str | None:
-    """Whether a start tag marks an article, the main part, a title, a header or other chrome."""
+    """Whether a start tag marks an article, the main part, a title, a header, comments or other chrome."""
     values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
     role = values.get("role")
     if tag in CHROME_TAGS or role in CHROME_ROLES or "hidden" in values:
@@ -193,5 +194,5 @@ def _kind(tag: str, attributes: str) -> str | None:
         return "title" if tag == "h1" else None
     words = {word for name in names if not name.startswith(("has-", "no-", "with-")) for word in re.split("[-_]", name)}
     if words & CHROME_NAMES:
-        return "chrome"
+        return "comments" if words & {"comment", "comments"} else "chrome"
     return "header" if tag == "header" or "header" in words else None

@@ -62,7 +62,7 @@ class Outline:
         self.runs: list[str | None] = []
         self.elements = [Element("", "", None, 0)]
         self._open, self._blocks, self._open_tags = self.elements[:], self.elements[:], Counter()
-        html, position = html.removeprefix("﻿"), 0
+        html, position = html.removeprefix("\N{BYTE ORDER MARK}"), 0
         for markup in MARKUP.finditer(html):
             self._add_text(html[position : markup.start()])
             position = markup.end()
@@ -93,8 +93,8 @@ class Outline:
             self.runs.append(BREAK)
 
     def _start(self, tag: str, attributes: str) -> None:
-        is_block = tag not in INLINE
-        if is_block and not (self._open_tags["svg"] or self._open_tags["select"]):
+        is_block = not (tag in INLINE or self._open_tags["svg"] or self._open_tags["select"])
+        if is_block:
             while self._blocks[-1].tag == "p" or self._blocks[-1].tag in ENDED_BY.get(tag, ()):
                 self._close(self._blocks[-1])
             self.runs.append(BREAK)

@@ -223,6 +223,8 @@ def _examples(
     for _ in range(2 * EXAMPLES_PER_FAMILY):
         yield in_context(pick(FRAMES).format(pick(UNKNOWN_NAMES))), len(families)
         yield in_context(pick(UNRELATED)), len(families)
+        # Without these, a paragraph that gives next to no evidence would fall to the largest family.
+        yield " ".join(random.permutation(pick(FRAMES).split())[: random.integers(3)]), len(families)
     yield from ((text, len(families)) for text in background)
 
 
