@@ -1,5 +1,7 @@
 """Four customer segments, learned by k-means from how often and how much customers buy."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from tallylake.operators.cleaning import clean
 from tallylake.sources.lake import open_lake
 from tallylake.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 AXES = ("x", "y")
 MAX_ITERATIONS = 100
 
@@ -38,6 +42,8 @@ def segment_customers(transactions: DataFrame) -> DataFrame:
         previous = segment
         if moved_share <= SETTLED_SHARE:
             break
+    else:
+        log.warning("the segments are unsettled: iteration %d still moved %.1f%%", MAX_ITERATIONS, 100 * moved_share)
     return points.select(*customers.columns, _nearest(centres).alias("segment"))
 
 

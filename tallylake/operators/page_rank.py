@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import fits_broadcast, join_null_safe
-from tallylake.operators.skew import find_hot_keys, lookup, with_group_aggregates
+from tallylake.operators.skew import find_hot_keys, join_hot, lookup, with_group_aggregates
 from tallylake.workspace import materialize
 
 ITERATIONS_PER_CHECKPOINT = 4
@@ -44,13 +44,13 @@ def _iterate_by_broadcast(links: DataFrame, scores: DataFrame, iterations: int,
 
 
 def _iterate_by_shuffle(links: DataFrame, scores: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Each score goes to the task with its node's links. Only the few nodes with very many links are broadcast."""
+    """Each score goes to the task with its node's links. Only the few with very many links go to every task."""
     is_hot = find_hot_keys(links, ["node"]).matches() | F.col("node").isNull()
     hot_links = materialize(links.where(is_hot))
     with _kept_at_hand(links.where(~is_hot).repartition("node")) as placed:
         for _ in range(iterations):
             flows = placed.join(scores.hint("shuffle_hash"), "node").unionByName(
-                join_null_safe(hot_links, F.broadcast(scores.where(is_hot)), ["node"])
+                join_hot(hot_links, scores.where(is_hot), ["node"])
             )
             scores = materialize(_next_scores(flows, damping))
     return scores

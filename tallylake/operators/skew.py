@@ -9,7 +9,7 @@ balance of the work, never a result.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import fits_broadcast, join_null_safe
@@ -74,17 +74,24 @@ def find_hot_keys(
 
     ``rows`` may be any cheap superset of the rows to be processed, such as the lake before cleaning.
     If the key columns are costly to compute, ``derive`` computes them for the sample alone. A known
-    ``row_count`` saves the sampling when no key can be hot.
+    ``row_count``, of all rows or of the most that one key can have, saves the sampling when no key can be hot.
     """
     hot_rows = hot_key_rows(rows.sparkSession)
     if row_count is not None and row_count < hot_rows:
         return HotKeys(tuple(columns))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     sample = derive(rows.sample(fraction, seed=0)) if derive else rows.select(*columns).sample(fraction, seed=0)
-    counts = sample.groupBy(F.xxhash64(*columns).alias("key_hash")).count()
-    half_a_task = counts.agg(F.sum("count") / (2 * shuffle_partitions(rows.sparkSession))).scalar()
-    hot = counts.where(F.col("count") >= F.greatest(half_a_task, F.lit(hot_rows * fraction))).collect()
-    return HotKeys(tuple(columns), tuple(sorted(row.key_hash for row in hot)))
+    half_tasks, sampled = 2 * shuffle_partitions(rows.sparkSession), Observation()
+    # Only as many keys as there are half tasks can fill one, so no hot key lies beyond those that are fetched.
+    frequent = (
+        sample.groupBy(F.xxhash64(*columns))
+        .count()
+        .observe(sampled, F.sum("count").alias("rows"))
+        .where(F.col("count") >= hot_rows * fraction)
+        .orderBy(F.desc("count"))
+        .take(half_tasks)
+    )
+    return HotKeys(tuple(columns), tuple(key for key, count in frequent if count * half_tasks >= sampled.get["rows"]))
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
@@ -97,11 +104,11 @@ def lookup(rows: DataFrame, per_key: DataFrame, hot: HotKeys, how: str = "inner"
     ordinary_rows, hot_rows = hot.split(rows)
     ordinary_partners, hot_partners = hot.split(per_key)
     return join_null_safe(ordinary_rows, ordinary_partners, hot.columns, how).unionByName(
-        _join_hot(hot_rows, hot_partners, hot.columns, how)
+        join_hot(hot_rows, hot_partners, hot.columns, how)
     )
 
 
-def _join_hot(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_hot(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Broadcast the partners of hot keys if their measured size allows, and otherwise salt the join."""
     partners = materialize(partners)
     if fits_broadcast(partners):
@@ -144,6 +151,6 @@ def with_group_aggregates(rows: DataFrame, hot: HotKeys, store_hot: bool = False
     def by_join(part: DataFrame) -> DataFrame:
         part = materialize(part) if store_hot else part
         per_key = part.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-        return _join_hot(part, per_key, keys, "inner")
+        return join_hot(part, per_key, keys)
 
     return hot.route(rows, by_window, by_join)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.cleaning import clean
 from tallylake.operators.joins import broadcast_if_small, join_null_safe
-from tallylake.operators.skew import find_hot_keys
+from tallylake.operators.skew import find_hot_keys, join_hot
 from tallylake.schemas import FIELDS
 from tallylake.sources.lake import open_lake
 from tallylake.workspace import materialize, new_folder, store
@@ -100,7 +100,7 @@ def _trim_in_scans(amounts: DataFrame) -> DataFrame:
     for _ in range(MAX_TRIMS):
         if merchants.where(~_is_near("least") | ~_is_near("greatest")).isEmpty():
             break
-        trimmed = amounts.join(F.broadcast(merchants), "merchant").select("merchant", remaining)
+        trimmed = join_hot(amounts, merchants, ["merchant"]).select("merchant", remaining)
         merchants = materialize(_describe(trimmed))
     return merchants
 

@@ -10,7 +10,8 @@ from collections.abc import Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,9 +49,19 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stash(rows: DataFrame, label: str) -> DataFrame:
+def stash(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """``store`` in the shared folder. Unlike a checkpoint, the table is compressed and its scans are pruned."""
-    return store(rows, new_folder(rows.sparkSession, label))
+    path = new_folder(rows.sparkSession, label)
+    if partition_by is None:
+        return store(rows, path)
+    rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def stash_counting(rows: DataFrame, label: str, counted: Column | None = None) -> tuple[DataFrame, int]:
+    """``stash``, and in the same pass count the rows, or those that meet a condition."""
+    written, count = Observation(), F.count_if(F.lit(True) if counted is None else counted)
+    return stash(rows.observe(written, count.alias("rows")), label), written.get["rows"]
 
 
 def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
