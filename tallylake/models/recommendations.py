@@ -1,9 +1,12 @@
 """Merchants that a customer has not used yet and is likely to try.
 
-The model is a Markov chain over merchants, learned from consecutive purchases and backed off to
-popularity. A merchant's score is the number of visits expected there if each of the customer's
-purchases led to one more along the chain, plus one visit by popularity. Every merchant has a score,
-and the picks are exactly the best unused ones, although most scores are never computed.
+The model is a Markov chain over merchants, learned from all consecutive purchases. If each purchase led to
+one more along the chain, every merchant that a customer used would send some expected visits to others. A
+merchant's score is the most that any one of them sends it, and at least its share of all customer relations.
+
+No link is dropped, and the picks are exactly the best unused ones. Each merchant's links are ranked and read
+in ever wider bands, for a customer only while an unread link could still beat their last pick. That ends
+soon after the list has offered them enough unused merchants, however long it is.
 """
 
 from datetime import date
@@ -14,14 +17,14 @@ from pyspark.sql import functions as F
 from tallylake.operators.cleaning import clean
 from tallylake.operators.moves import arrivals
 from tallylake.operators.ordered import top_per_group, with_running_sums
-from tallylake.operators.skew import find_hot_keys, lookup, with_group_aggregates
+from tallylake.operators.skew import balanced_lookup, find_hot_keys, lookup, with_group_aggregates
 from tallylake.sources.lake import open_lake
-from tallylake.workspace import materialize
+from tallylake.workspace import materialize, stash
 
 PICKS = 5
 
-# A rarer transition is taken for chance, which the popularity term covers.
-MIN_TRANSITION = 0.02
+# The first band holds this many links, and each further one reaches this many times as deep.
+WIDENING = 12
 
 
 def recommend(transactions: DataFrame, cutoff: date, picks: int = PICKS) -> DataFrame:
@@ -33,69 +36,61 @@ def recommend(transactions: DataFrame, cutoff: date, picks: int = PICKS) -> Data
     )
     in_history = F.col("txn_ts").cast("date") < cutoff
     history = purchases.where(in_history)
-    # The rollup adds a null merchant for every customer, through which the most popular ones are reached.
+    # The rollup adds one visit to a null merchant for every customer, whose links lead to the popular ones.
     visits = materialize(
         history.groupingSets([["customer_id", "merchant"], ["customer_id"]], "customer_id", "merchant")
-        .agg(F.count("*").alias("visits"))
+        .agg(F.when(F.grouping("merchant") == 1, 1).otherwise(F.count("*")).alias("visits"))
         .withColumnRenamed("merchant", "source")
     )
-    ranking = materialize(_popularity_ranking(visits))
-    transitions = _transitions(arrivals(history, find_hot_keys(history, ["customer_id"])), ranking)
-    links = materialize(transitions.unionByName(_popularity_links(ranking, picks), allowMissingColumns=True))
-
-    expected_visits = F.coalesce(F.sum(F.col("visits") * F.col("transition")), F.lit(0.0))
-    scores = (
-        lookup(visits, links, find_hot_keys(visits, ["source"]))
-        .groupBy("customer_id", F.col("target").alias("merchant"))
-        .agg(
-            (expected_visits + F.max("popularity")).alias("score"),
-            F.bool_or(F.col("source").eqNullSafe(F.col("target"))).alias("is_used"),
-        )
-        .where(~F.col("is_used"))
-    )
+    links = _ranked_links(arrivals(history, find_hot_keys(history, ["customer_id"])), visits)
     later_visits = purchases.where(~in_history).select("customer_id", "merchant").distinct()
     return (
-        top_per_group(scores, ["customer_id"], [F.desc("score"), "merchant"], picks, "pick_rank")
+        _best_unused(visits, stash(links, "links"), picks)
         .join(later_visits.withColumn("visited", F.lit(True)), ["customer_id", "merchant"], "left")
         .select("customer_id", "pick_rank", "merchant", "score", F.col("visited").isNotNull().alias("was_visited"))
     )
 
 
-def _popularity_ranking(visits: DataFrame) -> DataFrame:
-    """Each ``target`` merchant's share of all customer relations, and its ``place`` by that share."""
-    relations = visits.where(F.col("source").isNotNull())
-    customers = relations.groupBy(F.col("source").alias("target")).agg(F.count("*").alias("customers"))
-    ranked = with_running_sums(customers.withColumn("one", F.lit(1)), [], [F.desc("customers"), "target"], place="one")
-    return ranked.select("target", "place", (F.col("customers") / max(1, relations.count())).alias("popularity"))
+def _ranked_links(counted_arrivals: DataFrame, visits: DataFrame) -> DataFrame:
+    """The ``chance`` of each step from ``source`` to ``merchant``, and its ``place`` among that source's.
 
-
-def _transitions(counted_arrivals: DataFrame, ranking: DataFrame) -> DataFrame:
-    """The chance of each step from ``source`` to ``target``, counting moves in both directions."""
-    both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "target")
-    moves = materialize(
-        counted_arrivals.where(F.col("source").isNotNull())
-        .select(both_ways, "weight")
-        .groupBy("source", "target")
-        .agg(F.sum("weight").alias("moves"))
+    Moves count in both directions. From the null source, a merchant's customers count instead.
+    """
+    both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "merchant")
+    moves = counted_arrivals.dropna(subset=["source"]).select(both_ways, "weight")
+    relations = visits.dropna(subset=["source"]).select(F.col("source").alias("merchant"), F.lit(1).alias("weight"))
+    weighted = materialize(
+        moves.unionByName(relations, allowMissingColumns=True)
+        .groupBy("source", "merchant")
+        .agg(F.sum("weight").alias("weight"))
     )
-    hot_sources = find_hot_keys(moves, ["source"])
-    likely = (
-        with_group_aggregates(moves, hot_sources, all_moves=F.sum("moves"))
-        .select("source", "target", (F.col("moves") / F.col("all_moves")).alias("transition"))
-        .where(F.col("transition") >= MIN_TRANSITION)
+    links = with_group_aggregates(weighted, find_hot_keys(weighted, ["source"]), total=F.sum("weight")).select(
+        "source", "merchant", (F.col("weight") / F.col("total")).alias("chance"), F.lit(1).alias("one")
     )
-    return lookup(likely, ranking.drop("place"), hot_sources.on("target"))
-
-
-def _popularity_links(ranking: DataFrame, picks: int) -> DataFrame:
-    """Links from each merchant to itself and to the next ``picks`` in the ranking, and from null to the first.
-
-    Each of a customer's ``picks`` most popular unused merchants lies within ``picks`` places after one
-    that they used, or after the top. So these links reach them however many merchants the customer used.
-    """
-    start = F.explode(F.sequence(F.greatest(F.col("place") - picks, F.lit(0)), "place"))
-    sources = ranking.select(F.col("target").alias("source"), "place")
-    return ranking.select("target", "popularity", start.alias("place")).join(sources, "place", "left").drop("place")
+    return with_running_sums(links, ["source"], [F.desc("chance"), "merchant"], place="one").drop("one")
+
+
+def _best_unused(visits: DataFrame, links: DataFrame, picks: int) -> DataFrame:
+    """Each customer's best unused merchants by ``pick_rank``; ``visits`` are the lists that are still read."""
+    used, pair = visits.select("customer_id", F.col("source").alias("merchant")), ["customer_id", "merchant"]
+    standing, best, depth = F.struct(-F.col("score"), "merchant"), None, 0
+    while True:
+        first, depth = depth + 1, max(depth, 1) * WIDENING
+        band = links.where(F.col("place").between(first, depth))
+        offers = balanced_lookup(visits, band, ["source"]).withColumn("score", F.col("visits") * F.col("chance"))
+        scores = offers if best is None else offers.unionByName(best, allowMissingColumns=True)
+        unused = scores.groupBy(*pair).agg(F.max("score").alias("score")).join(used, pair, "left_anti")
+        best = materialize(top_per_group(unused, ["customer_id"], [F.desc("score"), "merchant"], picks, "pick_rank"))
+
+        to_beat = best.where(F.col("pick_rank") == picks).select("customer_id", standing.alias("to_beat"))
+        last_read = offers.where(F.col("place") == depth)
+        visits = materialize(
+            lookup(last_read, to_beat, find_hot_keys(visits, ["customer_id"]), "left")
+            .where(F.col("to_beat").isNull() | (standing < F.col("to_beat")))
+            .select(*visits.columns)
+        )
+        if visits.isEmpty():
+            return best
 
 
 def merchant_recommendations(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 4, 7)) -> DataFrame:
