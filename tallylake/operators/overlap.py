@@ -1,21 +1,30 @@
 """Pairs of sets with at least a given number of members in common, found exactly.
 
-Pairing up the sets of every member is quadratic for a member that is in very many sets. Prefix
-filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006) avoids that: with members ordered by how many sets
-hold them, two sets that share ``k`` members must share one that is not among the ``k - 1`` busiest of
-either. So each set's busiest members produce no pairs; they are only looked up for the pairs found.
+The sets of an ordinary member are simply paired up, which is linear in the input. For a busy member that
+would be quadratic, so pairs that share only busy members are found by prefix filtering (Chaudhuri, Ganti and
+Kaushik, ICDE 2006), applied recursively. With the members in a fixed order, two sets that share ``k`` of them
+have a first common one that is followed by ``k - 1`` more in both, a second one followed by ``k - 2``, and so
+on. Sets are grouped by the first, and a group that is still large is split by the next, as long as that is
+cheaper than pairing it up. A group that has been split ``k - 1`` times holds only pairs of the result.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.ordered import top_per_group
-from tallylake.operators.skew import find_hot_keys, lookup, with_group_aggregates
+from tallylake.operators.ordered import with_running_sums
+from tallylake.operators.skew import balanced_lookup, broadcast_or_lookup, find_hot_keys, with_group_aggregates
 from tallylake.workspace import materialize
 
-# A member's sets are paired up in tiles of about this many by this many, each a join key of its own.
+# A member of more sets than this is busy, and a larger group of sets is worth splitting.
+SMALL_GROUP = 32
+
+# A group's sets are paired up in tiles of about this many by this many, each a join key of its own.
 TILE_SIDE = 512
 
+PAIR = ["set_a", "set_b"]
+
 
 def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
     """The pairs ``set_a < set_b`` with ``shared >= min_shared`` members, and their ``union_size``.
@@ -25,60 +34,94 @@ def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2")
     memberships = materialize(memberships.select("set", "member").distinct())
-    count = memberships.count()
-    hot_sets = find_hot_keys(memberships, ["set"], row_count=count)
-    hot_members = find_hot_keys(memberships, ["member"], row_count=count)
-
+    hot_members, is_busy = find_hot_keys(memberships, ["member"]), F.col("degree") > SMALL_GROUP
     weighted = materialize(with_group_aggregates(memberships, hot_members, degree=F.count("*")))
-    profiles = materialize(_profiles(weighted, min_shared))
-    prefixes = lookup(weighted, profiles, hot_sets).where(F.struct("degree", "member") < F.col("cut"))
-    candidates = materialize(_pairs_within_members(prefixes))
-
-    # Of two sets, "low" has the lower cut. Their common members below that cut are counted already,
-    # and those from the cut on are among the busiest members of "low".
-    low = profiles.select(F.col("set").alias("low"), F.col("size").alias("low_size"), "busiest")
-    probes = lookup(candidates, low, find_hot_keys(candidates, ["low"])).withColumn("member", F.explode("busiest"))
-    held = memberships.select(F.col("set").alias("high"), "member", F.lit(True).alias("is_held"))
-    pairs = (
-        probes.join(held, ["high", "member"], "left")
-        .groupBy("low", "high", "low_size", "below_cut")
-        .agg((F.col("below_cut") + F.count("is_held")).alias("shared"))
-        .where(F.col("shared") >= min_shared)
+    sizes = materialize(weighted.groupBy("set").agg(F.count("*"), F.count_if(is_busy)))
+    # Within each set, the busy members are numbered by their ``place``, from 1 for the busiest.
+    busy = weighted.where(is_busy).withColumn("one", F.lit(1))
+    busy = with_running_sums(busy, ["set"], [F.desc("degree"), "member"], place="one")
+    busy = materialize(busy.select("set", "member", "place"))
+
+    candidates = materialize(
+        _pairs_of_ordinary_members(weighted.where(~is_busy))
+        .unionByName(_pairs_of_busy_members(busy, min_shared), allowMissingColumns=True)
+        .groupBy(*PAIR)
+        .agg(F.count("member").alias("shared"))
     )
-    high = profiles.select(F.col("set").alias("high"), F.col("size").alias("high_size"))
-    return lookup(pairs, high, find_hot_keys(candidates, ["high"])).select(
-        F.least("low", "high").alias("set_a"),
-        F.greatest("low", "high").alias("set_b"),
-        "shared",
-        (F.col("low_size") + F.col("high_size") - F.col("shared")).alias("union_size"),
+    sized = candidates
+    for end in "ab":
+        of_end = sizes.toDF(f"set_{end}", f"size_{end}", f"busy_{end}")
+        sized = broadcast_or_lookup(sized, of_end, [f"set_{end}"], sampled=candidates)
+    possible = materialize(sized.where(F.col("shared") + F.least("busy_a", "busy_b") >= min_shared))
+    return (
+        possible.join(_common_busy_members(possible, busy), PAIR, "left")
+        .withColumn("shared", F.col("shared") + F.zeroifnull("count"))
+        .where(F.col("shared") >= min_shared)
+        .select(*PAIR, "shared", (F.col("size_a") + F.col("size_b") - F.col("shared")).alias("union_size"))
     )
 
 
-def _profiles(weighted: DataFrame, min_shared: int) -> DataFrame:
-    """For each set that is large enough: its ``size``, its ``busiest`` members, and the least of them."""
-    sizes = weighted.groupBy("set").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
+def _pairs_of_ordinary_members(memberships: DataFrame) -> DataFrame:
     return (
-        top_per_group(weighted, ["set"], [F.desc("degree"), F.desc("member")], min_shared - 1, "place")
-        .groupBy("set")
-        .agg(F.collect_list("member").alias("busiest"), F.min(F.struct("degree", "member")).alias("cut"))
-        .join(sizes, "set")
+        memberships.groupBy("member")
+        .agg(F.collect_list("set").alias("sets"))
+        .withColumn("set_a", F.explode("sets"))
+        .select("member", "set_a", F.explode("sets").alias("set_b"))
+        .where("set_a < set_b")
     )
 
 
-def _pairs_within_members(prefixes: DataFrame) -> DataFrame:
-    """How many members below both cuts each pair of sets shares, for the pairs that share any."""
-    strips = F.ceil(F.col("degree") / TILE_SIDE)
-    tiled = prefixes.select(
-        "member",
-        F.struct("cut", "set").alias("ranked"),
-        F.pmod(F.xxhash64("set"), strips).alias("own_strip"),
-        F.explode(F.sequence(F.lit(0), strips - 1)).alias("other_strip"),
-    )
-    low = tiled.toDF("member", "low", "row", "column")
-    high = tiled.toDF("member", "high", "column", "row")
-    return (
-        low.join(high.hint("shuffle_hash"), ["member", "row", "column"])
-        .where(F.col("low") < F.col("high"))
-        .groupBy(F.col("low.set").alias("low"), F.col("high.set").alias("high"))
-        .agg(F.count("*").alias("below_cut"))
+def _pairs_of_busy_members(busy: DataFrame, min_shared: int) -> DataFrame:
+    """Pairs, with repeats, among which are all that share ``min_shared`` busy members.
+
+    A ``group`` is the hash of the members that its sets are known to share; ``place`` is that of the last of these.
+    """
+    entries = busy.where(F.col("place") >= min_shared).select(F.xxhash64("member").alias("group"), "set", "place")
+    finished = []
+    for still_needed in reversed(range(min_shared)):
+        groups = entries.groupBy("group").agg(
+            F.count("*").alias("sets"), F.sum(F.col("place") - still_needed).alias("continuations")
+        )
+        entries = materialize(balanced_lookup(entries, groups.where("sets > 1"), ["group"]))
+        large = entries.where((F.col("sets") > SMALL_GROUP) & (F.col("continuations") < _pairs_among("sets")))
+        if not still_needed or large.isEmpty():
+            break
+        parts = _split(large, busy, still_needed)
+        pairs_in_parts = parts.groupBy("parent", "sets", "group").count().groupBy("parent", "sets")
+        no_gain = pairs_in_parts.agg(F.sum(_pairs_among("count")).alias("pairs"))
+        no_gain = materialize(no_gain.where(F.col("pairs") > _pairs_among("sets")).select("parent"))
+        split = large.select("group").distinct().subtract(no_gain)
+        finished.append(balanced_lookup(entries, split, ["group"], "left_anti"))
+        entries = materialize(balanced_lookup(parts, no_gain, ["parent"], "left_anti").select("group", "set", "place"))
+    return _pairs_within_groups(reduce(DataFrame.unionByName, finished, entries))
+
+
+def _pairs_among(sets: str) -> Column:
+    return F.col(sets) / 2 * (F.col(sets) - 1)
+
+
+def _split(entries: DataFrame, busy: DataFrame, still_needed: int) -> DataFrame:
+    """Enter each set of a ``parent`` group under every later member after which it has enough others left."""
+    places = F.explode(F.sequence(F.lit(still_needed), F.col("place") - 1)).alias("place")
+    continued = entries.select(F.col("group").alias("parent"), "sets", "set", places)
+    return materialize(
+        balanced_lookup(continued, busy, ["set", "place"]).withColumn("group", F.xxhash64("parent", "member"))
     )
+
+
+def _pairs_within_groups(entries: DataFrame) -> DataFrame:
+    strips = F.ceil(F.col("sets") / TILE_SIDE)
+    own_strip, every_strip = F.pmod(F.xxhash64("set"), strips), F.explode(F.sequence(F.lit(0), strips - 1))
+    tiled = entries.select("group", "set", own_strip, every_strip)
+    left, right = tiled.toDF("group", "set_a", "row", "column"), tiled.toDF("group", "set_b", "column", "row")
+    return left.join(right.hint("shuffle_hash"), ["group", "row", "column"]).where("set_a < set_b").select(*PAIR)
+
+
+def _common_busy_members(pairs: DataFrame, busy: DataFrame) -> DataFrame:
+    """Each pair's ``count`` of them, by looking those of the set that has fewer up in the other one."""
+    fewer, other = F.expr("if(busy_a <= busy_b, set_a, set_b)"), F.expr("if(busy_a <= busy_b, set_b, set_a)")
+    places = F.explode(F.sequence(F.lit(1), F.least("busy_a", "busy_b"))).alias("place")
+    probes = pairs.where("busy_a > 0 AND busy_b > 0").select(*PAIR, fewer.alias("set"), other.alias("other"), places)
+    members = materialize(balanced_lookup(probes, busy, ["set", "place"]).select(*PAIR, "other", "member"))
+    held = busy.select(F.col("set").alias("other"), "member")
+    return balanced_lookup(members, held, ["other", "member"], "left_semi").groupBy(*PAIR).count()
