@@ -35,6 +35,7 @@ STATS_SCHEMA = (
 )
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END_MARKER = "end_of_framed_line"
 
 
 def open_commit_logs(spark: SparkSession, location: str) -> DataFrame:
@@ -56,11 +57,20 @@ def open_commit_logs(spark: SparkSession, location: str) -> DataFrame:
 def parse_json(text: Column, fields: str) -> Column:
     """A struct of the parsed ``value`` and ``is_valid``, which is true only for complete, valid JSON.
 
-    Spark returns the readable start of cut JSON and ignores text after its end. Embedding the text
-    in an object whose last member is a marker shows whether the parser got through it cleanly.
+    Spark returns the readable start of cut JSON and ignores text after its end. So the text is framed as
+    the first of two elements of an array: the parser only finds the marker that is the second one if it got
+    through exactly one object. Valid JSON other than an object is rare, and is checked on its own.
     """
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"is_valid":true}'))
-    return F.from_json(framed, f"value struct<{fields}>, is_valid boolean", STRICT_JSON)
+    framed = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{END_MARKER}":true}}],"is_closed":true}}'))
+    schema = f"pair array<struct<{fields}, {END_MARKER}: boolean>>, is_closed boolean"
+
+    def unframe(frame: Column) -> Column:
+        is_object = (F.array_size(frame["pair"]) == 2) & F.get(frame["pair"], 1)[END_MARKER]
+        is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+        is_valid = frame["is_closed"] & F.when(text.rlike(r"\A\s*\{"), is_object).otherwise(is_single)
+        return F.struct(F.get(frame["pair"], 0).alias("value"), F.coalesce(is_valid, F.lit(False)).alias("is_valid"))
+
+    return F.transform(F.array(F.from_json(framed, schema, STRICT_JSON)), unframe)[0]
 
 
 def valid_value(parsed: str) -> Column:
@@ -81,7 +91,7 @@ def parse_actions(lines: DataFrame, *actions: str, check_all: bool = True) -> Da
     parsed = lines.select(*LINE_KEY, evaluated_once(parse_json(text, fields).alias("line")))
     return parsed.select(
         *LINE_KEY,
-        F.col("line.is_valid").isNotNull().alias("is_valid"),
+        "line.is_valid",
         *(valid_value("line")[action].alias(action) for action in actions),
     )
 
