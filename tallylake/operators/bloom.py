@@ -12,21 +12,24 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.schemas import quoted
 from tallylake.sources.files import Folder
 
 # Two bits in each of four words, at 16 bits per key, give about 0.15% false positives.
-WORDS = ("word_0", "word_1", "word_2", "word_3")
+WORDS = ("_word_0", "_word_1", "_word_2", "_word_3")
 KEYS_PER_BLOCK = 16
-BLOCK_SCHEMA = ", ".join(f"{name} bigint" for name in ("block", *WORDS))
+BLOCK_SCHEMA = ", ".join(f"{name} bigint" for name in ("_block", *WORDS))
 SIZE_FILE = "_size.json"
 
+# A screen is broadcast, at about 64 bytes for each block. This many serve 16 million keys well.
+MAX_SCREEN_BLOCKS = 2**20
+
 
 def write_bloom_filter(rows: DataFrame, key: str, path: str) -> None:
     """Store a filter of the non-null values of ``key``, at about two bytes per row."""
     keys = rows.select(key).dropna()
     blocks = max(1, math.ceil(rows.count() / KEYS_PER_BLOCK))
-    words = (F.bit_or(mask).alias(word) for word, mask in _masks().items())
-    _hashed(keys, key, blocks).groupBy("block").agg(*words).write.parquet(path)
+    _filter_of(keys, key, blocks).write.parquet(path)
     Folder(rows.sparkSession, path).publish_text(SIZE_FILE, json.dumps({"blocks": blocks}))
 
 
@@ -34,21 +37,35 @@ def with_bloom_answer(rows: DataFrame, key: str, path: str, answer: str) -> Data
     """Add the column ``answer``: true for every stored key, and for few others. Keys should be distinct."""
     spark = rows.sparkSession
     blocks = json.loads(Folder(spark, path).read_text(SIZE_FILE))["blocks"]
+    return _answered(rows, key, spark.read.schema(BLOCK_SCHEMA).parquet(path), blocks, answer)
+
+
+def screen(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those whose ``key`` may be among the stored ``keys`` and the rest.
+
+    Null is a key like any other. The filter's size is fixed at the top, so more keys only make it less selective.
+    """
+    blocks = min(max(1, keys.count()), MAX_SCREEN_BLOCKS)
+    answered = _answered(rows, key, F.broadcast(_filter_of(keys, key, blocks)), blocks, "_may_match")
+    return answered.where("_may_match").drop("_may_match"), answered.where("NOT _may_match").drop("_may_match")
+
+
+def _filter_of(keys: DataFrame, key: str, blocks: int) -> DataFrame:
+    words = (F.bit_or(mask).alias(word) for word, mask in _masks().items())
+    return _hashed(keys, key, blocks).groupBy("_block").agg(*words)
+
+
+def _answered(rows: DataFrame, key: str, bloom_filter: DataFrame, blocks: int, answer: str) -> DataFrame:
     all_set = reduce(and_, (F.col(word).bitwiseAND(mask) == mask for word, mask in _masks().items()))
-    return (
-        _hashed(rows, key, blocks)
-        .join(spark.read.schema(BLOCK_SCHEMA).parquet(path), "block", "left")
-        .select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(answer))
-    )
+    beside_blocks = _hashed(rows, key, blocks).join(bloom_filter, "_block", "left")
+    return beside_blocks.select(*map(quoted, rows.columns), F.coalesce(all_set, F.lit(False)).alias(answer))
 
 
 def _hashed(rows: DataFrame, key: str, blocks: int) -> DataFrame:
-    return rows.withColumns({"block": F.pmod(F.xxhash64(key), F.lit(blocks)), "bits": F.xxhash64(key, F.lit(1))})
+    return rows.withColumns({"_block": F.pmod(F.xxhash64(key), F.lit(blocks)), "_bits": F.xxhash64(key, F.lit(1))})
 
 
 def _masks() -> dict[str, Column]:
     """The two bits that a key sets in each word. Each is chosen by six bits of the hash."""
-    return {
-        word: F.expr(f"shiftleft(1L, int((bits >> {12 * n}) & 63)) | shiftleft(1L, int((bits >> {12 * n + 6}) & 63))")
-        for n, word in enumerate(WORDS)
-    }
+    bits = [F.expr(f"shiftleft(1L, int((_bits >> {6 * n}) & 63))") for n in range(2 * len(WORDS))]
+    return {word: one.bitwiseOR(other) for word, one, other in zip(WORDS, bits[::2], bits[1::2])}

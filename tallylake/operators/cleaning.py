@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.money import amount_cents, is_valid_amount
 from tallylake.functions.times import transaction_date
-from tallylake.operators.skew import broadcast_or_lookup
+from tallylake.operators.bloom import screen
+from tallylake.operators.joins import fits_broadcast, join_null_safe
+from tallylake.operators.skew import balanced_lookup
 from tallylake.workspace import materialize
 
 PAYLOAD = ("customer_id", "amount", "txn_ts", "merchant")
@@ -42,8 +44,17 @@ def clean(rows: DataFrame, *measures: Column, merchant: bool = True) -> DataFram
 
 
 def match_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows whose id is in ``ids``, a stored relation with one row per id; with ``left_anti`` the others."""
-    return broadcast_or_lookup(rows, ids.select("transaction_id"), ["transaction_id"], how)
+    """The rows whose id is in ``ids``, a stored relation with one row per id; with ``left_anti`` the others.
+
+    Few ids are broadcast. More of them first screen the rows by a Bloom filter, so that what is shuffled
+    follows the number of the ids and not that of the rows.
+    """
+    key = ["transaction_id"]
+    if fits_broadcast(ids := ids.select(*key)):
+        return join_null_safe(rows, F.broadcast(ids), key, how)
+    possible, others = screen(rows, ids, "transaction_id")
+    matched = balanced_lookup(possible, ids, key, how)
+    return matched.union(others) if how == "left_anti" else matched
 
 
 def distinct_ids(rows: DataFrame) -> DataFrame:

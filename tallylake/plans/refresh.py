@@ -1,7 +1,6 @@
 """Keeping served totals current commit by commit, instead of recomputing all of them."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Collection
 from datetime import datetime
 
@@ -15,7 +14,7 @@ from tallylake.operators.totals import as_served, keyed_daily_cents, total_chang
 from tallylake.schemas import SERVED_SCHEMA, TOTAL_KEY, extended
 from tallylake.sources.dated_table import DatedTable
 from tallylake.sources.lake import Lake, open_lake, written_by
-from tallylake.workspace import collect_metadata, materialize, new_folder
+from tallylake.workspace import materialize, new_folder, stash
 
 log = logging.getLogger(__name__)
 
@@ -57,14 +56,12 @@ def refresh(lake: Lake, table: RunningTotals) -> list[int]:
     pending = [version for version in lake.versions if not table.has_applied(version)]
     if not pending:
         return []
-    changes = materialize(changes_after(lake, table.progress))
-    dates = defaultdict(list)
-    affected = changes.select("batch_version", F.col("transaction_date").cast("string")).distinct()
-    for version, day in collect_metadata(affected, "dates to refresh"):
-        dates[version].append(day)
+    changes = stash(changes_after(lake, table.progress), "changes", partition_by="batch_version")
     for version in pending:
-        table.add(changes.where(F.col("batch_version") == version), dates[version], version)
-        log.info("applied version %d to %d dates", version, len(dates[version]))
+        of_version = changes.where(F.col("batch_version") == version)
+        dates = table.dates_of(of_version)
+        table.add(of_version, dates, version)
+        log.info("applied version %d to %d dates", version, len(dates))
     return pending
 
 
