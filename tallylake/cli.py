@@ -10,18 +10,21 @@ from pyspark.sql import SparkSession
 
 from tallylake.catalog import find_queries
 from tallylake.functions.times import utc_now
-from tallylake.plans import ingest, maintenance, merge, migration, refresh, serving
-from tallylake.plans.daily_run import RETRY_DELAY, DailyRun, run_task
+from tallylake.plans import erasure, export, ingest, log_import, maintenance, merge, migration, refresh, serving
+from tallylake.plans.daily_run import RETRY_DELAY, DailyRun
+from tallylake.plans.publishing import ConnectorStore, KeyedStore, TableStore, publish_changes
+from tallylake.plans.typed_ingest import ingest_inferring_types
 from tallylake.reports.history import report_history
 from tallylake.schemas import TOTAL_KEY
 from tallylake.session import build_session, local_settings
 from tallylake.sources import synthetic
 from tallylake.sources.csv_export import write_export
 from tallylake.sources.deliveries import file_ids, open_deliveries, stream_deliveries
+from tallylake.sources.files import NewFolder
 from tallylake.sources.lake import open_lake
 from tallylake.sources.lake_stream import stream_current_rows
 from tallylake.sources.lake_writer import LakeWriter
-from tallylake.sources.served import ServedTable, publish_served, read_served
+from tallylake.sources.served import ServedTable, read_served
 from tallylake.streaming.ingest import append_new_ids, ingest_line_stream
 from tallylake.streaming.late_rows import LateRowRouter
 from tallylake.streaming.sessions import open_session_table, track_sessions
@@ -30,8 +33,9 @@ from tallylake.streaming.totals import StreamedTotals, monitor_hours, open_hourl
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
 
-INGEST_MODES = ("strict", "lenient", "widen", "reload", "insert-new", "upsert")
+INGEST_MODES = ("strict", "lenient", "widen", "infer", "export", "reload", "insert-new", "upsert")
 STREAM_JOBS = ("lines", "dedup", "totals", "hourly", "sessions", "late-rows")
+STORE_OPTIONS = ("--connector", "--option", "--store")
 
 
 def utc_time(text: str) -> datetime:
@@ -56,7 +60,7 @@ def assignment(text: str) -> tuple[str, str]:
 ASSIGNMENTS = {"type": assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 OPTIONS = {
     "--data": {"required": True, "help": "a data folder of flat tables, or a lake"},
-    "--deliveries": {"required": True, "help": "a CSV file, or a folder of CSV files or of landing tables"},
+    "--deliveries": {"required": True, "help": "a CSV file, an export, or a folder of CSV files or landing tables"},
     "--lake": {"required": True, "help": "the lake's location"},
     "--served": {"required": True, "help": "the served table's location"},
     "--output": {"required": True, "help": "where to write"},
@@ -77,7 +81,10 @@ OPTIONS = {
     "--save-to": {"help": "write the whole result here as Parquet, instead of showing its first rows"},
     "--set": {**ASSIGNMENTS, "help": "a parameter of the query"},
     "--log": {"required": True, "help": "the folder of the table's JSON commit log"},
-    "--connector": {"required": True, "help": "the Spark data source that writes to the store"},
+    "--connector": {"help": "the Spark data source that reads and writes the keyed store"},
+    "--store": {"help": "the location of a served table that is the keyed store, instead of a connector"},
+    "--compare-all": {"action": "store_true", "help": "also compare the dates that were handed over already"},
+    "--cutoff": {"type": date.fromisoformat, "required": True, "help": "the first date whose rows show activity"},
     "--option": {**ASSIGNMENTS, "help": "an option of the connector"},
     "job": {"choices": STREAM_JOBS},
     "name": {"help": "a name that the command 'queries' lists"},
@@ -115,7 +122,7 @@ def _generate(spark: SparkSession, args: Arguments) -> None:
 @command("adopt", "--data", "--lake", "--served")
 def _adopt(spark: SparkSession, args: Arguments) -> None:
     """Start a lake and a served table from those of a data folder, without copying rows."""
-    LakeWriter.continuing(open_lake(spark, args.data), args.lake)
+    LakeWriter.continuing(open_lake(spark, args.data).with_row_counts(), args.lake)
     ServedTable.continuing(spark, args.data, args.served)
 
 
@@ -125,14 +132,24 @@ def _import(spark: SparkSession, args: Arguments) -> None:
     migration.import_logged_table(spark, args.log, args.lake)
 
 
+@command("import-tables", "--data", "--output")
+def _import_tables(spark: SparkSession, args: Arguments) -> None:
+    """Copy the logged tables of a data folder into one lake each, as their logs stand, and show the findings."""
+    log_import.import_tables(spark, args.data, args.output).findings.show(truncate=False)
+
+
 @command("ingest", "--deliveries", "--lake", "--mode")
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Take CSV deliveries into the lake, creating it if it is missing."""
     lake = LakeWriter(spark, args.lake)
+    if args.mode == "export":
+        export.ingest_export(args.deliveries, lake)
+        return
     appending_jobs = {
         "strict": ingest.ingest_files,
         "lenient": lambda *tables: ingest.ingest_lines(*tables, _quarantine_of(lake)),
         "widen": ingest.ingest_with_new_columns,
+        "infer": ingest_inferring_types,
     }
     jobs = {"reload": ingest.reload_lake, "insert-new": merge.insert_new_ids, "upsert": merge.upsert_by_id}
     taken_in = file_ids(lake.sources) if args.mode in appending_jobs else ()
@@ -149,10 +166,20 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     serving.load_totals(open_lake(spark, args.lake), ServedTable(spark, args.served))
 
 
-@command("publish", "--served", "--connector", "--option")
+@command("publish", "--served", *STORE_OPTIONS, "--compare-all")
 def _publish(spark: SparkSession, args: Arguments) -> None:
-    """Send the served totals to a keyed store through its Spark connector."""
-    publish_served(spark, args.served, args.connector, dict(args.option))
+    """Send the served totals that a keyed store lacks or holds with another value."""
+    if (store := _keyed_store(spark, args)) is None:
+        raise SystemExit("name the keyed store by --connector or --store")
+    publish_changes(ServedTable(spark, args.served), store, args.compare_all)
+
+
+def _keyed_store(spark: SparkSession, args: Arguments) -> KeyedStore | None:
+    if args.connector and args.store:
+        raise SystemExit("--connector and --store exclude each other")
+    if args.connector:
+        return ConnectorStore(spark, args.connector, dict(args.option))
+    return TableStore(spark, args.store) if args.store else None
 
 
 @command("history", "--lake")
@@ -161,15 +188,16 @@ def _history(spark: SparkSession, args: Arguments) -> None:
     report_history(open_lake(spark, args.lake))
 
 
-@command("daily-run", "--deliveries", "--lake", "--served", "--generate", "--retry-delay", "--incremental")
+@command(
+    "daily-run", "--deliveries", "--lake", "--served", "--generate", "--retry-delay", "--incremental", *STORE_OPTIONS
+)
 def _daily_run(spark: SparkSession, args: Arguments) -> None:
-    """Ingest, load and report the history, retrying a failed task twice."""
-    deliveries = args.deliveries
+    """Ingest, load, publish if a keyed store is named, and report the history, retrying a failed task twice."""
+    batch, store = None, _keyed_store(spark, args)
     if args.generate is not None:
         now = utc_now()
-        rows = synthetic.synthetic_transactions(spark, now, args.generate, seed=int(f"{now:%Y%m%d%H%M%S}"))
-        deliveries = run_task("generate", lambda: write_export(rows, args.deliveries), args.retry_delay)
-    DailyRun(spark, deliveries, args.lake, args.served, args.retry_delay, args.incremental).run()
+        batch = synthetic.synthetic_transactions(spark, now, args.generate, seed=int(f"{now:%Y%m%d%H%M%S}"))
+    DailyRun(spark, args.deliveries, args.lake, args.served, args.retry_delay, args.incremental, batch, store).run()
 
 
 @command("backfill", "--lake", "--served", "--first-date", "--last-date")
@@ -224,6 +252,15 @@ def _restore(spark: SparkSession, args: Arguments) -> None:
     LakeWriter(spark, args.lake).restore(args.to_version)
 
 
+@command("erase", "--lake", "--served", "--cutoff", "--output")
+def _erase(spark: SparkSession, args: Arguments) -> None:
+    """Write successors of the lake and the served table without dormant customers, and print where the receipt is."""
+    receipt = erasure.erase_dormant_customers(spark, args.lake, args.served, args.output, args.cutoff)
+    folder = NewFolder(spark, args.output, "receipt-").location
+    receipt.write.parquet(folder)
+    print(folder)
+
+
 @command("removable", "--lake", "--retention")
 def _removable(spark: SparkSession, args: Arguments) -> None:
     """Print the data folders that no retained version shows. Nothing is deleted."""

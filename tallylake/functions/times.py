@@ -58,6 +58,12 @@ def parse_iso_time(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{WALL_CLOCK_PATTERN}{ZONE_PATTERN}\z"), wall_clock - _utc_offset(text))
 
 
+def parse_iso_or_plain_time(text: Column) -> Column:
+    """Like ``parse_iso_time``, but a real ``yyyy-MM-dd HH:mm:ss`` is read too, as UTC."""
+    is_plain = text.rlike(rf"\A{DATE_PATTERN} {HOUR_MINUTE_PATTERN}:[0-5][0-9]\z")
+    return F.when(is_plain, text.try_cast("timestamp_ntz")).otherwise(parse_iso_time(text))
+
+
 def parse_fractional_iso_time(text: Column) -> Column:
     """Like ``parse_iso_time``, but the seconds may have a fraction."""
     wall_clock = F.regexp_extract(text, rf"\A({WALL_CLOCK_PATTERN}(?:\.[0-9]+)?){ZONE_PATTERN}\z", 1)

@@ -5,13 +5,14 @@ of the same customer or merchant, so an outlier cannot vouch for itself. Profile
 that of the whole lake, which keeps a customer's or merchant's first transactions from standing out.
 """
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.cleaning import clean
 from tallylake.operators.skew import broadcast_or_lookup
 from tallylake.schemas import FIELDS
 from tallylake.sources.lake import open_lake
+from tallylake.sources.tables import read_table
 from tallylake.workspace import materialize, new_folder, store
 
 # The whole lake counts in every profile like this many transactions.
@@ -74,3 +75,27 @@ def _time_surprise(lake: Row) -> Column:
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how unusual each clean transaction is, to catch faults that fixed rules miss."""
     return anomaly_scores(clean(open_lake(spark, data_dir).rows()))
+
+
+def review_outcomes(scores: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Set the transactions of each whole ``min_score`` and above against the latest verdict on them, if any."""
+    verdicts = reviews.dropna().groupBy("transaction_id").agg(F.max_by("is_faulty", "review_id").alias("is_faulty"))
+    bands = scores.join(verdicts, "transaction_id", "left").groupBy(F.floor("anomaly_score").alias("min_score"))
+    # Scores are logarithms, so there are only some dozens of bands to put in order.
+    from_top = Window.orderBy(F.desc("min_score"))
+    counts = {"flagged": F.count("*"), "reviewed": F.count("is_faulty"), "faulty": F.count_if("is_faulty")}
+    return bands.agg(*(F.sum(count).over(from_top).alias(name) for name, count in counts.items())).withColumns(
+        {
+            "precision": F.try_divide("faulty", "reviewed"),
+            "recall": F.try_divide("faulty", F.max("faulty").over(Window.partitionBy())),
+        }
+    )
+
+
+def anomaly_review_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many transactions each anomaly threshold flags, and how well that agrees with the checked receipts.
+
+    The last decided review of an id counts. Faulty transactions are checked more often than others, so
+    ``precision`` compares thresholds with each other but overstates the share of faults among all that are flagged.
+    """
+    return review_outcomes(transaction_anomaly_scores(spark, data_dir), read_table(spark, data_dir, "txn_reviews"))

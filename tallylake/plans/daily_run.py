@@ -1,29 +1,38 @@
-"""The daily run: ingest the deliveries, load the totals, report the history."""
+"""The daily run: ingest the deliveries, load the totals, hand them to the keyed store, report the history."""
 
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallylake.functions.times import transaction_date
+from tallylake.plans.export import ingest_export
 from tallylake.plans.ingest import IngestReport, ingest_files
+from tallylake.plans.publishing import KeyedStore, TableStore, publish_changes
 from tallylake.plans.refresh import keep_current
 from tallylake.plans.serving import LoadReport, load_totals
-from tallylake.plans.working_copies import working_lake, working_served
+from tallylake.plans.working_copies import working_served
 from tallylake.reports.history import report_history
+from tallylake.schemas import TOTAL_KEY
+from tallylake.sources.csv_export import write_export
 from tallylake.sources.deliveries import file_ids, open_deliveries
+from tallylake.sources.files import Folder
 from tallylake.sources.lake import open_lake
 from tallylake.sources.lake_writer import LakeWriter
 from tallylake.sources.served import ServedTable
+from tallylake.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
 # How often a failed task is tried again, and after what pause.
 RETRIES = 2
 RETRY_DELAY = timedelta(minutes=2)
+SHORT_RETRY_DELAY = timedelta(seconds=1)
 
 Result = TypeVar("Result")
 
@@ -41,6 +50,8 @@ class DailyRun:
     """The tasks of one run. Each starts from stored state alone, so any of them can be repeated.
 
     An ``incremental`` run applies the new commits to the served totals instead of recomputing them all.
+    A ``batch`` of rows is first exported to the location of the deliveries, and ingested from there as
+    one version. With a ``store``, the new and changed totals are handed over to it after the load.
     """
 
     spark: SparkSession
@@ -49,9 +60,16 @@ class DailyRun:
     served_root: str
     retry_delay: timedelta = RETRY_DELAY
     incremental: bool = False
+    batch: DataFrame | None = None
+    store: KeyedStore | None = None
+
+    def export(self) -> str:
+        return write_export(self.batch, self.deliveries_location)
 
     def ingest(self) -> IngestReport:
         lake = LakeWriter(self.spark, self.lake_root)
+        if self.batch is not None:
+            return ingest_export(self.deliveries_location, lake)
         return ingest_files(open_deliveries(self.spark, self.deliveries_location, file_ids(lake.sources)), lake)
 
     def load(self) -> LoadReport:
@@ -60,13 +78,23 @@ class DailyRun:
     def refresh(self) -> list[int]:
         return keep_current(open_lake(self.spark, self.lake_root), self.served_root)
 
+    def publish(self) -> DataFrame:
+        return publish_changes(ServedTable(self.spark, self.served_root), self.store)
+
     def history(self) -> tuple[int, int]:
         return report_history(open_lake(self.spark, self.lake_root))
 
-    def run(self) -> None:
-        """Run the tasks in order, and stop at the first one that keeps failing."""
-        for task in (self.ingest, self.refresh if self.incremental else self.load, self.history):
-            run_task(task.__name__, task, self.retry_delay)
+    def run(self) -> dict[str, Any]:
+        """Run the tasks in order and return their results by name; stop at the first one that keeps failing."""
+        is_wanted = {
+            self.export: self.batch is not None,
+            self.ingest: True,
+            self.load: not self.incremental,
+            self.refresh: self.incremental,
+            self.publish: self.store is not None,
+            self.history: True,
+        }
+        return {task.__name__: run_task(task.__name__, task, self.retry_delay) for task in is_wanted if is_wanted[task]}
 
 
 def run_task(name: str, task: Callable[[], Result], retry_delay: timedelta = RETRY_DELAY) -> Result:
@@ -85,8 +113,8 @@ def run_task(name: str, task: Callable[[], Result], retry_delay: timedelta = RET
 
 def working_run(spark: SparkSession, data_dir: str) -> DailyRun:
     """A run that takes a data folder's deliveries into working copies of its lake and served table."""
-    lake, served = working_lake(spark, data_dir), working_served(spark, data_dir)
-    return DailyRun(spark, data_dir, lake.root, served.root, retry_delay=timedelta(seconds=1))
+    lake = LakeWriter.continuing(open_lake(spark, data_dir).with_row_counts(), new_folder(spark, "lake"))
+    return DailyRun(spark, data_dir, lake.root, working_served(spark, data_dir).root, SHORT_RETRY_DELAY)
 
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +122,34 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     run = working_run(spark, data_dir)
     run.run()
     return ServedTable(spark, run.served_root).read()
+
+
+def daily_run_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a day without deliveries and then one with them, and return what each hands to the keyed store.
+
+    A copy of the folder's served totals stands in for the store. Only keys that it lacks, or holds with
+    another value, are sent.
+    """
+    store = TableStore(spark, working_served(spark, data_dir).root)
+    run = replace(working_run(spark, data_dir), served_root=new_folder(spark, "served"), store=store)
+    empty_inbox = Folder(spark, new_folder(spark, "inbox"))
+    empty_inbox.create()
+    first, second = (
+        replace(run, deliveries_location=inbox).run()["publish"].select(F.lit(number).alias("run_no"), "*")
+        for number, inbox in enumerate([empty_inbox.location, data_dir], 1)
+    )
+    return first.union(second)
+
+
+def export_ingest_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the current rows through real CSV files into a new lake and served table, on two days running.
+
+    The second day's batch is the newest version, and the first day's all before it. ``lake_rows`` counts the
+    new lake's rows of each served key before cleaning.
+    """
+    source = open_lake(spark, data_dir)
+    run = DailyRun(spark, *(new_folder(spark, name) for name in ("inbox", "lake", "served")), SHORT_RETRY_DELAY)
+    for commits in (source.visible_commits()[:-1], source.visible_commits()[-1:]):
+        replace(run, batch=source.rows_written(commits)).run()
+    raw = open_lake(spark, run.lake_root).rows().groupBy("customer_id", transaction_date())
+    return ServedTable(spark, run.served_root).read().join(raw.agg(F.count("*").alias("lake_rows")), list(TOTAL_KEY))

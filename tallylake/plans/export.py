@@ -1,15 +1,41 @@
-"""Writing CSV in the delivery format: exports of the lake, and batches for load tests."""
+"""Exports in the delivery format: of the lake, of batches for load tests, and their way back into a lake."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.plans.ingest import IngestReport
 from tallylake.sources.csv_export import read_export, write_export
+from tallylake.sources.csv_files import listed_file_ids
+from tallylake.sources.deliveries import file_ids, file_sources
 from tallylake.sources.lake import open_lake
+from tallylake.sources.lake_writer import LakeWriter
 from tallylake.sources.synthetic import synthetic_transactions
 from tallylake.sources.tables import read_table
 from tallylake.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
+
+def ingest_export(location: str, lake: LakeWriter) -> IngestReport:
+    """Append the current export at ``location`` as one version, unless the lake has taken it in already.
+
+    Unlike a delivery, an export may hold line breaks in its cells, and amounts that are not finite. A location
+    without any CSV file is an error.
+    """
+    files = listed_file_ids(lake.spark, location)
+    if not files:
+        raise FileNotFoundError(f"no CSV file at {location}")
+    taken_in = files & file_ids(lake.sources)
+    if taken_in == files:
+        return IngestReport([], 0, {})
+    if taken_in:
+        raise ValueError(f"{len(taken_in)} of the {len(files)} files at {location} were ingested on their own already")
+    commit = lake.append(read_export(lake.spark, location), sources=file_sources(files))
+    log.info("appended %d rows from %d files", commit.num_output_rows, len(files))
+    return IngestReport([commit], commit.num_output_rows, {})
+
 
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the lake's current rows as CSV and return them as they read back."""

@@ -1,10 +1,10 @@
 """Taking deliveries into the lake: strictly, leniently, with new columns, or as a full reload."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,15 +17,15 @@ from tallylake.sources.deliveries import (
     STORED,
     Deliveries,
     file_ids,
-    file_source,
+    file_sources,
     in_files,
     names_are_distinct,
     open_deliveries,
     unknown_names,
 )
-from tallylake.sources.lake import APPEND, Commit
+from tallylake.sources.lake import APPEND, Commit, widening
 from tallylake.sources.lake_writer import RESERVED_NAMES, LakeWriter, Staged
-from tallylake.workspace import collect_metadata, metadata_table, new_folder
+from tallylake.workspace import collect_metadata, metadata_table, new_folder, stash
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ TAKEN_NAME_PREFIX = "delivered_"
 
 @dataclass(frozen=True)
 class IngestReport:
-    """The commits that a strict ingest made, the lines it read, and the verdict on each refused file."""
+    """The commits that an ingest of whole files made, the lines it read, and the verdict on each refused file."""
 
     commits: list[Commit]
     lines_read: int
@@ -51,27 +51,40 @@ def ingest_files(deliveries: Deliveries, lake: LakeWriter) -> IngestReport:
     """Append each faultless file as one version, in order of arrival, and refuse the others whole.
 
     Files that the lake's history lists already are skipped, so the job can be repeated after a stop.
-    The rows of all accepted files are written in one pass and then committed file by file.
+    Every line is parsed once, into a stored table from which the files are both judged and appended.
     """
     pending = deliveries.without(file_ids(lake.sources))
-    files = sorted(collect_metadata(judge_files(pending), "files"), key=lambda file: (file.arrived_at, file.file_id))
-    accepted = [file.file_id for file in files if file.verdict == ACCEPTED]
-    refused = [file for file in files if file.verdict != ACCEPTED]
-    for file in refused:
-        log.warning("refused %s: %s", file.file_name, file.verdict)
-
-    commits = []
-    if accepted:
-        numbering = [{"file_id": file, "batch_version": n} for n, file in enumerate(accepted, lake.next_version)]
-        versions = F.broadcast(metadata_table(lake.spark, numbering, NUMBERING_SCHEMA))
-        rows = pending.good_rows(accepted).select("file_id", *FIELDS)
-        staged = lake.stage_versions(rows.join(versions, "file_id"))
-        for file in accepted:
-            commits.append(lake.commit(staged.get(lake.next_version, Staged()), APPEND, sources=[file_source(file)]))
+    parsed = stash(pending.parsed.select(*LINE_PLACE, "status", *FIELDS), "parsed")
+    files = in_arrival_order(judge_files(pending, parsed))
+    accepted = {file.file_id: () for file in files if file.verdict == ACCEPTED}
+    commits = append_by_file(parsed.select("file_id", *FIELDS), accepted, lake)
+    return report_ingest(commits, files, {file.file_id: file.verdict for file in files if file.verdict != ACCEPTED})
 
+
+def in_arrival_order(files: DataFrame) -> list[Row]:
+    return sorted(collect_metadata(files, "files"), key=lambda file: (file.arrived_at, file.file_id))
+
+
+def append_by_file(rows: DataFrame, files: Mapping[int, Sequence[T.StructField]], lake: LakeWriter) -> list[Commit]:
+    """Write the rows of some files in one pass, then commit each file as a version, with the columns that it adds."""
+    if not files:
+        return []
+    numbering = [{"file_id": file, "batch_version": n} for n, file in enumerate(files, lake.next_version)]
+    versions = F.broadcast(metadata_table(lake.spark, numbering, NUMBERING_SCHEMA))
+    staged = lake.stage_versions(rows.join(versions, "file_id"), [field for added in files.values() for field in added])
+    return [
+        lake.commit(staged.get(lake.next_version, Staged()), APPEND, sources=file_sources([file]), **widening(added))
+        for file, added in files.items()
+    ]
+
+
+def report_ingest(commits: list[Commit], files: Sequence[Row], refused: dict[int, str]) -> IngestReport:
+    for file in files:
+        if file.file_id in refused:
+            log.warning("refused %s: %s", file.file_name, refused[file.file_id])
     lines_read = sum(file.data_lines for file in files)
     log.info("read %d lines, appended %d files, refused %d", lines_read, len(commits), len(refused))
-    return IngestReport(commits, lines_read, {file.file_id: file.verdict for file in refused})
+    return IngestReport(commits, lines_read, refused)
 
 
 def open_quarantine(spark: SparkSession, root: str) -> LakeWriter:
@@ -98,7 +111,7 @@ def ingest_lines(deliveries: Deliveries, lake: LakeWriter, quarantine: LakeWrite
     for table, its_lines in ((quarantine, bad_lines), (lake, good_lines)):
         if pending := sorted(delivered - file_ids(table.sources)):
             lines = its_lines(deliveries.parsed.where(in_files(pending)))
-            commit = table.append(lines, sources=list(map(file_source, pending)))
+            commit = table.append(lines, sources=file_sources(pending))
             log.info("appended %d lines to %s", commit.num_output_rows, table.root)
 
 
@@ -113,7 +126,7 @@ def ingest_with_new_columns(deliveries: Deliveries, lake: LakeWriter) -> Commit
     if not files:
         return None
     names = sorted({name for file in files for name in file.unknown})
-    columns = _column_names_for(names)
+    columns = column_names_for(names)
     rows = (
         deliveries.only([file.file_id for file in files])
         .parse(usable, names)
@@ -122,10 +135,12 @@ def ingest_with_new_columns(deliveries: Deliveries, lake: LakeWriter) -> Commit
     )
     added = [column for column in columns if column not in lake.schema().names]
     log.info("widening the lake by %s", added)
-    return lake.append(rows, added, sources=[file_source(file.file_id) for file in files])
+    fields = [T.StructField(column, T.StringType()) for column in added]
+    return lake.append(rows, fields, sources=file_sources(file.file_id for file in files))
 
 
-def _column_names_for(header_names: Sequence[str]) -> list[str]:
+def column_names_for(header_names: Sequence[str]) -> list[str]:
+    """The names under which the lake stores columns that it does not know."""
     columns = []
     for name in header_names:
         column = name
@@ -135,9 +150,15 @@ def _column_names_for(header_names: Sequence[str]) -> list[str]:
     return columns
 
 
-def reload_lake(deliveries: Deliveries, lake: LakeWriter) -> Commit:
-    """Replace the lake's content with the good delivered lines in one commit."""
-    return lake.overwrite(deliveries.good_rows().select("file_id", *FIELDS))
+def reload_lake(deliveries: Deliveries, lake: LakeWriter, allow_no_files: bool = False) -> Commit:
+    """Replace the lake's content with the good delivered lines in one commit.
+
+    Finding no usable file more likely means a wrong location than a wish to empty the lake, and is an error.
+    """
+    files = deliveries.fitting_files()
+    if not files and not allow_no_files:
+        raise FileNotFoundError(f"no delivered file has a fitting header, so {lake.root} is not reloaded")
+    return lake.overwrite(deliveries.good_rows().select("file_id", *FIELDS), sources=file_sources(files))
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +195,7 @@ def versioned_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the lake from the deliveries, and compare the new and the previous version day by day."""
     lake = working_lake(spark, data_dir)
     earlier_commits = lake.visible_commits()
-    reload_lake(open_deliveries(spark, data_dir), lake)
+    reload_lake(open_deliveries(spark, data_dir), lake, allow_no_files=True)
     previous = lake.rows_written(earlier_commits).withColumn("snapshot_name", F.lit("previous"))
     return (
         previous.unionByName(lake.rows().withColumn("snapshot_name", F.lit("new")))

@@ -1,6 +1,5 @@
 """Looking after a lake: copying, rolling back, compacting and expiring versions."""
 
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +10,12 @@ from tallylake.functions.money import from_cents, sum_valid_cents
 from tallylake.functions.times import transaction_date
 from tallylake.operators.joins import join_null_safe
 from tallylake.plans.working_copies import working_lake
+from tallylake.reports.history import FILE_METRICS, report_history, version_sizes
 from tallylake.schemas import FIELDS, extended
 from tallylake.session import SPREAD_SMALL_PARTITIONS, step_defaults
-from tallylake.sources.lake import COMPACT, Commit, Lake, open_lake
+from tallylake.sources.deliveries import file_ids, file_sources
+from tallylake.sources.lake import COMPACT, Commit, Lake, open_lake, stored_rows, written_by
 from tallylake.sources.lake_writer import LakeWriter, Staged
-from tallylake.sources.tables import read_table
 from tallylake.workspace import metadata_table, new_folder
 
 DEFAULT_RETENTION = timedelta(days=7)
@@ -27,7 +27,10 @@ EXPIRY_SCHEMA = extended(T.StructType(), batch_version=T.LongType(), status=T.St
 
 
 def copy_lake(source: Lake, root: str) -> LakeWriter:
-    """Copy every committed version, renumbered from 0, into a new lake, in one pass over the data."""
+    """Copy every committed version, renumbered from 0, into a new lake, in one pass over the data.
+
+    The copy knows which files were taken in, so ingesting into it adds none of them again.
+    """
     numbers = [{"source_version": old, "batch_version": new} for new, old in enumerate(source.versions)]
     renumbered = (
         source.rows_written()
@@ -39,9 +42,9 @@ def copy_lake(source: Lake, root: str) -> LakeWriter:
         {
             "write_mode": commit.write_mode,
             "committed_at": commit.committed_at,
-            "added_columns": commit.added_columns,
             "num_output_rows": source.recorded_row_count([commit]),
-            "sources": [f"{COPY_SOURCE_PREFIX}{commit.batch_version}"],
+            "sources": [f"{COPY_SOURCE_PREFIX}{commit.batch_version}", *file_sources(file_ids(commit.sources))],
+            **widening(commit.added_fields),
         }
         for commit in source.commits
     ]
@@ -64,13 +67,12 @@ def retention_statuses(lake: Lake, retention: timedelta = DEFAULT_RETENTION) ->
 
     The latest version is retained, and so is every one within ``retention`` of the last commit time.
     """
-    if not lake.commits:
-        return {}
-    horizon = max(commit.committed_at for commit in lake.commits) - retention
+    newest = max(filter(None, (commit.committed_at for commit in lake.commits)), default=None)
     statuses, kept, shown = {}, set(), False
     for commit in reversed(lake.commits):
         version = commit.batch_version
-        retained = version == lake.latest_version or commit.committed_at >= horizon
+        is_recent = commit.committed_at is not None and newest - commit.committed_at <= retention
+        retained = version == lake.latest_version or is_recent
         shown = shown or retained
         statuses[version] = RETAINED if retained else NEEDED if shown or version in kept else EXPIRED
         if shown:
@@ -138,16 +140,21 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_null_safe(contents, files, ["transaction_date"])
 
 
-def expire_old_versions(spark: SparkSession, data_dir: str, retention: timedelta = DEFAULT_RETENTION) -> DataFrame:
-    """Apply retention to a full copy of the lake and count each version's rows before and after."""
-    source = open_lake(spark, data_dir)
-    lake = LakeWriter(spark, new_folder(spark, "lake"))
-    staged = lake.stage_versions(read_table(spark, data_dir, "lake_txns"))
-    lake.record(replace(c, external_path=None, **vars(staged.get(c.batch_version, Staged()))) for c in source.commits)
-
+def _copy_under_retention(
+    spark: SparkSession, data_dir: str, retention: timedelta
+) -> tuple[LakeWriter, dict[int, Staged]]:
+    """A full copy of a lake from which the expired data is removed again, and what it held before."""
+    source, lake = open_lake(spark, data_dir), LakeWriter(spark, new_folder(spark, "lake"))
+    staged = lake.stage_versions(stored_rows(source), source.added_fields())
+    lake.mirror(source, staged)
     for folder in removable_folders(lake, retention):
         lake.discard(folder)
+    return lake, staged
+
 
+def expire_old_versions(spark: SparkSession, data_dir: str, retention: timedelta = DEFAULT_RETENTION) -> DataFrame:
+    """Apply retention to a full copy of the lake and count each version's rows before and after."""
+    lake, staged = _copy_under_retention(spark, data_dir, retention)
     statuses = {**dict.fromkeys(staged, UNCOMMITTED), **retention_statuses(lake, retention)}
     before = [
         {"batch_version": version, "status": status, "rows_before": staged.get(version, Staged()).num_output_rows}
@@ -155,3 +162,23 @@ def expire_old_versions(spark: SparkSession, data_dir: str, retention: timedelta
     ]
     after = lake.stored_metrics().select("batch_version", F.col("num_output_rows").alias("rows_after"))
     return metadata_table(spark, before, EXPIRY_SCHEMA).join(after, "batch_version", "left").fillna(0, ["rows_after"])
+
+
+def history_after_retention(spark: SparkSession, data_dir: str, retention: timedelta = DEFAULT_RETENTION) -> DataFrame:
+    """Apply retention to a full copy of the lake and report every commit, deleted or not, from its record.
+
+    No data file is read for the report. ``is_readable`` says whether a retained version shows the commit's rows.
+    """
+    lake = open_lake(spark, _copy_under_retention(spark, data_dir, retention)[0].root)
+    report_history(lake)
+    readable = (version for version, status in retention_statuses(lake, retention).items() if status != EXPIRED)
+    return version_sizes(lake).select(
+        "batch_version",
+        "committed_at",
+        "operation_name",
+        "write_mode",
+        F.col("rows_written").alias("num_output_rows"),
+        "rows_visible",
+        *FILE_METRICS,
+        written_by(lake.commits_of(readable)).alias("is_readable"),
+    )

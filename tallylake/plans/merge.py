@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallylake.operators.cleaning import PAYLOAD, distinct_ids, match_ids
 from tallylake.plans.working_copies import working_lake
 from tallylake.schemas import FIELDS
-from tallylake.sources.deliveries import Deliveries, open_deliveries
+from tallylake.sources.deliveries import Deliveries, file_sources, open_deliveries
 from tallylake.sources.lake import KEPT, Commit
 from tallylake.sources.lake_writer import LakeWriter
 from tallylake.workspace import collect_metadata, materialize
@@ -32,7 +32,8 @@ def insert_new_ids(deliveries: Deliveries, lake: LakeWriter) -> MergeReport:
     """Append, as one version, the first delivered copy of each id that the lake does not show yet."""
     delivered = _one_line_per_id(deliveries, F.min_by)
     rows = delivered.join(_places(delivered, lake.rows()), "transaction_id", "left_anti").select(*FIELDS, "file_id")
-    commit = lake.append(rows, operation_name="MERGE", is_blind_append=False)
+    sources = file_sources(deliveries.fitting_files())
+    commit = lake.append(rows, operation_name="MERGE", is_blind_append=False, sources=sources)
     lines, _ = _tally(delivered)
     inserted = commit.num_output_rows
     return _logged(MergeReport(commit, inserted, replaced=0, skipped=lines - inserted))
@@ -54,6 +55,7 @@ def upsert_by_id(deliveries: Deliveries, lake: LakeWriter) -> MergeReport:
     commit = lake.overwrite(
         others.withColumn("origin", F.lit(KEPT)).unionByName(merged, allowMissingColumns=True),
         operation_name="MERGE",
+        sources=file_sources(deliveries.fitting_files()),
         kept_versions=[holder.batch_version for holder in holders if holder.batch_version not in affected],
     )
     (lines, ids), replaced = _tally(delivered), replaced_ids.count()

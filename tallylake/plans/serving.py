@@ -36,11 +36,10 @@ def load_totals(lake: Lake, served: ServedTable) -> LoadReport:
 
     Totals with a null customer or date cannot be served and are set aside, exact, next to the table.
     """
-    rows = lake.rows()
-    lake_rows = rows.count()
+    lake_rows = lake.row_count()
     log.info("version %s of the lake shows %d rows", lake.latest_version, lake_rows)
 
-    totals = materialize(daily_cents(rows))
+    totals = materialize(daily_cents(lake.rows()))
     servable = totals.where(has_key())
     log_preview(log, "daily totals", in_units(servable).orderBy(*TOTAL_KEY))
 

@@ -1,6 +1,8 @@
 """Previews of results in a job's log."""
 
 import logging
+from collections.abc import Iterable, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +11,12 @@ PREVIEW_ROWS = 20
 
 def log_preview(log: logging.Logger, title: str, rows: DataFrame) -> None:
     """Log the first rows of a result as a table."""
-    table = [rows.columns, *([str(value) for value in row] for row in rows.take(PREVIEW_ROWS))]
+    log_table(log, title, rows.columns, rows.take(PREVIEW_ROWS))
+
+
+def log_table(log: logging.Logger, title: str, columns: Sequence[str], rows: Iterable[Sequence]) -> None:
+    """Log the first of some rows that are at hand already."""
+    table = [columns, *([str(value) for value in row] for row in islice(rows, PREVIEW_ROWS))]
     widths = [max(map(len, column)) for column in zip(*table)]
     lines = (" | ".join(cell.rjust(width) for cell, width in zip(line, widths)) for line in table)
     log.info("%s\n%s", title, "\n".join(lines))

@@ -1,6 +1,8 @@
 """Checks of delivered files: would the lake accept them, and what types do their columns have?"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.csv_cells import PLAIN_DECIMAL_PATTERN, cell_text
@@ -22,10 +24,13 @@ ACCEPTED = "accepted"
 WHOLE_NUMBER, FRACTION, TIME, TEXT = 1, 2, 4, 8
 
 
-def judge_files(deliveries: Deliveries) -> DataFrame:
-    """One ``verdict`` per file, with the header names and the lines that stand in its way."""
-    is_bad = F.col("status") != STORED
-    per_file = deliveries.parsed.groupBy("file_id").agg(
+def judge_files(deliveries: Deliveries, parsed: DataFrame | None = None) -> DataFrame:
+    """One ``verdict`` per file, with the header names and the lines that stand in its way.
+
+    ``parsed`` is a stored copy of the parsed lines, if there is one.
+    """
+    lines, is_bad = deliveries.parsed if parsed is None else parsed, F.col("status") != STORED
+    per_file = lines.groupBy("file_id").agg(
         F.count("*").alias("data_lines"),
         F.count_if(is_bad).alias("bad_lines"),
         F.min(F.when(is_bad, F.col("line_id"))).alias("first_bad_line_id"),
@@ -56,38 +61,44 @@ def judge_files(deliveries: Deliveries) -> DataFrame:
     )
 
 
-def infer_types(deliveries: Deliveries) -> DataFrame:
-    """The narrowest type that fits every filled cell, for each column of each file."""
+def column_types(deliveries: Deliveries, parse_time: Callable[[Column], Column] = parse_iso_time) -> DataFrame:
+    """For each ``file_id`` and ``position``: ``all_cells``, ``filled_cells``, and the narrowest ``type`` of those.
+
+    The type is null if no cell is filled. The lines that lack their header's shape count under a null position.
+    """
     text = F.col("text")
-    kind = (
+    kinds = F.bit_or(
         F.when(text.isNull(), 0)
         .when(text.rlike(PLAIN_DECIMAL_PATTERN), F.when(text.contains("."), FRACTION).otherwise(WHOLE_NUMBER))
-        .when(parse_iso_time(text).isNotNull(), TIME)
+        .when(parse_time(text).isNotNull(), TIME)
         .otherwise(TEXT)
     )
-    per_column = (
+    narrowest = (
+        F.when(kinds == WHOLE_NUMBER, "int")
+        .when(kinds.isin(FRACTION, FRACTION | WHOLE_NUMBER), "double")
+        .when(kinds == TIME, "timestamp")
+        .when(kinds != 0, "string")
+    )
+    return (
         deliveries.cells()
         .select("file_id", F.posexplode_outer("cells").alias("position", "cell"))
         .withColumn("text", cell_text(F.col("cell")))
         .groupBy("file_id", "position")
-        .agg(F.bit_or(kind).alias("kinds"), F.count(text).alias("filled_cells"), F.count("*").alias("all_cells"))
-    )
-    kinds = F.col("kinds")
-    inferred = (
-        F.when(kinds == WHOLE_NUMBER, "int")
-        .when(kinds.isin(FRACTION, FRACTION | WHOLE_NUMBER), "double")
-        .when(kinds == TIME, "timestamp")
-        .otherwise("string")
+        .agg(F.count("*").alias("all_cells"), F.count(text).alias("filled_cells"), narrowest.alias("type"))
     )
+
+
+def infer_types(deliveries: Deliveries) -> DataFrame:
+    """The narrowest type that fits every filled cell, for each column of each file."""
     columns = deliveries.files.select("file_id", F.posexplode(header_names()).alias("position", "column_name"))
     return (
-        columns.join(per_column, ["file_id", "position"], "left")
+        columns.join(column_types(deliveries), ["file_id", "position"], "left")
         .fillna(0, ["filled_cells", "all_cells"])
         .select(
             "file_id",
             (F.col("position") + 1).alias("column_no"),
             "column_name",
-            inferred.alias("inferred_type"),
+            F.coalesce("type", F.lit("string")).alias("inferred_type"),
             "filled_cells",
             (F.col("all_cells") - F.col("filled_cells")).alias("null_cells"),
         )

@@ -2,52 +2,66 @@
 
 import logging
 from functools import reduce
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallylake.preview import log_preview
-from tallylake.schemas import FIELDS
-from tallylake.sources.lake import Lake, open_lake
+from tallylake.preview import log_table
+from tallylake.schemas import FIELDS, extended
+from tallylake.sources.lake import Lake, open_lake, written_by
+from tallylake.workspace import metadata_table
 
 log = logging.getLogger(__name__)
 
 COMMIT_COLUMNS = ("committed_at", "operation_name", "write_mode", "read_version", "is_blind_append")
+FILE_METRICS = ("num_files", "num_output_bytes")
+COUNT_SCHEMA = extended(T.StructType(), batch_version=T.LongType(), rows=T.LongType())
 
 
 def report_history(lake: Lake) -> tuple[int, int]:
-    """Log the newest commits, and log and return the row counts of the first and the current version."""
-    history = lake.history().select("batch_version", *COMMIT_COLUMNS)
-    log_preview(log, "history of the lake", history.orderBy(F.desc("batch_version")))
-    first_rows = lake.as_of(lake.versions[0]).rows().count() if lake.commits else 0
-    current_rows = lake.rows().count()
+    """Log the newest commits, and log and return the row counts of the first and the current version.
+
+    The counts come from the commit records, so they outlive the data of an expired version.
+    """
+    lake = lake.with_row_counts()
+    columns = ("batch_version", *COMMIT_COLUMNS, "num_output_rows", *FILE_METRICS)
+    log_table(log, "history of the lake", columns, map(attrgetter(*columns), reversed(lake.commits)))
+    first_rows, current_rows = lake.as_of(lake.versions[0]).row_count() if lake.commits else 0, lake.row_count()
     log.info("the first version shows %d rows, the current one %d", first_rows, current_rows)
     return first_rows, current_rows
 
 
 def version_sizes(lake: Lake, count_ids: bool = False) -> DataFrame:
-    """The history, newest first, with the rows each commit wrote and the rows its version shows.
+    """The history, newest first, with the rows each commit wrote and shows, and its files and bytes if recorded.
 
-    ``count_ids`` adds the distinct ids that each version shows. An id is counted at the commit that
-    first brings it after an Overwrite, so one pass serves all versions.
+    Only commits without a recorded count are read. ``count_ids`` adds the distinct ids that each version
+    shows, or null once some of its data has expired. An id is counted at the commit that first brings it
+    after an Overwrite, so one pass serves all versions.
     """
-    rows = lake.rows_written()
-    written = rows.groupBy("batch_version").agg(F.count("*").alias("rows"))
-    sizes = lake.per_commit(written, *COMMIT_COLUMNS, "visible_from")
+    recorded = [{"batch_version": c.batch_version, "rows": lake.recorded_row_count([c])} for c in lake.commits]
+    written = metadata_table(lake.spark, (record for record in recorded if record["rows"] is not None), COUNT_SCHEMA)
+    if uncounted := lake.commits_of(record["batch_version"] for record in recorded if record["rows"] is None):
+        written = written.union(lake.rows_written(uncounted).groupBy("batch_version").count())
+    sizes = lake.per_commit(written, *COMMIT_COLUMNS, *FILE_METRICS, "visible_from")
     shown = Window.partitionBy("visible_from").orderBy("batch_version")
-    counts = {"rows_written": F.col("rows"), "rows_visible": F.sum("rows").over(shown)}
+    counts = {"rows_written": F.zeroifnull("rows"), "rows_visible": F.zeroifnull(F.sum("rows").over(shown))}
     if count_ids:
+        there = {commit.batch_version for commit in lake.unexpired_commits()}
+        readable = [commit for commit in lake.commits if there >= {commit.batch_version, *commit.kept_versions}]
         new_ids = (
-            lake.with_commit(rows, "visible_from")
+            lake.with_commit(lake.rows_written(readable), "visible_from")
             .groupBy("visible_from", "transaction_id")
             .agg(F.min("batch_version").alias("batch_version"))
             .groupBy("batch_version")
             .agg(F.count("*").alias("new_ids"))
         )
         sizes = sizes.join(new_ids, "batch_version", "left")
-        counts["ids_visible"] = F.sum("new_ids").over(shown)
-    filled = (F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items())
-    return sizes.select("batch_version", *COMMIT_COLUMNS, *filled).orderBy(F.desc("batch_version"))
+        is_whole = F.bool_and(written_by(readable)).over(shown)
+        counts["ids_visible"] = F.when(is_whole, F.zeroifnull(F.sum("new_ids").over(shown)))
+    counted = (count.alias(name) for name, count in counts.items())
+    return sizes.select("batch_version", *COMMIT_COLUMNS, *counted, *FILE_METRICS).orderBy(F.desc("batch_version"))
 
 
 def snapshots(lake: Lake, versions: list[int]) -> DataFrame:
@@ -83,17 +97,20 @@ def change_feed(lake: Lake) -> DataFrame:
 
 
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the lake's commits, newest first, with their row counts. Only the version column is read."""
+    """List the lake's commits, newest first, with their rows, files and bytes.
+
+    A lake's own records hold all of these. A data folder has none, so its rows are counted from the version
+    column, and its files and bytes are null.
+    """
     return version_sizes(open_lake(spark, data_dir))
 
 
 def time_travel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the commits with the rows and ids each shows, beside the first and the current row count."""
-    lake = open_lake(spark, data_dir)
-    first_rows, current_rows = report_history(lake)
-    return version_sizes(lake, count_ids=True).withColumns(
-        {"first_version_rows": F.lit(first_rows).cast("long"), "current_rows": F.lit(current_rows).cast("long")}
-    )
+    lake = open_lake(spark, data_dir).with_row_counts()
+    first_rows, current_rows = (F.lit(count).cast("long") for count in report_history(lake))
+    sizes = version_sizes(lake, count_ids=True).drop(*FILE_METRICS)
+    return sizes.withColumns({"first_version_rows": first_rows, "current_rows": current_rows})
 
 
 def snapshot_current(spark: SparkSession, data_dir: str) -> DataFrame:

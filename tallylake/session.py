@@ -22,8 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# For writing one folder per date. Every file takes time however small it is, so small dates are spread
-# over all cores instead of being merged into one task.
+# For writing one folder per date or version. Every file takes time however small it is, so small ones are
+# spread over all cores instead of being merged into one task.
 SPREAD_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
 

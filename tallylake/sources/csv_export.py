@@ -36,6 +36,10 @@ def write_export(rows: DataFrame, location: str) -> str:
     return folder
 
 
+def holds_exports(spark: SparkSession, location: str) -> bool:
+    return bool(_export_names(Folder(spark, location)))
+
+
 def current_export(spark: SparkSession, location: str) -> str:
     """The folder of the newest complete export."""
     folder = Folder(spark, location)

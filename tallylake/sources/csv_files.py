@@ -12,16 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.operators.skew import broadcast_or_lookup
+from tallylake.sources.csv_export import current_export, holds_exports
 from tallylake.sources.files import Entry, Folder, escape_glob
 from tallylake.sources.tables import TABLE_SCHEMAS
 from tallylake.sources.text_lines import read_numbered_lines
 from tallylake.workspace import materialize, metadata_table
 
+CSV_FILES = "[^._]*.csv"
+
 
 def land_csv_files(spark: SparkSession, location: str, skip: Collection[int] = ()) -> tuple[DataFrame, DataFrame]:
     """One CSV file, or the ``*.csv`` files of a folder, in the form of ``landing_files`` and ``landing_lines``.
 
-    A file arrived when it was last modified. Files with the ids in ``skip`` are not read.
+    An export location stands for its current export. A file arrived when it was last modified.
+    Files with the ids in ``skip`` are not read.
     """
     file_schema, line_schema = (StructType.fromDDL(TABLE_SCHEMAS[name]) for name in ("landing_files", "landing_lines"))
     folder, entries = _list_files(spark, location)
@@ -42,6 +46,11 @@ def land_csv_files(spark: SparkSession, location: str, skip: Collection[int] = (
     )
 
 
+def listed_file_ids(spark: SparkSession, location: str) -> set[int]:
+    """The ids of the files that ``land_csv_files`` would read."""
+    return set(map(_file_id, _list_files(spark, location)[1]))
+
+
 def _list_files(spark: SparkSession, location: str) -> tuple[str, Sequence[Entry]]:
     place = Folder(spark, location)
     if not place.exists():
@@ -49,7 +58,11 @@ def _list_files(spark: SparkSession, location: str) -> tuple[str, Sequence[Entry
     if place.is_file():
         parent, _, name = place.location.rpartition("/")
         return parent or ".", Folder(spark, parent or ".").entries(escape_glob(name))
-    return place.location, place.entries("[^._]*.csv")
+    if holds_exports(spark, location):
+        if place.names(CSV_FILES):
+            raise ValueError(f"{location} holds both exports and other CSV files")
+        place = Folder(spark, current_export(spark, location))
+    return place.location, place.entries(CSV_FILES)
 
 
 def _file_id(entry: Entry) -> int:

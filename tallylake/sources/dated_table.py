@@ -32,13 +32,15 @@ class Manifest:
 
     ``folders`` maps each written date to the write that holds it, or to ``None`` once the date is
     emptied. All other dates are read from ``base_path``, a table that this one took over.
-    ``progress`` is the writing job's own bookmark, such as the last version it applied.
+    ``progress`` is the writing job's own bookmark, such as the last version it applied. ``offers`` has,
+    for each date whose last change was an upsert, a digest of the rows that were offered for it.
     """
 
     columns: Sequence[str] = ()
     base_path: str | None = None
     folders: dict[str, str | None] = field(default_factory=dict)
     progress: int | None = None
+    offers: dict[str, str] = field(default_factory=dict)
 
 
 class DatedTable:
@@ -108,23 +110,43 @@ class DatedTable:
     def upsert(self, rows: DataFrame, progress: int | None = None) -> None:
         """Insert ``rows``, one per key, in place of stored rows with the same keys.
 
-        The rows are read twice, so materialize them first if they are costly.
+        A date that is offered the same rows as the last time is neither read nor written. The rows are
+        read twice, so materialize them first if they are costly.
         """
-        offered = conform(rows, self.schema).withColumn("_is_new", F.lit(True))
-        stored = self.read(self.dates_of(rows)).withColumn("_is_new", F.lit(False))
+        rows = conform(rows, self.schema)
+        offers = self._digests(rows)
+        unchanged = {day for day, _ in offers.items() & self.manifest.offers.items()}
+        offered = rows.where(~self._on(unchanged).eqNullSafe(True)).withColumn("_is_new", F.lit(True))
+        stored = self.read(offers.keys() - unchanged).withColumn("_is_new", F.lit(False))
         values = (F.max_by(name, "_is_new").alias(name) for name in self.schema.names if name not in self.key)
         merged = stored.unionByName(offered).groupBy(*self.key).agg(*values, F.count_if("_is_new").alias("_offers"))
         is_single = F.when(F.col("_offers") > 1, F.raise_error("a key comes twice")).otherwise(True)
-        self.replace_dates(merged.where(is_single).drop("_offers"), progress=progress)
+        manifest = self._with_dates(merged.where(is_single).drop("_offers"), (), progress)
+        self.publish(replace(manifest, offers=manifest.offers | offers))
+
+    def _digests(self, rows: DataFrame) -> dict[str, str]:
+        """For each date among ``rows``, their count and the sum of their hashes, which no order of them changes."""
+        row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20, 0)")
+        dated = rows.dropna(subset=[self.date_column]).groupBy(F.col(self.date_column).cast("string"))
+        return dict(collect_metadata(dated.agg(F.concat_ws("/", F.count("*"), F.sum(row_hash))), "dates"))
 
     def replace_dates(self, rows: DataFrame, dates: Collection[str] = (), progress: int | None = None) -> None:
         """Make ``rows`` the whole content of their dates, and empty the other ones of ``dates``."""
+        self.publish(self._with_dates(rows, dates, progress))
+
+    def _with_dates(self, rows: DataFrame, dates: Collection[str], progress: int | None) -> Manifest:
+        """Write what ``replace_dates`` is given, and return the manifest that would show it."""
         if self.manifest.columns != self.schema.names:
             raise SchemaMismatchError(f"{self.root} is kept by another job, with the columns {self.manifest.columns}")
         folder = self._write(conform(rows, self.schema))
         filled = {name.split("=")[1]: folder.name for name in folder.names(f"{self.date_column}=*")}
-        folders = {**self.manifest.folders, **dict.fromkeys(dates), **filled}
-        self.publish(replace(self.manifest, folders=folders, progress=self.progress if progress is None else progress))
+        changed = {**dict.fromkeys(dates), **filled}
+        return replace(
+            self.manifest,
+            folders=self.manifest.folders | changed,
+            progress=self.progress if progress is None else progress,
+            offers={day: digest for day, digest in self.manifest.offers.items() if day not in changed},
+        )
 
     def _write(self, rows: DataFrame) -> NewFolder:
         required = (self.date_column, *self.lookup_columns)

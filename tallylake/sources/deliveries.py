@@ -4,7 +4,7 @@ Deliveries come as CSV files, or already landed in the tables ``landing_files``
 Either way the lines of a large file are spread over many tasks.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -19,14 +19,15 @@ from tallylake.operators.skew import HotKeys, find_hot_keys, lookup
 from tallylake.schemas import HEADER_NAMES
 from tallylake.sources.csv_files import land_csv_files
 from tallylake.sources.tables import has_table, read_table, stream_table
+from tallylake.workspace import collect_metadata
 
 STORED = "stored"
 FILE_SOURCE_PREFIX = "file:"
 
 
-def file_source(file_id: int) -> str:
-    """The name under which a commit records that it took in a file."""
-    return f"{FILE_SOURCE_PREFIX}{file_id}"
+def file_sources(ids: Iterable[int]) -> list[str]:
+    """The names under which a commit records that it took in these files."""
+    return [f"{FILE_SOURCE_PREFIX}{file_id}" for file_id in sorted(ids)]
 
 
 def file_ids(sources: Collection[str]) -> set[int]:
@@ -81,14 +82,21 @@ class Deliveries:
         lowered = F.when(header_names().isNotNull(), F.split(F.lower("header_line"), ","))
         return self.files.withColumn("column_names", lowered)
 
+    def fitting_files(self) -> list[int]:
+        """The files from which ``good_rows`` come."""
+        return [row.file_id for row in collect_metadata(self.headers().where(header_fits()).select("file_id"), "files")]
+
     def cells(self, **per_file: Column) -> DataFrame:
         """The non-blank lines beside their files. ``cells`` is null unless the line has its header's shape.
 
-        ``per_file`` are further columns derived from ``headers()``, worked out once for each file.
+        ``per_file`` are further columns derived from ``headers()``, worked out once for each file. A batch
+        job leaves the lines of a file that is not listed for a later run; a stream sees them only once, and
+        so keeps them.
         """
         files = self.headers().withColumns({"width": F.array_size("column_names"), **per_file}).drop("column_names")
         lines, hot = self.lines.where(~is_blank(F.col("raw_line"))), self.hot_files
-        beside_files = lines.join(F.broadcast(files), "file_id") if hot is None else lookup(lines, files, hot)
+        how = "left" if lines.isStreaming else "inner"
+        beside_files = lines.join(F.broadcast(files), "file_id", how) if hot is None else lookup(lines, files, hot, how)
         split = beside_files.withColumn("cells", split_cells(F.col("raw_line")))
         return split.withColumn("cells", F.when(F.array_size("cells") == F.col("width"), F.col("cells")))
 
@@ -96,7 +104,7 @@ class Deliveries:
         """Every non-blank line with its ``status`` and the five transaction fields.
 
         The status is ``stored`` for a well-formed line under a usable header, else the first fault:
-        ``bad_header``, ``bad_shape``, ``bad_amount``, ``bad_timestamp``.
+        ``unlisted_file``, ``bad_header``, ``bad_shape``, ``bad_amount``, ``bad_timestamp``.
         The cells under ``further_names`` are returned as the array ``further_cells``.
         """
         further = {f"further_{index}": name for index, name in enumerate(further_names)}
@@ -111,7 +119,8 @@ class Deliveries:
             .withColumns({"number": parse_decimal(F.col("amount")), "txn_ts": parse_iso_time(F.col("timestamp"))})
         )
         status = (
-            F.when(~F.col("is_usable"), "bad_header")
+            F.when(F.col("is_usable").isNull(), "unlisted_file")
+            .when(~F.col("is_usable"), "bad_header")
             .when(F.col("cells").isNull(), "bad_shape")
             .when(F.col("amount").isNotNull() & F.col("number").isNull(), "bad_amount")
             .when(F.col("timestamp").isNotNull() & F.col("txn_ts").isNull(), "bad_timestamp")
@@ -140,7 +149,7 @@ class Deliveries:
 
 
 def open_deliveries(spark: SparkSession, location: str, skip: Collection[int] = ()) -> Deliveries:
-    """Open a CSV file, a folder of them or a folder of landing tables, without the files in ``skip``."""
+    """Open a CSV file, a folder of them, an export or a folder of landing tables, without the files in ``skip``."""
     if has_table(spark, location, "landing_files"):
         files, lines = (read_table(spark, location, name) for name in ("landing_files", "landing_lines"))
     else:
@@ -150,5 +159,5 @@ def open_deliveries(spark: SparkSession, location: str, skip: Collection[int] =
 
 
 def stream_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
-    """The landed lines as a stream. A file must be listed in ``landing_files`` before its lines land."""
+    """The landed lines as a stream. Those that land before their file is listed count as bad lines."""
     return replace(open_deliveries(spark, data_dir), lines=stream_table(spark, data_dir, "landing_lines"))

@@ -49,6 +49,7 @@ COMMIT_SCHEMA = extended(
     num_removed_rows=T.LongType(),
     sources=T.ArrayType(T.StringType()),
     added_columns=T.ArrayType(T.StringType()),
+    added_types=T.ArrayType(T.StringType()),
     data_folder=T.StringType(),
     external_path=T.StringType(),
     kept_versions=T.ArrayType(T.LongType()),
@@ -69,14 +70,15 @@ class Commit:
     """One record of the history.
 
     ``sources`` name the inputs that the commit took in, which lets a repeated job skip them.
-    ``added_columns`` are the text columns by which it widened the table. Its files, if any, are in
-    ``data_folder`` below the lake's root or at ``external_path`` outside it. An Overwrite may also
-    take over the files of the earlier ``kept_versions`` instead of writing their rows again. The
-    metrics describe a commit's own files, and are ``None`` where they are not known.
+    ``added_columns`` are those by which it widened the table, and are text unless ``added_types``
+    says otherwise. Its files, if any, are in ``data_folder`` below the lake's root or at
+    ``external_path`` outside it. An Overwrite may also take over the files of the earlier
+    ``kept_versions`` instead of writing their rows again. The metrics describe a commit's own files.
+    They are ``None`` where they are not known, as the time of an imported commit may be.
     """
 
     batch_version: int
-    committed_at: datetime
+    committed_at: datetime | None
     operation_name: str
     write_mode: str
     partition_by: Sequence[str]
@@ -88,6 +90,7 @@ class Commit:
     num_removed_rows: int | None = None
     sources: Sequence[str] = ()
     added_columns: Sequence[str] = ()
+    added_types: Sequence[str] | None = None
     data_folder: str | None = None
     external_path: str | None = None
     kept_versions: Sequence[int] = ()
@@ -97,6 +100,19 @@ class Commit:
     def overwrites(self) -> bool:
         return self.write_mode == OVERWRITE
 
+    @property
+    def added_fields(self) -> list[T.StructField]:
+        kinds = self.added_types or ["string"] * len(self.added_columns)
+        return [T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in zip(self.added_columns, kinds)]
+
+
+def widening(fields: Sequence[T.StructField]) -> dict[str, list[str]]:
+    """The ``Commit`` fields that record new columns."""
+    return {
+        "added_columns": [field.name for field in fields],
+        "added_types": [field.dataType.simpleString() for field in fields],
+    }
+
 
 def written_by(commits: Sequence[Commit]) -> Column:
     """The filter on ``batch_version`` that selects the rows of these commits, as a pushable range."""
@@ -148,7 +164,8 @@ class Lake:
 
     def at_time(self, moment: datetime) -> "Lake":
         """The lake at the highest version committed at or before a UTC moment; empty without one."""
-        return self._up_to(max((c.batch_version for c in self.commits if c.committed_at <= moment), default=None))
+        known = (c.batch_version for c in self.commits if c.committed_at and c.committed_at <= moment)
+        return self._up_to(max(known, default=None))
 
     def before_time(self, moment: datetime) -> "Lake":
         """The lake at the highest version committed strictly before a UTC moment."""
@@ -158,11 +175,11 @@ class Lake:
         commits = [] if version is None else [c for c in self.commits if c.batch_version <= version]
         return Lake(self.spark, self.root, commits, self.base_schema)
 
-    def ignoring_compactions(self, after: int) -> "Lake":
-        """The same rows at every version, as if the compactions above version ``after`` had written nothing."""
+    def ignoring_compactions(self, after: int | None) -> "Lake":
+        """The same rows at every version, as if the compactions above version ``after``, or all, wrote nothing."""
         commits = (
             replace(commit, write_mode=APPEND, data_folder=None, external_path=None)
-            if commit.operation_name == COMPACT and commit.batch_version > after
+            if commit.operation_name == COMPACT and (after is None or commit.batch_version > after)
             else commit
             for commit in self.commits
         )
@@ -187,10 +204,36 @@ class Lake:
         counts = [holder.num_output_rows for holder in self.holders(commits)]
         return None if None in counts else sum(counts)
 
+    def with_row_counts(self, commits: Sequence[Commit] | None = None) -> "Lake":
+        """The same lake with a ``recorded_row_count`` for these commits, by default all.
+
+        Only the commits of a data folder lack one. They are counted in one scan; no other file is read.
+        """
+        uncounted = [c for c in self.holders(self.commits if commits is None else commits) if c.num_output_rows is None]
+        if not uncounted:
+            return self
+        counts = {commit.batch_version: 0 for commit in uncounted}
+        counts.update(collect_metadata(self.rows_held(uncounted).groupBy("batch_version").count(), "commits"))
+        counted = (replace(c, num_output_rows=counts.get(c.batch_version, c.num_output_rows)) for c in self.commits)
+        return Lake(self.spark, self.root, counted, self.base_schema)
+
+    def row_count(self) -> int:
+        """How many rows the latest version shows, or showed before it expired."""
+        shown = self.visible_commits()
+        return self.with_row_counts(shown).recorded_row_count(shown)
+
+    def unexpired_commits(self) -> list[Commit]:
+        """The commits whose own files, if they wrote any, are still there."""
+        places = [c.external_path or (c.data_folder and f"{self.root}/{c.data_folder}") for c in self.commits]
+        gone = {place for place in set(places) if place and not Folder(self.spark, place).exists()}
+        return [commit for commit, place in zip(self.commits, places) if place not in gone]
+
+    def added_fields(self) -> list[T.StructField]:
+        return [field for commit in self.commits for field in commit.added_fields]
+
     def schema(self) -> T.StructType:
         """The table's columns at the latest version."""
-        added = [T.StructField(name, T.StringType()) for commit in self.commits for name in commit.added_columns]
-        return T.StructType([*self.base_schema, *added])
+        return T.StructType([*self.base_schema, *self.added_fields()])
 
     def rows(self, lineage: Sequence[str] = ()) -> DataFrame:
         """The rows that the latest version shows, each with the ``batch_version`` that wrote it."""
@@ -208,9 +251,9 @@ class Lake:
                 parts += [scan.withColumns(taken_over).to(schema) for scan in kept]
         return reduce(DataFrame.union, parts) if parts else metadata_table(self.spark, [], schema)
 
-    def rows_held(self, holders: Sequence[Commit]) -> DataFrame:
+    def rows_held(self, holders: Sequence[Commit], lineage: Sequence[str] = ()) -> DataFrame:
         """The rows in the own files of these commits, without any that they kept from earlier ones."""
-        return self.rows_written([replace(holder, kept_versions=()) for holder in holders])
+        return self.rows_written([replace(holder, kept_versions=()) for holder in holders], lineage)
 
     def _scans(self, commits: Sequence[Commit], schema: T.StructType) -> list[DataFrame]:
         """Read the commits' own files, with one scan for each place where they lie."""
@@ -274,3 +317,10 @@ def open_lake(spark: SparkSession, location: str) -> Lake:
     history = collect_metadata(read_table(spark, location, "lake_commits"), "commits")
     rows_path = table_path(Folder(spark, location).absolute(), "lake_txns")
     return Lake(spark, location, (Commit(**row.asDict(), external_path=rows_path) for row in history))
+
+
+def stored_rows(lake: Lake) -> DataFrame:
+    """Every row that a lake holds, once, under the version that wrote it; in a data folder also uncommitted ones."""
+    if has_own_history(lake.spark, lake.root):
+        return lake.rows_held(lake.unexpired_commits(), lineage=list(LINEAGE_TYPES))
+    return read_table(lake.spark, lake.root, "lake_txns")

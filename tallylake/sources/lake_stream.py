@@ -10,58 +10,70 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallylake.schemas import FIELDS
+from tallylake.schemas import FIELDS, TRANSACTION_SCHEMA, extended
 from tallylake.sources.files import Folder, StateLog
-from tallylake.sources.lake import HISTORY_FOLDER, Commit, Lake, has_own_history, open_lake, written_by
+from tallylake.sources.lake import Commit, Lake, has_own_history, open_lake, written_by
 from tallylake.sources.lake_writer import DATA_FOLDER, VERSION_PARTITION, LakeWriter
 from tallylake.sources.tables import TABLE_SCHEMAS, read_table, stream_parquet, stream_table
 from tallylake.workspace import collect_metadata
 
 DATA_FOLDER_PATTERN = rf".*/({DATA_FOLDER}/[^/]+/{VERSION_PARTITION}=[^/]+)/"
+NOTES_FOLDER = "_following"
+HELD_BACK_SCHEMA = extended(TRANSACTION_SCHEMA, source_version=T.LongType())
 
 
 class LakeReplacedError(RuntimeError):
     """The lake was overwritten, so a stream that followed its earlier content must start afresh."""
 
 
-def stream_commits(spark: SparkSession, location: str) -> DataFrame:
-    """The ``batch_version`` of each commit, as a stream."""
-    if has_own_history(spark, location):
-        return spark.readStream.schema("batch_version bigint").json(f"{location}/{HISTORY_FOLDER}")
-    return stream_table(spark, location, "lake_commits").select("batch_version")
-
-
 def stream_current_rows(spark: SparkSession, location: str, follower_root: str) -> DataFrame:
     """The rows that the lake shows now, as a stream. When resumed, it brings the rows committed since.
 
     What must be remembered between runs is kept under ``follower_root``, beside the stream's checkpoint.
-    A stream cannot take rows back, so it is refused once the lake has been overwritten.
+    A stream cannot take rows back, so it is refused once the lake has been overwritten. A compaction changes
+    no row and is passed over.
     """
-    lake = open_lake(spark, location)
-    held_back = _note_held_back(lake, StateLog(spark, f"{follower_root}/_following"))
-    copies = _copy_committed(lake, held_back, LakeWriter(spark, f"{follower_root}/held_back"))
-    commits = [commit for commit in lake.holders(lake.visible_commits()) if commit.batch_version not in held_back]
+    lake, notes = open_lake(spark, location), StateLog(spark, f"{follower_root}/{NOTES_FOLDER}")
+    if notes.state:
+        lake = lake.ignoring_compactions(after=notes.state["last_overwrite"])
+    last_overwrite = max((commit.batch_version for commit in lake.commits if commit.overwrites), default=None)
+    if notes.state and notes.state["last_overwrite"] != last_overwrite:
+        raise LakeReplacedError(f"version {last_overwrite} replaced the content of {lake.root}")
+    held_back = _note_held_back(lake, notes, last_overwrite=last_overwrite)
+    return _stream(lake, lake.holders(lake.visible_commits()), held_back, follower_root).select(*FIELDS)
+
+
+def stream_written_rows(lake: Lake, follower_root: str) -> DataFrame:
+    """Like ``stream_current_rows``, but every row that a commit wrote, overwritten or not, with its version."""
+    lake = lake.ignoring_compactions(after=None)
+    held_back = _note_held_back(lake, StateLog(lake.spark, f"{follower_root}/{NOTES_FOLDER}"))
+    return _stream(lake, lake.commits, held_back, follower_root)
+
+
+def _stream(lake: Lake, holders: Sequence[Commit], held_back: set[int], follower_root: str) -> DataFrame:
+    """The rows in the own files of some commits."""
+    spark, columns = lake.spark, TABLE_SCHEMAS["lake_txns"]
+    copies = _copy_committed(lake, held_back, LakeWriter(spark, f"{follower_root}/held_back", HELD_BACK_SCHEMA))
+    commits = [commit for commit in holders if commit.batch_version not in held_back]
     is_unnoted = (F.col("batch_version") >= lake.next_version) & ~F.col("batch_version").isin(list(held_back))
 
-    streams = [_own_files(copies).where(_in_folders_of(copies.commits))]
-    if has_own_history(spark, location):
-        streams.append(_guarded(_own_files(lake), _in_folders_of(commits), is_unnoted))
+    streams = [_own_files(copies, HELD_BACK_SCHEMA.toDDL()).where(_in_folders_of(copies.commits))]
+    if has_own_history(spark, lake.root):
+        streams.append(_guarded(_own_files(lake, columns), _in_folders_of(commits), is_unnoted))
         for path in dict.fromkeys(commit.external_path for commit in lake.commits if commit.external_path):
             held_there = written_by([commit for commit in commits if commit.external_path == path])
-            streams.append(stream_parquet(spark, path, TABLE_SCHEMAS["lake_txns"]).where(held_there))
+            streams.append(stream_parquet(spark, path, columns).where(held_there))
     else:
-        streams.append(_guarded(stream_table(spark, location, "lake_txns"), written_by(commits), is_unnoted))
-    return reduce(DataFrame.union, streams).select(*FIELDS)
+        streams.append(_guarded(stream_table(spark, lake.root, "lake_txns"), written_by(commits), is_unnoted))
+    return reduce(DataFrame.union, streams).toDF(*FIELDS, "batch_version")
 
 
-def _note_held_back(lake: Lake, notes: StateLog) -> set[int]:
+def _note_held_back(lake: Lake, notes: StateLog, **more) -> set[int]:
     """The versions that were unfinished at this or any earlier run."""
-    last_overwrite = max((commit.batch_version for commit in lake.commits if commit.overwrites), default=None)
-    if notes.state and notes.state["last_overwrite"] != last_overwrite:
-        raise LakeReplacedError(f"version {last_overwrite} replaced the content of {lake.root}")
     held_back = _unfinished_versions(lake).union(notes.state["held_back"] if notes.state else ())
-    if (state := {"last_overwrite": last_overwrite, "held_back": sorted(held_back)}) != notes.state:
+    if (state := {"held_back": sorted(held_back), **more}) != notes.state:
         notes.publish(state)
     return held_back
 
@@ -77,13 +89,13 @@ def _unfinished_versions(lake: Lake) -> set[int]:
 def _copy_committed(lake: Lake, held_back: Collection[int], copies: LakeWriter) -> LakeWriter:
     for commit in lake.commits_of(held_back):
         if (source := f"version:{commit.batch_version}") not in copies.sources:
-            copies.append(lake.rows_written([commit]).select(*FIELDS), sources=[source])
+            rows = lake.rows_held([commit]).select(*FIELDS, F.col("batch_version").alias("source_version"))
+            copies.append(rows, sources=[source])
     return copies
 
 
-def _own_files(lake: Lake) -> DataFrame:
-    data = f"{lake.root}/{DATA_FOLDER}"
-    return stream_parquet(lake.spark, data, TABLE_SCHEMAS["lake_txns"], recursiveFileLookup=True)
+def _own_files(lake: Lake, columns: str) -> DataFrame:
+    return stream_parquet(lake.spark, f"{lake.root}/{DATA_FOLDER}", columns, recursiveFileLookup=True)
 
 
 def _in_folders_of(commits: Sequence[Commit]) -> Column:

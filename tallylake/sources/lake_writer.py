@@ -17,8 +17,18 @@ from pyspark.sql import types as T
 
 from tallylake.functions.times import utc_now
 from tallylake.schemas import TRANSACTION_SCHEMA, conform, extended
+from tallylake.session import SPREAD_SMALL_PARTITIONS, step_defaults
 from tallylake.sources.files import Folder, NewFolder
-from tallylake.sources.lake import APPEND, HISTORY_FOLDER, LINEAGE_TYPES, OVERWRITE, Commit, Lake, read_history
+from tallylake.sources.lake import (
+    APPEND,
+    HISTORY_FOLDER,
+    LINEAGE_TYPES,
+    OVERWRITE,
+    Commit,
+    Lake,
+    read_history,
+    widening,
+)
 from tallylake.sources.tables import has_table
 from tallylake.workspace import collect_metadata
 
@@ -88,9 +98,9 @@ class LakeWriter(Lake):
         """The names of the inputs that are committed already."""
         return {source for commit in self.commits for source in commit.sources}
 
-    def append(self, rows: DataFrame, added_columns: Sequence[str] = (), **details) -> Commit:
-        """Commit a version that shows ``rows`` in addition to the current ones."""
-        return self.commit(self.stage(rows, added_columns), APPEND, added_columns=added_columns, **details)
+    def append(self, rows: DataFrame, added: Sequence[T.StructField] = (), **details) -> Commit:
+        """Commit a version that shows ``rows`` in addition to the current ones, widened by any ``added`` columns."""
+        return self.commit(self.stage(rows, added), APPEND, **widening(added), **details)
 
     def overwrite(self, rows: DataFrame, partition_by: dict[str, Column] | None = None, **details) -> Commit:
         """Commit a version that shows only ``rows``, optionally in one folder per derived value."""
@@ -105,13 +115,35 @@ class LakeWriter(Lake):
         """
         if self.commits:
             raise FileExistsError(f"{self.root} holds a lake already")
-        added_columns = [name for details in history for name in details.get("added_columns", ())]
-        staged, planned = self.stage_versions(rows, added_columns), Lake(self.spark, self.root, [])
-        for version, details in enumerate(map(dict, history)):
-            written, expected = staged.get(version, Staged()), details.pop("num_output_rows", None)
+        self.extend(rows, [{**details, "batch_version": version} for version, details in enumerate(history)])
+
+    def extend(self, rows: DataFrame, history: Sequence[Mapping[str, Any]]) -> None:
+        """``fill`` for further versions, each of which names its ``batch_version``."""
+        announced = {name for details in history for name in details.get("added_columns", ())}
+        staged = self.stage_versions(rows, [field for field in rows.schema if field.name in announced])
+        planned = Lake(self.spark, self.root, self.commits)
+        for details in map(dict, history):
+            version, expected = details["batch_version"], details.pop("num_output_rows", None)
+            written = staged.get(version, Staged())
             if expected not in (None, written.num_output_rows):
                 raise ValueError(f"version {version} has {written.num_output_rows} rows instead of {expected}")
             planned.commits.append(next_commit(planned, written, **details))
+        self.record(planned.commits[len(self.commits) :])
+
+    def mirror(self, source: Lake, staged: Mapping[int, Staged]) -> None:
+        """Give an empty lake the history of ``source``, under the same numbers, with the staged rows as its data.
+
+        A version that has expired in the source keeps its record, and cannot be read here either.
+        """
+        if self.commits:
+            raise FileExistsError(f"{self.root} holds a lake already")
+        planned, unexpired = Lake(self.spark, self.root, []), {c.batch_version for c in source.unexpired_commits()}
+        for commit in source.commits:
+            if commit.batch_version in unexpired:
+                written = staged.get(commit.batch_version, Staged())
+                removed = next_commit(planned, written, commit.write_mode).num_removed_rows
+                commit = replace(commit, external_path=None, num_removed_rows=removed, **vars(written))
+            planned.commits.append(commit)
         self.record(planned.commits)
 
     def restore(self, version: int | None) -> Commit:
@@ -126,27 +158,34 @@ class LakeWriter(Lake):
         kept = [holder.batch_version for holder in target.holders(target.visible_commits())]
         return self.commit(Staged(), OVERWRITE, operation_name="RESTORE", kept_versions=kept, restored_version=version)
 
-    def stage(
-        self, rows: DataFrame, added_columns: Sequence[str] = (), partition_by: dict[str, Column] | None = None
-    ) -> Staged:
-        """Write the rows of the next version."""
+    def stage(self, rows: DataFrame, added: Sequence[T.StructField] = (), **layout) -> Staged:
+        """Write the rows of the next version, optionally with folders to ``partition_by`` or columns to ``sort_by``."""
         numbered = rows.withColumn("batch_version", F.lit(self.next_version).cast("long"))
-        return self.stage_versions(numbered, added_columns, partition_by).get(self.next_version, Staged())
-
-    def stage_versions(
-        self, rows: DataFrame, added_columns: Sequence[str] = (), partition_by: dict[str, Column] | None = None
+        return self._write(numbered, added, **layout).get(self.next_version, Staged())
+
+    def stage_versions(self, rows: DataFrame, added: Sequence[T.StructField] = ()) -> dict[int, Staged]:
+        """Write the rows of several coming versions, told apart by ``batch_version``, in one pass."""
+        # Rebalancing keeps every task from writing a file for every version, yet splits a large version.
+        with step_defaults(self.spark, SPREAD_SMALL_PARTITIONS):
+            return self._write(rows.hint("rebalance", "batch_version"), added)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        added: Sequence[T.StructField],
+        partition_by: dict[str, Column] | None = None,
+        sort_by: Sequence[str] = (),
     ) -> dict[int, Staged]:
-        """Write the rows of several coming versions, told apart by ``batch_version``, in one pass.
-
-        The rows are checked against the table's schema before anything is written.
-        """
+        """Check rows against the table's schema, and only then write them into one folder per version."""
         lineage = {name: kind for name, kind in LINEAGE_TYPES.items() if name in rows.columns}
-        schema = T.StructType([*self.schema(), *(T.StructField(name, T.StringType()) for name in added_columns)])
+        schema = T.StructType([*self.schema(), *added])
         checked = conform(rows, extended(schema, **lineage, batch_version=T.LongType()))
 
         folder = NewFolder(self.spark, f"{self.root}/{DATA_FOLDER}", "write-")
         partitions = {VERSION_PARTITION: F.col("batch_version"), **(partition_by or {})}
-        checked.withColumns(partitions).write.partitionBy(*partitions).parquet(folder.location)
+        placed = checked.withColumns(partitions)
+        ordered = placed.sortWithinPartitions(*partitions, *sort_by) if sort_by else placed
+        ordered.write.partitionBy(*partitions).parquet(folder.location)
 
         staged = {}
         for version, *metrics in collect_metadata(self.stored_metrics(folder.name), "versions in one write"):

@@ -1,7 +1,5 @@
 """The served table: one 32-bit daily total per customer and date."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.schemas import SERVED_SCHEMA, TOTAL_KEY
@@ -35,11 +33,3 @@ def read_served(spark: SparkSession, location: str) -> DataFrame:
     if not table.exists:
         raise FileNotFoundError(f"no served table at {location}")
     return table.read()
-
-
-def publish_served(spark: SparkSession, location: str, connector: str, options: Mapping[str, str]) -> None:
-    """Send every served row to another store through its Spark connector, from all executors at once.
-
-    In a store whose primary key is the customer and the date this is an upsert, and so can be repeated.
-    """
-    read_served(spark, location).write.format(connector).options(**options).mode("append").save()

@@ -28,6 +28,12 @@ TABLE_SCHEMAS = {
     "served_totals": "customer_id string, transaction_date date, daily_total float",
     "served_dump_lines": "line_id bigint, raw_line string",
     "commit_log_lines": "table_id bigint, log_version bigint, line_no int, action_json string",
+    "import_log_lines": "line_id bigint, table_id bigint, log_version bigint, action_json string",
+    "import_file_rows": (
+        "row_id bigint, table_id bigint, file_path string, transaction_id string, customer_id string, amount double, "
+        "txn_ts timestamp_ntz, merchant string"
+    ),
+    "txn_reviews": "review_id bigint, transaction_id string, is_faulty boolean",
 }
 
 

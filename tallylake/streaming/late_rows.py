@@ -1,10 +1,9 @@
 """Diverting the rows that fall behind the source's five-day window into a table for backfill.
 
 Spark's own watermark moves with the micro-batches and drops what is late. This cutoff moves with the
-commits instead, so it does not depend on how they are batched, and late rows are kept.
+versions instead, so it does not depend on how rows are batched, and late rows are kept.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,8 @@ from pyspark.sql import types as T
 from tallylake.quality.batches import SOURCE_WINDOW
 from tallylake.schemas import FIELDS, TRANSACTION_SCHEMA, extended
 from tallylake.sources.files import StateLog
-from tallylake.sources.lake import Commit, Lake, open_lake
-from tallylake.sources.lake_stream import stream_commits
+from tallylake.sources.lake import Lake, open_lake
+from tallylake.sources.lake_stream import stream_written_rows
 from tallylake.sources.lake_writer import LakeWriter
 from tallylake.streaming.runner import append_once, run_available
 from tallylake.workspace import collect_metadata, metadata_table, new_folder
@@ -25,57 +24,61 @@ CUTOFF_SCHEMA = extended(T.StructType(), batch_version=T.LongType(), cutoff_ts=T
 
 
 class LateRowRouter:
-    """The tables ``late`` and ``on_time`` under ``root``, filled by following a lake's commits."""
+    """The tables ``late`` and ``on_time`` under ``root``, filled from a stream of a lake's rows.
+
+    From run to run, rows must arrive in the order of their versions; one version may span many runs. Between
+    micro-batches, the newest credible time of each version is stored.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.late = LakeWriter(spark, f"{root}/late", ROUTED_SCHEMA)
         self.on_time = LakeWriter(spark, f"{root}/on_time", ROUTED_SCHEMA)
-        self._progress = StateLog(spark, f"{root}/_progress")
+        self._notes = StateLog(spark, f"{root}/_newest_times")
 
     def follow(self, lake_location: str) -> None:
-        """Route the rows of every commit that was made since the last run."""
-
-        def apply(new_commits: DataFrame, batch_id: int) -> None:
-            newest = new_commits.agg(F.max("batch_version")).first()[0]
-            if newest is not None:
-                self._route(open_lake(self.spark, lake_location).as_of(newest), batch_id)
-
-        run_available(stream_commits(self.spark, lake_location), self.root, apply)
-
-    def _route(self, lake: Lake, batch_id: int) -> None:
-        state = self._progress.state
-        pending = [commit for commit in lake.commits if not state or commit.batch_version > state["version"]]
-        if not pending:
-            return
-        newest_ts = datetime.fromisoformat(state["newest_ts"]) if state and state["newest_ts"] else None
-        cutoffs, newest_ts = _cutoffs(lake, pending, newest_ts)
-        rows = (
-            lake.rows_written(pending)
-            .join(F.broadcast(cutoffs), "batch_version")
-            .select(*FIELDS, F.col("batch_version").alias("source_version"), "cutoff_ts")
-        )
-        is_late = F.coalesce(F.col("txn_ts") < F.col("cutoff_ts"), F.lit(False))
-        append_once(self.late, rows.where(is_late), batch_id)
-        append_once(self.on_time, rows.where(~is_late), batch_id)
-        self._progress.publish({"version": lake.latest_version, "newest_ts": newest_ts and newest_ts.isoformat()})
-
-
-def _cutoffs(lake: Lake, commits: Sequence[Commit], newest_ts: datetime | None) -> tuple[DataFrame, datetime | None]:
-    """Each commit's cutoff, given the newest time before them all, and the newest time after them all.
-
-    A time later than its own commit is a clock fault and must not move the cutoff.
-    """
-    rows = lake.with_commit(lake.rows_written(commits), "committed_at")
-    credible = rows.where(F.col("txn_ts") <= F.col("committed_at"))
-    newest_of = dict(collect_metadata(credible.groupBy("batch_version").agg(F.max("txn_ts")), "commits"))
-    cutoffs = []
-    for commit in commits:
-        cutoffs.append({"batch_version": commit.batch_version, "cutoff_ts": newest_ts})
-        newest_ts = max(filter(None, (newest_ts, newest_of.get(commit.batch_version))), default=None)
-    table = metadata_table(lake.spark, cutoffs, CUTOFF_SCHEMA)
-    return table.withColumn("cutoff_ts", F.col("cutoff_ts") - SOURCE_WINDOW), newest_ts
+        """Route the committed rows that have arrived since the last run."""
+        lake = open_lake(self.spark, lake_location).ignoring_compactions(after=None)
+        # Spark batches files by their age, which need not be the order of their versions. So the times in
+        # all files that are waiting are noted before the first of them is routed.
+        reached = max(self._newest_times(), default=None)
+        waiting = [commit for commit in lake.commits if reached is None or commit.batch_version >= reached]
+        self._note_times(lake, lake.rows_held(waiting))
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            self._note_times(lake, batch)
+            rows = batch.join(F.broadcast(self._cutoffs(lake)), "batch_version")
+            rows = rows.select(*FIELDS, F.col("batch_version").alias("source_version"), "cutoff_ts")
+            is_late = F.coalesce(F.col("txn_ts") < F.col("cutoff_ts"), F.lit(False))
+            append_once(self.late, rows.where(is_late), batch_id)
+            append_once(self.on_time, rows.where(~is_late), batch_id)
+
+        run_available(stream_written_rows(lake, self.root), self.root, apply)
+
+    def _newest_times(self) -> dict[int, datetime]:
+        return {int(version): datetime.fromisoformat(time) for version, time in (self._notes.state or {}).items()}
+
+    def _note_times(self, lake: Lake, rows: DataFrame) -> None:
+        """Raise each version's newest time to that among ``rows``; seeing the same rows again changes nothing.
+
+        A time later than its own commit is a clock fault and must not move the cutoff.
+        """
+        credible = lake.with_commit(rows, "committed_at").where(F.col("txn_ts") <= F.col("committed_at"))
+        newest = self._newest_times()
+        for version, time in collect_metadata(credible.groupBy("batch_version").agg(F.max("txn_ts")), "commits"):
+            newest[version] = max(time, newest.get(version, time))
+        if newest != self._newest_times():
+            self._notes.publish({version: time.isoformat() for version, time in newest.items()})
+
+    def _cutoffs(self, lake: Lake) -> DataFrame:
+        """One row per commit, with the cutoff that the versions below it set."""
+        newest_of, newest, cutoffs = self._newest_times(), None, []
+        for version in lake.versions:
+            cutoffs.append({"batch_version": version, "cutoff_ts": newest})
+            newest = max(filter(None, (newest, newest_of.get(version))), default=None)
+        table = metadata_table(self.spark, cutoffs, CUTOFF_SCHEMA)
+        return table.withColumn("cutoff_ts", F.col("cutoff_ts") - SOURCE_WINDOW)
 
 
 def stream_late_row_routing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,17 +69,8 @@ def append_once(table: LakeWriter, batch: DataFrame, batch_id: int) -> None:
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, emitted in the micro-batch where the key first appears and never again.
 
-    ``dropDuplicates`` would send every copy of a hot key to one task. An aggregation combines copies
-    before the shuffle; a key is new if all its rows so far carry the same micro-batch's timestamp.
+    On its own, ``dropDuplicates`` would send every copy of a hot key to one task. So copies are first
+    dropped among those that were read by the same task, which spreads them, and leaves one for each task.
     """
-    others = [name for name in stream.columns if name not in keys]
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            *(F.min(F.struct(*others))[name].alias(name) for name in others),
-        )
-        .where("is_new")
-        .select(*stream.columns)
-    )
+    spread = stream.withColumn("_reader", F.spark_partition_id()).dropDuplicates([*keys, "_reader"])
+    return spread.drop("_reader").dropDuplicates(list(keys))

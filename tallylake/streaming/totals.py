@@ -1,6 +1,8 @@
 """Streams that keep totals up to date: the served daily totals, and the raw feed per merchant and hour."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,13 +14,14 @@ from tallylake.operators.totals import has_key
 from tallylake.plans.refresh import RunningTotals
 from tallylake.schemas import SERVED_SCHEMA, TOTAL_KEY, TRANSACTION_SCHEMA, extended
 from tallylake.sources.dated_table import DatedTable
+from tallylake.sources.lake import APPEND
 from tallylake.sources.lake_stream import stream_current_rows
 from tallylake.sources.lake_writer import LakeWriter
 from tallylake.streaming.runner import append_once, batch_source, run_available, skip
 from tallylake.workspace import materialize, new_folder
 
 # An entry with sign 1 books a row as its id's survivor; one with sign -1 takes an earlier one back.
-JOURNAL_SCHEMA = extended(TRANSACTION_SCHEMA[:-1], sign=T.IntegerType())
+JOURNAL_SCHEMA = extended(TRANSACTION_SCHEMA[:-1], sign=T.IntegerType(), filed_under=T.DateType())
 SET_ASIDE_SCHEMA = extended(SERVED_SCHEMA[:-1], change_cents=T.LongType())
 
 HOURLY_SCHEMA = extended(
@@ -38,6 +41,10 @@ class StreamedTotals:
     A later, lesser copy of an id must take back what the earlier copy added. Each micro-batch is
     therefore first turned into entries of a journal, and the totals are changed by those entries. A
     restart finds the entries already written and applies exactly the same ones.
+
+    The stream's state holds each id's survivor and the number and dates of its copies. That settles new
+    ids, re-sent rows and losing copies without a look at the past. Only an id that may have got a new
+    survivor is looked up in the journal, and only under the dates of its own copies.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -47,7 +54,15 @@ class StreamedTotals:
 
     def follow(self, rows: DataFrame) -> None:
         """Apply everything that is available in a stream of rows."""
-        run_available(rows.select("transaction_id", *TOTALS_PAYLOAD), self.served.root, self._apply)
+        seen = F.struct(
+            F.count("*").alias("copies"),
+            F.min(_copy()).alias("least"),
+            F.max(_copy()).alias("greatest"),
+            F.collect_set(_filed_under()).alias("dates"),
+        )
+        states = rows.groupBy("transaction_id").agg(seen.alias("seen"))
+        copies = rows.select("transaction_id", _copy().alias("copy"))
+        run_available(states.unionByName(copies, allowMissingColumns=True), self.served.root, self._apply)
 
     def unservable_totals(self) -> DataFrame:
         """The totals that were set aside because their customer or date is null."""
@@ -55,10 +70,13 @@ class StreamedTotals:
         return totals.where(F.col("total_cents") != 0)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        if (source := batch_source(batch_id)) in self._journal.sources:
+            skip(batch)
+        else:
+            staged = self._journal.stage(self._entries(batch), sort_by=["filed_under"])
+            self._journal.commit(staged, APPEND, sources=[source])
         if self.served.has_applied(batch_id):
             return
-        if batch_source(batch_id) not in self._journal.sources:
-            append_once(self._journal, self._entries(batch), batch_id)
         changes = materialize(
             keep_valid_amounts(self._journal.rows_written(self._journal.commits[-1:]))
             .groupBy("customer_id", transaction_date())
@@ -71,20 +89,31 @@ class StreamedTotals:
 
     def _entries(self, batch: DataFrame) -> DataFrame:
         """Book each id's least row in the batch if it is below the survivor so far, and take that one back."""
-        copy = F.min(F.struct(*TOTALS_PAYLOAD))
-        offers = batch.groupBy("transaction_id").agg(copy.alias("offered"))
-        booked = self._journal.rows().where(F.col("sign") == 1)
-        if self._journal.commits:
-            offers = materialize(offers)
-            booked = match_ids(booked, offers)
-        held = booked.groupBy("transaction_id").agg(copy.alias("held"))
-        return (
-            join_null_safe(offers, held, ["transaction_id"], "left")
-            .where(F.col("held").isNull() | (F.col("offered") < F.col("held")))
-            .select("transaction_id", F.stack(F.lit(2), "offered", F.lit(1), "held", F.lit(-1)).alias("copy", "sign"))
-            .where(F.col("copy").isNotNull())
-            .select("transaction_id", "copy.*", "sign")
+        offers = materialize(
+            batch.groupBy("transaction_id")
+            .agg(F.min("copy").alias("offered"), F.count("copy").alias("copies"), F.max("seen").alias("seen"))
+            .withColumn("is_new", F.col("copies") == F.col("seen.copies"))
+            .where("is_new OR (offered = seen.least AND seen.least < seen.greatest)")
         )
+        entries, contested = offers.where("is_new").select(*_entry("offered", 1)), offers.where("NOT is_new")
+        if dates := self.served.dates_of(contested.select(F.explode("seen.dates").alias("transaction_date"))):
+            booked = self._journal.rows().where(F.col("filed_under").isin([*map(date.fromisoformat, dates)]))
+            held = match_ids(booked, contested).groupBy("transaction_id").agg(F.min(_copy()).alias("held"))
+            won = materialize(join_null_safe(contested, held, ["transaction_id"]).where("offered < held"))
+            entries = entries.union(won.select(*_entry("offered", 1))).union(won.select(*_entry("held", -1)))
+        return entries.withColumn("filed_under", _filed_under())
+
+
+def _entry(copy: str, sign: int) -> list[Column | str]:
+    return ["transaction_id", f"{copy}.*", F.lit(sign).alias("sign")]
+
+
+def _copy() -> Column:
+    return F.struct(*TOTALS_PAYLOAD)
+
+
+def _filed_under() -> Column:
+    return F.coalesce(transaction_date(), F.lit(date.max))
 
 
 def open_hourly_table(spark: SparkSession, root: str) -> DatedTable:
