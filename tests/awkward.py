@@ -155,7 +155,7 @@ def log_rows() -> list[tuple]:
         (1, 3): [remove_a, log_line("remove", path="unknown"), log_line("add", size=10, stats=stats)],
         (1, 5000): [add_a, remove_a, log_line("add", path="c", size=3, stats=stats[:30])],
         (1, 9000): [remove_a, add_a, add_a + " trailing", log_line("Add", path="d"), "{'add': {'path': 'e'}}"],
-        (2, 0): ["", add_a[:25]],
+        (2, 0): ["", add_a[:25], add_a + ',"x":1', add_a + '],"x":[1', f"{add_a},{add_a}", "3", "3,4", "[]", "null"],
         (2, 1): [log_line("commitInfo", operationMetrics="none", readVersion=0, Operation="X"), add_a, add_a],
         (3, 0): [add_a.replace('"add"', r'"\u0061dd"'), remove_a.replace('"remove"', r'"rem\u006fve"'), add_a],
         (2, 2): [log_line("add", path="A", size="big", stats=json.dumps({"minValues": 3, "numRecords": 1}))],
@@ -163,6 +163,30 @@ def log_rows() -> list[tuple]:
     return [(*key, number, line) for key, lines in commits.items() for number, line in enumerate(lines, 1)]
 
 
+def logged_tables(draw: random.Random) -> tuple[list[tuple], list[tuple]]:
+    """Two tables with the same paths: a partial delete, a restore, and missing, short and unlogged files."""
+
+    def add(path: str, rows: int | None = 4) -> str:
+        return log_line("add", path=path, stats=json.dumps({"numRecords": rows}))
+
+    info, remove_a = log_line("commitInfo", timestamp=1741487400123), log_line("remove", path="a")
+    commits = {
+        (1, 0): [info, add("a"), add("b"), log_line("add", size=1)],
+        (1, 1): [info[:-1], add("c", 5), add("missing"), add("empty", 0)],
+        (1, 2): [log_line("commitInfo", timestamp="soon"), info, remove_a],
+        (1, 5): [info],
+        (1, 6): [add("a"), add("c"), add("d"), log_line("remove", path="d"), add("unlogged")[:-2]],
+        (1, 7): [*(log_line("remove", path=path) for path in ("a", "b", "c", "missing", "empty")), add("d", None)],
+        (2, 3): [remove_a, add("a", 9), remove_a[:-1]],
+        (2, 4): [remove_a],
+    }
+    lines = [(*key, line) for key, its_lines in commits.items() for line in its_lines]
+    files = [(table, path) for table in (1, 2, 3) for path in ("a", "b", "c", "d", "unlogged")]
+    some_rows = random_rows(draw, 15)
+    rows = [(*file, *row) for file in files for row in draw.choices(some_rows, k=4)]
+    return [(n, *line) for n, line in enumerate(lines)], [(n, *row) for n, row in enumerate(rows)]
+
+
 def write_awkward_tables(data_dir: Path) -> str:
     draw = random.Random(7)
     day = date(2025, 3, 10)
@@ -178,6 +202,7 @@ def write_awkward_tables(data_dir: Path) -> str:
         "C10001,2025-3-10,1.5",
         " , ",
     ]
+    import_lines, import_rows = logged_tables(random.Random(8))
     return write_tables(
         data_dir,
         lake_txns=lake_rows(draw),
@@ -197,4 +222,6 @@ def write_awkward_tables(data_dir: Path) -> str:
         ],
         served_dump_lines=enumerate(listing),
         commit_log_lines=log_rows(),
+        import_log_lines=import_lines,
+        import_file_rows=import_rows,
     )

@@ -4,6 +4,8 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
+from pyspark.sql.readwriter import DataFrameWriter
 
 from tallylake.operators.skew import HOT_ROWS_SETTING
 from tallylake.session import build_session, local_settings
@@ -14,19 +16,28 @@ from tests.tables import settings, write_tables
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
-    session = build_session("tests", {**local_settings(4), "spark.sql.session.timeZone": "America/New_York"})
+    values = local_settings(4) | {"spark.sql.session.timeZone": "America/New_York"}
+    # Many tiny jobs finish sooner without the JVM's optimising compiler.
+    values["spark.driver.extraJavaOptions"] += " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    session = build_session("tests", values)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+def given_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the data folders sf0.001 and sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +60,35 @@ def hot_keys(spark) -> Iterator[None]:
     """Let a few rows make a key hot, and keep small shuffles in several partitions."""
     with settings(spark, {HOT_ROWS_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def losses(spark, monkeypatch) -> list[int]:
+    """Forget all shuffle outputs and cached partitions after every checkpoint and every write.
+
+    The list gets the number of shuffles that each loss hit.
+    """
+    environment = spark.sparkContext._jsc.sc().env()
+    tracker, hits = environment.mapOutputTracker(), []
+
+    def shuffle_ids() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    of_earlier_tests = shuffle_ids()
+
+    def followed_by_loss(step):
+        def run(*args, **kwargs):
+            result = step(*args, **kwargs)
+            lost = shuffle_ids() - of_earlier_tests
+            tracker.removeOutputsOnExecutor(environment.executorId())
+            tracker.incrementEpoch()
+            for cached in spark.sparkContext._jsc.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(cached, True)
+            hits.append(len(lost))
+            return result
+
+        return run
+
+    monkeypatch.setattr(DataFrame, "checkpoint", followed_by_loss(DataFrame.checkpoint))
+    monkeypatch.setattr(DataFrameWriter, "parquet", followed_by_loss(DataFrameWriter.parquet))
+    return hits

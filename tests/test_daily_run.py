@@ -1,6 +1,7 @@
 """Retries and restarts of the daily run."""
 
 import logging
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tallylake.cli import main
 from tallylake.plans.daily_run import DailyRun, TaskFailedError, run_task, working_run
 from tallylake.plans.ingest import ingest_files
+from tallylake.plans.publishing import TableStore
 from tallylake.plans.recovery_drill import DrillStop, StoppingLake, StoppingServedTable, run_with_stops
 from tallylake.plans.serving import load_totals
 from tallylake.quality.served import served_reconciliation
@@ -15,6 +17,7 @@ from tallylake.sources.deliveries import open_deliveries
 from tallylake.sources.lake import open_lake
 from tallylake.sources.served import ServedTable, read_served
 from tests.compare import assert_rows, rows_of
+from tests.tables import DAY, frame, txn
 
 AT_ONCE = timedelta(0)
 
@@ -59,3 +62,23 @@ def test_incremental_runs_keep_the_totals_equal_to_the_lake(spark, awkward_data,
         main(["daily-run", "--incremental", "--deliveries", deliveries, "--lake", lake, "--served", served])
         assert {row.status for row in served_reconciliation(spark, lake, served).collect()} == {"equal"}
     assert ServedTable(spark, served).progress == 33
+
+
+class BrokenStore(TableStore):
+    """Takes the rows of one customer and then fails."""
+
+    def upsert(self, rows) -> None:
+        super().upsert(rows.where("customer_id = 'C1'"))
+        raise ConnectionError("made-up outage")
+
+
+def test_a_failed_hand_over_fails_the_run_and_a_restart_sends_only_what_is_owed(spark, tmp_path):
+    inbox, lake, served, store = (str(tmp_path / name) for name in ("inbox", "lake", "served", "store"))
+    run = DailyRun(spark, inbox, lake, served, AT_ONCE, store=TableStore(spark, store))
+    batch = frame(spark, [txn("a"), txn("b", customer="C2"), txn("c", float("nan"), merchant="two\nlines")])
+    with pytest.raises(TaskFailedError, match="publish"):
+        replace(run, batch=batch, store=BrokenStore(spark, store)).run()
+    assert_rows(run.run()["publish"], [("C2", DAY, 10.0, "insert")])
+    results = run.run()
+    assert (rows_of(results["publish"]), results["history"]) == ([], (3, 3))
+    assert_rows(read_served(spark, store), [("C1", DAY, 10.0), ("C2", DAY, 10.0)])

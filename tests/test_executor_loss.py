@@ -1,45 +1,11 @@
 """Jobs of many steps give the same result when everything that executors hold is lost between their steps."""
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
-from pyspark.sql.readwriter import DataFrameWriter
 
 from tallylake.catalog import find_queries
 from tests.compare import assert_matches_sql
 
 
-@pytest.fixture
-def losses(spark, monkeypatch) -> list[int]:
-    """Forget all shuffle outputs and cached partitions after every checkpoint and every write.
-
-    The list gets the number of shuffles that each loss hit.
-    """
-    environment = spark.sparkContext._jsc.sc().env()
-    tracker, hits = environment.mapOutputTracker(), []
-
-    def shuffle_ids() -> set[int]:
-        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
-
-    of_earlier_tests = shuffle_ids()
-
-    def followed_by_loss(step):
-        def run(*args, **kwargs):
-            result = step(*args, **kwargs)
-            lost = shuffle_ids() - of_earlier_tests
-            tracker.removeOutputsOnExecutor(environment.executorId())
-            tracker.incrementEpoch()
-            for cached in spark.sparkContext._jsc.getPersistentRDDs():
-                environment.blockManager().master().removeRdd(cached, True)
-            hits.append(len(lost))
-            return result
-
-        return run
-
-    monkeypatch.setattr(DataFrame, "checkpoint", followed_by_loss(DataFrame.checkpoint))
-    monkeypatch.setattr(DataFrameWriter, "parquet", followed_by_loss(DataFrameWriter.parquet))
-    return hits
-
-
 @pytest.mark.parametrize("name", ["rejected_rows", "merge_corrections", "log_version_sizes", "merchant_flow_rank"])
 def test_a_job_survives_the_loss_of_its_executors(spark, awkward_data, hot_keys, losses, name):
     assert_matches_sql(spark, find_queries()[name], awkward_data)

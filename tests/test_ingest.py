@@ -8,13 +8,16 @@ import pytest
 
 from tallylake.operators.joins import BROADCAST_BYTES_SETTING
 from tallylake.plans import ingest, maintenance, merge
+from tallylake.plans.export import ingest_export
+from tallylake.plans.typed_ingest import csv_ingest_inferred_types, ingest_inferring_types
 from tallylake.quality.deliveries import judge_files
 from tallylake.schemas import FIELDS, quoted
+from tallylake.sources.csv_export import write_export
 from tallylake.sources.deliveries import file_ids, open_deliveries
 from tallylake.sources.lake import open_lake
 from tallylake.sources.lake_writer import LakeWriter
 from tests.awkward import FILES, HEADER
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, sql_rows
 from tests.tables import frame, settings, txn
 
 
@@ -163,3 +166,66 @@ def test_corrections_rewrite_only_the_batches_that_hold_their_ids(spark, inbox,
     assert_rows(copy.rows().select("transaction_id", "amount"), amounts.items())
     lake.restore(3)
     assert_rows(lake.rows().select("transaction_id", "amount"), {**amounts, "e": 10.0}.items())
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_files, ingest.reload_lake, merge.insert_new_ids, merge.upsert_by_id])
+def test_no_file_is_added_again_after_any_job_or_to_a_copy(spark, inbox, lake, tmp_path, job):
+    deliver(inbox, "a.csv", "transaction_id\nt1\n")
+    deliveries = open_deliveries(spark, inbox)
+    job(deliveries, lake)
+    for table in (LakeWriter(spark, lake.root), maintenance.copy_lake(lake, tmp_path / "copy")):
+        assert (ingest.ingest_files(deliveries, table).commits, table.row_count()) == ([], 1)
+
+
+def test_an_export_location_delivers_its_current_export(spark, inbox, lake):
+    for name in ("first", "second"):
+        write_export(frame(spark, [txn(name)]), inbox)
+    ingest.ingest_files(open_deliveries(spark, inbox), lake)
+    assert_rows(lake.rows(), [(*txn("second"), 0)])
+    assert ingest_export(inbox, lake).commits == []
+
+
+def test_a_location_without_files_neither_reloads_nor_extends_the_lake(spark, inbox, lake):
+    deliver(inbox, "notes.txt", "not a delivery")
+    with pytest.raises(FileNotFoundError):
+        ingest.reload_lake(open_deliveries(spark, inbox), lake)
+    with pytest.raises(FileNotFoundError):
+        ingest_export(inbox, lake)
+    assert open_lake(spark, lake.root).commits == []
+
+
+def test_new_columns_keep_their_inferred_types_and_a_clash_is_refused(spark, inbox, lake, tmp_path):
+    files = [
+        "Transaction_ID,amount,timestamp,till,rate,unfilled\n007,3,2026-03-10 12:00:00,12,0.5,\n",
+        "transaction_id,till,refused\nclash,12,x\nclash,1.5,x\n",
+        "transaction_id,refused\nshort\n",
+        "transaction_id,timestamp\nimpossible,2026-02-30 12:00:00\n",
+        "till,TILL\n1,2\n",
+        "transaction_id,rate,till,file_id\nlater,2,,2026-03-10T12:00:00+01:00\n",
+    ]
+    deliver(inbox, "0.csv", files[0])
+    ingest_inferring_types(open_deliveries(spark, inbox), lake)
+    for number, text in enumerate(files):
+        deliver(inbox, f"{number}.csv", text, arrival=number)
+    report = ingest_inferring_types(open_deliveries(spark, inbox), LakeWriter(spark, lake.root))
+
+    reasons = [reason.split(":")[0] for reason in report.refused.values()]
+    assert (report.lines_read, reasons) == (6, ["type_clash", "bad_lines", "type_clash", "repeated_column"])
+    copy = open_lake(spark, maintenance.copy_lake(open_lake(spark, lake.root), tmp_path / "copy").root)
+    rows = copy.rows().drop("customer_id", "merchant")
+    assert rows.dtypes[3:-1] == [("till", "int"), ("rate", "double"), ("delivered_file_id", "timestamp_ntz")]
+    noon, eleven = datetime(2026, 3, 10, 12), datetime(2026, 3, 10, 11)
+    assert_rows(rows, [("007", 3.0, noon, 12, 0.5, None, 0), ("later", None, None, None, 2.0, eleven, 1)])
+
+
+def test_inferred_types_accept_the_sample_files_without_a_bad_line(spark, sample_data):
+    expected = """
+        SELECT file_id, transaction_id, customer_id, amount, txn_ts, merchant, terminal_no::INT, channel
+        FROM delivered_lines LEFT JOIN (
+            SELECT line_id, max(text) FILTER (name = 'terminal_no') AS terminal_no,
+                   max(text) FILTER (name = 'channel') AS channel
+            FROM delivered_cells GROUP BY 1
+        ) USING (line_id)
+        QUALIFY count(fault) OVER (PARTITION BY file_id) = 0
+    """
+    assert_rows(csv_ingest_inferred_types(spark, sample_data), sql_rows(sample_data, expected))

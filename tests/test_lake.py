@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from tallylake.cli import main
 from tallylake.plans import maintenance
-from tallylake.reports.history import report_history, snapshot_as_of_version, version_sizes
+from tallylake.reports.history import (
+    report_history,
+    snapshot_as_of_version,
+    table_history,
+    time_travel_report,
+    version_sizes,
+)
 from tallylake.reports.totals import daily_customer_totals
 from tallylake.schemas import FIELDS, SchemaMismatchError
 from tallylake.sources.files import ConcurrentWriteError
@@ -139,12 +145,34 @@ def test_retention_removes_only_what_no_retained_version_shows(spark, lake):
     for folder in removable:
         lake.discard(folder)
     assert ids(lake) == "cd"
+    assert report_history(open_lake(spark, lake.root)) == (1, 2)
+    history = table_history(spark, lake.root)
+    assert history.inputFiles() == [] and all(row.num_output_bytes > row.num_files > 0 for row in history.collect())
+    sizes = time_travel_report(spark, lake.root).select("batch_version", "rows_visible", "ids_visible")
+    assert_rows(sizes, [(0, 1, None), (1, 3, None), (2, 1, 1), (3, 2, 2)])
     with pytest.raises(ExpiredVersionError):
         lake.as_of(1).rows()
     with pytest.raises(ExpiredVersionError):
         lake.restore(0)
 
 
+def test_the_history_is_whole_after_retention(spark, any_data):
+    history = maintenance.history_after_retention(spark, any_data)
+    expected = """
+        SELECT batch_version, committed_at, operation_name, write_mode,
+               (SELECT count(*) FROM lake_txns t WHERE t.batch_version = c.batch_version),
+               (SELECT count(*) FROM shown_rows WHERE version = c.batch_version),
+               batch_version IN (
+                   SELECT s.batch_version FROM shown_commits s JOIN lake_commits r ON r.batch_version = s.version
+                   WHERE r.committed_at >= (SELECT max(committed_at) - INTERVAL 168 HOURS FROM lake_commits)
+               )
+        FROM lake_commits c
+    """
+    assert_rows(history.drop("num_files", "num_output_bytes"), sql_rows(any_data, expected))
+    for row in history.collect():
+        assert (row.num_files > 0) == (row.num_output_bytes > 0) == (row.num_output_rows > 0)
+
+
 def test_retention_keeps_what_a_restore_shows(lake):
     lake.restore(1)
     statuses = maintenance.retention_statuses(lake, timedelta(hours=1))

@@ -1,6 +1,8 @@
 """Importing a table that is kept by a JSON commit log, and reading such logs from their folders."""
 
 import json
+import random
+import shutil
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from urllib.parse import quote
@@ -10,10 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallylake.cli import main
+from tallylake.plans.log_import import import_tables
 from tallylake.plans.migration import import_logged_table
 from tallylake.reports.commit_logs import log_version_sizes
 from tallylake.sources.lake import open_lake, read_history
+from tests.awkward import logged_tables
 from tests.compare import assert_rows
+from tests.tables import add_file, write_tables
 
 # An hour that occurs twice on the clocks of the test session's zone.
 REPEATED_HOUR = datetime(2025, 11, 2, 6, 30)
@@ -83,3 +88,22 @@ def test_the_logs_of_several_tables_are_read_from_their_folders(spark, tmp_path)
     sizes = log_version_sizes(spark, f"{tmp_path}/*/_log").select("table_id", "log_version", "live_rows")
     expected = [(one, 0, 1), (one, 1, 3), (other, 0, 3), (other, 1, 1)]
     assert_rows(sizes, [(f"file:{table.log}", version, rows) for table, version, rows in expected])
+
+
+def test_damaged_tables_are_imported_as_they_stand_and_no_commit_twice(spark, tmp_path):
+    lines, rows = logged_tables(random.Random(1))
+    data_dir = write_tables(tmp_path / "data", import_log_lines=lines[:11], import_file_rows=rows)
+    main(["import-tables", "--data", data_dir, "--output", str(tmp_path / "lakes")])
+    add_file(data_dir, "import_log_lines", lines[11:])
+    imported = import_tables(spark, data_dir, tmp_path / "lakes")
+    shutil.rmtree(data_dir)
+
+    lake, live_paths = imported.lakes[1], {0: "ab", 1: "abc", 2: "bc", 5: "bc", 6: "abc", 7: "d"}
+    assert lake.versions == list(live_paths)
+    assert (lake.commits[2].kept_versions, lake.commits[2].num_output_rows) == ([1], 4)
+    for version, paths in live_paths.items():
+        expected = [row[3:] for row in rows if row[1] == 1 and row[2] in paths]
+        assert_rows(lake.as_of(version).rows().drop("batch_version"), expected)
+    findings = imported.findings.where("table_id = 1").select("finding", "log_version", "file_path")
+    expected = [("unreadable_line", 1, None), ("unreadable_line", 6, None), ("unlogged_file", None, "unlogged")]
+    assert_rows(findings, [*expected, ("damaged_file", 1, "c"), ("damaged_file", 1, "missing")])

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -57,6 +58,12 @@ def test_equal_customers_share_a_segment(spark):
     assert len({row.segment for row in segments.segment_customers(clean(rows)).collect()}) == 1
 
 
+def test_segments_that_do_not_settle_say_so(transactions, monkeypatch, caplog):
+    monkeypatch.setattr(segments, "MAX_ITERATIONS", 1)
+    segments.segment_customers(transactions)
+    assert "unsettled" in caplog.text
+
+
 def test_the_forecast_beats_each_merchants_own_mean(spark, sample_data):
     takings = defaultdict(dict)
     daily = "SELECT merchant, transaction_date, sum(cents) / 100 FROM clean_rows WHERE merchant NOT NULL GROUP BY ALL"
@@ -147,6 +154,26 @@ def test_a_customer_of_nearly_all_merchants_gets_the_rest(spark, hot_keys):
     assert Counter(row.customer_id for row in picks) == {"A": 3, "B0": 5, "B1": 5, "B2": 5}
 
 
+def test_the_picks_equal_brute_force_although_every_transition_is_rare(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "WIDENING", 4)
+    draw, merchants = random.Random(4), [f"M{n}" for n in range(300)]
+    trips = {f"C{n}": draw.choices(merchants, k=draw.choice([1, 3, 40, 900, 2500])) for n in range(120)}
+    moves = Counter(way for trip in trips.values() for step in pairwise(trip) for way in (step, step[::-1]))
+    moves = {source: {other: moves[source, other] for other in merchants if other != source} for source in merchants}
+    chances = np.array([[moves[source].get(other, 0) for other in merchants] for source in merchants], float)
+    chances /= chances.sum(axis=1, keepdims=True)
+    visits = np.array([[counts[merchant] for merchant in merchants] for counts in map(Counter, trips.values())])
+    popularity, expected = (visits > 0).sum(axis=0) / (visits > 0).sum(), []
+    for customer, own in zip(trips, visits):
+        scores = np.maximum((own[:, None] * chances).max(axis=0), popularity)
+        best = sorted((-float(scores[n]), merchants[n]) for n in np.flatnonzero(own == 0))[:5]
+        expected += [(customer, rank, merchant, -score) for rank, (score, merchant) in enumerate(best, 1)]
+
+    rows = [txn(f"{c} {n:04d}", customer=c, merchant=m) for c, trip in trips.items() for n, m in enumerate(trip)]
+    assert np.quantile(chances, 0.9999) < 0.02
+    assert_rows(recommendations.recommend(frame(spark, rows), CUTOFF).drop("was_visited"), expected)
+
+
 def test_recommendations_ignore_the_future(transactions):
     past = transactions.where(F.col("transaction_date") < CUTOFF)
     blind, informed = (recommendations.recommend(rows, CUTOFF).drop("was_visited") for rows in (past, transactions))
@@ -195,3 +222,14 @@ def test_anomaly_scores_are_the_same_when_the_profiles_are_too_large_to_broadcas
     with settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
         shuffled = scores()
     assert shuffled == pytest.approx(scores())
+
+
+def test_thresholds_are_set_against_the_last_decided_review_of_each_id(spark):
+    scores = [("a", 7.5), ("b", 2.0), ("c", 2.9), ("d", 0.1), (None, 9.0)]
+    reviews = [(1, "a", False), (2, "a", True), (3, "a", None), (4, "b", False), (5, "d", True), (6, None, True)]
+    outcomes = anomalies.review_outcomes(
+        frame(spark, scores, "transaction_id string, anomaly_score double"),
+        frame(spark, reviews, "review_id bigint, transaction_id string, is_faulty boolean"),
+    )
+    expected = [(9, 1, 0, 0, None, 0.0), (7, 2, 1, 1, 1.0, 0.5), (2, 4, 2, 1, 0.5, 0.5), (0, 5, 3, 2, 2 / 3, 1.0)]
+    assert_rows(outcomes, expected)

@@ -1,6 +1,7 @@
 """The general operators against brute force, on shapes chosen to be hard for them."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallylake.operators import joins, overlap, page_rank
-from tallylake.operators.bloom import with_bloom_answer, write_bloom_filter
+from tallylake.operators.bloom import screen, with_bloom_answer, write_bloom_filter
 from tallylake.operators.cleaning import distinct_ids, match_ids
 from tallylake.operators.components import connected_components
 from tallylake.operators.ordered import with_previous, with_running_sums
@@ -17,6 +18,8 @@ from tallylake.operators.skew import find_hot_keys, lookup, with_group_aggregate
 from tests.compare import assert_rows, rows_of
 from tests.tables import frame, settings
 
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 @pytest.fixture
 def skewed(spark):
@@ -39,6 +42,13 @@ def test_a_sample_finds_a_hot_key_at_the_default_threshold(spark):
     assert find_hot_keys(rows, ["key"]).split(rows)[1].count() == 500_000
 
 
+def test_hot_keys_are_bounded_by_their_share_of_a_task_and_not_cut_off(spark, hot_keys):
+    rows = spark.range(60_000).select((F.col("id") % 12_000).alias("key"))
+    assert not find_hot_keys(rows, ["key"])
+    with settings(spark, {"spark.sql.shuffle.partitions": "6000", COALESCING: "true"}):
+        assert len(find_hot_keys(rows, ["key"]).hashes) == 12_000
+
+
 def test_group_aggregates_equal_a_window_without_its_skew(skewed, hot_keys):
     spread = with_group_aggregates(skewed, find_hot_keys(skewed, ["key"]), total=F.sum("id"))
     assert_rows(spread, rows_of(skewed.withColumn("total", F.sum("id").over(Window.partitionBy("key")))))
@@ -53,10 +63,12 @@ def test_previous_rows_equal_a_window_without_its_skew(skewed, hot_keys):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_equals_a_join(spark, skewed, hot_keys, how):
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000"])
+def test_lookup_equals_a_join(spark, skewed, hot_keys, how, broadcast_bytes):
     names = frame(spark, [(None, "none"), ("7", "seven"), ("absent", "unused")], "key string, name string")
     plain = joins.join_null_safe(skewed, names, ["key"], how)
-    assert_rows(lookup(skewed, names, find_hot_keys(skewed, ["key"]), how), rows_of(plain))
+    with settings(spark, {joins.BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        assert_rows(lookup(skewed, names, find_hot_keys(skewed, ["key"]), how), rows_of(plain))
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["0", "1000"])
@@ -109,8 +121,9 @@ def test_page_rank_equals_the_matrix_iteration(spark, hot_keys, broadcast_bytes)
     assert_rows(scores, enumerate(expected.tolist()))
 
 
-@pytest.mark.parametrize("min_shared", [2, 5])
-def test_overlaps_equal_brute_force_across_tiles(spark, monkeypatch, min_shared):
+@pytest.mark.parametrize(("min_shared", "small_group"), [(2, 32), (5, 32), (3, 2)])
+def test_overlaps_equal_brute_force_across_tiles(spark, monkeypatch, min_shared, small_group):
+    monkeypatch.setattr(overlap, "SMALL_GROUP", small_group)
     monkeypatch.setattr(overlap, "TILE_SIDE", 7)
     draw = random.Random(5)
     sets = {name: {member for member in range(40) if draw.random() < 3 / (member + 2)} for name in range(60)}
@@ -132,6 +145,24 @@ def test_members_of_every_set_are_not_paired_up(spark):
     assert_rows(pairs.groupBy(F.col("set_b") - F.col("set_a"), "shared").count(), [(1, 5, 50_000)])
 
 
+def test_sets_of_only_busy_members_yield_few_candidates(spark, monkeypatch):
+    """Pairing up the sets of each one's first member alone would give over half a million."""
+    draw, pair_up, candidates = random.Random(6), overlap._pairs_within_groups, []
+    sets = [frozenset(draw.sample(range(40), 5)) for _ in range(4000)]
+    monkeypatch.setattr(overlap, "_pairs_within_groups", lambda rows: candidates.append(pair_up(rows)) or candidates[0])
+    memberships = frame(spark, [(n, member) for n, held in enumerate(sets) for member in held], "set int, member int")
+    twins = [n for n, copies in enumerate(map(Counter(sets).get, sets)) if copies > 1]
+    expected = [(a, b, 5, 5) for a, b in combinations(twins, 2) if sets[a] == sets[b]]
+    assert_rows(overlap.overlapping_sets(memberships, 5), expected)
+    assert candidates[0].count() < overlap.SMALL_GROUP / 2 * len(sets)
+
+
+def test_what_passes_a_screen_does_not_grow_with_the_screened_rows(spark):
+    for size in (1000, 1_000_000):
+        possible, others = screen(spark.range(size), spark.range(500, 600), "id")
+        assert (possible.count(), others.count()) == (100, size - 100)
+
+
 def test_a_bloom_filter_misses_nothing_and_rarely_errs(spark, tmp_path):
     keys = spark.range(200_000).select("id", F.col("id").cast("string").alias("key"))
     write_bloom_filter(keys.where("id < 100000"), "key", str(tmp_path / "filter"))

@@ -43,6 +43,16 @@ def test_an_upsert_replaces_its_keys_and_writes_only_their_dates(spark, served):
     assert [day for day, folder in served.manifest.folders.items() if folder != before[day]] == [DAY.isoformat()]
 
 
+def test_a_date_that_is_offered_the_same_rows_again_is_not_written(spark, served):
+    offer, before = [("C2", DAY, None), ("C1", DAY, 1.0), ("C1", NEXT_DAY, 3.0)], served.manifest.folders
+    ServedTable(spark, served.root).upsert(totals(spark, *offer))
+    served = ServedTable(spark, served.root)
+    assert served.manifest.folders == before and served.superseded_folders() == []
+    served.replace_dates(totals(spark), [DAY.isoformat()])
+    served.upsert(totals(spark, *offer))
+    assert_rows(served.read(), offer)
+
+
 def test_only_replaced_dates_are_superseded(spark, served):
     assert served.superseded_folders() == []
     first_write = served.manifest.folders[DAY.isoformat()]
@@ -59,7 +69,8 @@ def test_a_date_is_stored_in_the_order_of_its_customers(spark, tmp_path):
 
 def test_totals_are_published_through_a_connector(spark, served, tmp_path):
     store = str(tmp_path / "store")
-    main(["publish", "--served", served.root, "--connector", "orc", "--option", f"path={store}"])
+    for _ in range(2):
+        main(["publish", "--served", served.root, "--connector", "orc", "--option", f"path={store}", "--compare-all"])
     assert_rows(spark.read.orc(store), rows_of(served.read()))
 
 

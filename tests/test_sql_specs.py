@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallylake.catalog import find_queries
+from tallylake.catalog import QUERY_PACKAGES, find_queries
 from tallylake.operators.joins import BROADCAST_BYTES_SETTING
 from tallylake.sql_specs import SHARED_RELATIONS, sql_spec
 from tests.compare import assert_matches_sql
@@ -17,6 +17,8 @@ WITH_HOT_ROUTE = [
     "stream_csv_ingest",
     "merge_new_transactions",
     "merge_corrections",
+    "dormant_customer_erasure",
+    "logged_table_import",
     "delivery_impact",
     "id_spelling_variants",
     "incremental_totals_refresh",
@@ -48,5 +50,5 @@ def test_the_routes_for_hot_keys_and_large_inputs_give_the_same_result(spark, aw
 
 
 def test_every_sql_file_belongs_to_a_query():
-    files = {path.stem for path in SHARED_RELATIONS.parents[1].glob("*/sql/*.sql")}
+    files = {path.stem for name in QUERY_PACKAGES for path in SHARED_RELATIONS.parents[1].glob(f"{name}/sql/*.sql")}
     assert files == set(STATED)

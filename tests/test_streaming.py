@@ -2,14 +2,18 @@
 
 import os
 import random
+import threading
 from collections.abc import Callable
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallylake.operators.cleaning import match_ids
 from tallylake.plans.ingest import LINE_PLACE, open_quarantine
+from tallylake.plans.maintenance import compact
 from tallylake.schemas import FIELDS, SERVED_SCHEMA
 from tallylake.sources.deliveries import stream_deliveries
 from tallylake.sources.files import Folder
@@ -19,7 +23,7 @@ from tallylake.sources.lake_writer import LakeWriter
 from tallylake.sources.tables import BATCH_BYTES_SETTING, TABLE_SCHEMAS, table_path
 from tallylake.sql_specs import sql_spec
 from tallylake.streaming import ingest, late_rows, sessions, totals
-from tallylake.streaming.runner import run_available, skip
+from tallylake.streaming.runner import first_sightings, run_available, skip
 from tests.awkward import COMMITS
 from tests.compare import assert_rows, connect, rows_of, sql_rows
 from tests.tables import DAY, NOON, add_file, commit, frame, settings, txn, write_lake, write_tables
@@ -29,13 +33,13 @@ from tests.tables import DAY, NOON, add_file, commit, frame, settings, txn, writ
 def run_in_pieces(spark, awkward_data, tmp_path, monkeypatch) -> Callable:
     """Run a job while one table of the awkward data arrives in three files.
 
-    The last two files are two micro-batches of one run. That run is killed right after its first
+    The last two files are two micro-batches of one run. That run is killed right after a batch's first
     write is published, before Spark has recorded the micro-batch, and then started again.
     """
 
-    def run(job: Callable[[str, Path], None], table: str) -> Path:
-        rows = sql_rows(awkward_data, f"FROM {table}")
-        if table != "lake_commits":
+    def run(job: Callable[[str, Path], None], table: str, by_version: bool = False) -> Path:
+        rows = sql_rows(awkward_data, f"FROM {table}" + " ORDER BY batch_version" * by_version)
+        if not by_version:
             random.Random(3).shuffle(rows)
         others = {name: sql_rows(awkward_data, f"FROM {name}") for name in ("lake_txns", "landing_files")}
         third = len(rows) // 3
@@ -49,7 +53,8 @@ def run_in_pieces(spark, awkward_data, tmp_path, monkeypatch) -> Callable:
 
         def publish_and_crash(*arguments) -> None:
             publish(*arguments)
-            raise RuntimeError("made-up crash")
+            if threading.current_thread() is not threading.main_thread():
+                raise RuntimeError("made-up crash")
 
         with settings(spark, {BATCH_BYTES_SETTING: "1"}):
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
@@ -79,8 +84,10 @@ def test_lines_are_ingested_exactly_once(spark, awkward_data, run_in_pieces):
     output = run_in_pieces(job, "landing_lines")
     stored = open_lake(spark, output).rows(LINE_PLACE).select(*LINE_PLACE, *FIELDS)
     assert_rows(stored, batch_answer(awkward_data, ingest.stream_csv_ingest))
-    bad = sql_rows(awkward_data, "SELECT line_id FROM delivered_lines ANTI JOIN delivered_rows USING (line_id)")
-    assert_rows(open_quarantine(spark, output / "quarantine").rows(["line_id"]).select("line_id"), bad)
+    bad = "SELECT line_id FROM landing_lines ANTI JOIN delivered_rows USING (line_id) WHERE trim(raw_line, ' ') <> ''"
+    quarantined = open_quarantine(spark, output / "quarantine").rows(["line_id"])
+    assert_rows(quarantined.select("line_id"), sql_rows(awkward_data, bad))
+    assert_rows(quarantined.where("status = 'unlisted_file'").select("raw_line"), [("unlisted",)])
 
 
 def test_each_id_passes_once(spark, awkward_data, run_in_pieces):
@@ -109,6 +116,31 @@ def test_totals_take_back_what_a_lesser_copy_replaces(spark, awkward_data, run_i
     assert_rows(result.unservable_totals(), sql_rows(awkward_data, set_aside))
 
 
+def test_only_an_id_that_may_have_a_new_survivor_is_looked_up_in_the_journal(spark, tmp_path, monkeypatch):
+    def follow() -> list[tuple]:
+        streamed = totals.StreamedTotals(spark, tmp_path / "output")
+        streamed.follow(stream_current_rows(spark, data_dir, streamed.served.root))
+        return rows_of(streamed.served.read().select("transaction_date", "daily_total"))
+
+    def noting_lookups(booked, ids):
+        looked_up.append([sorted(rows_of(rows.select("transaction_id"))) for rows in (ids, booked)])
+        return match_ids(booked, ids)
+
+    looked_up, earlier = [], NOON - timedelta(days=9)
+    monkeypatch.setattr(totals, "match_ids", noting_lookups)
+    data_dir = write_lake(tmp_path / "data", [txn("resent"), txn("loses"), txn("wins", time=earlier)])
+    follow()
+    later = [txn("resent"), txn("loses", 20.0), txn("wins", 1.0, time=earlier), txn("new", 2.0), txn("new", 3.0)]
+    add_file(data_dir, "lake_txns", [(*row, 0) for row in later])
+    assert_rows(follow(), [(DAY, 22.0), (earlier.date(), 1.0)])
+    assert looked_up == [[[("wins",)], [("wins",)]]]
+
+
+def test_first_sightings_read_no_clock(spark, awkward_data, tmp_path, capsys):
+    first_sightings(stream_current_rows(spark, awkward_data, tmp_path), ["transaction_id"]).explain(extended=True)
+    assert "current_timestamp" not in capsys.readouterr().out
+
+
 def test_hours_take_rows_of_any_age(spark, awkward_data, run_in_pieces):
     def job(data_dir, output):
         totals.monitor_hours(stream_current_rows(spark, data_dir, output), totals.open_hourly_table(spark, output))
@@ -160,11 +192,14 @@ def test_the_sink_of_a_stream_with_state_can_adapt_its_plans(spark, awkward_data
     assert adaptive == ["true"]
 
 
-def test_every_committed_row_is_routed_once(spark, awkward_data, run_in_pieces):
+@pytest.mark.parametrize("arriving", ["lake_txns", "lake_commits"])
+def test_every_committed_row_is_routed_once(spark, awkward_data, run_in_pieces, arriving):
+    """When the rows arrive in pieces, the versions 25 and 26 are each split over two files."""
+
     def job(data_dir, output):
         late_rows.LateRowRouter(spark, output).follow(data_dir)
 
-    router = late_rows.LateRowRouter(spark, run_in_pieces(job, "lake_commits"))
+    router = late_rows.LateRowRouter(spark, run_in_pieces(job, arriving, by_version=True))
     late, on_time = (table.rows().drop("batch_version") for table in (router.late, router.on_time))
     assert_rows(late, batch_answer(awkward_data, late_rows.stream_late_row_routing))
     committed = sql_rows(awkward_data, "SELECT * EXCLUDE (committed_at) FROM committed_rows")
@@ -200,7 +235,12 @@ def test_a_stored_lake_streams_its_committed_rows_only(spark, tmp_path):
         streamed_ids(starting, output)
     assert follow() == "d"
 
-    lake.overwrite(frame(spark, [txn("e")]))
+    lake.append(frame(spark, [txn("e")]))
+    compact(lake)
+    lake.append(frame(spark, [txn("f")]))
+    assert follow() == "ef"
+
+    lake.overwrite(frame(spark, [txn("g")]))
     with pytest.raises(LakeReplacedError):
         follow()
 
