@@ -91,7 +91,8 @@ def find_hot_keys(
         .orderBy(F.desc("count"))
         .take(half_tasks)
     )
-    return HotKeys(tuple(columns), tuple(key for key, count in frequent if count * half_tasks >= sampled.get["rows"]))
+    half_a_task = sampled.get["rows"] / half_tasks if frequent else 0
+    return HotKeys(tuple(columns), tuple(key for key, count in frequent if count >= half_a_task))
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:

@@ -14,7 +14,7 @@ from tallylake.reports.history import FILE_METRICS, report_history, version_size
 from tallylake.schemas import FIELDS, extended
 from tallylake.session import SPREAD_SMALL_PARTITIONS, step_defaults
 from tallylake.sources.deliveries import file_ids, file_sources
-from tallylake.sources.lake import COMPACT, Commit, Lake, open_lake, stored_rows, written_by
+from tallylake.sources.lake import COMPACT, Commit, Lake, open_lake, stored_rows, widening, written_by
 from tallylake.sources.lake_writer import LakeWriter, Staged
 from tallylake.workspace import metadata_table, new_folder
 
