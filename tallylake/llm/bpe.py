@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallylake.llm.batches import Columns, bounds_of, byte_strings, flat_bytes, map_batches
 from tallylake.llm.corpus import document_texts
 from tallylake.llm.perfect_hash import PerfectHash
-from tallylake.llm.tokenizing import TOKEN_ID, ChunkEncoder
+from tallylake.llm.tokenizing import TOKEN_ID, ChunkEncoder, pack_ids
 
 # The pre-tokens of the rank files: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -45,9 +45,10 @@ class ByteBpe(ChunkEncoder):
         matches = [SPLIT_PATTERN.findall(chunk.decode("utf-8", "surrogateescape")) for chunk in chunks]
         pieces = [piece.encode("utf-8", "surrogateescape") for piece in chain.from_iterable(matches)]
         guesses = self._id_in_slot[self._hash.slots(pieces)].tolist()
-        ids = [[guess] if self._tokens[guess] == piece else self._merge(piece) for piece, guess in zip(pieces, guesses)]
-        bounds = bounds_of(list(map(len, ids)))[bounds_of(list(map(len, matches)))]
-        return byte_strings(np.fromiter(chain.from_iterable(ids), TOKEN_ID), bounds)
+        ids, bounds = pack_ids(
+            [[guess] if self._tokens[guess] == piece else self._merge(piece) for piece, guess in zip(pieces, guesses)]
+        )
+        return byte_strings(ids, bounds[bounds_of(list(map(len, matches)))])
 
     def _merge(self, piece: bytes) -> list[int]:
         """Merge neighbouring parts while any two spell a token; of equal ranks the leftmost goes first."""

@@ -1,21 +1,24 @@
 """What the byte-level tokenizers share: they encode each distinct chunk of a corpus once per worker.
 
-A chunk is a run of white space with everything up to the next white space. No pre-token holds white
-space after any other character, so the ids of a text are exactly the ids of its chunks in order.
+A chunk ends before white space, or between a letter and a stop or comma. No pre-token reaches across
+such a place, so the ids of a text are exactly the ids of its chunks in order.
 
 Token ids travel as one binary value per row: unsigned 32-bit integers, little-endian.
 """
 
 import json
 import os
+import re
 from abc import ABC, abstractmethod
+from codecs import charmap_decode
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tallylake.llm.batches import byte_strings, flat_bytes
+from tallylake.llm.batches import bounds_of, byte_strings, flat_bytes
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -26,6 +29,13 @@ BYTES_PER_CACHE_ENTRY = 120
 # The last two UTF-8 bytes of every white space character beyond ASCII.
 WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
+# Letters of Latin-1, in UTF-8, after at most one space.
+PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+
+# A byte-level vocabulary spells a visible byte as its Latin-1 character, and the others from U+0100 on.
+INVISIBLE_BYTES = [value for value in range(256) if value == ord(" ") or not chr(value).isprintable()]
+BYTE_SPELLING = "".join(map(chr, range(256))).translate({value: 256 + n for n, value in enumerate(INVISIBLE_BYTES)})
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one named by the variable ``TOKENIZER_DIR``."""
@@ -56,7 +66,7 @@ class ChunkEncoder(ABC):
         if self._cache_bytes > CACHE_BYTES:
             self._cache, self._cache_bytes = {}, 0
         packed = np.fromiter(map(self._cache.get, chunks), object, len(chunks))
-        unseen = np.flatnonzero(np.equal(packed, None))
+        unseen = np.flatnonzero(~packed.astype(bool))
         if len(unseen):
             encoded = self.encode_chunks(chunks[unseen].tolist())
             packed[unseen] = encoded.to_numpy(zero_copy_only=False)
@@ -66,16 +76,23 @@ class ChunkEncoder(ABC):
 
 
 def _chunk_bounds(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before each space or line feed that surely follows something other than white space."""
+    """Cut between texts, before a space or line feed that surely follows no white space, and before a word's stop."""
+    before, here = content[1:-1], content[2:]
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[2:-1] = ((content[2:] == ord(" ")) | (content[2:] == ord("\n"))) & (content[1:-1] > ord(" "))
-    after_wide = np.flatnonzero(is_cut[2:-1] & (content[1:-1] >= 0x80)) + 2
+    is_cut[2:-1] = ((here == ord(" ")) | (here == ord("\n"))) & (before > ord(" "))
+    after_wide = np.flatnonzero(is_cut[2:-1] & (before >= 0x80)) + 2
     endings = content[after_wide - 2].astype(np.uint16) << 8 | content[after_wide - 1]
     is_cut[after_wide[np.isin(endings, WIDE_SPACE_ENDINGS)]] = False
+    is_cut[2:-1] |= ((here == ord(".")) | (here == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 
 
+def pack_ids(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids as one array, and the bounds of each list in it."""
+    return np.fromiter(chain.from_iterable(lists), TOKEN_ID), bounds_of(list(map(len, lists)))
+
+
 class TokenizerFile(ChunkEncoder):
     """A byte-level BPE in the JSON format of the ``tokenizers`` library, which does the encoding.
 
@@ -95,13 +112,16 @@ class TokenizerFile(ChunkEncoder):
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
         plain = {"added_tokens": [], "post_processor": None, "truncation": None, "padding": None}
         self._tokenizer = Tokenizer.from_str(json.dumps(definition | plain))
-        # The vocabulary spells every byte as one character.
         vocabulary = definition["model"]["vocab"]
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode_chunks(self, chunks: list[bytes]) -> pa.Array:
-        words = [chunk.decode(errors="replace") for chunk in chunks]
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(chunks) + 1))
-        return byte_strings(np.array(encoding.ids, TOKEN_ID), bounds)
+        merge, ids = self._tokenizer.model.tokenize, []
+        for chunk in chunks:
+            # A plain word is one pre-token, and sparing it the library's splitter halves the time.
+            if PLAIN_WORD.fullmatch(chunk):
+                ids.append([token.id for token in merge(charmap_decode(chunk, "strict", BYTE_SPELLING)[0])])
+            else:
+                ids.append(self._tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False).ids)
+        return byte_strings(*pack_ids(ids))
