@@ -6,6 +6,8 @@ counts as empty, a row without an id is dropped, and an empty table stays empty.
 share one fate, so ids should be unique.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tallylake.llm.corpus import read_corpus_table, without_documents
 from tallylake.llm.minhash import find_near_duplicates
 from tallylake.llm.packing import pack_pieces
 from tallylake.llm.queries import SEQUENCE_TOKENS, judge_quality, training_pieces
+from tallylake.session import build_session
 from tallylake.workspace import stash
 
 
@@ -50,6 +53,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result to the shared folder for the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *filters, (_, last_stage) = STAGES
+    for name, stage in filters:
         docs = stash(stage(spark, docs, sf_dir), name)
-    return docs
+    return last_stage(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
