@@ -5,7 +5,7 @@ parents over to that one, and skips ahead to its grandparent (after Liu and Tarj
 are almost stars to begin with and settle in a step or two; a chain takes logarithmically many.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallylake.operators.skew import find_hot_keys, lookup
@@ -15,22 +15,22 @@ from tallylake.workspace import stash
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """``node`` and the smallest node ``root`` that it can reach, for every linked node that is no root itself.
 
-    ``edges`` is a stored table with the non-null columns ``node`` and ``neighbour``, in any direction.
+    ``edges`` has the non-null columns ``node`` and ``neighbour``, in any direction and with any repeats.
     """
     ends = F.greatest("node", "neighbour").alias("node"), F.least("node", "neighbour").alias("parent")
-    edges = edges.where(F.col("node") != F.col("neighbour")).select(*ends)
-    edge_count = moves = edges.count()
-    while moves:
-        hot = find_hot_keys(edges.select(F.explode(F.array("node", "parent"))), ["col"], row_count=edge_count)
+    edges = stash(edges.where(F.col("node") != F.col("neighbour")).select(*ends).distinct(), "edges")
+    while (shape := _shape(edges)).unsettled:
+        hot = find_hot_keys(edges.select(F.explode(F.array("node", "parent"))), ["col"], row_count=shape.degree)
         least = edges.groupBy("node").agg(F.min("parent").alias("least"))
         stepped = lookup(lookup(edges, least, hot.on("node")), least.toDF("least", "next"), hot.on("least"), "left")
-        is_least = F.col("parent") == F.col("least")
-        edges = stash(
-            stepped.groupBy(
-                F.when(is_least, F.col("node")).otherwise(F.col("parent")).alias("node"),
-                F.coalesce("next", "least").alias("parent"),
-            ).agg(F.bool_or(~is_least | F.col("next").isNotNull()).alias("moved")),
-            "components",
-        )
-        edge_count, moves = edges.agg(F.count(F.lit(1)), F.count_if("moved")).first()
-    return edges.select("node", F.col("parent").alias("root"))
+        child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
+        edges = stash(stepped.select(child, F.coalesce("next", "least")).toDF("node", "parent").distinct(), "edges")
+    return edges.toDF("node", "root")
+
+
+def _shape(edges: DataFrame) -> Row:
+    """The highest ``degree``, and how many nodes are ``unsettled``: they have a parent and some other edge too."""
+    ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
+    nodes = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("degree"))
+    unsettled = F.count_if((F.col("is_child") == 1) & (F.col("degree") > 1))
+    return nodes.agg(F.max("degree").alias("degree"), unsettled.alias("unsettled")).first()

@@ -4,7 +4,7 @@ Members are compared inside tiles of bounded weight, a pair only if it is not ye
 and a tile gives back no more links than it has members.
 
 Most groups are one tile. A larger one is cut into blocks, each of which is compared within itself and with
-the group's pivot, a member chosen by a hash. For a large group of near copies that connects nearly all of
+the group's pivot, an arbitrary member. For a large group of near copies that connects nearly all of
 it in linear time. The strays that remain are then compared with every block, so no link is ever lost.
 """
 
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tallylake.llm.batches import BATCH_BYTES, Columns, even_runs, flat_bytes, map_partitions
 from tallylake.llm.components import smallest_reachable
 from tallylake.operators.joins import broadcast_if_small
-from tallylake.operators.skew import balanced_lookup
-from tallylake.workspace import stash
+from tallylake.operators.skew import HotKeys, lookup
+from tallylake.workspace import stash, stash_counting
 
 TILE = ["group", "row", "column"]
 
@@ -28,32 +28,42 @@ TILE = ["group", "row", "column"]
 Comparison = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def connect_within_groups(members: DataFrame, payloads: DataFrame, compare: Comparison, block_weight: int) -> DataFrame:
+def connect_within_groups(
+    members: DataFrame, hot: HotKeys, payloads: DataFrame, compare: Comparison, block_weight: int
+) -> DataFrame:
     """``node`` and ``root`` as in ``smallest_reachable``, over the links between members of the same group.
 
-    ``members`` is a stored table of ``group``, ``doc_id`` and ``weight``; a document may be in many groups.
-    ``payloads`` has each ``doc_id`` with the text or binary ``payload`` that is compared.
+    ``members``, which is read twice, has ``group``, ``doc_id`` and ``weight``; a document may be in many groups.
+    ``hot`` are its hot groups. ``payloads`` has each ``doc_id`` with the text or binary ``payload`` to compare.
     """
     groups = members.groupBy("group").agg(
-        _blocks(F.sum("weight"), F.count(F.lit(1)), block_weight).alias("blocks"),
-        F.min_by("doc_id", F.xxhash64("doc_id")).alias("pivot"),
+        F.count("*").alias("size"),
+        _blocks(F.sum("weight"), F.count("*"), block_weight).alias("blocks"),
+        _rotated(F.min(_rotated(F.col("doc_id"), 8)), 56).alias("pivot"),
     )
-    members = stash(balanced_lookup(members, groups, ["group"]), "members")
-    rows = F.when(F.col("doc_id") == F.col("pivot"), _below("blocks")).otherwise(F.array(_block_among("blocks")))
-    seats = members.withColumn("row", F.explode(rows)).withColumns(
-        {"column": F.col("row"), "block": F.col("row"), "label": F.col("doc_id")}
+    members = lookup(members, groups.where(F.col("size") > 1).drop("size"), hot)
+    members, in_large_groups = stash_counting(members, "members", F.col("blocks") > 1)
+
+    own_block = _block_among("blocks")
+    blocks = F.when(F.col("doc_id") == F.col("pivot"), _below("blocks")).otherwise(F.array(own_block))
+    seats = members.withColumn("block", F.explode(blocks)).withColumns(
+        {"row": F.col("block"), "column": F.col("block"), "label": F.col("doc_id")}
     )
-    found = stash(_link_tiles(seats, payloads, compare), "links")
+    goes_on = (F.col("blocks") > 1) & (F.col("block") == own_block)
+    links = _link_tiles(seats.withColumn("goes_on", goes_on), payloads, compare)
+    if in_large_groups:
+        links = stash(links, "links")
+        seats = _seats_for_strays(links.where("goes_on"), hot, block_weight)
+        links = links.union(_link_tiles(seats.withColumn("goes_on", F.lit(False)), payloads, compare))
+    return smallest_reachable(links.select(F.col("doc_id").alias("node"), F.col("label").alias("neighbour")))
+
 
-    large = members.where(F.col("blocks") > 1)
-    if large.count():
-        labels = found.toDF("group", "doc_id", "label")
-        labelled = large.join(labels, ["group", "doc_id"], "left").withColumn("label", F.coalesce("label", "doc_id"))
-        found = found.union(_link_tiles(_seats_for_strays(stash(labelled, "labels"), block_weight), payloads, compare))
-    return smallest_reachable(stash(found.drop("group").distinct(), "edges"))
+def _rotated(value: Column, bits: int) -> Column:
+    """Rotating ids to the right orders them by their last bits, whatever range they were drawn from."""
+    return F.shiftrightunsigned(value, bits).bitwiseOR(F.shiftleft(value, 64 - bits))
 
 
-def _seats_for_strays(members: DataFrame, block_weight: int) -> DataFrame:
+def _seats_for_strays(members: DataFrame, hot: HotKeys, block_weight: int) -> DataFrame:
     """Tiles that set each block of strays against itself and all later blocks, those of the pivot's side last."""
     is_stray = F.col("label") != F.col("pivot")
     sizes = members.groupBy("group").agg(
@@ -66,7 +76,7 @@ def _seats_for_strays(members: DataFrame, block_weight: int) -> DataFrame:
         F.col("stray_blocks") + _block_among("pivot_blocks")
     )
     return (
-        balanced_lookup(members, sizes.where(F.col("stray_blocks") > 0), ["group"])
+        lookup(members, sizes.where(F.col("stray_blocks") > 0), hot)
         .withColumns({"block": block, "met": F.col("stray_blocks") + is_stray.cast("int") * F.col("pivot_blocks")})
         .withColumn("other", F.explode(_below("met")))
         .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
@@ -86,17 +96,22 @@ def _below(limit: str) -> Column:
 
 
 def _link_tiles(seats: DataFrame, payloads: DataFrame, compare: Comparison) -> DataFrame:
-    """Link each ``label`` in a tile to the first one that it is connected with; the pivot's comes first of all."""
-    seats = seats.select("doc_id", *TILE, "block", "label", (F.col("label") != F.col("pivot")).alias("later"))
+    """Give one member of each label the first ``label`` in its tile that it is connected with, if that is another.
+
+    The pivot's label comes first of all. A member that ``goes_on`` to further tiles is returned in any case.
+    """
+    seats = seats.select("doc_id", *TILE, "block", "label", "weight", "pivot", "goes_on")
     tiles = payloads.join(broadcast_if_small(seats), "doc_id").repartition(*TILE)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in _whole_tiles(batches):
-            own, first = _connect(batch, compare)
-            yield batch["group"].take(own), batch["label"].take(own), batch["label"].take(first)
+            is_moved, first = _connect(batch, compare)
+            rows = np.flatnonzero(is_moved | batch["goes_on"].to_numpy(zero_copy_only=False))
+            returned = batch.select(["group", "doc_id", "weight", "pivot", "goes_on"]).take(rows)
+            yield *returned.columns, batch["label"].take(first[rows])
 
-    ordered = tiles.sortWithinPartitions(*TILE, "later", "label").drop("doc_id", "later")
-    return map_partitions(ordered, link, "group bigint, node bigint, neighbour bigint")
+    schema = "group bigint, doc_id bigint, weight bigint, pivot bigint, goes_on boolean, label bigint"
+    return map_partitions(tiles.sortWithinPartitions(*TILE, F.col("label") != F.col("pivot"), "label"), link, schema)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +132,7 @@ def _run_starts(batch: pa.RecordBatch, columns: list[str]) -> np.ndarray:
 
 
 def _connect(batch: pa.RecordBatch, compare: Comparison) -> tuple[np.ndarray, np.ndarray]:
-    """The first row of each label that is connected with an earlier one in its tile, and the earliest such row.
+    """For each row, whether it starts a label that joins an earlier one, and the first row that it is connected with.
 
     All tiles advance together: every row meets the one that follows it at a distance of 1, 2, and so on.
     """
@@ -136,8 +151,7 @@ def _connect(batch: pa.RecordBatch, compare: Comparison) -> tuple[np.ndarray, np
         if len(open_pairs):
             linked = open_pairs[is_linked(open_pairs, open_pairs + distance)]
             first = _merged(first, linked, linked + distance)
-    own = np.flatnonzero(starts_label & (first != positions))
-    return own, first[own]
+    return starts_label & (first != positions), first
 
 
 def _merged(first: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

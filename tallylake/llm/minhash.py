@@ -24,11 +24,12 @@ from tallylake.llm.batches import Columns, bounds_of, byte_strings, even_runs, f
 from tallylake.llm.corpus import document_texts
 from tallylake.llm.linking import connect_within_groups
 from tallylake.llm.words import LOWER_CASE_WORDS, hash_words, split_words
-from tallylake.operators.skew import balanced_lookup, find_hot_keys, lookup
-from tallylake.workspace import stash
+from tallylake.operators.skew import balanced_lookup, find_hot_keys
+from tallylake.workspace import stash, stash_counting
 
 SYMBOL = np.dtype("<u2")
 SHINGLES_IN_CACHE = 2**15
+TEXTS_PER_BLOCK = 128
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -149,30 +150,32 @@ def find_near_duplicates(
 
     texts = document_texts(documents)
     described = map_batches(texts, describe, "doc_id bigint, n_shingles bigint, digest binary, signature binary")
-    described = stash(described, "signatures")
+    described, count = stash_counting(described, "signatures")
     # Documents with equal sets, however many, take part as the first of them.
     firsts = described.where(F.col("n_shingles") > 0).groupBy("digest")
     firsts = stash(firsts.agg(*(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "signature"))), "sets")
 
-    clusters = signature_clusters(firsts.select("doc_id", "signature"), index, block_rows)
+    clusters = signature_clusters(firsts.select("doc_id", "signature"), index, block_rows, count)
     members = (
         clusters.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("doc_id"))
         .distinct()
         .join(firsts, "doc_id")
-        .select("group", "doc_id", F.greatest("n_shingles", F.lit(block_shingles // block_rows)).alias("weight"))
+        .select("group", "doc_id", F.greatest("n_shingles", F.lit(block_shingles // TEXTS_PER_BLOCK)).alias("weight"))
     )
-    payloads = texts.toDF("doc_id", "payload")
-    roots = connect_within_groups(stash(members, "clusters"), payloads, similarity.compare, block_shingles)
+    hot = find_hot_keys(clusters, ["root"], row_count=count).on("group")
+    roots = connect_within_groups(members, hot, texts.toDF("doc_id", "payload"), similarity.compare, block_shingles)
 
     of_set = firsts.join(roots.toDF("doc_id", "root"), "doc_id", "left")
     of_set = of_set.select("digest", F.coalesce("root", "doc_id").alias("root"))
     component = F.coalesce("root", "doc_id")
-    return balanced_lookup(described.drop("signature"), of_set, ["digest"], "left").select(
+    return balanced_lookup(described.drop("signature"), of_set, ["digest"], "left", count).select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
 
 
-def signature_clusters(signatures: DataFrame, index: HammingIndex, block_rows: int) -> DataFrame:
+def signature_clusters(
+    signatures: DataFrame, index: HammingIndex, block_rows: int, row_count: int | None = None
+) -> DataFrame:
     """Connect all rows of a stored table of ``doc_id`` and ``signature`` that lie within the index's radius.
 
     Gives each ``node`` that can reach a smaller one, with the smallest as its ``root``.
@@ -185,7 +188,6 @@ def signature_clusters(signatures: DataFrame, index: HammingIndex, block_rows: i
     def keyed(rows: DataFrame) -> DataFrame:
         return map_batches(rows, enumerate_keys, "group bigint not null, doc_id bigint not null", sized_by="signature")
 
-    shared = keyed(signatures).groupBy("group").count().where(F.col("count") > 1).select("group")
-    members = lookup(keyed(signatures), shared, find_hot_keys(signatures, ["group"], derive=keyed))
-    members = stash(members.withColumn("weight", F.lit(1)), "buckets")
-    return connect_within_groups(members, signatures.toDF("doc_id", "payload"), index.compare, block_rows)
+    members = keyed(signatures).withColumn("weight", F.lit(1))
+    hot = find_hot_keys(signatures, ["group"], derive=keyed, row_count=row_count)
+    return connect_within_groups(members, hot, signatures.toDF("doc_id", "payload"), index.compare, block_rows)
