@@ -80,15 +80,16 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_outcomes(scores: DataFrame, reviews: DataFrame) -> DataFrame:
     """Set the transactions of each whole ``min_score`` and above against the latest verdict on them, if any."""
     verdicts = reviews.dropna().groupBy("transaction_id").agg(F.max_by("is_faulty", "review_id").alias("is_faulty"))
-    bands = scores.join(verdicts, "transaction_id", "left").groupBy(F.floor("anomaly_score").alias("min_score"))
+    counts = {"flagged": F.count("*"), "reviewed": F.count("is_faulty"), "faulty": F.count_if("is_faulty")}
     # Scores are logarithms, so there are only some dozens of bands to put in order.
     from_top = Window.orderBy(F.desc("min_score"))
-    counts = {"flagged": F.count("*"), "reviewed": F.count("is_faulty"), "faulty": F.count_if("is_faulty")}
-    return bands.agg(*(F.sum(count).over(from_top).alias(name) for name, count in counts.items())).withColumns(
-        {
-            "precision": F.try_divide("faulty", "reviewed"),
-            "recall": F.try_divide("faulty", F.max("faulty").over(Window.partitionBy())),
-        }
+    return (
+        scores.join(verdicts, "transaction_id", "left")
+        .groupBy(F.floor("anomaly_score").alias("min_score"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .withColumns({name: F.sum(name).over(from_top) for name in counts})
+        .withColumn("precision", F.try_divide("faulty", "reviewed"))
+        .withColumn("recall", F.try_divide("faulty", F.max("faulty").over(Window.partitionBy())))
     )
 
 

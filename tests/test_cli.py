@@ -112,6 +112,8 @@ def test_the_commands_work_together(spark, tmp_path, command):
     assert open_lake(spark, lake).rows().count() == 55 + 50
     assert statuses(served) == statuses(running) == {"equal"}
     assert "daily_total" in command("show-served", "--served", served)
+    assert command("superseded", "--served", served) == ""
+    command("backfill", "--lake", lake, "--served", served, "--first-date", "2025-03-09", "--last-date", "2025-03-09")
     assert "transaction_date=2025-03-09" in command("superseded", "--served", served)
 
     command("restore", "--lake", lake, "--to-version", 0)
