@@ -21,7 +21,7 @@ from xxhash import xxh3_64_digest
 
 from tallylake.llm.batches import Columns, map_batches
 from tallylake.llm.corpus import page_sources
-from tallylake.llm.html_outline import BREAK, INLINE, Element, Outline
+from tallylake.llm.html_outline import BREAK, INLINE, Element, Outline, squeezed
 from tallylake.operators.skew import broadcast_or_lookup
 from tallylake.workspace import stash
 
@@ -135,8 +135,8 @@ class Page:
         self._is_own = [(inside or not regions) and not other for inside, other in zip(self._in_article, in_chrome)]
 
     def identity(self) -> bytes:
-        """A hash that copies of a page share, even if they carry other adverts or comments."""
-        return xxh3_64_digest("".join(filter(None, compress(self._runs, self._is_own))))
+        """A hash that copies of a page share, even if they carry other adverts, comments or white space."""
+        return xxh3_64_digest(squeezed(filter(None, compress(self._runs, self._is_own))))
 
     def subtrees(self) -> list[bytes]:
         return list({EVERY_PAGE, *(element.digest for element in self._elements)})

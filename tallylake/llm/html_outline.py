@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -38,6 +39,11 @@ ENDED_BY = {
 BREAK = None
 
 
+def squeezed(runs: Iterable[str]) -> bytes:
+    """Text without its white space, in the form in which it is hashed."""
+    return "".join(runs).encode().translate(None, b" \t\n\f\r")
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     """An element that spans the runs from ``start`` to ``end``.
@@ -116,7 +122,7 @@ class Outline:
             self._open_tags[element.tag] -= 1
             if element is self._blocks[-1]:
                 self._blocks.pop()
-                if words := "".join(element.content).encode().translate(None, b" \t\n\f\r"):
+                if words := squeezed(element.content):
                     element.digest = xxh3_64_digest(element.tag.encode() + b" " + words)
                 element.content.clear()
                 if self._blocks:

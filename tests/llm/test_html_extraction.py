@@ -69,8 +69,8 @@ def test_what_recurs_on_a_host_is_removed_there_and_only_there(spark, hot_keys,
     sites = [(f"HTTPS://user@Big.example:80/{n}", plain_page(n), f"Story {n}") for n in range(40)]
     sites += [("//big.example", plain_page(1, "x" * 3_000_000), "x" * 3_000_000 + " 1")]
     sites += [("http://small.example/", plain_page(0), whole), (None, plain_page(0), whole), ("no url", None, "")]
-    copy = "<p>Copied</p><div class=ad>{}</div>"
-    sites += [("http://mirror.example/", copy.format(n), "Copied") for n in range(12)]
+    copy = "<p>Copied{}</p><div class=ad>{}</div>"
+    sites += [("http://mirror.example/", copy.format(" " * n, n), "Copied") for n in range(12)]
     for n in range(12):
         own = f"Post {n}" + "\n\nA saying" * (n % 2)
         article = f"<article><p>{own.replace(chr(10), '<p>')}<p>Join our club</article>"
