@@ -38,3 +38,11 @@ def without_documents(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """
     ids = broadcast_if_small(stash(dropped.select("doc_id"), "dropped"))
     return documents.where(documents["doc_id"].isNotNull()).join(ids, documents["doc_id"] == ids["doc_id"], "anti")
+
+
+def draw_about(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """About ``size`` rows, or all if there are fewer, chosen by a hash of ``doc_id``.
+
+    An ordered limit alone would make every task send its own first rows to one place.
+    """
+    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(max(1, rows.count()))) < size)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.batches import Columns, flat_bytes, map_batches
-from tallylake.llm.corpus import document_texts
+from tallylake.llm.corpus import document_texts, draw_about
 from tallylake.llm.learning import Adam, softmax
 from tallylake.llm.license_notices import FRAMES, TERMS_OF_FAMILY, UNKNOWN_NAMES, UNRELATED, Notice, known_notices
 from tallylake.llm.words import LETTERS_AND_DIGITS, split_words
@@ -25,6 +25,7 @@ LONGEST_GRAM = 3
 EXAMPLES_PER_FAMILY = 150
 TRAINING_STEPS = 100
 MAX_BACKGROUND_BYTES = 2000
+LINE = r"\n"
 BLOCK_OF_LINES = r"\n\s*\n"
 
 # How many of the likeliest families are compared, since a paragraph may offer a choice of licences.
@@ -124,21 +125,26 @@ class LicenseModel:
                     yield row, notice.family, chances[row, family], chances[row, -1], similarity, confirmed, named
 
 
-def split_paragraphs(documents: DataFrame, separator: str = r"\n") -> DataFrame:
+def split_paragraphs(documents: DataFrame, separator: str = LINE) -> DataFrame:
     """``doc_id``, ``paragraph`` (from 0) and ``text``. For hard-wrapped texts, separate by ``BLOCK_OF_LINES``."""
     pieces = F.posexplode(F.split("text", separator)).alias("paragraph", "text")
     return document_texts(documents).select("doc_id", pieces)
 
 
 def train_license_model(
-    paragraphs: DataFrame, notices: Sequence[Notice] | None = None, background_paragraphs: int = 2000, seed: int = 0
+    documents: DataFrame,
+    separator: str = LINE,
+    notices: Sequence[Notice] | None = None,
+    background_paragraphs: int = 2000,
+    seed: int = 0,
 ) -> LicenseModel:
     """Learn the families of the notices against the ordinary text of a corpus.
 
     That text is a sample, drawn by a hash, of ``background_paragraphs`` of up to ``MAX_BACKGROUND_BYTES`` each.
     """
     sample = (
-        paragraphs.where(F.octet_length("text") <= MAX_BACKGROUND_BYTES)
+        split_paragraphs(draw_about(documents, background_paragraphs, seed), separator)
+        .where(F.octet_length("text") <= MAX_BACKGROUND_BYTES)
         .select(F.xxhash64("doc_id", "paragraph", F.lit(seed)).alias("draw"), "text")
         .orderBy("draw")
         .take(background_paragraphs)

@@ -73,8 +73,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, and the most restrictive of their terms."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    paragraphs = split_paragraphs(documents)
-    return summarize_licenses(documents, scan_paragraphs(paragraphs, train_license_model(paragraphs)))
+    return summarize_licenses(documents, scan_paragraphs(split_paragraphs(documents), train_license_model(documents)))
 
 
 def paragraph_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -96,6 +96,5 @@ def test_a_wrapped_notice_is_found_in_its_block_of_lines(spark, model):
 
 def test_an_empty_table(spark):
     table = documents(spark, {})
-    paragraphs = licenses.split_paragraphs(table)
-    findings = licenses.scan_paragraphs(paragraphs, licenses.train_license_model(paragraphs))
+    findings = licenses.scan_paragraphs(licenses.split_paragraphs(table), licenses.train_license_model(table))
     assert_rows(licenses.summarize_licenses(table, findings), [])
