@@ -37,6 +37,7 @@ def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.limit.initialNumPartitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     }
 

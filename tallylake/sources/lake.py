@@ -7,6 +7,7 @@ Two layouts are read alike: the flat tables ``lake_txns`` and ``lake_commits`` o
 the folder that ``LakeWriter`` keeps, with its history under ``commits``.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -28,6 +29,9 @@ OVERWRITE = "Overwrite"
 COMPACT = "COMPACT"
 HISTORY_FOLDER = "commits"
 
+# So many files of commit records are read one by one sooner than a Spark job could start.
+FEW_HISTORY_FILES = 32
+
 # Where a row came from. Writers may store these columns beside the table's own.
 LINEAGE_TYPES = {"file_id": T.LongType(), "line_id": T.LongType(), "origin": T.StringType()}
 
@@ -127,12 +131,18 @@ def written_by(commits: Sequence[Commit]) -> Column:
 def read_history(spark: SparkSession, root: str) -> list[Commit]:
     """The commits recorded under a lake's root; none if nothing was committed there yet."""
     history = Folder(spark, f"{root}/{HISTORY_FOLDER}")
-    if not history.names("*.json"):
-        return []
+    names = history.names("*.json")
+    if len(names) <= FEW_HISTORY_FILES:
+        return [_parse_commit(line) for name in names for line in history.read_text(name).splitlines()]
     records = spark.read.schema(COMMIT_SCHEMA).option("mode", "FAILFAST").json(history.location)
     return [Commit(**row.asDict()) for row in collect_metadata(records, "commits")]
 
 
+def _parse_commit(line: str) -> Commit:
+    commit = Commit(**json.loads(line))
+    return replace(commit, committed_at=commit.committed_at and datetime.fromisoformat(commit.committed_at))
+
+
 class Lake:
     """The lake as of the moment it was opened. ``commits`` is its history, oldest first."""
 

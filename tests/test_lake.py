@@ -71,6 +71,14 @@ def test_history_records_what_was_written(spark, lake):
         assert (commit.num_output_rows, commit.num_removed_rows, commit.is_blind_append) == (rows, removed, not removed)
 
 
+def test_a_long_history_is_read_by_spark_with_the_same_result(spark, lake, monkeypatch):
+    lake.commit(lake.stage(batch(spark, "e")), "Append", committed_at=None)
+    lake.restore(1)
+    directly = open_lake(spark, lake.root).commits
+    monkeypatch.setattr("tallylake.sources.lake.FEW_HISTORY_FILES", 1)
+    assert open_lake(spark, lake.root).commits == directly
+
+
 def test_an_unfinished_write_stays_invisible_when_its_version_is_reused(spark, lake):
     lake.stage(batch(spark, "x"))
     restarted = LakeWriter(spark, lake.root)
