@@ -16,6 +16,8 @@ from tallylake.sources.files import Folder
 from tallylake.workspace import new_folder
 
 BATCH_BYTES = 2 * 2**20
+TRANSFER_BYTES = 4 * BATCH_BYTES
+TRANSFER_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 LIBRARY_ARCHIVE = "tallylake-modules.zip"
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
@@ -24,13 +26,21 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Run ``work`` over the batches of each partition; it yields the result's columns, in the order of ``schema``."""
-    _ship_library(rows.sparkSession)
+    """Run ``work`` over the batches of each partition; it yields the result's columns, in the order of ``schema``.
+
+    Unless the session's owner has chosen a size for Arrow batches, it is lowered to ``TRANSFER_BYTES``: both the
+    executor and its worker hold on to the buffers of the largest batch that they have seen.
+    """
+    spark = rows.sparkSession
+    _ship_library(spark)
+    if spark.conf.get(TRANSFER_BYTES_SETTING, None) is None:
+        spark.conf.set(TRANSFER_BYTES_SETTING, TRANSFER_BYTES)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

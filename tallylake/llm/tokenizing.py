@@ -23,7 +23,7 @@ from tallylake.llm.batches import bounds_of, byte_strings, flat_bytes
 TOKEN_ID = np.dtype("<u4")
 
 # A worker forgets all chunks once they take about this much memory.
-CACHE_BYTES = 128 * 2**20
+CACHE_BYTES = 80 * 2**20
 BYTES_PER_CACHE_ENTRY = 120
 
 # The last two UTF-8 bytes of every white space character beyond ASCII.
