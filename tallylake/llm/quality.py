@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.batches import Columns, bounds_of, byte_strings, flat_bytes, map_batches
-from tallylake.llm.corpus import document_texts
+from tallylake.llm.corpus import document_texts, draw_about
 from tallylake.llm.learning import Adam, Weights, sigmoid
 from tallylake.llm.passages import FEATURES, SHAPE_FEATURES, cut_passages, describe_passages
 from tallylake.workspace import stash
@@ -61,16 +61,15 @@ def train_quality_model(
     no single one may take over 1/128. Without any label there is no ground to reject a document, and the
     model gives every one a score of 1.
     """
-    chosen = (
+    usable = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
         .where(F.col("label").isin(0, 1))
         .join(documents.select("doc_id"), "doc_id", "semi")
         .withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
-        .orderBy("draw")
-        .limit(max_documents)
     )
+    chosen = draw_about(usable, 2 * max_documents, seed).orderBy("draw").limit(max_documents)
     texts = document_texts(documents).where(F.octet_length("text") <= max_bytes // MIN_DOCUMENTS_IN_BUDGET)
     sample = stash(texts.join(F.broadcast(chosen), "doc_id").distinct(), "training-sample")
     sizes = sorted(sample.select("draw", F.octet_length("text")).collect())
