@@ -58,14 +58,30 @@ class Similarity:
         return [_distinct(np.sort(window)) for window in windows]
 
     def compare(self, texts: pa.Array) -> PairTest:
-        sets = self.shingle_sets(texts)
-
-        def is_linked(one: int, other: int) -> bool:
-            total = len(sets[one]) + len(sets[other])
-            union = len(_distinct(np.sort(np.concatenate([sets[one], sets[other]]), kind="stable")))
-            return 100 * (total - union) >= self.percent * union
-
-        return lambda left, right: np.fromiter(map(is_linked, left.tolist(), right.tolist()), bool, len(left))
+        """An exact test of pairs of these texts, which intersects only those that could be linked.
+
+        A shingle that no other text has is in no intersection. That rules out most pairs of texts that
+        merely share a passage, and all whose sizes are too far apart.
+        """
+        texts = texts.dictionary_encode()
+        sets, set_of = self.shingle_sets(texts.dictionary), texts.indices.to_numpy()
+        sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+        shingles = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
+        shared = np.diff(bounds_of(np.bincount(shingles)[shingles] > 1)[bounds_of(sizes)])
+
+        def union_size(one: int, other: int) -> int:
+            return len(_distinct(np.sort(np.concatenate([sets[one], sets[other]]), kind="stable")))
+
+        def are_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            one, other = set_of[left], set_of[right]
+            total = sizes[one] + sizes[other]
+            at_most = np.where(one == other, sizes[one], np.minimum(shared[one], shared[other]))
+            linked = 100 * at_most >= self.percent * (total - at_most)
+            union = np.fromiter(map(union_size, one[linked].tolist(), other[linked].tolist()), np.int64)
+            linked[np.flatnonzero(linked)] = 100 * (total[linked] - union) >= self.percent * union
+            return linked
+
+        return are_linked
 
 
 def _distinct(ordered: np.ndarray) -> np.ndarray:

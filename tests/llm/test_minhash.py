@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallylake.llm import linking
+from tallylake.llm import linking, minhash
 from tallylake.llm.components import smallest_reachable
 from tallylake.llm.minhash import SYMBOL, HammingIndex, Similarity, find_near_duplicates, signature_clusters
 from tallylake.operators.joins import BROADCAST_BYTES_SETTING
@@ -53,6 +53,27 @@ def test_shingle_sets_have_the_sizes_and_overlaps_of_the_words(size):
     assert [[len(np.intersect1d(a, b)) for a in hashed] for b in hashed] == [[len(a & b) for a in plain] for b in plain]
 
 
+@pytest.mark.parametrize("size", [1, 2, 5])
+def test_pairs_are_linked_as_their_full_sets_say_whatever_texts_stand_beside_them(size):
+    draw, words = random.Random(2), [f"w{number}" for number in range(99 + size)]
+    base = prose(draw, 120)
+    texts = [base, base, "alone", "alone", *(edited(draw, base, draw.randint(1, 20)) for _ in range(30))]
+    texts += [" ".join(words), " ".join(words[:-20]), " ".join(words[21:])]
+    plain, pairs = [shingles(text, size) for text in texts], list(combinations(range(len(texts)), 2))
+    expected = [100 * len(plain[one] & plain[other]) >= 80 * len(plain[one] | plain[other]) for one, other in pairs]
+    compare, both = Similarity(size).compare, np.array([[0], [1]])
+    assert compare(pa.array(texts))(*np.array(pairs).T).tolist() == expected
+    assert [compare(pa.array([texts[one], texts[other]]))(*both)[0] for one, other in pairs] == expected
+
+
+def test_texts_that_merely_share_a_passage_are_never_intersected(monkeypatch):
+    passage = " ".join(f"p{number}" for number in range(100))
+    texts = [passage + "".join(f" d{text}w{number}" for number in range(15)) for text in range(50)]
+    are_linked = Similarity(words=2).compare(pa.array(texts * 2))
+    monkeypatch.setattr(minhash, "_distinct", lambda _: pytest.fail("two sets were intersected"))
+    assert not are_linked(*np.triu_indices(50, 1)).any()
+
+
 @pytest.mark.parametrize("index", [HammingIndex(), HammingIndex(6, 7, 2), HammingIndex(9, 3, 0)])
 def test_all_signatures_within_the_radius_share_a_key(index):
     """The errors are spread as evenly as they can be, which leaves a single chunk within its allowance."""
