@@ -27,6 +27,8 @@ from tallylake.workspace import stash
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 
+LANDMARKS = ("article", "main", "title")
+
 # Elements, ARIA roles, and words in a class or id, that mark something other than a page's own text.
 CHROME_TAGS = frozenset(
     "aside audio button canvas dialog footer form menu nav object select svg template video".split()
@@ -37,6 +39,9 @@ CHROME_NAMES = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share sidebar social "
     "sponsor sponsored subscribe".split()
 )
+# Classes that tell a layout or a post's topics, and not what the element is.
+DESCRIPTIVE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
+CAMEL_HUMP = re.compile("(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 
 # Stands in every page's list of subtrees, so that its count is the number of the host's pages.
@@ -152,16 +157,26 @@ class Page:
         return "\n\n".join(map(" ".join, filter(None, blocks)))
 
     def _regions(self, kinds: dict[Element, str], chrome: list[Element]) -> list[Element]:
-        """The articles with text outside all chrome, or else such main parts."""
+        """The articles with text outside all chrome, or else such main parts.
+
+        Articles that hold neither the page's title nor half of its main part are only teasers for other pages.
+        """
         in_chrome = self._covered(chrome)
         free = [(element, kind) for element, kind in kinds.items() if element.digest and not in_chrome[element.start]]
-        articles, mains = ([element for element, kind in free if kind == wanted] for wanted in ("article", "main"))
-        return articles or mains
+        articles, mains, titles = ([element for element, kind in free if kind == wanted] for wanted in LANDMARKS)
+        if not (articles and mains):
+            return articles or mains
+        in_article, in_main = self._covered(articles), self._covered(mains)
+        sizes = [len((run or "").strip()) * (not other) for run, other in zip(self._runs, in_chrome)]
+        sizes = [size * bool(inside) for size, inside in zip(sizes, in_main)]
+        if (titles and in_article[titles[0].start]) or 2 * sum(compress(sizes, in_article)) >= sum(sizes):
+            return [article for article in articles if in_main[article.start]] or articles
+        return mains
 
     def _wrappers(self, kinds: dict[Element, str]) -> set[Element]:
         """The elements around the page's title or first landmark that hold most of its text, like a page-wide form."""
         lengths = [0, *accumulate(len(run or "") for run in self._runs)]
-        marks = (element for element in self._elements if kinds.get(element) in ("article", "main", "title"))
+        marks = (element for element in self._elements if kinds.get(element) in LANDMARKS)
         wrappers, element = set(), next(marks, None)
         while element := element and element.parent:
             if 2 * (lengths[element.end] - lengths[element.start]) > lengths[-1]:
@@ -180,19 +195,21 @@ class Page:
 @lru_cache(maxsize=1024)
 def _kind(tag: str, attributes: str) -> str | None:
     """Whether a start tag marks an article, the main part, a title, a header, comments or other chrome."""
-    values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
+    written = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
+    values = {name: value.lower() for name, value in written.items()}
     role = values.get("role")
     if tag in CHROME_TAGS or role in CHROME_ROLES or "hidden" in values:
         return "chrome"
     if "display:none" in values.get("style", "").replace(" ", ""):
         return "chrome"
-    names = {*values.get("class", "").split(), *values.get("id", "").split()}
+    listed = f"{written.get('class', '')} {written.get('id', '')}"
+    names = set(f"{listed} {CAMEL_HUMP.sub('-', listed)}".lower().split())
     if landmark := next((kind for kind in ("article", "main") if kind in (tag, role)), None):
         return "chrome" if names & CHROME_NAMES else landmark
     # Headings take their ids from their words, and code samples have spans such as "comment".
     if tag in INLINE or re.fullmatch("h[1-6]", tag):
         return "title" if tag == "h1" else None
-    words = {word for name in names if not name.startswith(("has-", "no-", "with-")) for word in re.split("[-_]", name)}
+    words = {word for name in names if not name.startswith(DESCRIPTIVE_PREFIXES) for word in re.split("[-_]", name)}
     if words & CHROME_NAMES:
         return "comments" if words & {"comment", "comments"} else "chrome"
     return "header" if tag == "header" or "header" in words else None

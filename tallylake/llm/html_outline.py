@@ -12,7 +12,8 @@ from xxhash import xxh3_64_digest
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 MARKUP = re.compile(
     rf"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
-    |(?P<raw>script|style|title|textarea|noscript|noframes|iframe)(?=[\s/>]){ATTRIBUTES}.*?(?:</(?P=raw)\s*>|\Z)
+    |(?P<raw>script|style|title(?!\s*+/>)|textarea|noscript|noframes|iframe)(?=[\s/>]){ATTRIBUTES}
+        .*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
     |(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{ATTRIBUTES})>?
     |[!?/][^>]*+>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,

@@ -32,6 +32,14 @@ BLOCKS_OF_PAGE = {
     '<div class="has-sidebar"><h2 id="related-work">Work</h2><span class="comment"># note</span>': ["Work", "# note"],
     '<p>An <svg><path d="M0"/><text>icon</text></svg>inline <button>Go</button>image': ["An inline image"],
     '<div role="navigation">Menu</div><div class="cookie-notice">OK</div><div role=main>Text</div>': ["Text"],
+    "<main><h1>Title</h1><p>Story</main><article>A teaser that is much longer</article>": ["Title", "Story"],
+    "<main><h1>Title</h1><p>The story<article>Inset</article></main>": ["Title", "The story", "Inset"],
+    "<main>Long directions<article><h1>Title</h1></article></main><article>Teaser</article>": ["Title"],
+    "<main>Back<nav>A very long menu</nav><article>The story</article></main>": ["The story"],
+    '<p>Text<div class="commentList">Nice</div><div ID="sideBar">Side</div><div class=cookieBanner>OK': ["Text"],
+    '<article><h1>Title</h1><div class="tag-social category-ads hasSidebar">Text</div></article>': ["Title", "Text"],
+    "<p>one</p><script>a</scripts>b</script defer><p>two": ["one", "two"],
+    "<p>one</p><svg><title/></svg><p>two": ["one", "two"],
 }
 FRAGMENTS = '< > </ /> <p> </p> <b> </b> <li> <svg> </svg> <article> <nav> </nav> = " x &'.split()
 
