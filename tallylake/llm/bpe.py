@@ -6,8 +6,9 @@ pre-token of megabytes takes n log n steps. Nothing is shuffled.
 """
 
 import base64
+import sys
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,14 +16,17 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from tallylake.llm.batches import Columns, bounds_of, byte_strings, flat_bytes, map_batches
 from tallylake.llm.corpus import document_texts
 from tallylake.llm.perfect_hash import PerfectHash
-from tallylake.llm.tokenizing import TOKEN_ID, ChunkEncoder, pack_ids
+from tallylake.llm.tokenizing import PLAIN_WORD, TOKEN_ID, ChunkEncoder, pack_ids
 
 # The pre-tokens of the rank files: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+LETTERS_OR_NUMBERS = r"[\p{L}\p{N}]+"
 
 
 class ByteBpe(ChunkEncoder):
@@ -40,16 +44,25 @@ class ByteBpe(ChunkEncoder):
         self._hash = PerfectHash(list(self._ranks))
         self._id_in_slot = np.empty(len(self._ranks), np.int64)
         self._id_in_slot[self._hash.slots(list(self._ranks))] = list(self._ranks.values())
+        self._newer_as_signs = dict.fromkeys(map(ord, _newer_characters()), "?")
 
     def encode_chunks(self, chunks: list[bytes]) -> pa.Array:
-        matches = [SPLIT_PATTERN.findall(chunk.decode("utf-8", "surrogateescape")) for chunk in chunks]
-        pieces = [piece.encode("utf-8", "surrogateescape") for piece in chain.from_iterable(matches)]
+        matches = list(map(self._split, chunks))
+        pieces = list(chain.from_iterable(matches))
         guesses = self._id_in_slot[self._hash.slots(pieces)].tolist()
         ids, bounds = pack_ids(
             [[guess] if self._tokens[guess] == piece else self._merge(piece) for piece, guess in zip(pieces, guesses)]
         )
         return byte_strings(ids, bounds[bounds_of(list(map(len, matches)))])
 
+    def _split(self, chunk: bytes) -> list[bytes]:
+        """The pre-tokens of a chunk. Bytes that are not UTF-8 are kept, and count as signs."""
+        if PLAIN_WORD.fullmatch(chunk):
+            return [chunk]
+        text = chunk.decode("utf-8", "surrogateescape")
+        cuts = accumulate(map(len, SPLIT_PATTERN.findall(text.translate(self._newer_as_signs))), initial=0)
+        return [text[start:end].encode("utf-8", "surrogateescape") for start, end in pairwise(cuts)]
+
     def _merge(self, piece: bytes) -> list[int]:
         """Merge neighbouring parts while any two spell a token; of equal ranks the leftmost goes first."""
         rank_of, size = self._ranks.get, len(piece)
@@ -82,6 +95,13 @@ class ByteBpe(ChunkEncoder):
         return byte_strings(content, token_bounds[bounds])
 
 
+def _newer_characters() -> str:
+    """The letters and numbers that ``regex`` knows, but that are unassigned for the tokenizer libraries."""
+    every_character = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = "".join(regex.findall(LETTERS_OR_NUMBERS, every_character))
+    return Replace(Regex(LETTERS_OR_NUMBERS), "").normalize_str(known)
+
+
 def encode_documents(documents: DataFrame, tokenizer: ByteBpe, with_decoded: bool = False) -> DataFrame:
     """One row per document, with ``doc_id``, ``n_tokens`` and the packed ``ids`` of its whole text.
 

@@ -51,6 +51,18 @@ def test_every_kind_of_space_and_control_character_splits_as_in_the_library(engl
     assert_same_ids(*english, [f"a{sign} b {sign}{sign}\n\n{sign}'s." for sign in signs])
 
 
+def test_characters_of_any_age_split_as_in_the_library(english):
+    """Whether a contraction follows shows if the character before it was taken for a sign."""
+    codes = [0x088F, 0xA7CE, *range(0, 0xD800, 11), *range(0xE000, 0x40000, 11)]
+    assert_same_ids(*english, [f"a{chr(code)}'s 1{chr(code)}'ll" for code in codes])
+
+
+def test_bytes_that_are_no_text_survive_the_round_trip(english):
+    # Made up for the test: a cut character and bytes that UTF-8 never uses.
+    damaged = [b"caf\xc3 au lait", b"\xff\xfe's \xe6\x97"]
+    assert english[0].decode(*english[0].encode(pa.array(damaged))).to_pylist() == damaged
+
+
 def test_another_vocabulary_and_a_cache_that_keeps_overflowing(monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHE_BYTES", 500)
     ours, library = both_tokenizers("byte_bpe_multi_50k.tiktoken")
