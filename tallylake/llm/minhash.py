@@ -24,7 +24,7 @@ from tallylake.llm.batches import Columns, bounds_of, byte_strings, even_runs, f
 from tallylake.llm.corpus import document_texts
 from tallylake.llm.linking import connect_within_groups
 from tallylake.llm.words import LOWER_CASE_WORDS, hash_words, split_words
-from tallylake.operators.skew import balanced_lookup, find_hot_keys
+from tallylake.operators.skew import HotKeys, balanced_lookup, find_hot_keys, with_group_aggregates
 from tallylake.workspace import stash, stash_counting
 
 SYMBOL = np.dtype("<u2")
@@ -204,6 +204,17 @@ def signature_clusters(
     def keyed(rows: DataFrame) -> DataFrame:
         return map_batches(rows, enumerate_keys, "group bigint not null, doc_id bigint not null", sized_by="signature")
 
-    members = keyed(signatures).withColumn("weight", F.lit(1))
-    hot = find_hot_keys(signatures, ["group"], derive=keyed, row_count=row_count)
+    hot_keys = find_hot_keys(signatures, ["group"], derive=keyed, row_count=row_count)
+    members = stash(distinct_buckets(keyed(signatures), hot_keys), "buckets").withColumn("weight", F.lit(1))
+    hot = find_hot_keys(members, ["group"], row_count=row_count)
     return connect_within_groups(members, hot, signatures.toDF("doc_id", "payload"), index.compare, block_rows)
+
+
+def distinct_buckets(keys: DataFrame, hot: HotKeys) -> DataFrame:
+    """``group`` and ``doc_id`` of the buckets that hold several documents, each set of documents once.
+
+    Most keys are alone in their bucket, and near copies meet in dozens of equal ones. Buckets are renamed by a
+    hash of their members; should two hashes collide, their buckets merge, which loses no pair.
+    """
+    sized = with_group_aggregates(keys, hot, size=F.count("*"), members=F.bit_xor(F.xxhash64("doc_id")))
+    return sized.where(F.col("size") > 1).select(F.col("members").alias("group"), "doc_id").distinct()

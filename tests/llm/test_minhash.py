@@ -7,11 +7,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallylake.llm import linking, minhash
 from tallylake.llm.components import smallest_reachable
 from tallylake.llm.minhash import SYMBOL, HammingIndex, Similarity, find_near_duplicates, signature_clusters
 from tallylake.operators.joins import BROADCAST_BYTES_SETTING
+from tallylake.operators.skew import find_hot_keys
 from tests.compare import assert_rows
 from tests.llm.samples import ODD_TEXTS, documents, edited, odd_corpus, prose
 from tests.tables import frame, settings
@@ -105,6 +107,16 @@ def test_crowded_buckets_lose_no_pair_within_the_radius(spark):
     assert_rows(found, [(node, root) for node, root in expected.items() if node != root])
 
 
+def test_equal_buckets_go_on_once_and_lone_keys_not_at_all(spark, hot_keys):
+    crowd = list(range(10, 70))
+    buckets = [[1, 2], [2, 1], [1, 2, 3], [3], [4], crowd, crowd, crowd[1:]]
+    rows = [(group, doc_id) for group, bucket in enumerate(buckets) for doc_id in bucket]
+    keys = frame(spark, rows, "group bigint, doc_id bigint")
+    hot = find_hot_keys(keys, ["group"])
+    found = minhash.distinct_buckets(keys, hot).groupBy("group").agg(F.sort_array(F.collect_list("doc_id")))
+    assert hot and sorted(members for _, members in found.collect()) == [[1, 2], [1, 2, 3], crowd, crowd[1:]]
+
+
 def test_odd_documents_chains_and_groups_around_the_threshold(spark):
     draw = random.Random(7)
     base, chain, words = prose(draw, 120), [prose(draw, 100)], [f"w{number}" for number in range(101)]
