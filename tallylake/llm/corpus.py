@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.joins import broadcast_if_small
 from tallylake.sources.tables import table_path
-from tallylake.workspace import stash
+from tallylake.workspace import stash, stash_counting
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,6 +40,17 @@ def without_documents(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     return documents.where(documents["doc_id"].isNotNull()).join(ids, documents["doc_id"] == ids["doc_id"], "anti")
 
 
+def without_repeated_rows(documents: DataFrame) -> DataFrame:
+    """Keep any one of the rows that have the same ``doc_id`` and ``text``. With unique ids, no text is shuffled."""
+    identified = documents.where(documents["doc_id"].isNotNull())
+    repeated = identified.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    repeated, repeated_ids = stash_counting(repeated, "repeated")
+    if not repeated_ids:
+        return identified
+    copies = identified.join(broadcast_if_small(repeated), "doc_id", "semi")
+    return without_documents(identified, repeated).unionByName(copies.dropDuplicates(["doc_id", "text"]))
+
+
 def draw_about(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """About ``size`` rows, or all if there are fewer, chosen by a hash of ``doc_id``.
 
