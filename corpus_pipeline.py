@@ -3,7 +3,7 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. All but
 the last return those documents that stay, with all their columns, whatever these are called. A null text
 counts as empty, a row without an id is dropped, and an empty table stays empty. The copies of a repeated row
-share one fate, so ids should be unique.
+share one fate until exact deduplication leaves one of them. Different texts must have different ids.
 """
 
 import argparse
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.llm.block_naming import find_exact_duplicates
-from tallylake.llm.corpus import read_corpus_table, without_documents
+from tallylake.llm.corpus import read_corpus_table, without_documents, without_repeated_rows
 from tallylake.llm.minhash import find_near_duplicates
 from tallylake.llm.packing import pack_pieces
 from tallylake.llm.queries import SEQUENCE_TOKENS, judge_quality, training_pieces
@@ -27,7 +27,8 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the very same text, keep the one with the largest id."""
+    """Of documents with the very same text, keep the one with the largest id, and that only once."""
+    docs = without_repeated_rows(docs)
     return without_documents(docs, find_exact_duplicates(docs).where(~F.col("kept")))
 
 
