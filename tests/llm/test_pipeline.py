@@ -50,7 +50,14 @@ def test_the_stages_pass_odd_rows_on_with_all_their_columns(spark, corpus):
         docs = kept
     first_pieces = corpus_pipeline.pack_sequences(spark, docs, corpus).where("piece = 0")
     assert_rows(first_pieces.select("doc_id"), rows_of(docs.select("doc_id")))
-    assert docs.where("doc_id = 5").count() == 2
+    assert docs.where("doc_id = 5").count() == 1
+
+
+def test_exact_deduplication_leaves_each_text_once_even_if_rows_are_repeated(spark, corpus):
+    docs = documents(spark, [(1, "a"), (2, "a"), (2, "a"), (3, "b"), (3, "b"), (4, "b"), (5, None), (5, None)])
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, corpus)
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept.select("doc_id", "text"), [(2, "a"), (4, "b"), (5, None)])
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
