@@ -1,13 +1,14 @@
 """Licence scans with a trained paragraph classifier.
 
 A logistic regression over sparse word n-grams gives every paragraph a probability for each licence
-family and for "unknown", calibrated on held-out examples. Where a family is likelier than not, the
-paragraph is compared with that family's templates, which confirms the finding and names the version.
+family and for "unknown", calibrated on held-out examples. Where a notice is likelier than not, the
+paragraph is compared with the templates of every family, which confirm the findings and name the versions.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,6 @@ MAX_BACKGROUND_BYTES = 2000
 LINE = r"\n"
 BLOCK_OF_LINES = r"\n\s*\n"
 
-# How many of the likeliest families are compared, since a paragraph may offer a choice of licences.
-COMPARED_FAMILIES = 3
-
 FINDING_COLUMNS = (
     "doc_id bigint, paragraph int, family string, probability double, unknown_probability double, "
     "similarity double, confirmed boolean, license string"
@@ -73,29 +71,68 @@ def _words_of(paragraphs: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(*flat_bytes(one_spelling), LETTERS_AND_DIGITS)
 
 
+def _word_list(text: str) -> list[bytes]:
+    return _words_of(pa.array([text]))[0].to_pylist()
+
+
 class Templates:
-    """The n-grams of the known notices, for comparison with those of a paragraph."""
+    """The words and n-grams of the known notices, for comparison with those of a paragraph."""
 
     def __init__(self, notices: Sequence[Notice], grams: WordGrams):
         self._notices, self._families = notices, np.array([notice.family for notice in notices])
-        self._holds = np.zeros((len(grams), len(notices)), bool)
+        self._grams, self._holds = grams, np.zeros((len(grams), len(notices)), bool)
         self._holds[grams.find(pa.array([notice.text for notice in notices]))[::-1]] = True
         self._sizes = self._holds.sum(axis=0)
+        self._tells_family = sum(self._holds[:, self._families == one].any(axis=1) for one in set(self._families)) == 1
+        self._by_first_word = {}
+        for notice in notices:
+            wording = _word_list(notice.text)
+            self._by_first_word.setdefault(b"".join(wording[:1]), []).append((wording, notice))
 
-    def closest(self, features: np.ndarray, family: str | None = None) -> tuple[float, Notice]:
-        """The notice with the greatest share of its n-grams among the features, and that share.
+    def shares(self, features: np.ndarray) -> np.ndarray:
+        """For each notice, the share of its n-grams that are among the features."""
+        return self._holds[features].sum(axis=0) / self._sizes
 
-        Of several the longest wins. A notice that is only seen as a part of another family's, as the name
-        of a licence is in that of its non-commercial form, does not count.
+    def quoted(self, words: list[bytes]) -> Iterator[tuple[range, Notice]]:
+        """The notices that stand word for word among the words, with their places.
+
+        Longer ones claim their words first, so a notice that is only seen as a part of another, as the name of
+        a licence is in that of its non-commercial form, does not count.
+        """
+        found = (
+            (range(start, start + len(wording)), notice)
+            for start, word in enumerate(words)
+            for wording, notice in self._by_first_word.get(word, ())
+            if words[start : start + len(wording)] == wording
+        )
+        owners = {}
+        for places, notice in sorted(found, key=lambda quote: -len(quote[0])):
+            if set(map(owners.get, places)) - {notice.family} == {None}:
+                owners.update(dict.fromkeys(places, notice.family))
+                yield places, notice
+
+    def closest(self, paragraph: str, families: Sequence[str]) -> Iterator[tuple[float, Notice]]:
+        """For each family, every licence that is quoted or else its most similar notice, with the similarity.
+
+        The words of quoted names could add up to one that is not stated, so they count for another notice only
+        if the rest of the paragraph holds an n-gram of it that no other family has. Of equals the longest wins.
         """
-        found = self._holds[features]
-        shares = found.sum(axis=0) / self._sizes
-        if family is not None:
-            explained = found[:, (shares == 1) & (self._families != family)].any(axis=1)
-            shares[~found[~explained].any(axis=0)] = 0
-            shares[self._families != family] = -1
-        best = np.lexsort((self._sizes, shares))[-1]
-        return float(shares[best]), self._notices[best]
+        words = _word_list(paragraph)
+        quotes = list(self.quoted(words))
+        claimed = {place for places, _ in quotes for place in places}
+        runs = groupby(range(len(words)), claimed.__contains__)
+        rest = (b" ".join(words[place] for place in run).decode() for is_claimed, run in runs if not is_claimed)
+        rows, columns = self._grams.find(pa.array([paragraph, *rest]))
+        free = np.unique(columns[rows > 0])
+        is_hinted = self._holds[free[self._tells_family[free]]].any(axis=0)
+        shares = np.where(is_hinted, self.shares(columns[rows == 0]), self.shares(free))
+        best = {self._notices[number].family: number for number in np.lexsort((self._sizes, shares))}
+        for family in families:
+            named = {notice.license: notice for _, notice in quotes if notice.family == family}
+            with_version = {found[1] for name in named if (found := re.match(r"(.+?)-\d", name))}
+            yield from ((1.0, notice) for name, notice in named.items() if name not in with_version)
+            if not named:
+                yield float(shares[best[family]]), self._notices[best[family]]
 
 
 @dataclass(frozen=True)
@@ -113,16 +150,19 @@ class LicenseModel:
 
     def findings(self, paragraphs: pa.Array, min_similarity: float) -> Iterator[tuple]:
         """For each paragraph that is probably a notice: its likeliest family, and any other that is confirmed."""
-        rows, columns = self.grams.find(paragraphs)
-        chances = softmax(_sparse_product(rows, columns, self.weights, len(paragraphs)) + self.bias)
+        chances = self.probabilities(paragraphs)
         for row in np.flatnonzero(chances[:, -1] < 0.5):
-            features = columns[slice(*np.searchsorted(rows, [row, row + 1]))]
-            for place, family in enumerate(np.argsort(-chances[row, :-1], kind="stable")[:COMPARED_FAMILIES]):
-                similarity, notice = self.templates.closest(features, self.families[family])
-                confirmed = similarity >= min_similarity
-                if confirmed or not place:
-                    named = notice.license if confirmed else None
-                    yield row, notice.family, chances[row, family], chances[row, -1], similarity, confirmed, named
+            for finding in self._compare(paragraphs[row].as_py(), chances[row], min_similarity):
+                yield row, *finding
+
+    def _compare(self, text: str, chances: np.ndarray, min_similarity: float) -> Iterator[tuple]:
+        chance_of = dict(zip(self.families, chances))
+        ranked = sorted(chance_of, key=chance_of.get, reverse=True)
+        for similarity, notice in self.templates.closest(text, ranked):
+            confirmed = similarity >= min_similarity
+            if confirmed or notice.family == ranked[0]:
+                named = notice.license if confirmed else None
+                yield notice.family, chance_of[notice.family], chances[-1], similarity, confirmed, named
 
 
 def split_paragraphs(documents: DataFrame, separator: str = LINE) -> DataFrame:
@@ -194,7 +234,7 @@ def fit_notices(notices: Sequence[Notice], background: Sequence[str], seed: int
     grams = WordGrams([*(notice.text for notice in notices), *FRAMES, *UNKNOWN_NAMES, *UNRELATED])
     templates = Templates(notices, grams)
     rows, columns = grams.find(pa.array(background, pa.string()))
-    ordinary = [text for row, text in enumerate(background) if templates.closest(columns[rows == row])[0] < 1]
+    ordinary = [text for row, text in enumerate(background) if templates.shares(columns[rows == row]).max() < 1]
 
     texts, classes = zip(*_examples(notices, families, ["", *ordinary[::2]], random))
     (rows, columns), wanted = grams.find(pa.array(texts)), np.eye(len(families) + 1)[list(classes)]

@@ -55,6 +55,26 @@ def test_unseen_notices_are_named_alone_and_inside_long_paragraphs(model):
         assert found == {text: [name] for text, name in NOTICES.items()}
 
 
+def test_every_licence_of_a_paragraph_is_found_with_its_own_version(spark, model):
+    text = (
+        "MIT License; Apache License, Version 2.0; GNU General Public License, version 3; CC BY-NC 4.0. "
+        "All rights reserved."
+    )
+    table = documents(spark, {1: text})
+    found = licenses.summarize_licenses(table, licenses.scan_paragraphs(licenses.split_paragraphs(table), model))
+    stated = ["Apache-2.0", "CC-BY-NC-4.0", "GPL-3.0", "MIT", "proprietary"]
+    assert_rows(found.select("licenses", "suspected", "terms"), [(stated, [], "reserved")])
+
+
+def test_names_in_one_paragraph_neither_hide_each_other_nor_add_up_to_another(model):
+    stated = {
+        "Released under the GNU GPL v2 or the GNU GPL v3": ["GPL-2.0", "GPL-3.0"],
+        "Text: Creative Commons Attribution; maps: Creative Commons Attribution-NonCommercial": ["CC-BY", "CC-BY-NC"],
+        "Version 4.0 is under Creative Commons Attribution-NonCommercial-ShareAlike 4.0": ["CC-BY-NC-SA-4.0"],
+    }
+    assert {text: confirmed(model, text) for text in stated} == stated
+
+
 def test_other_talk_is_unknown(model):
     assert [text for text in NO_NOTICES if confirmed(model, text)] == []
     ordinary = pa.array([prose(random.Random(n), 10 * n) for n in range(100)])
