@@ -1,9 +1,9 @@
 """The main text of web pages, by removing each site's template.
 
 Every subtree of every page is hashed, Spark counts on how many pages of a host each hash occurs, and the
-subtrees that recur on many of them are deleted. That finds menus, notices and footers whatever their
-markup. What varies from page to page, such as adverts and reader comments, cannot recur; it is known by
-its element, role or class, or by standing outside the page's article.
+subtrees that recur on many pages of the host or of one of its sections are deleted. That finds menus, notices
+and footers whatever their markup. What varies from page to page, such as adverts and reader comments, cannot
+recur; it is known by its element, role or class, or by standing outside the page's article.
 
 Pages are parsed twice, so that only hashes are shuffled, and the counts are combined before the shuffle.
 """
@@ -26,6 +26,8 @@ from tallylake.operators.skew import broadcast_or_lookup
 from tallylake.workspace import stash
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
+# The first folder of the path, which often stands for a language or a department with a template of its own.
+SECTION = r"^[^/?#]*//[^/?#]*/([^/?#]*)/"
 
 LANDMARKS = ("article", "main", "title")
 
@@ -50,22 +52,30 @@ EVERY_PAGE = b""
 
 @dataclass(frozen=True)
 class Recurrence:
-    """On how many of a host's pages, and on which share of them, a subtree must occur to be template."""
+    """On how many pages of a host or section, and on which share of them, a subtree must occur to be template."""
 
     pages: int
     share: float
 
-    def is_met(self) -> Column:
-        return (F.col("pages") >= self.pages) & (F.col("pages") >= self.share * F.col("host_pages"))
+    def is_met(self, total: str = "host_pages") -> Column:
+        return (F.col("pages") >= self.pages) & (F.col("pages") >= self.share * F.col(total))
 
 
 # Writers repeat sentences too, so the prose of an article is only template if nearly every page has it.
 AROUND_ARTICLE = Recurrence(pages=3, share=0.3)
 INSIDE_ARTICLE = Recurrence(pages=10, share=0.9)
+# A folder of a few pages may hold just the versions of one text, so a section needs more pages than a host.
+WITHIN_SECTION = Recurrence(pages=10, share=0.3)
+# Outside articles so many pages are enough on a host of any size, since addresses do not show every section.
+ENOUGH_PAGES = 100
 
 
 def extract_main_text(
-    pages: DataFrame, around: Recurrence = AROUND_ARTICLE, inside: Recurrence = INSIDE_ARTICLE
+    pages: DataFrame,
+    around: Recurrence = AROUND_ARTICLE,
+    inside: Recurrence = INSIDE_ARTICLE,
+    section: Recurrence = WITHIN_SECTION,
+    enough_pages: int = ENOUGH_PAGES,
 ) -> DataFrame:
     """One row per page: ``page_id``, ``url``, its main ``text``, and that text's ``n_chars``.
 
@@ -74,36 +84,76 @@ def extract_main_text(
     count once, so they never turn their article into template; a repeated row is extracted again.
     """
     sources = _with_hosts(pages)
-    recurring = stash(count_subtrees(pages, min(around.pages, inside.pages)), "subtrees")
+    held = subtrees_of_pages(pages)
+    recurring = stash(count_subtrees(held, min(around.pages, inside.pages, section.pages, enough_pages)), "subtrees")
     sizes = recurring.where(F.col("subtree") == EVERY_PAGE).select("host", F.col("pages").alias("host_pages"))
+    counted = broadcast_or_lookup(recurring.where(F.col("subtree") != EVERY_PAGE), sizes, ["host"])
     # A host's list is no longer than the subtrees of its average page divided by the share.
     templates = (
-        broadcast_or_lookup(recurring.where(F.col("subtree") != EVERY_PAGE), sizes, ["host"])
-        .where(around.is_met() | inside.is_met())
+        counted.where(around.is_met() | inside.is_met())
         .groupBy("host")
         .agg(*(F.collect_list(F.when(rule.is_met(), F.col("subtree"))) for rule in (around, inside)))
         .toDF("host", "around", "inside")
     )
-    prepared = broadcast_or_lookup(sources, stash(templates, "templates"), ["host"], "left")
+    local = _local_templates(held, counted.where(F.col("exposed") & ~around.is_met()), section, enough_pages)
+    prepared = broadcast_or_lookup(sources, stash(local, "local-templates"), ["host", "section", "page_id"], "left")
+    prepared = broadcast_or_lookup(prepared, stash(templates, "templates"), ["host"], "left", sampled=sources)
     texts = map_batches(prepared, _extract, "page_id bigint, url string, text string", sized_by="html")
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def count_subtrees(pages: DataFrame, min_pages: int) -> DataFrame:
+def subtrees_of_pages(pages: DataFrame) -> DataFrame:
+    """One row for each ``subtree`` of each page with a host. It is ``exposed`` as ``Page.exposed`` defines it."""
+    hosted = _with_hosts(pages).where(F.col("host").isNotNull()).drop("url")
+    schema = "host string, section string, page_id bigint, page binary, subtrees array<binary>, n_exposed int"
+    hashed = stash(map_batches(hosted, _hash_subtrees, schema, sized_by="html"), "hashes")
+    return (
+        hashed.select("*", F.posexplode("subtrees").alias("place", "subtree"))
+        .withColumn("exposed", F.col("place") < F.col("n_exposed"))
+        .drop("subtrees", "n_exposed", "place")
+    )
+
+
+def count_subtrees(held: DataFrame, min_pages: int) -> DataFrame:
     """Each ``subtree`` of a ``host`` with the number of its distinct ``pages`` that hold it, from ``min_pages`` on."""
-    hosted = _with_hosts(pages).where(F.col("host").isNotNull()).select("host", "html")
     return (
-        map_batches(hosted, _hash_subtrees, "host string, page binary, subtrees array<binary>", sized_by="html")
-        .select("host", "page", F.explode("subtrees").alias("subtree"))
-        .groupBy("host", "subtree")
-        .agg(F.count_distinct("page").alias("pages"))
+        held.groupBy("host", "subtree")
+        .agg(F.count_distinct("page").alias("pages"), F.bool_or("exposed").alias("exposed"))
         .where(F.col("pages") >= min_pages)
     )
 
 
+def _local_templates(held: DataFrame, counted: DataFrame, section: Recurrence, enough_pages: int) -> DataFrame:
+    """For each page, the list ``local`` of its counted subtrees that recur in its section or on ``enough_pages``.
+
+    A host can have any number of those, so they are joined to the pages that hold them and not listed by host.
+    """
+    in_section, distinct_pages = ["host", "section", "subtree"], F.count_distinct("page")
+    candidates = counted.where(F.col("pages") >= min(section.pages, enough_pages)).select(
+        "host", "subtree", (F.col("pages") >= enough_pages).alias("widespread")
+    )
+    counts = (
+        broadcast_or_lookup(held, stash(candidates, "candidates"), ["host", "subtree"])
+        .groupBy(*in_section, "widespread")
+        .agg(distinct_pages.alias("pages"))
+    )
+    sizes = held.where(F.col("subtree") == EVERY_PAGE).groupBy("host", "section").agg(distinct_pages.alias("size"))
+    templates = (
+        broadcast_or_lookup(stash(counts, "section-subtrees"), stash(sizes, "sections"), ["host", "section"])
+        .where(F.col("widespread") | section.is_met("size"))
+        .select(*in_section)
+    )
+    return (
+        broadcast_or_lookup(held.where("exposed"), stash(templates, "section-templates"), in_section)
+        .groupBy("host", "section", "page_id")
+        .agg(F.collect_set("subtree").alias("local"))
+    )
+
+
 def _with_hosts(pages: DataFrame) -> DataFrame:
     host = F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit(""))
-    return page_sources(pages).withColumns({"host": host, "html": F.col("html").cast("binary")})
+    section = F.regexp_extract("url", SECTION, 1)
+    return page_sources(pages).withColumns({"host": host, "section": section, "html": F.col("html").cast("binary")})
 
 
 def _parsed(batch: pa.RecordBatch) -> Iterator["Page"]:
@@ -111,13 +161,19 @@ def _parsed(batch: pa.RecordBatch) -> Iterator["Page"]:
 
 
 def _hash_subtrees(batch: pa.RecordBatch) -> Columns:
-    identities, subtrees = zip(*((page.identity(), page.subtrees()) for page in _parsed(batch)))
-    return batch["host"], identities, subtrees
+    def hashes(page: Page) -> tuple[bytes, list[bytes], int]:
+        exposed = page.exposed()
+        return page.identity(), [*exposed, *set(page.subtrees()) - exposed], len(exposed)
+
+    return batch["host"], batch["section"], batch["page_id"], *zip(*map(hashes, _parsed(batch)))
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:
-    around, inside = ((set(subtrees.as_py() or ()) for subtrees in batch[name]) for name in ("around", "inside"))
-    return batch["page_id"], batch["url"], list(map(Page.text, _parsed(batch), around, inside))
+    def listed(name: str) -> Iterator[set[bytes]]:
+        return (set(subtrees.as_py() or ()) for subtrees in batch[name])
+
+    around = map(set.union, listed("around"), listed("local"))
+    return batch["page_id"], batch["url"], list(map(Page.text, _parsed(batch), around, listed("inside")))
 
 
 class Page:
@@ -146,6 +202,12 @@ class Page:
     def subtrees(self) -> list[bytes]:
         return list({EVERY_PAGE, *(element.digest for element in self._elements)})
 
+    def exposed(self) -> set[bytes]:
+        """The subtrees that start outside articles and hold text which markup alone does not remove."""
+        own_runs = [0, *accumulate(bool(run and own) for run, own in zip(self._runs, self._is_own))]
+        outside = (each for each in self._elements if each.digest and not self._in_article[each.start])
+        return {each.digest for each in outside if own_runs[each.end] > own_runs[each.start]}
+
     def text(self, around: Collection[bytes] = (), inside: Collection[bytes] = ()) -> str:
         """The page's own text without the subtrees that are template around or inside the host's articles."""
         in_template = self._covered(

@@ -89,5 +89,22 @@ def test_what_recurs_on_a_host_is_removed_there_and_only_there(spark, hot_keys,
     assert_rows(found, [(page_id, url, text, len(text)) for page_id, (url, _, text) in rows])
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "100000"])
+def test_the_templates_of_four_equal_sections_are_removed(spark, hot_keys, broadcast_bytes):
+    def page(url: str, part: int, *own: str) -> tuple[str, str, str]:
+        return url, f"<div>Menu {part}</div><p>{'<p>'.join(own)}<div>Imprint {part}</div>", "\n\n".join(own)
+
+    sites = [page(f"http://folders.example/part{n % 4}/{n}", n % 4, f"Story {n}") for n in range(48)]
+    sites += [page(f"http://flat.example/{n}", n % 4, f"Story {n}", f"Saying {n % 20}") for n in range(400)]
+    sites += [page(f"http://flat.example/drafts/{n}", 0, f"Draft {n}", "The same start") for n in range(3)]
+    sites += [page("http://folders.example/part0/quote", 0, "Imprint 1")]
+    sites += [("http://flat.example/quote", "<article><div>Menu 0</div></article>", "Menu 0")]
+    sites += [("http://other.example/part0/", "<div>Menu 0</div>", "Menu 0")]
+    rows = [*enumerate(sites), (0, sites[0])]
+    with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        found = extract_main_text(pages(spark, [(page_id, url, html) for page_id, (url, html, _) in rows]))
+    assert_rows(found, [(page_id, url, text, len(text)) for page_id, (url, _, text) in rows])
+
+
 def test_an_empty_table(spark):
     assert_rows(extract_main_text(pages(spark, [])), [])
