@@ -8,7 +8,8 @@ paragraph is compared with the templates of every family, which confirm the find
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, product
+from itertools import groupby, pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ TRAINING_STEPS = 100
 MAX_BACKGROUND_BYTES = 2000
 LINE = r"\n"
 BLOCK_OF_LINES = r"\n\s*\n"
+# Keeps together the lines over which a name may be wrapped: none goes on after a line that ends a sentence.
+WRAPPED_LINES = rf"{BLOCK_OF_LINES}|(?<=[.!?])[ \t\r]*\n"
 
 FINDING_COLUMNS = (
     "doc_id bigint, paragraph int, family string, probability double, unknown_probability double, "
@@ -111,11 +114,12 @@ class Templates:
                 owners.update(dict.fromkeys(places, notice.family))
                 yield places, notice
 
-    def closest(self, paragraph: str, families: Sequence[str]) -> Iterator[tuple[float, Notice]]:
+    def closest(self, paragraph: str, families: Sequence[str], lend: bool = True) -> Iterator[tuple[float, Notice]]:
         """For each family, every licence that is quoted or else its most similar notice, with the similarity.
 
         The words of quoted names could add up to one that is not stated, so they count for another notice only
-        if the rest of the paragraph holds an n-gram of it that no other family has. Of equals the longest wins.
+        with ``lend``, and if the rest of the paragraph holds an n-gram of it that no other family has. Of equals
+        the longest wins.
         """
         words = _word_list(paragraph)
         quotes = list(self.quoted(words))
@@ -125,7 +129,7 @@ class Templates:
         rows, columns = self._grams.find(pa.array([paragraph, *rest]))
         free = np.unique(columns[rows > 0])
         is_hinted = self._holds[free[self._tells_family[free]]].any(axis=0)
-        shares = np.where(is_hinted, self.shares(columns[rows == 0]), self.shares(free))
+        shares = np.where(is_hinted & lend, self.shares(columns[rows == 0]), self.shares(free))
         best = {self._notices[number].family: number for number in np.lexsort((self._sizes, shares))}
         for family in families:
             named = {notice.license: notice for _, notice in quotes if notice.family == family}
@@ -135,6 +139,17 @@ class Templates:
                 yield float(shares[best[family]]), self._notices[best[family]]
 
 
+class Finding(NamedTuple):
+    """What ``FINDING_COLUMNS`` says of a paragraph, after its document and number."""
+
+    family: str
+    probability: float
+    unknown_probability: float
+    similarity: float
+    confirmed: bool
+    license: str | None
+
+
 @dataclass(frozen=True)
 class LicenseModel:
     """The calibrated classifier, whose last class is "unknown", and the templates."""
@@ -149,24 +164,59 @@ class LicenseModel:
         return softmax(_sparse_product(*self.grams.find(paragraphs), self.weights, len(paragraphs)) + self.bias)
 
     def findings(self, paragraphs: pa.Array, min_similarity: float) -> Iterator[tuple]:
-        """For each paragraph that is probably a notice: its likeliest family, and any other that is confirmed."""
+        """For each paragraph that is probably a notice: its likeliest family, and any other that is confirmed.
+
+        A paragraph of several lines is classified both as a whole and line by line.
+        """
+        split = pc.split_pattern(paragraphs, "\n")
+        owners = pc.list_parent_indices(split).to_numpy()
+        is_block = np.bincount(owners) > 1
         chances = self.probabilities(paragraphs)
-        for row in np.flatnonzero(chances[:, -1] < 0.5):
-            for finding in self._compare(paragraphs[row].as_py(), chances[row], min_similarity):
+        is_notice = _is_notice(chances)
+        if is_block.any():
+            in_block = is_block[owners]
+            is_notice[owners[in_block][_is_notice(self.probabilities(split.flatten().filter(in_block)))]] = True
+        for row in np.flatnonzero(is_notice):
+            compare = self._compare_block if is_block[row] else self._compare
+            for finding in compare(paragraphs[row].as_py(), chances[row], min_similarity):
                 yield row, *finding
 
-    def _compare(self, text: str, chances: np.ndarray, min_similarity: float) -> Iterator[tuple]:
+    def _compare_block(self, text: str, chances: np.ndarray, min_similarity: float) -> list[Finding]:
+        """The findings of the lines, and those that only the whole block gives.
+
+        Lines over which a notice is wrapped count as one, since a part of its name may be another licence's.
+        """
+        lines = text.split("\n")
+        words, bounds = _words_of(pa.array(lines))
+        continued = {place for places, _ in self.templates.quoted(words.to_pylist()) for place in places[1:]}
+        starts = [number for number in range(len(lines)) if bounds[number] not in continued]
+        pieces = ["\n".join(lines[start:end]) for start, end in pairwise([*starts, len(lines)])]
+        found = []
+        for piece, own_chances in zip(pieces, self.probabilities(pa.array(pieces))):
+            if "\n" in piece or _is_notice(own_chances):
+                found += self._compare(piece, own_chances, min_similarity)
+        named = {each.license for each in found}
+        whole = self._compare(text, chances, min_similarity, lend=False)
+        added = [each for each in whole if not found or (each.confirmed and each.license not in named)]
+        settled = {each.family for each in added}
+        return [each for each in found if each.confirmed or each.family not in settled] + added
+
+    def _compare(self, text: str, chances: np.ndarray, min_similarity: float, lend: bool = True) -> Iterator[Finding]:
         chance_of = dict(zip(self.families, chances))
         ranked = sorted(chance_of, key=chance_of.get, reverse=True)
-        for similarity, notice in self.templates.closest(text, ranked):
+        for similarity, notice in self.templates.closest(text, ranked, lend):
             confirmed = similarity >= min_similarity
             if confirmed or notice.family == ranked[0]:
                 named = notice.license if confirmed else None
-                yield notice.family, chance_of[notice.family], chances[-1], similarity, confirmed, named
+                yield Finding(notice.family, chance_of[notice.family], chances[-1], similarity, confirmed, named)
+
+
+def _is_notice(chances: np.ndarray) -> np.ndarray:
+    return chances[..., -1] < 0.5
 
 
 def split_paragraphs(documents: DataFrame, separator: str = LINE) -> DataFrame:
-    """``doc_id``, ``paragraph`` (from 0) and ``text``. For hard-wrapped texts, separate by ``BLOCK_OF_LINES``."""
+    """``doc_id``, ``paragraph`` (from 0) and ``text``. If texts may be hard-wrapped, separate by ``WRAPPED_LINES``."""
     pieces = F.posexplode(F.split("text", separator)).alias("paragraph", "text")
     return document_texts(documents).select("doc_id", pieces)
 

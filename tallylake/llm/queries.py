@@ -10,7 +10,13 @@ from tallylake.llm.block_naming import find_exact_duplicates
 from tallylake.llm.bpe import ByteBpe, encode_documents
 from tallylake.llm.corpus import read_corpus_table
 from tallylake.llm.html_extraction import extract_main_text
-from tallylake.llm.licenses import scan_paragraphs, split_paragraphs, summarize_licenses, train_license_model
+from tallylake.llm.licenses import (
+    WRAPPED_LINES,
+    scan_paragraphs,
+    split_paragraphs,
+    summarize_licenses,
+    train_license_model,
+)
 from tallylake.llm.minhash import Similarity, find_near_duplicates
 from tallylake.llm.packing import cut_documents, pack_pieces
 from tallylake.llm.quality import score_quality, train_quality_model
@@ -73,7 +79,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, and the most restrictive of their terms."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return summarize_licenses(documents, scan_paragraphs(split_paragraphs(documents), train_license_model(documents)))
+    findings = scan_paragraphs(split_paragraphs(documents, WRAPPED_LINES), train_license_model(documents))
+    return summarize_licenses(documents, findings)
 
 
 def paragraph_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

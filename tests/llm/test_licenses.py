@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallylake.llm import licenses
+from tallylake.llm import licenses, queries
 from tallylake.llm.learning import softmax
 from tallylake.llm.license_notices import known_notices
 from tests.compare import assert_rows
@@ -114,6 +114,21 @@ def test_a_wrapped_notice_is_found_in_its_block_of_lines(spark, model):
     assert_rows(findings.select("paragraph", "license"), [(1, "LGPL-3.0")])
 
 
+def test_the_licences_of_a_corpus_do_not_depend_on_where_lines_end(spark, tmp_path):
+    stated = {
+        "Title\n\nSee the GNU Lesser\nGeneral Public License,\nversion 3.\n \nMore": ["LGPL-3.0"],
+        "# See the GNU Lesser\r\n# General Public License, version 3": ["LGPL-3.0"],
+        "Creative Commons Attribution-\nNonCommercial 4.0": ["CC-BY-NC-4.0"],
+        "Code: MIT License\nPictures: all rights\nreserved": ["MIT", "proprietary"],
+        "Permission is hereby granted, free of\ncharge, to any person obtaining one copy": ["MIT"],
+        "Under a CC BY 4.0 International License.\nMit dem Zug nach Hause.": ["CC-BY-4.0"],
+        "Runs in Mozilla browsers\nGNU General Public License, version 2": ["GPL-2.0"],
+    }
+    documents(spark, enumerate(stated)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.document_licenses(spark, str(tmp_path)).select("doc_id", "licenses", "suspected")
+    assert_rows(found, [(doc_id, names, []) for doc_id, names in enumerate(stated.values())])
+
+
 def test_an_empty_table(spark):
     table = documents(spark, {})
     findings = licenses.scan_paragraphs(licenses.split_paragraphs(table), licenses.train_license_model(table))
