@@ -6,6 +6,9 @@ against it elsewhere. Texts that share most of their terms differ in few bits.
 To find all fingerprints within a radius, the bits are cut into blocks. Two such fingerprints agree in all
 but ``radius`` blocks, so they meet in the table that is keyed by those blocks, and there is one table for
 each choice of blocks. Only DataFrame functions are used.
+
+Joins of tables that grow with the corpus are marked as merge joins. Spark takes the keys of all tables to be
+no larger than the compressed fingerprints that they are made from, and would broadcast millions of them.
 """
 
 from collections.abc import Iterable
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.corpus import document_texts
-from tallylake.operators.skew import balanced_lookup
+from tallylake.operators.skew import find_hot_keys, lookup
 from tallylake.workspace import stash
 
 BITS = 128
@@ -113,13 +116,18 @@ def with_neighbours(fingerprints: DataFrame, radius: int = 6, blocks: int = 8) -
         .groupBy("class_id")
         .agg(F.sum(in_reach).alias("in_reach"), F.min(F.array_min("matches"))["other_id"].alias("nearest_class_id"))
     )
-    per_class = classes.join(around, "class_id", "left").select(
+    per_class = classes.join(around.hint("merge"), "class_id", "left").select(
         "fingerprint",
         "class_id",
         (F.col("class_size") - 1 + F.zeroifnull("in_reach")).alias("n_near"),
         "nearest_class_id",
     )
-    return balanced_lookup(fingerprints.select("doc_id", "fingerprint"), per_class, ["fingerprint"], "left")
+    return _shuffled_lookup(fingerprints.select("doc_id", "fingerprint"), per_class, ["fingerprint"], "left")
+
+
+def _shuffled_lookup(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A ``lookup`` that broadcasts nothing but the measured partners of hot keys."""
+    return lookup(rows.hint("merge"), per_key, find_hot_keys(rows, keys), how)
 
 
 def _matches(classes: DataFrame, radius: int, blocks: int) -> DataFrame:
@@ -136,8 +144,8 @@ def _matches(classes: DataFrame, radius: int, blocks: int) -> DataFrame:
     keyed, bucket = entries.select("class_id", F.posexplode(keys).alias("table", "key")), ["table", "key"]
     shared = keyed.groupBy(*bucket).count().where(F.col("count") > 1)
     tiles = stash(
-        balanced_lookup(keyed, shared, bucket)
-        .join(entries, "class_id")
+        _shuffled_lookup(keyed, shared, bucket)
+        .join(entries.hint("merge"), "class_id")
         .withColumn("tiles", F.ceil(F.col("count") / TILE_ROWS))
         .groupBy(*bucket, "tiles", F.pmod(F.xxhash64("class_id"), F.col("tiles")).alias("tile"))
         .agg(F.collect_list(F.struct(*entries.columns)).alias("entries")),

@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 
 from tallylake.llm import simhash
 from tallylake.llm.simhash import fingerprint_classes, fingerprint_documents, likeness, near_pairs, with_neighbours
+from tallylake.workspace import stash
 from tests.compare import assert_rows
 from tests.llm.samples import documents, edited, odd_corpus, prose
 from tests.tables import frame
@@ -78,6 +79,21 @@ def test_neighbours_are_counted_with_their_copies_and_without_python(spark, valu
     assert written_plans and not any("Python" in plan or "InArrow" in plan for plan in written_plans)
 
 
+def test_no_table_that_grows_with_the_corpus_is_broadcast_however_small_its_files_are(spark, values, written_plans):
+    fingerprints = stash(as_table(spark, values), "fingerprints")
+    stash(with_neighbours(fingerprints), "neighbours")
+    stash(near_pairs(fingerprint_classes(fingerprints)), "pairs")
+    assert any("Join" in plan for plan in written_plans)
+    assert not any("Broadcast" in plan for plan in written_plans)
+
+
+def test_hot_buckets_and_fingerprints_have_only_their_partners_broadcast(spark, hot_keys, written_plans):
+    values = dict(enumerate([0] * 40 + [1 << bit for bit in range(40)]))
+    found = with_neighbours(stash(as_table(spark, values), "fingerprints"), radius=1, blocks=2)
+    assert_rows(stash(found, "neighbours").select("doc_id", "n_near"), [(n, 40 if values[n] else 79) for n in values])
+    assert re.findall(r"BroadcastHashJoin .*(Build\w+)", "".join(written_plans)) == ["BuildRight", "BuildRight"]
+
+
 def test_an_empty_table_and_too_few_blocks(spark):
     nothing = fingerprint_documents(documents(spark, {}))
     assert_rows(with_neighbours(nothing), [])
