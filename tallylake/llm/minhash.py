@@ -30,6 +30,7 @@ from tallylake.workspace import stash, stash_counting
 SYMBOL = np.dtype("<u2")
 SHINGLES_IN_CACHE = 2**15
 TEXTS_PER_BLOCK = 128
+CROWDED_BUCKET = 64
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -214,7 +215,13 @@ def distinct_buckets(keys: DataFrame, hot: HotKeys) -> DataFrame:
     """``group`` and ``doc_id`` of the buckets that hold several documents, each set of documents once.
 
     Most keys are alone in their bucket, and near copies meet in dozens of equal ones. Buckets are renamed by a
-    hash of their members; should two hashes collide, their buckets merge, which loses no pair.
+    hash of their members; buckets of the same name merge, which loses no pair.
+
+    A large group of near copies fills a crowded bucket for every key, each with a few other members missing.
+    Those are named by their least hashed id alone, so the chance that two of them merge is their Jaccard
+    similarity: the group goes on a few times instead of once per key, and unrelated crowds stay apart.
     """
-    sized = with_group_aggregates(keys, hot, size=F.count("*"), members=F.bit_xor(F.xxhash64("doc_id")))
-    return sized.where(F.col("size") > 1).select(F.col("members").alias("group"), "doc_id").distinct()
+    member = F.xxhash64("doc_id")
+    sized = with_group_aggregates(keys, hot, size=F.count("*"), members=F.bit_xor(member), least=F.min(member))
+    name = F.when(F.col("size") >= CROWDED_BUCKET, F.col("least")).otherwise(F.col("members"))
+    return sized.where(F.col("size") > 1).select(name.alias("group"), "doc_id").distinct()

@@ -13,7 +13,7 @@ from tallylake.llm import linking, minhash
 from tallylake.llm.components import smallest_reachable
 from tallylake.llm.minhash import SYMBOL, HammingIndex, Similarity, find_near_duplicates, signature_clusters
 from tallylake.operators.joins import BROADCAST_BYTES_SETTING
-from tallylake.operators.skew import find_hot_keys
+from tallylake.operators.skew import HOT_ROWS_SETTING, find_hot_keys
 from tests.compare import assert_rows
 from tests.llm.samples import ODD_TEXTS, documents, edited, odd_corpus, prose
 from tests.tables import frame, settings
@@ -117,6 +117,32 @@ def test_equal_buckets_go_on_once_and_lone_keys_not_at_all(spark, hot_keys):
     assert hot and sorted(members for _, members in found.collect()) == [[1, 2], [1, 2, 3], crowd, crowd[1:]]
 
 
+@pytest.mark.parametrize("hot_rows", ["4", "250000"])
+def test_overlapping_crowded_buckets_go_on_a_few_times_and_lose_no_pair(spark, hot_rows):
+    draw, crowds = random.Random(9), [range(400), range(400, 800)]
+    buckets = [set(draw.sample(crowd, 360)) for crowd in crowds for _ in range(100)]
+    rows = [(group, doc_id) for group, bucket in enumerate(buckets) for doc_id in bucket]
+    keys = frame(spark, rows, "group bigint, doc_id bigint")
+    with settings(spark, {HOT_ROWS_SETTING: hot_rows}):
+        hot = find_hot_keys(keys.where(F.col("group") % 50 == 0), ["group"])
+    found = minhash.distinct_buckets(keys, hot).groupBy("group").agg(F.collect_list("doc_id"))
+    merged = [set(members) for _, members in found.collect()]
+    assert bool(hot) == (hot_rows == "4")
+    assert all(any(bucket <= members for members in merged) for bucket in buckets)
+    assert all(any(members <= set(crowd) for crowd in crowds) for members in merged)
+    assert sum(map(len, merged)) < len(rows) / 10
+
+
+def test_merged_buckets_connect_exactly_the_signatures_within_the_radius(spark):
+    index, draw = HammingIndex(4, 4, 1), np.random.default_rng(10)
+    symbols = np.where(draw.random((300, index.symbols)) < 0.3, draw.integers(1, 2**15, (300, index.symbols)), 0)
+    table = spark.createDataFrame(pa.table({"doc_id": range(300), "signature": as_signatures(symbols)}))
+    expected = roots(range(300), lambda one, other: (symbols[one] != symbols[other]).sum() <= index.radius)
+    assert 5 < len(set(expected.values())) < 100
+    found = signature_clusters(table, index, block_rows=32)
+    assert_rows(found, [(node, root) for node, root in expected.items() if node != root])
+
+
 def test_odd_documents_chains_and_groups_around_the_threshold(spark):
     draw = random.Random(7)
     base, chain, words = prose(draw, 120), [prose(draw, 100)], [f"w{number}" for number in range(101)]
