daily_run_restart: publish a stopped load's write instead of redoing it

Symptom: A load that was stopped after writing its dates scanned the lake, removed duplicates, summed and rewrote every date again when it was restarted.
Evidence: On 0.10 GB, eleven stages of the restarted load repeated those of the stopped one row for row; the query read 16,974,684 rows and shuffled 431 MB in 62 stages, at 383 CPU seconds a GB.
Fix: The load's upsert records its manifest as a draft before publishing it. A restart publishes that draft if the lake and the served table are unchanged and the dates are still there, and otherwise loads afresh. A usable draft's folders are not listed as superseded.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1125 -> 687 s, shuffle 4.50 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.39 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4154 -> 2453 s, shuffle 27.84 -> 15.16 GB, spill 0.00 -> 0.00 GB, read 19.92 -> 14.38 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 908 -> 740 s, shuffle 4.34 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.38 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -35,17 +35,25 @@ def load_totals(lake: Lake, served: ServedTable) -> LoadReport:
     """Upsert the totals of the lake's latest version. Other served rows stay; nothing is deleted.
 
     Totals with a null customer or date cannot be served and are set aside, exact, next to the table.
+    A load that was stopped after writing its dates is only published, if neither table has changed since.
     """
     lake_rows = lake.row_count()
     log.info("version %s of the lake shows %d rows", lake.latest_version, lake_rows)
 
-    totals = materialize(daily_cents(lake.rows()))
+    rows, fingerprint = lake.rows(), lake.fingerprint()
+    if (draft := served.draft()) and draft.notes.get("lake") == fingerprint:
+        log.info("publishing the totals that a stopped load has written")
+        served.publish(draft.manifest)
+        return LoadReport(lake.latest_version, lake_rows, draft.notes["set_aside"])
+
+    totals = materialize(daily_cents(rows))
     servable = totals.where(has_key())
     log_preview(log, "daily totals", in_units(servable).orderBy(*TOTAL_KEY))
 
     set_aside = NewFolder(lake.spark, f"{served.root}/{SET_ASIDE_FOLDER}", f"version-{lake.latest_version}-")
     totals.where(~has_key()).hint("rebalance").write.parquet(set_aside.location)
-    served.upsert(as_served(servable), progress=lake.latest_version)
+    notes = {"lake": fingerprint, "set_aside": set_aside.location}
+    served.upsert(as_served(servable), progress=lake.latest_version, notes=notes)
     return LoadReport(lake.latest_version, lake_rows, set_aside.location)
 
 

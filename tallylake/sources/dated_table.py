@@ -20,6 +20,7 @@ from tallylake.sources.files import Folder, NewFolder, StateLog
 from tallylake.workspace import collect_metadata, metadata_table
 
 MANIFEST_FOLDER = "_manifests"
+DRAFT_FOLDER = "_drafts"
 
 
 class InvalidKeyError(ValueError):
@@ -43,6 +44,14 @@ class Manifest:
     offers: dict[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """An upsert that has written its dates but not published its ``manifest``, with the writing job's ``notes``."""
+
+    manifest: Manifest
+    notes: dict[str, str]
+
+
 class DatedTable:
     """The table at ``root``; it is empty until the first change creates it. Dates are ISO text."""
 
@@ -107,11 +116,12 @@ class DatedTable:
         dates = rows.select(self.date_column).dropna().distinct().select(F.col(self.date_column).cast("string"))
         return [row[0] for row in collect_metadata(dates, "dates")]
 
-    def upsert(self, rows: DataFrame, progress: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, progress: int | None = None, notes: dict[str, str] | None = None) -> None:
         """Insert ``rows``, one per key, in place of stored rows with the same keys.
 
         A date that is offered the same rows as the last time is neither read nor written. The rows are
-        read twice, so materialize them first if they are costly.
+        read twice, so materialize them first if they are costly. With ``notes`` on where they came from, an
+        upsert that is stopped after its write leaves a ``draft``.
         """
         rows = conform(rows, self.schema)
         offers = self._digests(rows)
@@ -122,7 +132,26 @@ class DatedTable:
         merged = stored.unionByName(offered).groupBy(*self.key).agg(*values, F.count_if("_is_new").alias("_offers"))
         is_single = F.when(F.col("_offers") > 1, F.raise_error("a key comes twice")).otherwise(True)
         manifest = self._with_dates(merged.where(is_single).drop("_offers"), (), progress)
-        self.publish(replace(manifest, offers=manifest.offers | offers))
+        manifest = replace(manifest, offers=manifest.offers | offers)
+        if notes:
+            self._drafts().publish({"follows": asdict(self.manifest), "manifest": asdict(manifest), "notes": notes})
+        self.publish(manifest)
+
+    def draft(self) -> Draft | None:
+        """What a stopped upsert left to publish, unless the table has changed since or a written date is gone."""
+        record = self._drafts().state
+        if record is None or record["follows"] != asdict(self.manifest):
+            return None
+        manifest = Manifest(**record["manifest"])
+        written = self._folders_of(manifest) - self._folders_of(self.manifest)
+        is_whole = written and all(map(Folder(self.spark, self._data).exists, written))
+        return Draft(manifest, record["notes"]) if is_whole else None
+
+    def _drafts(self) -> StateLog:
+        return StateLog(self.spark, f"{self.root}/{DRAFT_FOLDER}")
+
+    def _folders_of(self, manifest: Manifest) -> set[str]:
+        return {f"{write}/{self.date_column}={day}" for day, write in manifest.folders.items()}
 
     def _digests(self, rows: DataFrame) -> dict[str, str]:
         """For each date among ``rows``, their count and the sum of their hashes, which no order of them changes."""
@@ -168,8 +197,13 @@ class DatedTable:
         self._manifests.publish(asdict(manifest))
 
     def superseded_folders(self) -> list[str]:
-        """The folders that later changes replaced or that a stopped change left. Only older readers need them."""
-        in_use = {f"{write}/{self.date_column}={day}" for day, write in self.manifest.folders.items()}
+        """The folders that later changes replaced or that a stopped change left. Only older readers need them.
+
+        Those of a ``draft`` are not among them for as long as it can be published.
+        """
+        in_use = self._folders_of(self.manifest)
+        if draft := self.draft():
+            in_use |= self._folders_of(draft.manifest)
         stored = (
             f"{write}/{day}"
             for write in Folder(self.spark, self._data).names()

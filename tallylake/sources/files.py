@@ -71,6 +71,11 @@ class Folder:
             for status in self._statuses(pattern)
         ]
 
+    def usage(self) -> tuple[int, int]:
+        """How many files lie here, at any depth, and how many bytes they hold."""
+        summary = self._system.getContentSummary(self._path())
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:

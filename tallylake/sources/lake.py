@@ -7,6 +7,7 @@ Two layouts are read alike: the flat tables ``lake_txns`` and ``lake_commits`` o
 the folder that ``LakeWriter`` keeps, with its history under ``commits``.
 """
 
+import hashlib
 import json
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
@@ -232,6 +233,17 @@ class Lake:
         shown = self.visible_commits()
         return self.with_row_counts(shown).recorded_row_count(shown)
 
+    def fingerprint(self) -> str:
+        """A digest of the commits and places from which the latest version is read. No row is read for it.
+
+        The lake's own folders never change. Those outside it have another owner, so their size counts too.
+        """
+        holders = self.holders(self.visible_commits())
+        commits = [(c.batch_version, c.committed_at, c.data_folder, c.external_path) for c in holders]
+        outside = sorted({commit.external_path for commit in holders if commit.external_path})
+        sizes = [Folder(self.spark, path).usage() for path in outside]
+        return hashlib.sha256(json.dumps([commits, sizes], default=datetime.isoformat).encode()).hexdigest()
+
     def unexpired_commits(self) -> list[Commit]:
         """The commits whose own files, if they wrote any, are still there."""
         places = [c.external_path or (c.data_folder and f"{self.root}/{c.data_folder}") for c in self.commits]

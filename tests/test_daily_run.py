@@ -1,8 +1,10 @@
 """Retries and restarts of the daily run."""
 
 import logging
+import shutil
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -14,10 +16,13 @@ from tallylake.plans.recovery_drill import DrillStop, StoppingLake, StoppingServ
 from tallylake.plans.serving import load_totals
 from tallylake.quality.served import served_reconciliation
 from tallylake.sources.deliveries import open_deliveries
+from tallylake.sources.files import Folder
 from tallylake.sources.lake import open_lake
+from tallylake.sources.lake_writer import LakeWriter
 from tallylake.sources.served import ServedTable, read_served
+from tallylake.sources.tables import TABLE_SCHEMAS
 from tests.compare import assert_rows, rows_of
-from tests.tables import DAY, frame, txn
+from tests.tables import DAY, add_file, frame, txn, write_lake
 
 AT_ONCE = timedelta(0)
 
@@ -56,6 +61,62 @@ def test_the_drill_ends_with_one_commit_per_accepted_file(spark, awkward_data, c
     assert new == [(30, "file:3"), (31, "file:4"), (32, "file:10"), (33, "file:1")]
 
 
+def test_the_drill_computes_and_writes_the_totals_once(spark, awkward_data):
+    run = working_run(spark, awkward_data)
+    run_with_stops(run)
+    assert [len(Folder(spark, f"{run.served_root}/{name}").names()) for name in ("data", "set_aside")] == [1, 1]
+
+
+@pytest.fixture
+def stopped_load(spark, tmp_path) -> tuple[LakeWriter, ServedTable]:
+    """A lake with repeated ids and null keys, and the served table into which its load was stopped."""
+    rows = [txn("a"), txn("a"), txn(None, 1.0), txn(None, 5.0), txn("b", 2.0, customer=None), txn("c", 3.0, time=None)]
+    source = open_lake(spark, write_lake(tmp_path / "data", rows)).with_row_counts()
+    lake = LakeWriter.continuing(source, tmp_path / "lake")
+    with pytest.raises(DrillStop):
+        load_totals(lake, StoppingServedTable(spark, tmp_path / "served"))
+    return lake, ServedTable(spark, tmp_path / "served")
+
+
+def test_a_restarted_load_publishes_what_the_stopped_one_wrote(spark, stopped_load):
+    lake, served = stopped_load
+    [write] = Folder(spark, f"{served.root}/data").names()
+    assert (served.exists, served.superseded_folders()) == (False, [])
+    report = load_totals(open_lake(spark, lake.root), served)
+    assert (served.manifest.folders, served.progress, report.lake_rows) == ({DAY.isoformat(): write}, 0, 6)
+    assert_rows(read_served(spark, served.root), [("C1", DAY, 11.0)])
+    assert_rows(spark.read.parquet(report.set_aside_path), [(None, DAY, 200), ("C1", None, 300)])
+    assert load_totals(lake, served).set_aside_path != report.set_aside_path
+
+
+@pytest.mark.parametrize("change", ["new commit", "late file", "served rows", "lost date"])
+def test_a_restarted_load_starts_over_after_any_change(spark, stopped_load, tmp_path, change):
+    lake, served = stopped_load
+    [written] = Path(served.root).glob("data/*/transaction_date=*")
+    expected = [("C1", DAY, 11.0), ("C2", DAY, 10.0)]
+    if change == "new commit":
+        lake.append(frame(spark, [txn("d", customer="C2")]))
+    elif change == "late file":
+        add_file(tmp_path / "data", "lake_txns", [(*txn("d", customer="C2"), 0)])
+    elif change == "served rows":
+        served.upsert(frame(spark, expected[1:], TABLE_SCHEMAS["served_totals"]))
+    else:
+        shutil.rmtree(written)
+        expected.pop()
+    earlier_dates = sorted(map(str, Path(served.root).glob("data/*/transaction_date=*")))
+    load_totals(lake, served)
+    assert_rows(read_served(spark, served.root), expected)
+    assert served.superseded_folders() == earlier_dates
+
+
+def test_a_stopped_load_of_an_empty_lake_ends_in_an_empty_table(spark, tmp_path):
+    lake = LakeWriter(spark, tmp_path / "lake")
+    with pytest.raises(DrillStop):
+        load_totals(lake, StoppingServedTable(spark, tmp_path / "served"))
+    assert load_totals(lake, ServedTable(spark, tmp_path / "served")).lake_rows == 0
+    assert_rows(read_served(spark, tmp_path / "served"), [])
+
+
 def test_incremental_runs_keep_the_totals_equal_to_the_lake(spark, awkward_data, tmp_path):
     lake, served = working_run(spark, awkward_data).lake_root, str(tmp_path / "served")
     for deliveries in (str(tmp_path), awkward_data):
