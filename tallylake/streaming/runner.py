stream_customer_sessions: deduplicate once unless a purchase is hot

Symptom: Every purchase was shuffled and stored in stream state twice, the first time only to guard against one purchase having a huge number of exact copies.
Evidence: On 0.07 GB the query wrote and read 316 MB of shuffle, 198 MB of it for the two deduplications, the first of which removed 6% of the rows; 529 CPU seconds a GB and 0.67 GB of disk.
Fix: When all rows of a stream are stored before it starts, the library's hot-key search decides whether the guard is needed, and the answer is kept beside the checkpoint for resumes. A lake with a hot purchase, an open-ended stream and an existing checkpoint keep both steps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 934 -> 619 s, shuffle 3.29 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.19 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4060 -> 2336 s, shuffle 21.20 -> 13.62 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 7.10 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 790 -> 680 s, shuffle 3.14 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.15 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -6,14 +6,17 @@ Every table that a stream writes records the batches it holds, which makes the r
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.operators.skew import find_hot_keys
 from tallylake.session import step_defaults
+from tallylake.sources.files import Folder, StateLog
 from tallylake.sources.lake_writer import LakeWriter
 from tallylake.workspace import metadata_table
 
 CHECKPOINT_FOLDER = "_checkpoint"
+ROUTE_FOLDER = "_route"
 
 # No row is ever too late for these streams, so their state grows and is kept on disk, not on the heap.
 STATE_SETTINGS = {
@@ -66,11 +69,24 @@ def append_once(table: LakeWriter, batch: DataFrame, batch_id: int) -> None:
         table.append(batch, sources=[batch_source(batch_id)])
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def must_spread(spark: SparkSession, root: str, known_rows: DataFrame | None, keys: Sequence[str]) -> bool:
+    """Whether the stream under ``root`` must be ready for a hot key: always, unless its rows are known to have none.
+
+    A resumed stream cannot change its stateful steps, so it keeps the answer of its first start.
+    """
+    route = StateLog(spark, f"{root}/{ROUTE_FOLDER}")
+    if known_rows is not None and not Folder(spark, root).exists(CHECKPOINT_FOLDER):
+        route.publish({"spread": bool(find_hot_keys(known_rows, keys))})
+    return route.state is None or route.state["spread"]
+
+
+def first_sightings(stream: DataFrame, keys: Sequence[str], spread: bool = True) -> DataFrame:
     """One row per key, emitted in the micro-batch where the key first appears and never again.
 
     On its own, ``dropDuplicates`` would send every copy of a hot key to one task. So copies are first
     dropped among those that were read by the same task, which spreads them, and leaves one for each task.
+    That step shuffles and remembers every row once more, and ``spread=False`` leaves it out.
     """
-    spread = stream.withColumn("_reader", F.spark_partition_id()).dropDuplicates([*keys, "_reader"])
-    return spread.drop("_reader").dropDuplicates(list(keys))
+    if spread:
+        stream = stream.withColumn("_reader", F.spark_partition_id()).dropDuplicates([*keys, "_reader"]).drop("_reader")
+    return stream.dropDuplicates(list(keys))

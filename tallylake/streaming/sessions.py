@@ -14,8 +14,9 @@ from tallylake.functions.money import amount_cents, from_cents
 from tallylake.operators.cleaning import keep_valid_amounts
 from tallylake.schemas import extended
 from tallylake.sources.dated_table import DatedTable
+from tallylake.sources.lake import open_lake
 from tallylake.sources.lake_stream import stream_current_rows
-from tallylake.streaming.runner import first_sightings, run_available, skip
+from tallylake.streaming.runner import first_sightings, must_spread, run_available, skip
 from tallylake.workspace import materialize, new_folder
 
 MAX_PAUSE = timedelta(minutes=30)
@@ -41,8 +42,12 @@ def open_session_table(spark: SparkSession, root: str) -> DatedTable:
     return DatedTable(spark, root, SESSION_SCHEMA, ["customer_id", "first_ts"], "filed_under")
 
 
-def track_sessions(rows: DataFrame, table: DatedTable) -> None:
-    """Keep a table of sessions up to date from a stream of raw rows. Equal purchases count once."""
+def track_sessions(rows: DataFrame, table: DatedTable, known_rows: DataFrame | None = None) -> None:
+    """Keep a table of sessions up to date from a stream of raw rows. Equal purchases count once.
+
+    If all that the stream will bring is stored already, pass it as ``known_rows``. That changes no result, and
+    saves a shuffle of all purchases unless one of them has too many copies for a single task.
+    """
     purchases = keep_valid_amounts(rows).where(F.col("customer_id").isNotNull() & F.col("txn_ts").isNotNull())
 
     def apply(new_purchases: DataFrame, batch_id: int) -> None:
@@ -54,7 +59,9 @@ def track_sessions(rows: DataFrame, table: DatedTable) -> None:
         spans = table.read(dates).drop("filed_under").unionByName(pieces)
         table.replace_dates(_join_spans(spans).select("*", _filed_under()), dates, progress=batch_id)
 
-    run_available(first_sightings(purchases.select(*PURCHASE), PURCHASE), table.root, apply)
+    # The copies of a hot purchase also agree in these fields, so the wide ids need not be read to find one.
+    spread = must_spread(table.spark, table.root, known_rows, ["customer_id", "amount", "txn_ts"])
+    run_available(first_sightings(purchases.select(*PURCHASE), PURCHASE, spread), table.root, apply)
 
 
 def _filed_under() -> Column:
@@ -108,5 +115,5 @@ def _join_spans(spans: DataFrame) -> DataFrame:
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each customer's streamed purchases into shopping trips."""
     table = open_session_table(spark, new_folder(spark, "sessions"))
-    track_sessions(stream_current_rows(spark, data_dir, table.root), table)
+    track_sessions(stream_current_rows(spark, data_dir, table.root), table, open_lake(spark, data_dir).rows())
     return table.read().withColumn("total_amount", from_cents("total_cents")).drop("total_cents", "filed_under")

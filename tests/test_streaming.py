@@ -3,15 +3,17 @@
 import os
 import random
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.operators.cleaning import match_ids
+from tallylake.operators.skew import HOT_ROWS_SETTING
 from tallylake.plans.ingest import LINE_PLACE, open_quarantine
 from tallylake.plans.maintenance import compact
 from tallylake.schemas import FIELDS, SERVED_SCHEMA
@@ -181,6 +183,44 @@ def test_a_purchase_joins_sessions_of_any_length_and_rewrites_only_nearby_dates(
     assert table.manifest.folders[DAY.isoformat()] == before[DAY.isoformat()]
 
 
+@pytest.fixture
+def stateful_steps(spark, monkeypatch) -> Iterator[list[int]]:
+    """How many steps with state, and so with a shuffle, each stream had. Ten rows make a key hot."""
+
+    def note_and_stop(query: StreamingQuery) -> None:
+        steps.append(len(query.lastProgress.stateOperators))
+        stop(query)
+
+    steps, stop = [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", note_and_stop)
+    with settings(spark, {HOT_ROWS_SETTING: "10"}):
+        yield steps
+
+
+@pytest.mark.parametrize(("copies", "steps"), [(2, 1), (40, 2)])
+def test_purchases_are_deduplicated_in_two_steps_only_if_one_is_hot(spark, tmp_path, stateful_steps, copies, steps):
+    rows = [txn("resent", 100.0)] * copies + [txn(None, float(amount)) for amount in range(1, 21)]
+    assert_rows(sessions.stream_customer_sessions(spark, write_lake(tmp_path, rows)), [("C1", NOON, NOON, 21, 310.0)])
+    assert stateful_steps == [steps]
+
+
+@pytest.mark.parametrize(("known_at_first", "steps"), [(True, 1), (False, 2)])
+def test_resumed_sessions_keep_their_steps_and_count_once(spark, tmp_path, stateful_steps, known_at_first, steps):
+    def follow(is_known: bool) -> list[tuple]:
+        table = sessions.open_session_table(spark, tmp_path / "sessions")
+        known_rows = open_lake(spark, data_dir).rows() if is_known else None
+        sessions.track_sessions(stream_current_rows(spark, data_dir, table.root), table, known_rows)
+        return rows_of(table.read().select("customer_id", "txn_count", "total_cents"))
+
+    unusable = [txn("w", customer=None), txn("x", time=None), txn("y", None), txn("z", float("nan"))]
+    rows = [txn(None), txn(None), txn(None, 1.0), txn("a"), txn("A"), txn("a", customer=""), *unusable]
+    data_dir = write_lake(tmp_path / "data", rows)
+    assert_rows(follow(known_at_first), [("C1", 4, 3100), ("", 1, 1000)])
+    add_file(data_dir, "lake_txns", [(*row, 0) for row in [*rows, txn("b")]])
+    assert_rows(follow(not known_at_first), [("C1", 5, 4100), ("", 1, 1000)])
+    assert stateful_steps == [steps, steps]
+
+
 def test_the_sink_of_a_stream_with_state_can_adapt_its_plans(spark, awkward_data, tmp_path):
     adaptive = []
 
