@@ -6,6 +6,7 @@ changed, so earlier versions stay readable. One job may write to a lake at a tim
 """
 
 import json
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -30,7 +31,7 @@ from tallylake.sources.lake import (
     widening,
 )
 from tallylake.sources.tables import has_table
-from tallylake.workspace import collect_metadata
+from tallylake.workspace import collect_metadata, metadata_table
 
 DATA_FOLDER = "data"
 VERSION_PARTITION = "stored_version"
@@ -38,6 +39,17 @@ VERSION_PARTITION = "stored_version"
 # Names that the lake uses in its data files, and that a table's own columns therefore cannot have.
 RESERVED_NAMES = frozenset({"batch_version", VERSION_PARTITION, *LINEAGE_TYPES})
 
+METRICS_SCHEMA = extended(
+    T.StructType(),
+    batch_version=T.LongType(),
+    num_files=T.LongType(),
+    num_output_rows=T.LongType(),
+    num_output_bytes=T.LongType(),
+)
+
+# Only the newer of Spark's two Parquet readers can answer a count from the files' footers.
+COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -195,18 +207,28 @@ class LakeWriter(Lake):
         return staged
 
     def stored_metrics(self, write: str = "") -> DataFrame:
-        """Files, rows and bytes per version, measured on the files of one write or of all writes."""
-        reader = self.spark.read.schema("batch_version bigint").option("recursiveFileLookup", True)
-        starts_file = F.col("_metadata.row_index") == 0
-        return (
-            reader.parquet(f"{self.root}/{DATA_FOLDER}/{write}")
-            .groupBy("batch_version")
-            .agg(
-                F.count_if(starts_file).alias("num_files"),
-                F.count("*").alias("num_output_rows"),
-                F.sum(F.when(starts_file, F.col("_metadata.file_size"))).alias("num_output_bytes"),
-            )
-        )
+        """Files, rows and bytes per version, measured on the files of one write or of all writes.
+
+        Files and bytes come from the file system and rows from the Parquet footers, so no row is read.
+        """
+        data, metrics = Folder(self.spark, f"{self.root}/{DATA_FOLDER}"), defaultdict(Counter)
+        for name in [write] if write else data.names():
+            for version, rows in self._row_counts(Folder(self.spark, f"{data.location}/{name}")).items():
+                files, size = Folder(self.spark, f"{data.location}/{name}/{VERSION_PARTITION}={version}").usage()
+                metrics[version].update(num_files=files, num_output_rows=rows, num_output_bytes=size)
+        records = ({"batch_version": version, **measured} for version, measured in metrics.items())
+        return metadata_table(self.spark, records, METRICS_SCHEMA)
+
+    def _row_counts(self, write: Folder) -> Counter[int]:
+        counts = Counter()
+        if not write.names(f"{VERSION_PARTITION}=*"):
+            return counts
+        with step_defaults(self.spark, COUNT_FROM_FOOTERS):
+            partitions = self.spark.read.schema(f"{VERSION_PARTITION} bigint").parquet(write.location)
+            # A count is only pushed down if it is grouped by all the columns that name folders.
+            for folder in collect_metadata(partitions.groupBy(*partitions.columns).count(), "folders in one write"):
+                counts[folder[VERSION_PARTITION]] += folder["count"]
+        return counts
 
     def stored_folders(self) -> list[str]:
         """The data folders below the root, whether or not a commit names them."""

@@ -24,8 +24,9 @@ from tallylake.sources.files import ConcurrentWriteError
 from tallylake.sources.lake import ExpiredVersionError, Lake, UnknownVersionError, open_lake
 from tallylake.sources.lake_writer import LakeWriter
 from tallylake.sources.served import ServedTable
+from tallylake.workspace import collect_metadata
 from tests.compare import assert_rows, rows_of, sql_rows
-from tests.tables import NOON, frame, txn
+from tests.tables import NOON, frame, settings, txn
 
 
 def ids(lake: Lake) -> str:
@@ -71,6 +72,29 @@ def test_history_records_what_was_written(spark, lake):
         assert (commit.num_output_rows, commit.num_removed_rows, commit.is_blind_append) == (rows, removed, not removed)
 
 
+def test_a_write_is_counted_from_the_footers_of_its_files(spark, lake, monkeypatch, capsys):
+    def explain_and_collect(rows, what):
+        rows.explain("formatted")
+        return collect_metadata(rows, what)
+
+    monkeypatch.setattr("tallylake.sources.lake_writer.collect_metadata", explain_and_collect)
+    commits = lake.append(batch(spark, "e")), maintenance.compact(lake)
+    plans = capsys.readouterr().out
+    assert [commit.num_output_rows for commit in commits] == [1, 3]
+    assert plans.count("PushedAggregation: [COUNT(*)]") == plans.count("ReadSchema") == 2
+
+
+@pytest.mark.parametrize("from_footers", ["true", "false"])
+def test_metrics_count_every_row_once_however_the_files_are_split(spark, tmp_path, from_footers):
+    lake, rows = LakeWriter(spark, tmp_path), frame(spark, [txn("a"), txn("a"), (None,) * 5]).repartition(2)
+    assert_rows(lake.stored_metrics(), [])
+    values = {"spark.sql.files.maxPartitionBytes": "512", "spark.sql.parquet.aggregatePushdown": from_footers}
+    with settings(spark, values):
+        assert [lake.stage(some).num_output_rows for some in (rows, rows.limit(0), rows.limit(1))] == [3, 0, 1]
+        sizes = [file.stat().st_size for file in tmp_path.rglob("*.parquet")]
+        assert_rows(lake.stored_metrics(), [(0, len(sizes), 4, sum(sizes))])
+
+
 def test_a_long_history_is_read_by_spark_with_the_same_result(spark, lake, monkeypatch):
     lake.commit(lake.stage(batch(spark, "e")), "Append", committed_at=None)
     lake.restore(1)
